@@ -31,7 +31,7 @@ def _contract(edges: pa.Table) -> pa.Table:
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     met = lookup(rows, labels.selectExpr(f"node AS {column}", "label AS merged"), [column], "left")
-    return met.withColumn(column, F.coalesce("merged", column)).drop("merged")
+    return met.withColumn(column, F.coalesce("merged", column)).select(*rows.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
