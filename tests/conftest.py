@@ -1,11 +1,14 @@
 """One local Spark session for all tests, and the folder of sample data sets."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from tests.odd_rows import odd_tables, write_tables
 from tunemesh.session import build_session
+from tunemesh.sources.filesystem import Folder
 
 
 @pytest.fixture(scope="session")
@@ -29,9 +32,39 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample(samples) -> str:
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Make every table count as large, so that joins take the paths that they take on a cluster."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def crash_before_commit(monkeypatch):
+    """A context in which a job dies after writing, but before committing, to the table with the given name."""
+
+    @contextmanager
+    def crashing(table: str):
+        adopt = Folder.adopt
+
+        def fail(folder: Folder, source: str, name: str) -> None:
+            if folder.path.endswith(f"/{table}"):
+                raise OSError("simulated crash")
+            adopt(folder, source, name)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+            patch.setattr(Folder, "adopt", fail)
+            yield
+
+    return crashing

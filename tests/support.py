@@ -1,6 +1,9 @@
 """Building small data folders and comparing results."""
 
+import importlib
+import importlib.util
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -64,6 +67,12 @@ def assert_same_rows(actual, expected, tolerance: float = 1.5e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
+def sql_of(job: Callable) -> str | None:
+    """The statement of a job's result in the `_sql` module beside it, if there is one."""
+    module = f"{job.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
 def assert_matches_sql(result: DataFrame, data_dir: Path, sql: str) -> None:
     expected = run_sql(data_dir, sql)
     assert result.columns == expected.column_names

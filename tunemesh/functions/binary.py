@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tunemesh.functions.columns import ColumnLike, as_column
 
+BYTE_CHARSET = "ISO-8859-1"
+
 
 def size_bytes(content: ColumnLike) -> Column:
     return F.octet_length(content).cast("bigint")
@@ -29,10 +31,10 @@ def chunks(content: ColumnLike, size: int) -> Column:
 
 def bytes_to_text(content: ColumnLike) -> Column:
     """One character per byte, so that any bytes fit in a JSON string."""
-    return F.decode(content, "ISO-8859-1")
+    return F.decode(content, BYTE_CHARSET)
 
 
 def text_to_bytes(text: ColumnLike) -> Column:
     """The inverse of `bytes_to_text`; null if a character lies above U+00FF."""
     text = as_column(text)
-    return F.when(text.rlike(r"\A[\x00-\xFF]*+\z"), F.encode(text, "ISO-8859-1"))
+    return F.when(text.rlike(r"\A[\x00-\xFF]*+\z"), F.encode(text, BYTE_CHARSET))

@@ -16,10 +16,10 @@ def is_finite(value: ColumnLike) -> Column:
     return F.abs(value) <= sys.float_info.max
 
 
-def snapped(value: ColumnLike, decimals: int = DECIMALS) -> Column:
-    """`round` for inner loops: plain double arithmetic instead of a decimal conversion; halves go to even."""
-    scale = 10.0**decimals
-    return F.when(F.abs(value) < 2**53 / scale, F.rint(as_column(value) * scale) / scale).otherwise(as_column(value))
+def snapped_sql(value: str, decimals: int = DECIMALS) -> str:
+    """SQL for `round` in inner loops: double arithmetic instead of a decimal conversion; halves go to even."""
+    # Adding zero turns the -0.0 that a tiny negative value rounds to into 0.0.
+    return f"if(abs({value}) < {2**53}e-{decimals}, rint({value} * 1e{decimals}) / 1e{decimals} + 0D, {value})"
 
 
 def ratio(part: ColumnLike, whole: ColumnLike) -> Column:

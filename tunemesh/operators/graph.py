@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemesh.operators.joins import lookup
-from tunemesh.workspace import is_small, materialize, materialize_measured
+from tunemesh.workspace import is_small, materialize, materialize_measured, spread
 
 EDGES_PER_TASK = 500_000
-EDGES_PER_LANE = 100_000
+EDGES_PER_LANE = 500_000
 ITERATIONS_PER_STAGE = 5
+# Vertex numbers stay below 2^51, which leaves the bits above for the lane.
+POOL, LANE_SHIFT = -1, 51
 
 
 def _contract(edges: pa.Table) -> pa.Table:
@@ -60,52 +62,51 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, found = materialize_measured(remaining, size=F.count("*"))
 
 
+def _flows(edges: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """The `share` of its score that each sender's `outlet` passes to each `vertex`, the pool's edges included."""
+    senders = nodes.selectExpr("node AS source", "vertex AS sender", "lanes AS sender_lanes", "outflow")
+    receivers = nodes.selectExpr("node AS target", "vertex", "lanes", "outflow = 0 AS is_dead_end")
+    pool_lanes = math.ceil(size / EDGES_PER_LANE)
+    linked = lookup(lookup(edges, senders, ["source"]), receivers, ["target"]).selectExpr(
+        "sender", "sender_lanes", "vertex", "lanes", "is_dead_end", "weight / outflow AS share"
+    )
+    spread_evenly = receivers.selectExpr(f"{POOL}L", str(pool_lanes), "vertex", "lanes", "is_dead_end", f"1D / {size}")
+    # What reaches a dead end reaches the pool too.
+    return linked.union(spread_evenly).selectExpr(
+        f"sender + shiftleft(pmod(xxhash64(vertex), sender_lanes), {LANE_SHIFT}) AS outlet",
+        f"inline(slice(array(struct(vertex, lanes), struct({POOL}L AS vertex, {pool_lanes}L AS lanes)), 1, 1 + int(is_dead_end)))",
+        "share",
+    )
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """`node` and `score` after exactly `iterations` steps over distinct edges (source, target, weight).
 
-    Nodes without successors spread their score evenly. Their total is carried by one extra *pool* node, so a step is
-    a single join and sum with no scalar to fetch, and several steps run as one query. A node with very many
-    successors, the pool among them, sends its score to them over several lanes.
+    Nodes without successors spread their score evenly. Their total is carried by one extra *pool* vertex, whose edges
+    also give every node a row in every step. A step is then one join and one sum with no scalar to fetch, and several
+    steps run as one query. A vertex with very many successors sends its score to them over several lanes.
     """
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, source, weight, 1, target, weight * 0, 0) AS (node, weight, links)")
     totals = ends.groupBy("node").agg(
-        F.sum("weight").alias("outflow"), F.greatest(F.ceil(F.sum("links") / EDGES_PER_LANE), F.lit(1)).alias("lanes")
+        F.expr("sum(weight) AS outflow"), F.expr(f"greatest(ceil(sum(links) / {EDGES_PER_LANE}), 1) AS lanes")
     )
-    nodes, found = materialize_measured(totals, size=F.count("*"), dead_ends=F.count_if(F.col("outflow") == 0))
-    size, dead_ends = max(found["size"], 1), found["dead_ends"]
-    pool_lanes = math.ceil(size / EDGES_PER_LANE)
-
-    def vertex(node: str, lanes: str | int, is_pool: bool = False) -> str:
-        return f"named_struct('node', bigint({node}), 'lanes', int({lanes}), 'is_pool', {is_pool})"
-
-    pool = vertex("0", pool_lanes, is_pool=True)
-    sources = nodes.selectExpr("node AS source", "outflow", f"{vertex('node', 'lanes')} AS sender")
-    targets = nodes.selectExpr("node AS target", "outflow = 0 AS is_dead_end", f"{vertex('node', 'lanes')} AS receiver")
-    linked = lookup(lookup(edges, sources, ["source"]), targets, ["target"])
-    flows = linked.selectExpr("sender", "receiver", "is_dead_end", "weight / outflow AS share").unionByName(
-        targets.selectExpr(f"{pool} AS sender", "receiver", "is_dead_end", f"1D / {size} AS share")
+    nodes, found = materialize_measured(
+        totals.withColumn("vertex", F.monotonically_increasing_id()), size=F.count("*"), dead_ends=F.expr("count_if(outflow = 0)")
     )
-    # Whatever reaches a dead end reaches the pool too. The pool's own edges give every node a row in every step.
-    pooled = flows.selectExpr(
-        "sender",
-        f"inline(array(struct(receiver, share), struct({pool} AS receiver, if(is_dead_end, share, 0D) AS share)))",
-    ).where("share > 0 OR sender.is_pool")
-    flows = materialize(
-        pooled.groupBy("sender", "receiver")
-        .agg(F.sum("share").alias("share"))
-        .selectExpr("sender.node AS source", "sender.is_pool AS from_pool", "pmod(hash(receiver), sender.lanes) AS lane", "receiver.*", "share")
-    )
-
-    members = f"if(is_pool, {dead_ends}, 1) / {size}"
-    scores = flows.where("from_pool").selectExpr("node", "lanes", "is_pool", f"{members} AS score")
-    score = F.expr(f"{1 - damping}D * {members} + {damping}D * sum(score * share) AS score")
-    for step in range(1, iterations + 1):
-        sent = scores.selectExpr("node AS source", "is_pool AS from_pool", "explode(sequence(0, lanes - 1)) AS lane", "score")
-        scores = flows.join(sent, ["source", "from_pool", "lane"]).groupBy("node", "lanes", "is_pool").agg(score)
-        if step % ITERATIONS_PER_STAGE == 0 and step < iterations:
+    size = max(found["size"], 1)
+    flows = materialize(_flows(edges, nodes, size))
+    start = f"if(vertex = {POOL}, {found['dead_ends']}, 1) / {size}"
+    scores = flows.groupBy("vertex").agg(F.expr("max(lanes) AS lanes"), F.expr(f"{start} AS score"))
+    step = F.expr("max(lanes) AS lanes"), F.expr(f"(1 - {damping}D) * {start} + {damping}D * sum(score * share) AS score")
+    # Without lanes, the scores are already partitioned for the next join.
+    outlets = "vertex" if size <= EDGES_PER_LANE else f"explode(sequence(vertex, vertex + shiftleft(lanes - 1, {LANE_SHIFT}), {1 << LANE_SHIFT}))"
+    for done in range(1, iterations + 1):
+        sent = scores.selectExpr(f"{outlets} AS outlet", "score").hint("shuffle_hash")
+        scores = flows.join(sent, "outlet").groupBy("vertex").agg(*step)
+        if done % ITERATIONS_PER_STAGE == 0 and done < iterations:
             scores = materialize(scores)
-    return scores.where("NOT is_pool").select("node", "score")
+    return nodes.join(scores, "vertex").select("node", "score")
 
 
 def greedy_walks(neighbors: DataFrame, moves: int) -> DataFrame:
@@ -116,7 +117,7 @@ def greedy_walks(neighbors: DataFrame, moves: int) -> DataFrame:
     ranked = F.sort_array(F.collect_list(F.struct("rank", "id", "cost")))
     lists = materialize(neighbors.groupBy(F.col("query_id").alias("at")).agg(ranked.alias("choices")))
     small = is_small(lists)
-    walks = lists.selectExpr("at AS start", "slice(choices, 1, 0) AS taken", "at")
+    walks = spread(lists, "at").selectExpr("at AS start", "slice(choices, 1, 0) AS taken", "at")
     for _ in range(moves):
         # A finished walk stays where it is and again finds nothing unvisited.
         met = walks.join(F.broadcast(lists), "at", "left") if small else lookup(materialize(walks), lists, ["at"], "left")

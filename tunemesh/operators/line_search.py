@@ -1,89 +1,104 @@
 """Exact nearest neighbours among single numbers, by sorting instead of comparing pairs.
 
 Values have nine decimals. A *stop* is one distinct value with its `k` smallest ids; later ids can never be chosen,
-so any number of copies shrinks to one row. A query's answer lies within `k` stops on either side of it.
-The line is cut into fixed cells that are sorted separately, and each cell is lent the outermost stops, the *rim*,
-of the cells around it. Between 0 and 1 there are 694 cells of at most two million stops each, whatever the data.
+so any number of copies shrinks to one row. A query's answer lies within `k` stops on either side of it, so sorting
+the queries in among the stops finds it.
+
+A long line is cut into fixed *cells* that are sorted separately, and each cell is lent the outermost stops, the
+*rim*, of the cells around it. Between 0 and 1 there are 694 cells of at most two million stops each, whatever the
+data. A short line is cheaper to copy to each task than to cut.
 """
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemesh.functions.numbers import snapped
+from tunemesh.functions.numbers import snapped_sql
 from tunemesh.operators.joins import lookup
 from tunemesh.operators.ranking import top_k
-from tunemesh.workspace import materialize
+from tunemesh.workspace import input_bytes, materialize
 
+SHORT_LINE_POINTS = 50_000
+QUERY_BYTES_PER_LANE = 64 << 10
 # Cells widen with the logarithm of the value, so outliers add few of them.
 CELL = "floor(signum(value) * log1p(abs(value)) * 1000) AS cell"
 
 
-def _with_nearby(marks: DataFrame, item: str, partition: list[str], order: str, k: int) -> DataFrame:
-    """Add `nearby`: the non-null items of each row's own place and of the `k` filled places on either side."""
-    counted = marks.withColumn("passed", F.count(item).over(Window.partitionBy(*partition).orderBy(order)))
-    around = Window.partitionBy(*partition).orderBy("passed").rangeBetween(-k, k)
-    return counted.withColumn("nearby", F.collect_list(item).over(around))
+def _with_nearby(marks: DataFrame, item: str, partition: str, order: str, k: int) -> DataFrame:
+    """The rows without an `item`, with `nearby`: the items at their place and `k` filled places to either side."""
+    counted = marks.selectExpr("*", f"count({item}) OVER ({partition} ORDER BY {order}) AS passed")
+    around = f"{partition} ORDER BY passed RANGE BETWEEN {k} PRECEDING AND {k} FOLLOWING"
+    return counted.selectExpr("*", f"collect_list({item}) OVER ({around}) AS nearby").where(f"{item} IS NULL")
 
 
 @dataclass(frozen=True)
 class NumberLine:
-    """Points laid out for searches of up to `k` neighbours."""
+    """Points laid out for searches of up to `k` neighbours. A short line has no `rims`."""
 
     stops: DataFrame
-    rims: DataFrame
+    rims: DataFrame | None
     k: int
 
     @classmethod
-    def of(cls, points: DataFrame, key: str, value: str, k: int, reusable: bool = False) -> "NumberLine":
-        """Lay out points with distinct keys. A `reusable` line is computed now, once, for many searches."""
+    def of(cls, points: DataFrame, key: str, value: str, k: int, size: int, reusable: bool = False) -> "NumberLine":
+        """Lay out `size` points with distinct keys. A long, `reusable` line is computed now, for many searches."""
+        leading = top_k(points.selectExpr(f"{key} AS id", f"{value} AS value"), ["value"], ["id"], k)
+        grouped = leading.groupBy("value").agg(F.expr("collect_list(id) AS ids"))
+        stops = grouped.selectExpr(CELL, "value", "struct(value, ids) AS stop")
+        if size <= SHORT_LINE_POINTS:
+            return cls(stops, None, k)
         keep = materialize if reusable else lambda rows: rows
-        leading = top_k(points.select(F.col(key).alias("id"), F.col(value).alias("value")), ["value"], ["id"], k)
-        grouped = leading.groupBy("value").agg(F.collect_list("id").alias("ids"))
-        stops = keep(grouped.selectExpr(CELL, "value", "struct(value, ids) AS stop"))
-        in_cell = Window.partitionBy("cell").orderBy("value")
-        is_outer = F.lag("value", k).over(in_cell).isNull() | F.lead("value", k).over(in_cell).isNull()
-        outer = stops.withColumn("is_outer", is_outer).where("is_outer")
-        return cls(stops, keep(outer.groupBy("cell").agg(F.sort_array(F.collect_list("stop")).alias("rim"))), k)
-
-    def surroundings(self, queries: DataFrame, value: str, sparse: bool = False) -> DataFrame:
-        """Each distinct query `value` with `nearby`, the stops at it and at least `k` deep on either side.
-
-        For `sparse` queries, few against the points, cells without a query are skipped before the shuffle.
-        """
-        probes = queries.select(F.col(value).alias("value")).distinct().selectExpr(CELL, "value")
+        stops, in_cell = keep(stops), "OVER (PARTITION BY cell ORDER BY value)"
+        is_outer = f"lag(value, {k}) {in_cell} IS NULL OR lead(value, {k}) {in_cell} IS NULL AS is_outer"
+        outer = stops.selectExpr("*", is_outer).where("is_outer")
+        return cls(stops, keep(outer.groupBy("cell").agg(F.expr("collect_list(stop) AS rim"))), k)
+
+    def _in_lanes(self, queries: DataFrame, value: str) -> DataFrame:
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        lanes = min(max(math.ceil(input_bytes(queries) / QUERY_BYTES_PER_LANE), 1), cores)
+        dealt = queries.selectExpr(f"int(pmod(xxhash64(*), {lanes})) AS lane", f"{value} AS value", "struct(*) AS query")
+        copied = self.stops.selectExpr(f"explode(sequence(0, {lanes - 1})) AS lane", "value", "stop")
+        marks = dealt.unionByName(copied, allowMissingColumns=True).repartitionById(lanes, "lane")
+        return _with_nearby(marks, "stop", "PARTITION BY lane", "value", self.k)
+
+    def _in_cells(self, queries: DataFrame, value: str) -> DataFrame:
+        probes = queries.selectExpr(f"{value} AS value").distinct().selectExpr(CELL, "value")
         probed = probes.select("cell").distinct()
-        cells = _with_nearby(self.rims.unionByName(probed, allowMissingColumns=True), "rim", [], "cell", self.k)
-        lent = cells.where("rim IS NULL").selectExpr("cell AS borrower", "explode(flatten(nearby)) AS stop")
-        lent = lent.selectExpr("borrower", "stop", "stop.value").selectExpr("*", CELL).where("cell != borrower")
-        own = self.stops.join(F.broadcast(probed), "cell", "semi") if sparse else self.stops
-        marks = own.unionByName(lent.selectExpr("borrower AS cell", "value", "stop"))
-        marks = marks.unionByName(probes, allowMissingColumns=True)
-        return _with_nearby(marks, "stop", ["cell"], "value", self.k).where("stop IS NULL").select("value", "nearby")
-
-    def nearest(self, queries: DataFrame, value: str, key: str, sparse: bool = False) -> DataFrame:
-        """Each query row once per neighbour, with `rank`, `distance` and the neighbour's id in column `key`.
-
-        Neighbours are ordered by distance, then id. Equal query values are searched once.
-        """
-
-        def entries(stop: Column) -> Column:
-            distance = snapped(F.abs(stop["value"] - F.col("value")))
-            return F.transform(stop["ids"], lambda id_: F.struct(distance.alias("distance"), id_.alias("id")))
-
-        best = F.slice(F.sort_array(F.flatten(F.transform("nearby", entries))), 1, self.k)
-        answers = self.surroundings(queries, value, sparse).select(F.col("value").alias(value), best.alias("_best"))
-        listed = lookup(queries, answers, [value]).select(*queries.columns, F.posexplode("_best").alias("_no", "_hit"))
-        return listed.select(
-            *queries.columns,
-            (F.col("_no") + 1).cast("bigint").alias("rank"),
-            F.col("_hit.id").alias(key),
-            F.col("_hit.distance").alias("distance"),
+        cells = _with_nearby(self.rims.unionByName(probed, allowMissingColumns=True), "rim", "", "cell", self.k)
+        lent = (
+            cells.selectExpr("cell AS borrower", "explode(flatten(nearby)) AS stop")
+            .selectExpr("*", "stop.value")
+            .selectExpr("*", CELL)
+            .where("cell != borrower")
+            .selectExpr("borrower AS cell", "value", "stop")
         )
+        marks = self.stops.join(F.broadcast(probed), "cell", "semi").unionByName(lent)
+        return _with_nearby(marks.unionByName(probes, allowMissingColumns=True), "stop", "PARTITION BY cell", "value", self.k)
+
+    def values_near(self, queries: DataFrame, value: str) -> DataFrame:
+        """The distinct `value`s of the stops whose neighbours could change if a point came or went at a query."""
+        placed = self._in_lanes(queries, value) if self.rims is None else self._in_cells(queries, value)
+        return placed.selectExpr("explode(nearby.value) AS value").distinct()
 
+    def nearest(self, queries: DataFrame, value: str, key: str) -> DataFrame:
+        """Each query row once per neighbour, with `rank`, the neighbour's id in column `key`, and `distance`.
 
-def line_neighbors(points: DataFrame, key: str, value: str, k: int, query_key: str) -> DataFrame:
-    """The `k` nearest points of every point, itself included: `query_key`, rank, `key` and distance."""
-    queries = points.select(F.col(key).alias(query_key), value)
-    return NumberLine.of(points, key, value, k).nearest(queries, value, key).drop(value)
+        Neighbours are ordered by distance, then id.
+        """
+        entry = f"struct({snapped_sql('abs(near.value - value)')} AS distance, near_id AS id)"
+        entries = f"flatten(transform(nearby, near -> transform(near.ids, near_id -> {entry})))"
+        best = f"slice(sort_array({entries}), 1, {self.k}) AS _best"
+        if self.rims is None:
+            answered = self._in_lanes(queries, value).selectExpr("query.*", best)
+        else:
+            answered = lookup(queries, self._in_cells(queries, value).selectExpr(f"value AS {value}", best), [value])
+        listed = answered.selectExpr(*queries.columns, "posexplode(_best) AS (_place, _hit)")
+        return listed.selectExpr(*queries.columns, "bigint(_place + 1) AS rank", f"_hit.id AS {key}", "_hit.distance")
+
+
+def line_neighbors(points: DataFrame, key: str, value: str, k: int, size: int) -> DataFrame:
+    """The `k` nearest of `size` points to each of them, itself included: query_<key>, rank, `key` and distance."""
+    queries = points.selectExpr(f"{key} AS query_{key}", value)
+    return NumberLine.of(points, key, value, k, size).nearest(queries, value, key).drop(value)

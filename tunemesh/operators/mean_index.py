@@ -16,18 +16,27 @@ from tunemesh.workspace import materialize_measured
 
 @dataclass(frozen=True)
 class MeanIndex:
-    """`means` has one row per file with its `mean`. The bounds and `first_file` are None if it is empty."""
+    """`means` has one row per file with its `mean`. The bounds and the first file are None if there is none."""
 
     means: DataFrame
+    size: int
     lo: float | None
     hi: float | None
     first_file: str | None
+    first_mean: float | None
 
     @classmethod
     def fit(cls, means: DataFrame) -> "MeanIndex":
         """Compute the means and their bounds in a single pass."""
-        stored, bounds = materialize_measured(means, lo=F.min("mean"), hi=F.max("mean"), first_file=F.min("file"))
-        return cls(stored, **bounds)
+        stored, found = materialize_measured(
+            means,
+            size=F.count("*"),
+            lo=F.min("mean"),
+            hi=F.max("mean"),
+            first_file=F.min("file"),
+            first_mean=F.min_by("mean", "file"),
+        )
+        return cls(stored, **found)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MeanIndex":
@@ -35,7 +44,7 @@ class MeanIndex:
         return cls(saved.table("means"), **saved.settings)
 
     def save(self, path: str) -> None:
-        settings = {"lo": self.lo, "hi": self.hi, "first_file": self.first_file}
+        settings = {name: value for name, value in vars(self).items() if name != "means"}
         save_model(self.means.sparkSession, path, settings, means=self.means)
 
     def bounds(self) -> dict[str, Column]:
@@ -50,11 +59,11 @@ class MeanIndex:
         return self.means.withColumn("scaled", self.scale("mean"))
 
     def line(self, k: int, reusable: bool = False) -> NumberLine:
-        return NumberLine.of(self.vectors(), "file", "scaled", k, reusable)
+        return NumberLine.of(self.vectors(), "file", "scaled", k, self.size, reusable)
 
     def all_neighbors(self, k: int) -> DataFrame:
         """query_file, rank, file and distance for every indexed file, itself included."""
-        return line_neighbors(self.vectors(), "file", "scaled", k, "query_file")
+        return line_neighbors(self.vectors(), "file", "scaled", k, self.size)
 
     def search(self, queries: DataFrame, k: int, include_self: bool = True, fallback: bool = True) -> DataFrame:
         """Answer rows that name a `query_file`, adding is_fallback, rank, file and distance.
@@ -64,7 +73,7 @@ class MeanIndex:
         known = lookup(queries, self.vectors().selectExpr("file AS query_file", "scaled"), ["query_file"], "left")
         seeds = known.withColumn("is_fallback", F.col("scaled").isNull())
         if fallback:
-            first = self.vectors().where(F.col("file") == self.first_file).agg(F.min("scaled")).scalar()
+            first = self.scale(F.lit(self.first_mean).cast("double"))
             replaced = F.when(F.col("is_fallback"), self.first_file).otherwise(F.col("query_file"))
             seeds = seeds.withColumns({"query_file": replaced, "scaled": F.coalesce("scaled", first)})
         else:

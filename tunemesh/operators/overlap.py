@@ -26,13 +26,14 @@ from tunemesh.operators.ranking import top_k
 from tunemesh.operators.tile_search import TIE_SLACK, places_in_runs
 from tunemesh.workspace import materialize, materialize_measured
 
-BLOCK_PRODUCTS = range(100_000, 8_000_000)
+BLOCK_PRODUCTS = range(500_000, 16_000_000)
 SLICE_PRODUCTS = 250_000
 BASKET_ITEMS = 4_096
 BROAD_ITEMS = 1_000
 BROAD_FEATURES = 63
 # A set of this many features has 255 subsets; longer sets are matched by the sparse product instead.
 SUBSET_FEATURES = 8
+PACKED_FIELDS = {"item": "items", "size": "sizes", "bits": "bits"}
 
 Measure = Callable
 
@@ -132,9 +133,6 @@ def _packed(side: str) -> list[Column]:
     return [F.expr(f"packed.{name} AS {side}_{plural}") for name, plural in PACKED_FIELDS.items()]
 
 
-PACKED_FIELDS = {"item": "items", "size": "sizes", "bits": "bits"}
-
-
 def _matches(pairs: DataFrame, k: int, measure: Measure, is_source: Column, is_partner: Column) -> DataFrame:
     """item, other, size, other_size and shared, including each source's best `k` partners.
 
@@ -158,26 +156,27 @@ def _matches(pairs: DataFrame, k: int, measure: Measure, is_source: Column, is_p
     items, found = materialize_measured(per_item, work=F.sum(F.when(is_source, F.col("work"))), most=F.max("work"))
     budget = min(max(math.ceil((found["work"] or 0) / cores), BLOCK_PRODUCTS.start), BLOCK_PRODUCTS.stop)
     blocks = max(math.ceil((found["work"] or 0) / budget), 1)
-    entries = lookup(weighted, items, ["item"]).withColumn("is_broad", F.col("bit") != 0)
+    entries = lookup(weighted, items, ["item"]).selectExpr("*", "bit != 0 AS is_broad", f"ceil(width / {BASKET_ITEMS}) AS chunks")
     pack = F.collect_list(F.struct(*PACKED_FIELDS)).alias("packed")
 
     partners = entries.where(is_partner & ~F.col("is_broad"))
     if broad:
         smallest = top_k(items.where(is_partner & (F.col("bits") != 0)), ["bits"], ["size", "item"], k + 1)
         partners = partners.unionByName(entries.where("is_broad").join(smallest, "item", "semi"))
-    chunk = F.pmod(F.xxhash64("item"), F.ceil(F.col("width") / BASKET_ITEMS))
-    baskets = partners.groupBy("feature", "is_broad", chunk).agg(pack).select("feature", "is_broad", *_packed("basket"))
+    chunk = F.pmod(F.xxhash64("item"), F.col("chunks")).alias("chunk")
+    baskets = partners.groupBy("feature", "is_broad", chunk).agg(pack).select("feature", "chunk", "is_broad", *_packed("basket"))
 
     # Whole items fill the first `blocks` blocks, and the pieces of busy items as many again.
     pieces = F.ceil(F.col("work") / budget)
     block = F.pmod(F.xxhash64("item") % blocks + F.pmod(F.xxhash64("feature"), pieces), blocks)
     placed = entries.where(is_source).withColumn("block", (block + (pieces > 1).cast("int") * blocks).cast("int"))
-    sources = placed.groupBy("feature", "block").agg(pack).select("feature", "block", *_packed("source"))
+    every_chunk = F.expr("explode(sequence(0, chunks - 1)) AS chunk")
+    sources = placed.groupBy("feature", "chunks", "block").agg(pack).select("feature", every_chunk, "block", *_packed("source"))
 
     has_busy = (found["most"] or 0) > budget
     counts = (
-        sources.repartition(max(blocks, cores), "feature")
-        .join(baskets.hint("shuffle_hash"), "feature")
+        sources.repartition(max(blocks, cores), "feature", "chunk")
+        .join(baskets.hint("merge"), ["feature", "chunk"])
         .withColumn("is_partial", F.col("block") >= blocks)
         .drop("feature")
         .repartitionById(blocks * (2 if has_busy else 1), "block")

@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from tunemesh.functions.numbers import DECIMALS
 
-LEAF_POINTS = 384
+LEAF_POINTS = 512
 # Costs this close may be equal once rounded, so bounds leave room for them.
 TIE_SLACK = 2 * 10.0**-DECIMALS
 ROUGH_ERROR = 1e-13

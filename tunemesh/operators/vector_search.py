@@ -22,10 +22,11 @@ from tunemesh.operators.ranking import top_k
 from tunemesh.operators.regions import METRICS, Boxes, NormBands
 from tunemesh.operators.tile_search import TIE_SLACK, Tile, places_in_runs
 from tunemesh.sources.stored import load_model, save_model
-from tunemesh.workspace import materialize
+from tunemesh.workspace import materialize, materialize_counted
 
 CELL_POINTS = 100_000
-LANE_ROWS = range(250, 100_000)
+LANE_ROWS = range(1_000, 100_000)
+EXCLUSION_WEIGHT = 0.05
 SAMPLE_PER_CELL = 64
 CELL_LIMIT = 8_192
 QUERY_BLOCK = 4_096
@@ -51,8 +52,8 @@ def _routed(rows: DataFrame, choose) -> DataFrame:
     return rows.mapInArrow(route, rows.withColumn("cell", F.lit(None).cast("int")).schema)
 
 
-def _cell_sizes(rows: DataFrame, cells: int) -> list[int]:
-    counts = {0: rows.count()} if cells == 1 else dict(rows.groupBy("cell").count().collect())
+def _cell_sizes(rows: DataFrame, cells: int, weight: str = "1") -> list[int]:
+    counts = dict(rows.groupBy("cell").agg(F.expr(f"ceil(sum({weight}))")).collect())
     return [counts.get(cell, 0) for cell in range(cells)]
 
 
@@ -108,11 +109,10 @@ class VectorIndex:
         If no search will look past `depth` neighbours, excluded ones included, later copies of a vector are left out.
         """
         size = points.count() if size is None else size
-        if size > CELL_POINTS and depth is not None:
-            points = materialize(top_k(points, ["vector"], ["id"], depth).drop("rank"))
-            size = points.count()
         if size <= CELL_POINTS:
             return cls(points.withColumn("cell", F.lit(0)), [size], metric, None)
+        if depth is not None:
+            points, size = materialize_counted(top_k(points, ["vector"], ["id"], depth).drop("rank"))
         parts = min(math.ceil(size / CELL_POINTS), CELL_LIMIT)
         fraction = min(1.0, max(parts * SAMPLE_PER_CELL, 4_096) / size)
         sample = points.where(F.pmod(F.xxhash64("id"), 2**32) < fraction * 2**32).toArrow().sort_by("id")
@@ -144,6 +144,7 @@ class VectorIndex:
     ) -> DataFrame:
         """query_id, rank, id and cost of each query's best `k` points, by cost and then id.
 
+        With `exclude_self` the queries are the indexed points themselves, and none finds its own id.
         `excluded` lists (query_id, id) pairs to pass over. A `reach` below 1 makes a distance search approximate:
         it skips regions that only graze a query's radius, and finds no neighbour worse than 1 / reach times the
         true one of the same rank.
@@ -152,7 +153,7 @@ class VectorIndex:
         asked = queries.select("query_id", "vector", F.lit(math.inf).alias("radius"))
         if cells is None:
             excluded = None if excluded is None else excluded.withColumn("cell", F.lit(0))
-            return self._meet(asked.withColumn("cell", F.lit(0)), searcher, excluded)
+            return self._meet(asked.withColumn("cell", F.lit(0)), searcher, excluded, self.sizes if exclude_self else None)
         if excluded is not None:
             excluded = materialize(lookup(excluded, self.points.select("id", "cell"), ["id"]))
 
@@ -183,12 +184,14 @@ class VectorIndex:
             visits = _routed(asked, lambda block: np.nonzero(cells.floors(_matrix(block["vector"])) <= radius + TIE_SLACK))
         return self._meet(visits, _tile_searcher(METRICS[self.metric], None, 1.0, False)).drop("rank")
 
-    def _meet(self, visits: DataFrame, searcher, excluded: DataFrame | None = None) -> DataFrame:
+    def _meet(self, visits: DataFrame, searcher, excluded: DataFrame | None = None, loads: list[int] | None = None) -> DataFrame:
         """Bring each visit together with its cell's points, one tile per shard and lane."""
         rows = visits.withColumn("role", F.lit(QUERY))
         if excluded is not None:
-            rows = rows.unionByName(excluded.withColumn("role", F.lit(EXCLUSION)), allowMissingColumns=True)
-        loads = _cell_sizes(rows, len(self.sizes))
+            # Arrow writes long runs of null arrays far more slowly than empty ones.
+            marked = excluded.selectExpr("*", f"{EXCLUSION} AS role", "cast(array() AS array<double>) AS vector")
+            rows = rows.unionByName(marked, allowMissingColumns=True)
+        loads = loads or _cell_sizes(rows, len(self.sizes), f"if(role = {QUERY}, 1, {EXCLUSION_WEIGHT}D)")
         even_share = math.ceil(sum(loads) / rows.sparkSession.sparkContext.defaultParallelism)
         lane_rows = min(max(even_share, LANE_ROWS.start), LANE_ROWS.stop)
         lanes = [math.ceil(load / lane_rows) for load in loads]

@@ -1,10 +1,10 @@
 """What each audio file sounds like, before any scaling: loudness, per-frame features, and why some files fail."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemesh.functions.names import PLAYABLE
-from tunemesh.functions.numbers import snapped
+from tunemesh.functions.numbers import snapped_sql
 from tunemesh.operators import audio
 from tunemesh.operators.decoding import Decoder
 from tunemesh.operators.spectra import Analysis
@@ -13,9 +13,8 @@ from tunemesh.sources.stored import publish_table
 from tunemesh.workspace import scratch_folder
 
 
-def _six_decimals(name: str):
-    # Adding zero turns the -0.0 that a tiny negative value rounds to into 0.0.
-    return (snapped(name, 6) + 0.0).alias(name)
+def _six_decimals(name: str) -> Column:
+    return F.expr(f"{snapped_sql(name, 6)} AS {name}")
 
 
 def decode_audio(

@@ -27,10 +27,10 @@ class MergedTable:
         self.stored = StoredTable(spark, path, schema)
         self.combine = combine
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, has_distinct_keys: bool = False) -> DataFrame:
         """Merge rows in, at most once per `batch_id`, and return the change as stored."""
         batch_id = self.stored.next_batch() if batch_id is None else batch_id
-        self.stored.append(self.combine(rows), batch_id)
+        self.stored.append(rows if has_distinct_keys else self.combine(rows), batch_id)
         if len(self.stored.parts()) > PARTS_BEFORE_COMPACTION:
             self.stored.replace(self.read(), self.stored.next_batch() - 1)
         return self.stored.read_batch(batch_id)
@@ -55,12 +55,13 @@ class UpdatedTable:
         return first_per_key(rows, self.keys, [F.desc("batch_id"), "is_removed"])
 
     def update(self, rows: DataFrame, batch_id: int, replacing: DataFrame | None = None) -> None:
-        """Write `rows` and, in the same commit, remove the keys of `replacing` that they do not rewrite."""
+        """Write `rows`, one per key, and in the same commit remove the other keys of `replacing`."""
         change = rows.withColumn("is_removed", F.lit(False))
         if replacing is not None:
             removals = replacing.select(*self.keys, F.lit(True).alias("is_removed"))
             change = change.unionByName(removals, allowMissingColumns=True)
-        self.merged.upsert(change.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        numbered = change.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self.merged.upsert(numbered, batch_id, has_distinct_keys=replacing is None)
 
     def is_new(self) -> bool:
         return not self.merged.stored.parts()

@@ -135,11 +135,14 @@ def activity_recommendations(
         links.replace(neighbors.selectExpr("query_file AS file", "file AS neighbor"))
 
     def rescore(plays: DataFrame, batch_id: int) -> None:
-        active = heard.upsert(plays, batch_id).select("user_id").distinct()
-        history = heard.read(active).select("user_id", track_file("track_id").alias("file"), "play_count")
-        scored = unheld_neighbors(history, links.read(), "user_id", "file", F.sum("play_count").alias("score"))
+        history, earlier = heard.upsert(plays, batch_id), None
+        if not suggestions.is_new():
+            active = history.select("user_id").distinct()
+            history, earlier = heard.read(active), suggestions.read(active)
+        files = history.select("user_id", track_file("track_id").alias("file"), "play_count")
+        scored = unheld_neighbors(files, links.read(), "user_id", "file", F.sum("play_count").alias("score"))
         best = top_k(scored, ["user_id"], [F.desc("score"), "file"], k)
-        suggestions.update(best, batch_id, replacing=suggestions.read(active))
+        suggestions.update(best, batch_id, replacing=earlier)
 
     plays = play_stream(spark, data_dir, intake, ["user_id", "track_id"]).selectExpr("*", "1L AS play_count")
     run_stream(plays, rescore, f"{folder}/checkpoint", intake)

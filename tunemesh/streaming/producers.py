@@ -8,12 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemesh.functions.binary import sha256, size_bytes
+from tunemesh.functions.binary import BYTE_CHARSET, sha256, size_bytes
 from tunemesh.functions.names import MP3, base_name
 from tunemesh.functions.payloads import audio_payload, feature_payload
 from tunemesh.operators.documents import file_means
 from tunemesh.operators.mean_index import MeanIndex
-from tunemesh.operators.messages import parse_audio_messages
 from tunemesh.sources.audio import open_audio
 from tunemesh.sources.stored import StoredTable, report
 from tunemesh.sources.tables import read_table
@@ -100,7 +99,8 @@ def publish_audio(
 
     checkpoint = f"{output}/checkpoints/publish_audio"
     run_stream(open_audio(spark, data_dir, audio_root).stream(suffixes, checkpoint, **intake.file_options()), send, checkpoint, intake)
-    sent = parse_audio_messages(topic.read()).select(
+    text = F.from_json(F.col("msg_value").cast("string"), "audio_data string")["audio_data"]
+    sent = topic.read().select("msg_key", F.encode(text, BYTE_CHARSET).alias("content")).select(
         F.col("msg_key").cast("string").alias("relative_path"),
         F.lit("sent").alias("status"),
         size_bytes("content").alias("size_bytes"),

@@ -16,7 +16,7 @@ from tunemesh.sources.stored import StoredTable, has_model
 from tunemesh.sources.tables import read_table
 from tunemesh.streaming.consumers import ENVELOPE, land_messages, latest_message
 from tunemesh.streaming.runner import Intake
-from tunemesh.workspace import materialize, scratch_folder
+from tunemesh.workspace import materialize, materialize_measured, scratch_folder
 
 NEIGHBOR_COLUMNS = "query_file string, rank bigint, file string, distance double"
 
@@ -72,7 +72,7 @@ def stream_neighbors(
 
     def answer(messages: DataFrame, batch_id: int) -> None:
         queries = messages.select("msg_partition", "msg_offset", F.col("file").alias("query_file"), index.scale("feature").alias("query_scaled"))
-        answers.append(line.nearest(queries, "query_scaled", "file", sparse=True), batch_id)
+        answers.append(line.nearest(queries, "query_scaled", "file"), batch_id)
 
     land_messages(spark, data_dir, "feature_messages", f"{output}/answered_vectors", intake, answer)
     return answers.read()
@@ -111,16 +111,17 @@ def neighbor_table_refresh(
     if neighbors.is_new():
         stored = file_means(read_table(spark, data_dir, "feature_docs")).select("file", F.round("mean", DECIMALS).alias("value"))
         starting = values.upsert(values.stored.read([]).unionByName(stored, allowMissingColumns=True), 0)
-        neighbors.update(line_neighbors(starting, "file", "value", k, "query_file"), 0)
+        neighbors.update(line_neighbors(starting, "file", "value", k, starting.count()), 0)
 
     def refresh(messages: DataFrame, batch_id: int) -> None:
         sent = values.upsert(messages.withColumn("value", F.round("feature", DECIMALS)).drop("feature"), batch_id + 1)
-        left = values.read(sent.select("file"), before=batch_id + 1)
-        points = materialize(values.read().select("file", "value"))
-        line = NumberLine.of(points, "file", "value", k)
-        disturbed = line.surroundings(sent.unionByName(left), "value").selectExpr("explode(nearby.value) AS value").distinct()
-        affected = materialize(lookup(points.withColumnRenamed("file", "query_file"), disturbed, ["value"], "semi"))
-        neighbors.update(line.nearest(affected, "value", "file", sparse=True).drop("value"), batch_id + 1)
+        points, found = materialize_measured(values.read().select("file", "value"), size=F.count("*"))
+        line, affected = NumberLine.of(points, "file", "value", k, found["size"]), points.toDF("query_file", "value")
+        # Each change disturbs 2k lists at its old place and 2k at its new one; a large batch disturbs them all.
+        if sent.count() * 4 * k < found["size"]:
+            moved = sent.unionByName(values.read(sent.select("file"), before=batch_id + 1))
+            affected = materialize(lookup(affected, line.values_near(moved, "value"), ["value"], "semi"))
+        neighbors.update(line.nearest(affected, "value", "file").drop("value"), batch_id + 1)
 
     land_messages(spark, data_dir, "feature_messages", folder, intake, refresh)
     start = neighbors.merged.stored.read_batch(0).selectExpr("query_file", "rank", "file AS first_file")

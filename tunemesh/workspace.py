@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -55,20 +56,27 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(observed), observation.get
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, also returning the number of rows."""
+    stored, found = materialize_measured(rows, size=F.count("*"))
+    return stored, found["size"]
+
+
 def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that the next action on the returned rows computes on the side."""
     observation = Observation()
     return rows.observe(observation, *(column.alias(name) for name, column in measures.items())), observation
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate, as `explain("cost")` prints it."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables that the rows derive from. Spark's estimate of a join's size is far too high."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves().distinct()
+    return sum(int(tables.apply(number).stats().sizeInBytes()) for number in range(tables.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's broadcast threshold."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether all input of the rows is within the session's broadcast threshold."""
+    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame, key: str, sized_like: DataFrame | None = None) -> DataFrame:
@@ -77,7 +85,7 @@ def spread(rows: DataFrame, key: str, sized_like: DataFrame | None = None) -> Da
     A stream has no size, so it passes the table that it reads as `sized_like`.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows if sized_like is None else sized_like)
+    size = input_bytes(rows if sized_like is None else sized_like)
     return rows.repartition(cores, key) if size < cores * SCAN_SPLIT_BYTES else rows
 
 
