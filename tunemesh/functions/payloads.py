@@ -7,6 +7,8 @@ from tunemesh.functions.binary import bytes_to_text
 from tunemesh.functions.columns import ColumnLike, as_column
 
 STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unread"}
+_HIGH, _LOW = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
+LONE_SURROGATE = rf"(?<!\\)((?:\\\\)*+)(?:{_HIGH}(?!{_LOW})|(?<!{_HIGH}){_LOW})"
 
 
 def feature_payload(file: ColumnLike, vector: ColumnLike) -> Column:
@@ -29,7 +31,9 @@ def json_object(payload: ColumnLike, *fields: str) -> Column:
     """
     text = as_column(payload).cast("string")
     seal = F.xxhash64(payload).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    # Spark would decode half a surrogate pair as a question mark, which passes for a byte of audio.
+    mended = F.when(text.contains(r"\ud") | text.contains(r"\uD"), F.regexp_replace(text, LONE_SURROGATE, "$1\ufffd"))
+    wrapped = F.concat(F.lit('{"items":['), mended.otherwise(text), F.lit(',{"seal":"'), seal, F.lit('"}]}'))
     item = ", ".join(f"{field}: variant" for field in fields)
     parsed = F.from_json(wrapped, f"items array<struct<{item}, seal: string>>, unread string", STRICT_JSON)
 

@@ -57,7 +57,7 @@ class NumberLine:
 
     def _in_lanes(self, queries: DataFrame, value: str) -> DataFrame:
         cores = queries.sparkSession.sparkContext.defaultParallelism
-        lanes = min(max(math.ceil(input_bytes(queries) / QUERY_BYTES_PER_LANE), 1), cores)
+        lanes = min(max(math.ceil(input_bytes(queries) / QUERY_BYTES_PER_LANE), 2), cores)
         dealt = queries.selectExpr(f"int(pmod(xxhash64(*), {lanes})) AS lane", f"{value} AS value", "struct(*) AS query")
         copied = self.stops.selectExpr(f"explode(sequence(0, {lanes - 1})) AS lane", "value", "stop")
         marks = dealt.unionByName(copied, allowMissingColumns=True).repartitionById(lanes, "lane")
