@@ -66,7 +66,10 @@ def _feature_payloads() -> list:
         {"file": "new é", "features": [1], "extra": {"nested": [None]}},
         {"file": "", "features": [-250.5]},
         {"file": "000003.mp3", "features": [4.2e-7]},
-        *({"file": "a", "features": value} for value in ([], [1, 2], ["0.5"], [None], [True], [[1]], 0.5, None, {}, [NAN])),
+        *(
+            {"file": "a", "features": value}
+            for value in ([], [1, 2], ["0.5"], [None], [True], [[1]], 0.5, None, {}, [NAN])
+        ),
         *({"file": name, "features": [0.5]} for name in (None, 7, ["a"])),
         {},
         *(None, b"", b" ", b"null", b"[]", b'"text"', b"{x", b"{'file': 'a', 'features': [1]}"),
@@ -80,12 +83,21 @@ def _feature_payloads() -> list:
 def _exports() -> list[tuple]:
     header = "track_id,album_title,artist_name,track_title,track_duration,track_listens"
     files = [
-        ("raw_tracks.csv", f'﻿{header}\r\n2,A,NA,"Say ""hi"",\r\ntwice",1:00,-5\r\n\r\n99, b ,,"back\\",,x\r\nx,,,,,\r\n3,short'),
-        ("raw_tracks.csv", 'track_title,remark,track_id\nOne,1.5,2\nTwo,1e3,002\n"",7,5\na,b,c,d\n""\nBig,1,1234567890123456789\n'),
+        (
+            "raw_tracks.csv",
+            f'﻿{header}\r\n2,A,NA,"Say ""hi"",\r\ntwice",1:00,-5\r\n\r\n99, b ,,"back\\",,x\r\nx,,,,,\r\n3,short',
+        ),
+        (
+            "raw_tracks.csv",
+            'track_title,remark,track_id\nOne,1.5,2\nTwo,1e3,002\n"",7,5\na,b,c,d\n""\nBig,1,1234567890123456789\n',
+        ),
         ("raw_tracks.csv", f'{header}\n7,ok,ok,ok,1:00,1\n8,"cut off'),
         ("raw_tracks.csv", header),
         ("raw_tracks.csv", ""),
-        ("raw_artists.csv", "artist_id,artist_name,artist_latitude,artist_active,note\n1,Éther,-1.5,TRUE,\n2,,3,false,\n"),
+        (
+            "raw_artists.csv",
+            "artist_id,artist_name,artist_latitude,artist_active,note\n1,Éther,-1.5,TRUE,\n2,,3,false,\n",
+        ),
         ("raw_albums.csv", "\nalbum_id,album_title,album_date_released\n4,Night,2/29/2024\n5,Day,13/45/2024\n"),
         ("raw_albums.csv", "album_title\nNo id column\n"),
         ("tracks.csv", ',album,track\n,title,listens\ntrack_id,,\n2,"A,B",3\n3,,4\n4,few\nx,y,z\n'),
@@ -102,14 +114,20 @@ def _plays() -> list[tuple]:
     for number in range(260):
         user = draw.choice([1, 1, 1, 1, 1, 1, None, HUGE, -1, *range(2, 18)])
         played = draw.choice([None, *[at(30 * draw.randrange(12) + draw.choice([0, 0, 1e-6, 7]))] * 9])
-        reason, origin = draw.choice(["finished", "NEXT", "previous", " next", None]), draw.choice(["catalog", "Catalog", None])
+        reason, origin = draw.choice(["finished", "NEXT", "previous", " next", None]), draw.choice(
+            ["catalog", "Catalog", None]
+        )
         length = draw.choice([None, -5, 30_000, 2**31 - 1])
-        rows.append((number, user, draw.choice([None, 999, 2, 2, *TRACK_IDS]), played, at(number // 4), length, reason, origin))
+        rows.append(
+            (number, user, draw.choice([None, 999, 2, 2, *TRACK_IDS]), played, at(number // 4), length, reason, origin)
+        )
     return rows + rows[::7]
 
 
 def odd_tables() -> dict[str, list]:
-    audio = {f"000/{track:06d}.mp3": noisy_tone(number, 900 + 400 * number) for number, track in enumerate(TRACK_IDS[:9])}
+    audio = {
+        f"000/{track:06d}.mp3": noisy_tone(number, 900 + 400 * number) for number, track in enumerate(TRACK_IDS[:9])
+    }
     audio |= {
         "001/000002.mp3": noisy_tone(20),
         "2.wav": noisy_tone(21, rate=22050),
@@ -125,7 +143,9 @@ def odd_tables() -> dict[str, list]:
         "big.mp3": bytes(2**20 + 1),
         "notes.txt": b"x" * 2500,
     }
-    tags = ["Rock, pop", "rock,POP,pop", " ,", None, "jazz,rock", "a,b,c,d,e,f,g,h,i,rock", "a,b,c,d,e,f,g,h,i,j", "É,é,a"]
+    tags = [
+        "Rock, pop", "rock,POP,pop", " ,", None, "jazz,rock", "a,b,c,d,e,f,g,h,i,rock", "a,b,c,d,e,f,g,h,i,j", "É,é,a"
+    ]
     durations = ["3:05", "1:02:03", "3:60", " 3:05", None, "12345:00", "3:05\n"]
     tracks = [
         {
@@ -142,7 +162,18 @@ def odd_tables() -> dict[str, list]:
         }
         for number, track in enumerate([*TRACK_IDS, 2, 2, None, None, 999])
     ]
-    genres = [(1, None), (2, None), (3, 4), (4, 3), (5, 3), (6, 6), (7, 404), (8, 7), (100, 1), *((n + 1, n) for n in range(100, 112))]
+    genres = [
+        (1, None),
+        (2, None),
+        (3, 4),
+        (4, 3),
+        (5, 3),
+        (6, 6),
+        (7, 404),
+        (8, 7),
+        (100, 1),
+        *((n + 1, n) for n in range(100, 112)),
+    ]
     arguments = [*audio, None, "", "../000/000002.mp3", "x/000003.flac", "000007", "éther", "Éther ", "ét", "na"]
     requests = [(route, argument) for route in ("recommendation", "play", "artist", "Play") for argument in arguments]
     sounds = messages(
@@ -162,7 +193,10 @@ def odd_tables() -> dict[str, list]:
         "audio_files": [(path, START, content) for path, content in audio.items()],
         "feature_docs": _documents(),
         "raw_tracks": tracks,
-        "raw_artists": [{"artist_id": n, "artist_name": name} for n, name in [(1, "Éther"), (1, "Éther"), (1, "E"), (2, None), (None, "NA")]],
+        "raw_artists": [
+            {"artist_id": n, "artist_name": name}
+            for n, name in [(1, "Éther"), (1, "Éther"), (1, "E"), (2, None), (None, "NA")]
+        ],
         "raw_genres": [(genre, parent, "Same" if genre % 2 else None) for genre, parent in genres],
         "metadata_files": _exports(),
         "feature_messages": vectors + vectors[::4],
@@ -181,7 +215,9 @@ def odd_tables() -> dict[str, list]:
             (5, "e", 0, 1, at(0), None),
         ],
         "plays": _plays(),
-        "playlist_entries": [(1, 5, 2), (1, 5, 2), (1, 5, 3), (1, -1, HUGE), (1, 9, 2), (1, 7, None), (2, 0, 404), (3, 0, None)],
+        "playlist_entries": [
+            (1, 5, 2), (1, 5, 2), (1, 5, 3), (1, -1, HUGE), (1, 9, 2), (1, 7, None), (2, 0, 404), (3, 0, None)
+        ],
         "app_requests": [(number, START, None, *request) for number, request in enumerate(requests)],
     }
 

@@ -56,7 +56,9 @@ def _mel_filters(rate: int, length: int, bands: int) -> np.ndarray:
     mels = [top * number / (bands + 1) for number in range(bands + 2)]
     corners = [200 * mel / 3 if mel < 15 else 1000 * 6.4 ** ((mel - 15) / 27) for mel in mels]
     hertz = np.arange(length // 2 + 1) * rate / length
-    return np.array([np.interp(hertz, corners[n : n + 3], [0, 2 / (corners[n + 2] - corners[n]), 0]) for n in range(bands)])
+    return np.array(
+        [np.interp(hertz, corners[n : n + 3], [0, 2 / (corners[n + 2] - corners[n]), 0]) for n in range(bands)]
+    )
 
 
 def plain_features(samples, rate: int, length: int = 2048, hop: int = 512, bands: int = 128, coefficients: int = 20):
@@ -66,12 +68,16 @@ def plain_features(samples, rate: int, length: int = 2048, hop: int = 512, bands
     centroids, levels, rates = [], [], []
     for start in range(0, len(samples) + 1, hop):
         spectrum = np.abs(np.fft.fft(silent_ends[start : start + length] * window))[: length // 2 + 1]
-        centroids.append(np.average(np.arange(len(spectrum)) * rate / length, weights=spectrum) if spectrum.any() else 0)
+        centroids.append(
+            np.average(np.arange(len(spectrum)) * rate / length, weights=spectrum) if spectrum.any() else 0
+        )
         levels.append(10 * np.log10(np.maximum(_mel_filters(rate, length, bands) @ spectrum**2, 1e-10)))
         rates.append(np.count_nonzero(np.diff(held_ends[start : start + length] < -1e-10)) / length)
     levels = np.maximum(levels, np.max(levels) - 80)
     cepstrum = [
-        levels @ np.cos(np.pi * number * (2 * np.arange(bands) + 1) / (2 * bands)) * math.sqrt((2 if number else 1) / bands)
+        levels @ np.cos(np.pi * number * (2 * np.arange(bands) + 1) / (2 * bands)) * math.sqrt(
+            (2 if number else 1) / bands
+        )
         for number in range(coefficients)
     ]
     return np.array([centroids, *cepstrum, rates])
@@ -81,4 +87,6 @@ def plain_document(content: bytes) -> np.ndarray | None:
     """The 22 scaled rows of a file, or None if it does not decode."""
     if (clip := read_samples(content)) is None:
         return None
-    return np.array([(row - row.min()) / np.ptp(row) if np.ptp(row) > 1e-9 else row * 0 for row in plain_features(*clip)])
+    return np.array(
+        [(row - row.min()) / np.ptp(row) if np.ptp(row) > 1e-9 else row * 0 for row in plain_features(*clip)]
+    )

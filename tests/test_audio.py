@@ -31,7 +31,9 @@ def test_every_sample_width_decodes_exactly(bits):
 
 
 def test_other_chunks_and_an_incomplete_last_sample_are_skipped():
-    content = riff(chunk(b"LIST", b"odd"), format_chunk(channels=2), chunk(b"junk", b"x"), DATA, chunk(b"data", b"later"))
+    content = riff(
+        chunk(b"LIST", b"odd"), format_chunk(channels=2), chunk(b"junk", b"x"), DATA, chunk(b"data", b"later")
+    )
     assert decode_pcm(content)[0].tolist() == [[0.5, 0.5]]
 
 
@@ -57,7 +59,10 @@ def test_damaged_files_are_refused(content):
 
 @pytest.mark.parametrize(
     ("tag", "codes", "levels"),
-    [(7, [0x00, 0x80, 0xFF, 0xFE], [-32124, 32124, 0, 8]), (6, [0x2A, 0xAA, 0x55, 0xD5, 0x00], [-32256, 32256, -8, 8, -5504])],
+    [
+        (7, [0x00, 0x80, 0xFF, 0xFE], [-32124, 32124, 0, 8]),
+        (6, [0x2A, 0xAA, 0x55, 0xD5, 0x00], [-32256, 32256, -8, 8, -5504]),
+    ],
 )
 def test_companded_codes_expand_to_their_standard_levels(tag, codes, levels):
     samples, _ = decode_companded(riff(format_chunk(bits=8, tag=tag), chunk(b"data", bytes(codes))))
@@ -98,7 +103,9 @@ def test_silence_has_only_a_level():
 @pytest.mark.parametrize("settings", [(2048, 512, 128, 20), (16, 5, 24, 6), (64, 100, 4, 4)])
 def test_any_settings_match_the_definition_whatever_shares_the_batch(rate, settings):
     random = np.random.default_rng(rate)
-    signals = [random.uniform(-loudness, loudness, length) for loudness, length in [(1, 1), (1e-4, 1024), (1, 700), (0, 9)]]
+    signals = [
+        random.uniform(-loudness, loudness, length) for loudness, length in [(1, 1), (1e-4, 1024), (1, 700), (0, 9)]
+    ]
     analyser = Analyser(Analysis(*settings))
     for signal, rows in zip(signals, analyser.features(signals, rate), strict=True):
         np.testing.assert_allclose(rows, plain_features(signal, rate, *settings), atol=1e-7)
@@ -119,24 +126,41 @@ def test_a_callers_decoder_gets_what_pcm_refuses_and_may_fail(spark):
 def test_each_playable_file_either_decodes_or_is_rejected(spark, corpus):
     data_dir, clips = corpus
     expected = [
-        (path, rate, len(x), len(x) / rate, float(np.abs(x).max()), float(np.sqrt(np.mean(x * x)))) for path, (x, rate) in clips.items()
+        (
+            path, rate, len(x), len(x) / rate, float(np.abs(x).max()), float(np.sqrt(np.mean(x * x)))
+        ) for path, (x, rate) in clips.items()
     ]
     assert_same_rows(audio_analysis.decode_audio(spark, data_dir).drop("channels"), expected)
-    playable = {row["relative_path"] for row in table_rows(data_dir, "audio_files") if row["relative_path"].endswith((".mp3", ".wav"))}
-    assert {row.relative_path for row in audio_analysis.extraction_rejects(spark, data_dir).collect()} == playable - set(clips)
+    playable = {
+        row["relative_path"]
+        for row in table_rows(data_dir, "audio_files")
+        if row["relative_path"].endswith((".mp3", ".wav"))
+    }
+    assert {
+        row.relative_path for row in audio_analysis.extraction_rejects(spark, data_dir).collect()
+    } == playable - set(clips)
 
 
 def test_frame_tables_and_summary_match_the_definition(spark, corpus):
     data_dir, clips = corpus
     features = {path: plain_features(*clip) for path, clip in clips.items()}
-    frames = [(path, number, values) for path, rows in features.items() for number, values in enumerate(rows.T.tolist())]
-    cepstra = [(path, frame, number, value) for path, frame, values in frames for number, value in enumerate(values[1:21])]
+    frames = [
+        (path, number, values) for path, rows in features.items() for number, values in enumerate(rows.T.tolist())
+    ]
+    cepstra = [
+        (path, frame, number, value) for path, frame, values in frames for number, value in enumerate(values[1:21])
+    ]
     summary = [
         (path, dim, len(row), *map(float, (row.mean(), row.std(), row.min(), row.max())))
         for path, rows in features.items()
         for dim, row in enumerate(rows)
     ]
     assert_same_rows(audio_analysis.mfcc_frames(spark, data_dir), cepstra, 6e-7)
-    assert_same_rows(audio_analysis.spectral_centroid_frames(spark, data_dir), [(*key, values[0]) for *key, values in frames], 1e-7)
-    assert_same_rows(audio_analysis.zero_crossing_frames(spark, data_dir), [(*key, int(values[21] * 2048), values[21]) for *key, values in frames])
+    assert_same_rows(
+        audio_analysis.spectral_centroid_frames(spark, data_dir), [(*key, values[0]) for *key, values in frames], 1e-7
+    )
+    assert_same_rows(
+        audio_analysis.zero_crossing_frames(spark, data_dir),
+        [(*key, int(values[21] * 2048), values[21]) for *key, values in frames],
+    )
     assert_same_rows(audio_analysis.audio_feature_summary(spark, data_dir), summary, 6e-7)

@@ -24,7 +24,9 @@ def test_every_job_is_a_command_with_its_own_defaults(capsys):
 def test_options_become_typed_settings():
     arguments = "extract_features --hop 256 --suffixes .wav .au --decoder tunemesh.operators.decoding:decode_companded"
     settings = cli.job_settings(cli.build_parser().parse_args(arguments.split()))
-    assert (settings["analysis"], settings["suffixes"], settings["decoder"]) == (Analysis(hop=256), (".wav", ".au"), decode_companded)
+    assert (settings["analysis"], settings["suffixes"], settings["decoder"]) == (
+        Analysis(hop=256), (".wav", ".au"), decode_companded
+    )
 
 
 def test_a_saved_index_answers_one_path_without_the_feature_store(spark, odd, tmp_path, monkeypatch):
@@ -32,6 +34,11 @@ def test_a_saved_index_answers_one_path_without_the_feature_store(spark, odd, tm
     (tmp_path / "music").mkdir()
     (tmp_path / "music" / "000007.mp3").touch()
     cli.main(["build_knn_index", "--data", odd, "--output", str(tmp_path)])
-    options = f"--index-path {tmp_path}/knn_index --audio-root {tmp_path}/music --path x/000007.wav --result {tmp_path}/answer"
+    options = (
+        f"--index-path {tmp_path}/knn_index --audio-root {tmp_path}/music "
+        f"--path x/000007.wav --result {tmp_path}/answer"
+    )
     cli.main(["recommend_tracks", *options.split()])
-    assert tuples(StoredTable(spark, f"{tmp_path}/answer").read()) == [(0, 1, "000007.mp3", False, "000007.mp3", "000007.mp3", 0.0)]
+    assert tuples(StoredTable(spark, f"{tmp_path}/answer").read()) == [
+        (0, 1, "000007.mp3", False, "000007.mp3", "000007.mp3", 0.0)
+    ]

@@ -33,12 +33,18 @@ def test_only_ascii_digits_make_a_track_id(apply):
 
 
 def test_padding_never_cuts_an_id(apply):
-    assert apply(names.padded_id, "bigint", 0, 99999, 1234567, -4, None) == ["000000", "099999", "1234567", "-00004", None]
+    assert apply(names.padded_id, "bigint", 0, 99999, 1234567, -4, None) == [
+        "000000", "099999", "1234567", "-00004", None
+    ]
 
 
 def test_durations_dates_and_tags(apply):
-    assert apply(text.duration_seconds, "string", "3:05", "1:02:03", "3:60", "3:5", "a:00") == [185, 3723, None, None, None]
-    assert apply(lambda value: text.parse_field(value, "date"), "string", "2/29/2024", "2/30/2024") == [date(2024, 2, 29), None]
+    assert apply(text.duration_seconds, "string", "3:05", "1:02:03", "3:60", "3:5", "a:00") == [
+        185, 3723, None, None, None
+    ]
+    assert apply(
+        lambda value: text.parse_field(value, "date"), "string", "2/29/2024", "2/30/2024"
+    ) == [date(2024, 2, 29), None]
     assert apply(text.tag_set, "string", "Rock, pop,,ROCK ,\tx", None) == [["\tx", "pop", "rock"], None]
 
 
@@ -62,11 +68,15 @@ def test_scaling_leaves_gaps_and_infinities_alone(apply):
 
 
 def test_transposing_swaps_the_axes(apply):
-    assert apply(matrices.transpose, "array<array<double>>", [[1, 2, 3], [4, 5, 6]], [[]]) == [[[1, 4], [2, 5], [3, 6]], []]
+    assert apply(matrices.transpose, "array<array<double>>", [[1, 2, 3], [4, 5, 6]], [[]]) == [
+        [[1, 4], [2, 5], [3, 6]], []
+    ]
 
 
 def test_min_max_does_not_clip_and_gives_a_half_for_equal_bounds(apply):
-    assert apply(lambda value: numbers.min_max(F.col(value), F.lit(1.0), F.lit(3.0)), "double", 0.0, 2.0, 7.0) == [-0.5, 0.5, 3.0]
+    assert apply(
+        lambda value: numbers.min_max(F.col(value), F.lit(1.0), F.lit(3.0)), "double", 0.0, 2.0, 7.0
+    ) == [-0.5, 0.5, 3.0]
     assert apply(lambda value: numbers.min_max(F.col(value), F.lit(1.0), F.lit(1.0)), "double", 9.0) == [0.5]
 
 

@@ -22,7 +22,13 @@ def scale(request, monkeypatch):
         line_search: {"SHORT_LINE_POINTS": 0},
         vector_search: {"CELL_POINTS": 30, "LANE_ROWS": range(20, 60), "QUERY_BLOCK": 16},
         tile_search: {"LEAF_POINTS": 12, "PENDING_HITS": 40},
-        overlap: {"BLOCK_PRODUCTS": range(60, 120), "SLICE_PRODUCTS": 40, "BASKET_ITEMS": 16, "BROAD_ITEMS": 12, "SUBSET_FEATURES": 3},
+        overlap: {
+            "BLOCK_PRODUCTS": range(60, 120),
+            "SLICE_PRODUCTS": 40,
+            "BASKET_ITEMS": 16,
+            "BROAD_ITEMS": 12,
+            "SUBSET_FEATURES": 3,
+        },
     }
     if request.param == "large":
         request.getfixturevalue("no_broadcasts")
@@ -40,19 +46,28 @@ def skewed_vectors(count: int, dimensions: int, seed: int) -> np.ndarray:
 
 
 def all_pairs(queries: np.ndarray, points: np.ndarray, metric: str = "euclidean") -> np.ndarray:
-    costs = np.linalg.norm(queries[:, None] - points, axis=2) if metric == "euclidean" else -(queries[:, None] * points).sum(axis=2)
+    costs = (
+        np.linalg.norm(queries[:, None] - points, axis=2)
+        if metric == "euclidean"
+        else -(queries[:, None] * points).sum(axis=2)
+    )
     return costs.round(9) + 0.0
 
 
 def best(costs: np.ndarray, k: int, excluded=frozenset()) -> list[tuple]:
-    ranked = (sorted((cost, n) for n, cost in enumerate(row) if (query, n) not in excluded) for query, row in enumerate(costs.tolist()))
+    ranked = (
+        sorted((cost, n) for n, cost in enumerate(row) if (query, n) not in excluded)
+        for query, row in enumerate(costs.tolist())
+    )
     return [(query, rank, n, cost) for query, hits in enumerate(ranked) for rank, (cost, n) in enumerate(hits[:k], 1)]
 
 
 @pytest.mark.parametrize("k", [1, 5])
 def test_single_numbers(spark, scale, k):
     draw = random.Random(k)
-    values = [0.5] * 80 + [round(draw.choice([draw.random(), draw.gauss(0.5, 0.002), draw.randrange(9) / 8]), 9) for _ in range(160)]
+    values = [0.5] * 80 + [
+        round(draw.choice([draw.random(), draw.gauss(0.5, 0.002), draw.randrange(9) / 8]), 9) for _ in range(160)
+    ]
     asked = [*values[::4], -7.0, 0.5004, 0.0625, 1234.5, *(round(draw.random(), 9) for _ in range(40))]
     line = NumberLine.of(literal_table(spark, enumerate(values), "id bigint, at double"), "id", "at", k, len(values))
     found = line.nearest(literal_table(spark, enumerate(asked), "query_id bigint, at double"), "at", "id")
@@ -77,9 +92,13 @@ def test_nearest_other_vectors(spark, scale, count, dimensions):
 
 @pytest.mark.parametrize("metric", ["euclidean", "inner_product"])
 def test_a_saved_index_answers_other_queries_with_exclusions(spark, scale, tmp_path, metric):
-    points, queries = skewed_vectors(240, 4, 2), np.vstack([skewed_vectors(90, 4, 3) / 8, np.zeros((1, 4)), np.full((1, 4), 0.5)])
+    points, queries = skewed_vectors(240, 4, 2), np.vstack(
+        [skewed_vectors(90, 4, 3) / 8, np.zeros((1, 4)), np.full((1, 4), 0.5)]
+    )
     draw = random.Random(5)
-    excluded = {(draw.randrange(92), draw.randrange(250)) for _ in range(900)} | {(7, n) for n in range(238)} | {(91, n) for n in range(200)}
+    excluded = {(draw.randrange(92), draw.randrange(250)) for _ in range(900)} | {(7, n) for n in range(238)} | {
+        (91, n) for n in range(200)
+    }
     VectorIndex.build(literal_table(spark, enumerate(points.tolist()), VECTORS), metric).save(str(tmp_path))
     found = VectorIndex.load(spark, str(tmp_path)).nearest(
         literal_table(spark, enumerate(queries.tolist()), f"query_{VECTORS}"),
@@ -99,7 +118,9 @@ def test_a_radius_join_misses_nothing(spark, scale):
 def test_an_approximate_search_keeps_its_bound(spark, scale):
     vectors = np.random.default_rng(6).normal(size=(300, 6))
     points, costs = literal_table(spark, enumerate(vectors.tolist()), VECTORS), all_pairs(vectors, vectors)
-    found = tuples(VectorIndex.build(points).nearest(points.toDF("query_id", "vector"), 5, exclude_self=True, reach=0.5))
+    found = tuples(
+        VectorIndex.build(points).nearest(points.toDF("query_id", "vector"), 5, exclude_self=True, reach=0.5)
+    )
     assert len(found) == 1500
     assert all(cost == costs[query, n] <= 2 * np.sort(costs[query])[rank] for query, rank, n, cost in found)
 
@@ -115,8 +136,14 @@ def test_overlaps_with_broad_features_and_a_busy_item(spark, scale, measure):
     expected = []
     for item, own in sets.items():
         shared = {other: len(own & theirs) for other, theirs in sets.items() if other != item and own & theirs}
-        ranked = sorted((-round(float(measure(count, len(own), len(sets[other]))), 9), other) for other, count in shared.items())
+        ranked = sorted(
+            (-round(float(measure(count, len(own), len(sets[other]))), 9), other) for other, count in shared.items()
+        )
         expected += [(item, other, shared[other], -score, rank) for rank, (score, other) in enumerate(ranked[:3], 1)]
-    rows = literal_table(spark, [(item, sorted(own)) for item, own in sets.items()], "item bigint, features array<bigint>")
-    assert_same_rows(overlap.best_overlaps(rows.selectExpr("item", "explode(features) AS feature"), 3, measure), expected)
+    rows = literal_table(
+        spark, [(item, sorted(own)) for item, own in sets.items()], "item bigint, features array<bigint>"
+    )
+    assert_same_rows(
+        overlap.best_overlaps(rows.selectExpr("item", "explode(features) AS feature"), 3, measure), expected
+    )
     assert_same_rows(overlap.best_set_overlaps(rows, 3, measure), expected)

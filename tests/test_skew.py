@@ -35,7 +35,9 @@ def plain_page_rank(edges: list[tuple], iterations: int) -> list[tuple]:
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, no_broadcasts, monkeypatch, capsys, how):
     monkeypatch.setattr(joins, "LANE_ROWS", 20)
-    facts = spark.range(600).selectExpr("id", "CASE WHEN id < 200 THEN 1 WHEN id < 300 THEN 77 WHEN id > 350 THEN id END AS key")
+    facts = spark.range(600).selectExpr(
+        "id", "CASE WHEN id < 200 THEN 1 WHEN id < 300 THEN 77 WHEN id > 350 THEN id END AS key"
+    )
     dimension = literal_table(spark, [(1, "a"), (1, "b"), (400, "c"), (None, "d")], "key bigint, name string")
     joined = joins.lookup(facts, dimension, ["key"], how)
     assert "_lane" in plan_of(joined, capsys)
@@ -45,7 +47,9 @@ def test_a_salted_join_equals_a_plain_one(spark, no_broadcasts, monkeypatch, cap
 def test_a_hot_key_is_spread_over_all_tasks(spark, no_broadcasts):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        joined = joins.salted_join(spark.range(4000).selectExpr("id AS row", "0L AS id"), spark.range(3), ["id"], lane_rows=50)
+        joined = joins.salted_join(
+            spark.range(4000).selectExpr("id AS row", "0L AS id"), spark.range(3), ["id"], lane_rows=50
+        )
         loads = Counter(task for (task,) in tuples(joined.select(F.spark_partition_id())))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
@@ -56,19 +60,29 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, no_broadcasts):
 def test_a_group_cut_into_ranges_keeps_its_order(spark, monkeypatch, wrap):
     monkeypatch.setattr(ordering, "WINDOW_ROWS", 25)
     draw = random.Random(1)
-    rows = [(draw.choice([1, 1, 2, draw.randrange(3, 60)]), draw.choice([0, draw.randrange(50)]), draw.randrange(99)) for _ in range(400)]
+    rows = [
+        (draw.choice([1, 1, 2, draw.randrange(3, 60)]), draw.choice([0, draw.randrange(50)]), draw.randrange(99))
+        for _ in range(400)
+    ]
     expected = []
     for group in {row[0] for row in rows}:
         members = [{"at": at, "item": item} for owner, at, item in sorted(set(rows)) if owner == group]
         padded = [members[-1] if wrap else None, *members, members[0] if wrap else None]
-        expected += [(group, *row.values(), n + 1, len(members), padded[n], padded[n + 2]) for n, row in enumerate(members)]
+        expected += [
+            (group, *row.values(), n + 1, len(members), padded[n], padded[n + 2]) for n, row in enumerate(members)
+        ]
     table = literal_table(spark, rows, "owner bigint, at int, item bigint")
     assert_same_rows(ordering.with_adjacent(table, "owner", ["at", "item"], wrap), expected)
 
 
 def test_deep_chains_and_long_cycles_resolve_without_broadcasts(spark, no_broadcasts):
-    parents = {0: None, 300: 999} | {n: n - 1 for n in range(1, 20)} | {100 + n: 100 + (n + 1) % 11 for n in range(11)} | {200: 105}
-    found = {row.id: row for row in ancestry(literal_table(spark, parents.items(), "id bigint, up bigint"), "id", "up").collect()}
+    parents = {0: None, 300: 999} | {n: n - 1 for n in range(1, 20)} | {
+        100 + n: 100 + (n + 1) % 11 for n in range(11)
+    } | {200: 105}
+    found = {
+        row.id: row
+        for row in ancestry(literal_table(spark, parents.items(), "id bigint, up bigint"), "id", "up").collect()
+    }
     assert (found[19].status, found[19].chain) == ("ok", list(range(19, -1, -1)))
     assert (found[200].status, sorted(found[200].chain)) == ("cycle", [*range(100, 111), 200])
     assert (found[300].status, found[300].chain) == ("orphan", [300])
@@ -76,7 +90,9 @@ def test_deep_chains_and_long_cycles_resolve_without_broadcasts(spark, no_broadc
 
 def test_components_of_a_path_a_star_and_pairs_spread_over_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(graph, "EDGES_PER_TASK", 40)
-    edges = [(n, n + 1) for n in range(150)] + [(1000, n) for n in range(1001, 1100)] + [(n, n + 1) for n in range(2000, 2020, 2)]
+    edges = [(n, n + 1) for n in range(150)] + [(1000, n) for n in range(1001, 1100)] + [
+        (n, n + 1) for n in range(2000, 2020, 2)
+    ]
     labels = graph.connected_components(literal_table(spark, edges, "a bigint, b bigint"))
     spans = labels.groupBy("label").agg(F.min("node"), F.max("node"), F.count("*")).drop("label")
     assert_same_rows(spans, [(0, 150, 151), (1000, 1099, 100), *((n, n + 1, 2) for n in range(2000, 2020, 2))])
@@ -84,7 +100,9 @@ def test_components_of_a_path_a_star_and_pairs_spread_over_many_tasks(spark, mon
 
 def test_page_rank_with_a_hub_and_dead_ends_in_lanes(spark, monkeypatch):
     monkeypatch.setattr(graph, "EDGES_PER_LANE", 8)
-    edges = [(-1, n, n % 3 + 1) for n in range(40)] + [(n, n * 7 % 40, 2) for n in range(1, 15)] + [(3, -1, 1), (2**62, -1, 5)]
+    edges = [(-1, n, n % 3 + 1) for n in range(40)] + [(n, n * 7 % 40, 2) for n in range(1, 15)] + [
+        (3, -1, 1), (2**62, -1, 5)
+    ]
     scores = graph.page_rank(literal_table(spark, edges, "source bigint, target bigint, weight bigint"), 6, 0.85)
     assert_same_rows(scores, plain_page_rank(edges, 6), 1e-14)
 
@@ -97,4 +115,6 @@ def test_track_centrality_equals_matrix_iteration(spark, sample):
 @pytest.mark.parametrize("job", [recommend.recommend_tracks, catalog.list_audio_files, catalog.corpus_reconciliation])
 def test_serving_plans_read_no_audio_and_stay_in_the_jvm(spark, sample, capsys, job):
     plan = plan_of(job(spark, sample), capsys)
-    assert not any(word in plan for word in ("content", "Python", "Arrow", "Cartesian", "NestedLoop", "SinglePartition"))
+    assert not any(
+        word in plan for word in ("content", "Python", "Arrow", "Cartesian", "NestedLoop", "SinglePartition")
+    )

@@ -65,7 +65,9 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
 @pytest.mark.parametrize("table_format", ["parquet", "orc"])
 def test_documents_survive_json_and_a_columnar_format_exactly(spark, odd, tmp_path, table_format):
     for append in (False, False, True):
-        feature_store.feature_store_roundtrip(spark, odd, output=str(tmp_path), table_format=table_format, append=append)
+        feature_store.feature_store_roundtrip(
+            spark, odd, output=str(tmp_path), table_format=table_format, append=append
+        )
     copy = StoredTable(spark, f"{tmp_path}/feature_docs_{table_format}", FEATURE_DOCS, table_format).read()
     assert sorted(map(repr, copy.toArrow().to_pylist())) == sorted(map(repr, table_rows(odd, "feature_docs") * 2))
 
@@ -83,7 +85,9 @@ def test_metadata_is_typed_or_quarantined_and_a_rerun_changes_nothing(spark, odd
     def stored(name: str, *columns: str):
         return StoredTable(spark, f"{tmp_path}/{name}").read().select(*columns)
 
-    assert_same_rows(stored("raw_artists", "artist_id", "artist_latitude", "artist_active"), [(1, -1.5, True), (2, 3.0, False)])
+    assert_same_rows(
+        stored("raw_artists", "artist_id", "artist_latitude", "artist_active"), [(1, -1.5, True), (2, 3.0, False)]
+    )
     assert_same_rows(stored("raw_albums", "album_id", "album_date_released"), [(4, date(2024, 2, 29)), (5, None)])
     reasons = stored("metadata_quarantine", "reason").groupBy("reason").count()
     assert dict(tuples(reasons)) == {"bad_id": 3, "field_count": 3, "unclosed_quote": 1}

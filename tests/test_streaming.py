@@ -35,11 +35,15 @@ STREAMS = [
 
 
 def play(play_id: int, minutes: float, track_id: int = 2) -> dict:
-    return {"play_id": play_id, "user_id": 1, "track_id": track_id, "played_at": at(minutes), "received_at": at(minutes)}
+    return {
+        "play_id": play_id, "user_id": 1, "track_id": track_id, "played_at": at(minutes), "received_at": at(minutes)
+    }
 
 
 @pytest.mark.parametrize(("job", "streamed", "last_written"), STREAMS)
-def test_batches_restarts_and_a_crash_change_nothing(spark, tmp_path, monkeypatch, crash_before_commit, job, streamed, last_written):
+def test_batches_restarts_and_a_crash_change_nothing(
+    spark, tmp_path, monkeypatch, crash_before_commit, job, streamed, last_written
+):
     monkeypatch.setattr(keyed, "PARTS_BEFORE_COMPACTION", 2)
     tables = odd_tables()
     rows = random.Random(3).sample(tables[streamed], len(tables[streamed]))
@@ -58,13 +62,17 @@ def test_batches_restarts_and_a_crash_change_nothing(spark, tmp_path, monkeypatc
 
 def test_many_restarts_and_an_idle_one_store_each_message_once(spark, odd, tmp_path):
     for _ in range(2):
-        assert_matches_sql(consumers.stream_resume(spark, odd, output=str(tmp_path), restarts=2), odd, sql_of(consumers.stream_resume))
+        assert_matches_sql(
+            consumers.stream_resume(spark, odd, output=str(tmp_path), restarts=2), odd, sql_of(consumers.stream_resume)
+        )
     assert StoredTable(spark, f"{tmp_path}/message_archive").parts() == ["batch=0", "batch=1", "batch=2"]
 
 
 def test_a_late_play_joins_two_sessions(spark, tmp_path):
     def sessions_after(*plays) -> list[tuple]:
-        return sorted(tuples(listening.listening_sessions(spark, add_rows(tmp_path, "plays", plays), output=f"{tmp_path}/out")))
+        return sorted(
+            tuples(listening.listening_sessions(spark, add_rows(tmp_path, "plays", plays), output=f"{tmp_path}/out"))
+        )
 
     assert sessions_after(play(1, 0), play(2, 60)) == [(1, at(0), at(0), 1, 1), (1, at(60), at(60), 1, 1)]
     assert sessions_after(play(3, 30, track_id=5), play(1, 0)) == [(1, at(0), at(60), 3, 2)]
@@ -74,13 +82,17 @@ def test_a_late_play_joins_two_sessions(spark, tmp_path):
 def test_a_horizon_still_catches_timely_redeliveries(spark, tmp_path):
     for plays in ([play(1, 0), play(2, 5)], [play(1, 0), play(3, 9)]):
         add_rows(tmp_path, "plays", plays)
-    history = listening.playback_history(spark, str(tmp_path), intake=Intake(files_per_batch=1, redelivery_horizon="1 day"))
+    history = listening.playback_history(
+        spark, str(tmp_path), intake=Intake(files_per_batch=1, redelivery_horizon="1 day")
+    )
     assert [row.play_count for row in history.collect()] == [3]
 
 
 def test_the_buffer_ends_at_its_size(spark, tmp_path):
     payloads = [{"features": [0.0001 if n == 102 else n / 1000], "file": f"{n:03d}"} for n in range(180)]
-    found = vectors.stream_knn(spark, add_rows(tmp_path, "feature_messages", messages(payloads))).orderBy("rank").collect()
+    found = (
+        vectors.stream_knn(spark, add_rows(tmp_path, "feature_messages", messages(payloads))).orderBy("rank").collect()
+    )
     assert [row.file for row in found] == ["000", "001", "002", "003", "004"]
     assert found[1].line == "2: 001 with distance 0.001000000"
 
@@ -89,7 +101,11 @@ def test_the_buffer_ends_at_its_size(spark, tmp_path):
 def test_a_small_batch_rewrites_only_nearby_neighbour_lists(spark, tmp_path, monkeypatch, short_line):
     monkeypatch.setattr(line_search, "SHORT_LINE_POINTS", short_line)
     add_rows(tmp_path, "feature_docs", [document(number, f"{number:03d}", number) for number in range(200)])
-    data_dir = add_rows(tmp_path, "feature_messages", messages([{"file": "007", "features": [0.52]}, {"file": "new", "features": [0.47]}]))
+    data_dir = add_rows(
+        tmp_path,
+        "feature_messages",
+        messages([{"file": "007", "features": [0.52]}, {"file": "new", "features": [0.47]}]),
+    )
     result = vectors.neighbor_table_refresh(spark, data_dir, output=f"{tmp_path}/out")
     assert_matches_sql(result, data_dir, sql_of(vectors.neighbor_table_refresh))
     assert StoredTable(spark, f"{tmp_path}/out/live_neighbors/neighbors").read_batch(1).count() <= 3 * 11 * 5
@@ -108,7 +124,9 @@ def test_published_audio_is_restored_byte_for_byte(spark, odd, tmp_path):
     audio.consume_audio(spark, odd, output=f"{tmp_path}/out", intake=Intake(broker=str(tmp_path)))
     files = {row["relative_path"].split("/")[-1]: row["content"] for row in table_rows(odd, "audio_files")}
     restored = audio.restored_audio(spark, f"{tmp_path}/out").read().select("file_name", "content")
-    assert dict(tuples(restored)) == {name: content for name, content in files.items() if name.endswith((".wav", ".txt"))}
+    assert dict(tuples(restored)) == {
+        name: content for name, content in files.items() if name.endswith((".wav", ".txt"))
+    }
 
 
 def test_pacing_holds_rows_back(spark):

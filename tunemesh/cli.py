@@ -58,7 +58,9 @@ def job_settings(arguments: argparse.Namespace) -> dict:
 
     def value(setting: inspect.Parameter):
         if dataclasses.is_dataclass(setting.annotation):
-            return setting.annotation(*(getattr(arguments, field.name) for field in dataclasses.fields(setting.annotation)))
+            return setting.annotation(
+                *(getattr(arguments, field.name) for field in dataclasses.fields(setting.annotation))
+            )
         given = getattr(arguments, setting.name)
         return tuple(given) if isinstance(given, list) else given
 

@@ -48,7 +48,11 @@ def padded_id(track_id: ColumnLike) -> Column:
     number = as_column(track_id)
     digits = number.cast("string")
     # Formatting is many times slower than padding, so it is kept for the ids that have a sign.
-    return F.when(number < 0, F.format_string("%06d", number)).when(number < 100_000, F.lpad(digits, 6, "0")).otherwise(digits)
+    return (
+        F.when(number < 0, F.format_string("%06d", number))
+        .when(number < 100_000, F.lpad(digits, 6, "0"))
+        .otherwise(digits)
+    )
 
 
 def track_file(track_id: ColumnLike) -> Column:

@@ -27,7 +27,9 @@ def split_fields(record: Column) -> Column:
 
     def unquote(field: Column) -> Column:
         inside, after = (F.regexp_extract(field, rf'(?s)\A"({QUOTED_TEXT})"(.*)', group) for group in (1, 2))
-        return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
+        return F.when(
+            field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        ).otherwise(field)
 
     return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1), unquote)
 
@@ -52,7 +54,9 @@ def _checked_records(files: DataFrame, first_data: Column, id_text: Column, file
     split = records.withColumn("fields", computed_once(F.when(F.isnull("file_fault"), split_fields(F.col("record")))))
     faults = {"field_count": F.size("fields") != F.size("header"), "bad_id": F.isnull("record_id")}
     identified = split.withColumn("record_id", parse_id(id_text))
-    return identified.withColumn("reason", F.coalesce("file_fault", first_match(faults))).drop("first_data", "file_fault")
+    return identified.withColumn("reason", F.coalesce("file_fault", first_match(faults))).drop(
+        "first_data", "file_fault"
+    )
 
 
 def field_named(name: str | Column) -> Column:

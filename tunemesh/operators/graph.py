@@ -20,7 +20,9 @@ POOL, LANE_SHIFT = -1, 51
 
 def _contract(edges: pa.Table) -> pa.Table:
     """Label each node of some edges with the node of least `priority` that those edges connect it to."""
-    ends = pa.concat_tables([edges.select([end, f"{end}_priority"]).rename_columns(["node", "priority"]) for end in "ab"])
+    ends = pa.concat_tables(
+        [edges.select([end, f"{end}_priority"]).rename_columns(["node", "priority"]) for end in "ab"]
+    )
     nodes = pc.unique(ends.sort_by([("priority", "ascending"), ("node", "ascending")])["node"])
     a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in "ab")
     labels = np.arange(len(nodes))
@@ -48,7 +50,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         tasks, attempt = max(math.ceil(found["size"] / EDGES_PER_TASK), 1), attempt + 1
         dealt = edges.selectExpr(
-            "*", *(f"xxhash64({end}, {attempt}) AS {end}_priority" for end in "ab"), f"int(pmod(hash(a, b), {tasks})) AS task"
+            "*", *(
+                f"xxhash64({end}, {attempt}) AS {end}_priority" for end in "ab"
+            ), f"int(pmod(hash(a, b), {tasks})) AS task"
         )
         local = dealt.repartitionById(tasks, "task").groupBy("task")
         proposed = local.applyInArrow(_contract, f"node {node_type}, label {node_type}")
@@ -71,10 +75,11 @@ def _flows(edges: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
         "sender", "sender_lanes", "vertex", "lanes", "is_dead_end", "weight / outflow AS share"
     )
     spread_evenly = receivers.selectExpr(f"{POOL}L", str(pool_lanes), "vertex", "lanes", "is_dead_end", f"1D / {size}")
+    pool = f"struct({POOL}L AS vertex, {pool_lanes}L AS lanes)"
     # What reaches a dead end reaches the pool too.
     return linked.union(spread_evenly).selectExpr(
         f"sender + shiftleft(pmod(xxhash64(vertex), sender_lanes), {LANE_SHIFT}) AS outlet",
-        f"inline(slice(array(struct(vertex, lanes), struct({POOL}L AS vertex, {pool_lanes}L AS lanes)), 1, 1 + int(is_dead_end)))",
+        f"inline(if(is_dead_end, array(struct(vertex, lanes), {pool}), array(struct(vertex, lanes))))",
         "share",
     )
 
@@ -92,15 +97,23 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         F.expr("sum(weight) AS outflow"), F.expr(f"greatest(ceil(sum(links) / {EDGES_PER_LANE}), 1) AS lanes")
     )
     nodes, found = materialize_measured(
-        totals.withColumn("vertex", F.monotonically_increasing_id()), size=F.count("*"), dead_ends=F.expr("count_if(outflow = 0)")
+        totals.withColumn(
+            "vertex", F.monotonically_increasing_id()
+        ), size=F.count("*"), dead_ends=F.expr("count_if(outflow = 0)")
     )
     size = max(found["size"], 1)
     flows = materialize(_flows(edges, nodes, size))
     start = f"if(vertex = {POOL}, {found['dead_ends']}, 1) / {size}"
     scores = flows.groupBy("vertex").agg(F.expr("max(lanes) AS lanes"), F.expr(f"{start} AS score"))
-    step = F.expr("max(lanes) AS lanes"), F.expr(f"(1 - {damping}D) * {start} + {damping}D * sum(score * share) AS score")
+    step = F.expr("max(lanes) AS lanes"), F.expr(
+        f"(1 - {damping}D) * {start} + {damping}D * sum(score * share) AS score"
+    )
     # Without lanes, the scores are already partitioned for the next join.
-    outlets = "vertex" if size <= EDGES_PER_LANE else f"explode(sequence(vertex, vertex + shiftleft(lanes - 1, {LANE_SHIFT}), {1 << LANE_SHIFT}))"
+    outlets = (
+        "vertex"
+        if size <= EDGES_PER_LANE
+        else f"explode(sequence(vertex, vertex + shiftleft(lanes - 1, {LANE_SHIFT}), {1 << LANE_SHIFT}))"
+    )
     for done in range(1, iterations + 1):
         sent = scores.selectExpr(f"{outlets} AS outlet", "score").hint("shuffle_hash")
         scores = flows.join(sent, "outlet").groupBy("vertex").agg(*step)
@@ -120,8 +133,12 @@ def greedy_walks(neighbors: DataFrame, moves: int) -> DataFrame:
     walks = spread(lists, "at").selectExpr("at AS start", "slice(choices, 1, 0) AS taken", "at")
     for _ in range(moves):
         # A finished walk stays where it is and again finds nothing unvisited.
-        met = walks.join(F.broadcast(lists), "at", "left") if small else lookup(materialize(walks), lists, ["at"], "left")
+        met = (
+            walks.join(F.broadcast(lists), "at", "left") if small else lookup(materialize(walks), lists, ["at"], "left")
+        )
         fresh = "filter(choices, choice -> choice.id != start AND NOT array_contains(taken.id, choice.id))"
-        moved = met.selectExpr("start", "taken", "at", f"explode(array(slice(coalesce({fresh}, array()), 1, 1))) AS move")
+        moved = met.selectExpr(
+            "start", "taken", "at", f"explode(array(slice(coalesce({fresh}, array()), 1, 1))) AS move"
+        )
         walks = moved.selectExpr("start", "concat(taken, move) AS taken", "coalesce(get(move, 0).id, at) AS at")
     return walks.selectExpr("start", "posexplode(taken)").selectExpr("start", "pos + 1 AS step", "col.id", "col.cost")

@@ -58,7 +58,9 @@ class NumberLine:
     def _in_lanes(self, queries: DataFrame, value: str) -> DataFrame:
         cores = queries.sparkSession.sparkContext.defaultParallelism
         lanes = min(max(math.ceil(input_bytes(queries) / QUERY_BYTES_PER_LANE), 2), cores)
-        dealt = queries.selectExpr(f"int(pmod(xxhash64(*), {lanes})) AS lane", f"{value} AS value", "struct(*) AS query")
+        dealt = queries.selectExpr(
+            f"int(pmod(xxhash64(*), {lanes})) AS lane", f"{value} AS value", "struct(*) AS query"
+        )
         copied = self.stops.selectExpr(f"explode(sequence(0, {lanes - 1})) AS lane", "value", "stop")
         marks = dealt.unionByName(copied, allowMissingColumns=True).repartitionById(lanes, "lane")
         return _with_nearby(marks, "stop", "PARTITION BY lane", "value", self.k)
@@ -75,7 +77,9 @@ class NumberLine:
             .selectExpr("borrower AS cell", "value", "stop")
         )
         marks = self.stops.join(F.broadcast(probed), "cell", "semi").unionByName(lent)
-        return _with_nearby(marks.unionByName(probes, allowMissingColumns=True), "stop", "PARTITION BY cell", "value", self.k)
+        return _with_nearby(
+            marks.unionByName(probes, allowMissingColumns=True), "stop", "PARTITION BY cell", "value", self.k
+        )
 
     def values_near(self, queries: DataFrame, value: str) -> DataFrame:
         """The distinct `value`s of the stops whose neighbours could change if a point came or went at a query."""

@@ -59,7 +59,9 @@ def _entries(rows: pa.Table, side: str) -> tuple:
     items = pc.list_flatten(rows[f"{side}_items"]).combine_chunks().dictionary_encode()
     codes = items.indices.to_numpy().astype(np.int64)
     traits = np.empty((2, len(items.dictionary)), np.int64)
-    traits[0, codes], traits[1, codes] = (pc.list_flatten(rows[f"{side}_{name}"]).to_numpy() for name in ("sizes", "bits"))
+    traits[0, codes], traits[1, codes] = (
+        pc.list_flatten(rows[f"{side}_{name}"]).to_numpy() for name in ("sizes", "bits")
+    )
     starts = np.concatenate([[0], np.cumsum(pc.list_value_length(rows[f"{side}_items"]).to_numpy())])
     return items.dictionary.to_numpy(), *traits, codes, starts
 
@@ -91,7 +93,9 @@ def _block_multiplier(k: int, measure: Measure):
         cuts = firsts[np.flatnonzero(np.diff(work_before // SLICE_PRODUCTS)) + 1]
         for some_codes, some_baskets in zip(np.split(codes, cuts), np.split(baskets, cuts), strict=True):
             lengths = basket_sizes[some_baskets]
-            at = np.repeat(basket_starts[some_baskets] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+            at = np.repeat(
+                basket_starts[some_baskets] - np.cumsum(lengths) + lengths, lengths
+            ) + np.arange(lengths.sum())
             products = np.sort(np.repeat(some_codes << 32, lengths) | entries[at])
             runs = np.flatnonzero(np.diff(products >> 1, prepend=-1))
             a, b = products[runs] >> 32, (products[runs] & 0xFFFFFFFF) >> 1
@@ -139,7 +143,9 @@ def _matches(pairs: DataFrame, k: int, measure: Measure, is_source: Column, is_p
     The two conditions choose the sides by an item's `size`.
     """
     cores = pairs.sparkSession.sparkContext.defaultParallelism
-    widths, found = materialize_measured(pairs.groupBy("feature").agg(F.count("*").alias("width")), widest=F.max("width"))
+    widths, found = materialize_measured(
+        pairs.groupBy("feature").agg(F.count("*").alias("width")), widest=F.max("width")
+    )
     broad = []
     if (found["widest"] or 0) > BROAD_ITEMS:
         wide = widths.where(F.col("width") > BROAD_ITEMS).orderBy(F.desc("width"), "feature").limit(BROAD_FEATURES)
@@ -156,7 +162,9 @@ def _matches(pairs: DataFrame, k: int, measure: Measure, is_source: Column, is_p
     items, found = materialize_measured(per_item, work=F.sum(F.when(is_source, F.col("work"))), most=F.max("work"))
     budget = min(max(math.ceil((found["work"] or 0) / cores), BLOCK_PRODUCTS.start), BLOCK_PRODUCTS.stop)
     blocks = max(math.ceil((found["work"] or 0) / budget), 1)
-    entries = lookup(weighted, items, ["item"]).selectExpr("*", "bit != 0 AS is_broad", f"ceil(width / {BASKET_ITEMS}) AS chunks")
+    entries = lookup(weighted, items, ["item"]).selectExpr(
+        "*", "bit != 0 AS is_broad", f"ceil(width / {BASKET_ITEMS}) AS chunks"
+    )
     pack = F.collect_list(F.struct(*PACKED_FIELDS)).alias("packed")
 
     partners = entries.where(is_partner & ~F.col("is_broad"))
@@ -164,14 +172,22 @@ def _matches(pairs: DataFrame, k: int, measure: Measure, is_source: Column, is_p
         smallest = top_k(items.where(is_partner & (F.col("bits") != 0)), ["bits"], ["size", "item"], k + 1)
         partners = partners.unionByName(entries.where("is_broad").join(smallest, "item", "semi"))
     chunk = F.pmod(F.xxhash64("item"), F.col("chunks")).alias("chunk")
-    baskets = partners.groupBy("feature", "is_broad", chunk).agg(pack).select("feature", "chunk", "is_broad", *_packed("basket"))
+    baskets = (
+        partners.groupBy("feature", "is_broad", chunk)
+        .agg(pack)
+        .select("feature", "chunk", "is_broad", *_packed("basket"))
+    )
 
     # Whole items fill the first `blocks` blocks, and the pieces of busy items as many again.
     pieces = F.ceil(F.col("work") / budget)
     block = F.pmod(F.xxhash64("item") % blocks + F.pmod(F.xxhash64("feature"), pieces), blocks)
     placed = entries.where(is_source).withColumn("block", (block + (pieces > 1).cast("int") * blocks).cast("int"))
     every_chunk = F.expr("explode(sequence(0, chunks - 1)) AS chunk")
-    sources = placed.groupBy("feature", "chunks", "block").agg(pack).select("feature", every_chunk, "block", *_packed("source"))
+    sources = (
+        placed.groupBy("feature", "chunks", "block")
+        .agg(pack)
+        .select("feature", every_chunk, "block", *_packed("source"))
+    )
 
     has_busy = (found["most"] or 0) > budget
     counts = (
@@ -214,9 +230,13 @@ def best_set_overlaps(sets: DataFrame, k: int, measure: Measure) -> DataFrame:
         .selectExpr("*", "explode(sequence(1, shiftleft(1, int(size)) - 1)) AS chosen")
         .selectExpr("item", "size", "filter(features, (feature, place) -> bit_get(chosen, place) = 1) AS subset")
     )
-    smallest = top_k(subsets, ["subset"], ["size", "item"], k + 1).selectExpr("subset", "item AS other", "size AS other_size")
+    smallest = top_k(subsets, ["subset"], ["size", "item"], k + 1).selectExpr(
+        "subset", "item AS other", "size AS other_size"
+    )
     met = lookup(subsets, smallest, ["subset"]).where("item != other")
-    matches = met.groupBy("item", "other", "size", "other_size").agg(F.max(F.size("subset")).cast("bigint").alias("shared"))
+    matches = met.groupBy("item", "other", "size", "other_size").agg(
+        F.max(F.size("subset")).cast("bigint").alias("shared")
+    )
     if (found["longest"] or 0) > SUBSET_FEATURES:
         pairs = sized.select("item", F.explode("features").alias("feature"))
         for is_source, is_partner in ((~is_short, F.lit(True)), (is_short, ~is_short)):

@@ -153,7 +153,9 @@ class VectorIndex:
         asked = queries.select("query_id", "vector", F.lit(math.inf).alias("radius"))
         if cells is None:
             excluded = None if excluded is None else excluded.withColumn("cell", F.lit(0))
-            return self._meet(asked.withColumn("cell", F.lit(0)), searcher, excluded, self.sizes if exclude_self else None)
+            return self._meet(
+                asked.withColumn("cell", F.lit(0)), searcher, excluded, self.sizes if exclude_self else None
+            )
         if excluded is not None:
             excluded = materialize(lookup(excluded, self.points.select("id", "cell"), ["id"]))
 
@@ -181,10 +183,14 @@ class VectorIndex:
         if cells is None:
             visits = asked.withColumn("cell", F.lit(0))
         else:
-            visits = _routed(asked, lambda block: np.nonzero(cells.floors(_matrix(block["vector"])) <= radius + TIE_SLACK))
+            visits = _routed(
+                asked, lambda block: np.nonzero(cells.floors(_matrix(block["vector"])) <= radius + TIE_SLACK)
+            )
         return self._meet(visits, _tile_searcher(METRICS[self.metric], None, 1.0, False)).drop("rank")
 
-    def _meet(self, visits: DataFrame, searcher, excluded: DataFrame | None = None, loads: list[int] | None = None) -> DataFrame:
+    def _meet(
+        self, visits: DataFrame, searcher, excluded: DataFrame | None = None, loads: list[int] | None = None
+    ) -> DataFrame:
         """Bring each visit together with its cell's points, one tile per shard and lane."""
         rows = visits.withColumn("role", F.lit(QUERY))
         if excluded is not None:

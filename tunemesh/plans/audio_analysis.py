@@ -101,6 +101,8 @@ def extraction_rejects(
     decoder: Decoder | None = None,
 ) -> DataFrame:
     """Write `undecodable_files`: the playable files that do not decode, and why, so they can be fetched again."""
-    failed = audio.waveforms(open_audio(spark, data_dir, audio_root).read(PLAYABLE), decoder=decoder).dropna(subset="reason")
+    failed = audio.waveforms(
+        open_audio(spark, data_dir, audio_root).read(PLAYABLE), decoder=decoder
+    ).dropna(subset="reason")
     rejects = failed.select("relative_path", "size_bytes", "reason", "detail")
     return publish_table(rejects, f"{output or scratch_folder(spark, 'rejects')}/undecodable_files")

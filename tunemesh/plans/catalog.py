@@ -57,7 +57,9 @@ def artist_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every artist request whether the archive has that whole name, ignoring case and nothing else."""
     requests = read_table(spark, data_dir, "app_requests").where("route = 'artist'")
     asked = requests.select("request_id", "argument", F.lower("argument").alias("name"))
-    known = read_table(spark, data_dir, "raw_artists").selectExpr("lower(artist_name) AS name", "true AS found").distinct()
+    known = (
+        read_table(spark, data_dir, "raw_artists").selectExpr("lower(artist_name) AS name", "true AS found").distinct()
+    )
     return lookup(asked, known, ["name"], "left").selectExpr("request_id", "argument", "found IS NOT NULL AS found")
 
 
@@ -77,7 +79,8 @@ def playback_chunks(
     requests = read_table(spark, data_dir, "app_requests").where("route = 'play' AND argument IS NOT NULL")
     wanted = requests.selectExpr("request_id", "argument AS relative_path")
     files = open_audio(spark, data_dir, audio_root).read(paths=wanted.select("relative_path").distinct())
-    pieces = files.select("relative_path", F.posexplode(chunks("content", chunk_size)).alias("chunk_no", "chunk")).select(
+    cut = files.select("relative_path", F.posexplode(chunks("content", chunk_size)).alias("chunk_no", "chunk"))
+    pieces = cut.select(
         F.col("chunk_no").cast("bigint"),
         "relative_path",
         size_bytes("chunk").alias("size_bytes"),
@@ -118,9 +121,15 @@ def corpus_reconciliation(spark: SparkSession, data_dir: str, *, audio_root: str
         "document_count": ids_in(read_table(spark, data_dir, "feature_docs"), "file"),
     }
     mentions = reduce(DataFrame.union, (ids.withColumn("source", F.lit(name)) for name, ids in sources.items()))
-    counts = mentions.dropna().groupBy("track_id").agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources))
+    counts = (
+        mentions.dropna()
+        .groupBy("track_id")
+        .agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources))
+    )
     return counts.select(
-        "track_id", names.track_file("track_id").alias("expected_file"), *sources, (F.least(*sources) > 0).alias("is_complete")
+        "track_id", names.track_file("track_id").alias("expected_file"), *sources, (
+            F.least(*sources) > 0
+        ).alias("is_complete")
     )
 
 
@@ -135,7 +144,9 @@ def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     }
 
     def totals(table: str) -> DataFrame:
-        counted = read_table(spark, data_dir, table).selectExpr(*(f"{sql} AS {name}" for name, sql in measures[table].items()))
+        counted = read_table(spark, data_dir, table).selectExpr(
+            *(f"{sql} AS {name}" for name, sql in measures[table].items())
+        )
         return counted.unpivot([], None, "measure", "total")
 
     return reduce(DataFrame.union, map(totals, measures))

@@ -73,7 +73,9 @@ def feature_store_roundtrip(
     rows = table.read().select(
         "doc_id", "file", (len(MATRICES) - F.size(present)).alias("null_matrices"), F.flatten(present).alias("rows")
     )
-    values = rows.withColumn("entries", F.flatten(F.array_compact("rows"))).withColumn("finite", finite_values("entries"))
+    values = rows.withColumn("entries", F.flatten(F.array_compact("rows"))).withColumn(
+        "finite", finite_values("entries")
+    )
     return values.select(
         "doc_id",
         "file",
@@ -101,14 +103,18 @@ def feature_store_audit(spark: SparkSession, data_dir: str, *, output: str | Non
     )
 
 
-def feature_store_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = 2) -> DataFrame:
+def feature_store_upsert(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = 2
+) -> DataFrame:
     """Merge the store, in `batches` steps, into `current_feature_docs`: the newest usable document of each file.
 
     Unusable documents never replace anything and go to `unusable_feature_docs`.
     """
     output = output or scratch_folder(spark, "feature-upsert")
     newest = partial(first_per_key, keys=["file"], order=[F.desc("doc_id")])
-    table = MergedTable(spark, f"{output}/current_feature_docs", f"{FEATURE_DOCS}, mean double, value_count bigint", newest)
+    table = MergedTable(
+        spark, f"{output}/current_feature_docs", f"{FEATURE_DOCS}, mean double, value_count bigint", newest
+    )
     documents = read_table(spark, data_dir, "feature_docs")
     is_usable = F.expr("file IS NOT NULL AND mean IS NOT NULL")
 
@@ -158,5 +164,7 @@ def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("value_count"),
         F.percentile_approx("value", [pct / 100 for pct in PERCENTILES], QUANTILE_ACCURACY).alias("estimates"),
     )
-    listed = sketched.select("*", F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates")).alias("pct", "estimate"))
+    listed = sketched.select(
+        "*", F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates")).alias("pct", "estimate")
+    )
     return listed.select("feature", "coefficient", "pct", "value_count", "estimate")

@@ -60,14 +60,18 @@ def genre_sound_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     profiled = _rooted_files(spark, data_dir).dropna(subset="root_id").join(read_profiles(spark, data_dir), "file")
     values = profiled.select("root_id", F.posexplode("vector").alias("dim", "value"))
     return values.groupBy("root_id", "dim").agg(
-        F.count("*").alias("tracks"), F.avg("value").alias("mean"), F.round(F.stddev_samp("value"), DECIMALS).alias("std")
+        F.count("*").alias("tracks"), F.avg("value").alias("mean"), F.round(
+            F.stddev_samp("value"), DECIMALS
+        ).alias("std")
     )
 
 
 def genre_charts(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Rank the `k` most widely heard tracks of each top-level genre, as suggestions for new listeners."""
     plays = distinct_plays(read_table(spark, data_dir, "plays").dropna(subset="track_id"), "track_id", "user_id")
-    heard = plays.groupBy("track_id").agg(F.count_distinct("user_id").alias("listeners"), F.count("*").alias("play_count"))
+    heard = plays.groupBy("track_id").agg(
+        F.count_distinct("user_id").alias("listeners"), F.count("*").alias("play_count")
+    )
     charted = _rooted(spark, data_dir).dropna(subset="root_id").join(heard, "track_id")
     best = top_k(charted, ["root_id"], [F.desc("listeners"), F.desc("play_count"), "track_id"], k)
     return best.select("root_id", "rank", "track_id", "track_title", "listeners", "play_count")
@@ -84,7 +88,9 @@ def neighbor_genre_agreement(spark: SparkSession, data_dir: str, *, k: int = 5)
 
     def agreement(method: str, neighbors: DataFrame) -> DataFrame:
         pairs = lookup(neighbors, roots, ["file"]).join(roots.toDF("query_file", "query_root"), "query_file")
-        return pairs.selectExpr(f"'{method}' AS method", "count(*) AS pairs", "count_if(root_id = query_root) AS matches")
+        return pairs.selectExpr(
+            f"'{method}' AS method", "count(*) AS pairs", "count_if(root_id = query_root) AS matches"
+        )
 
     both = agreement("mean", by_mean).union(agreement("profile", by_profile))
     return both.withColumn("agreement", F.try_divide("matches", "pairs"))
@@ -103,9 +109,13 @@ def classify_genre(
     tracks = materialize(profiled.selectExpr("track_id AS id", "root_id AS label", "vector"))
     is_training = F.isnotnull("label") & (F.col("id") % held_out_one_in != 0)
     model = NeighborClassifier.fit(tracks.where(is_training), k)
-    predicted = model.predict(tracks.where(~is_training)).selectExpr("id AS track_id", "label AS root_id", "predicted AS predicted_root_id")
+    predicted = model.predict(tracks.where(~is_training)).selectExpr(
+        "id AS track_id", "label AS root_id", "predicted AS predicted_root_id"
+    )
     _, stored = concurrently(
-        spark, partial(model.save, f"{output}/genre_model"), partial(publish_table, predicted, f"{output}/genre_predictions")
+        spark, partial(model.save, f"{output}/genre_model"), partial(
+            publish_table, predicted, f"{output}/genre_predictions"
+        )
     )
     scores = stored.selectExpr("count(root_id) AS held_out", "avg(int(root_id = predicted_root_id)) AS accuracy")
     report(spark, output, "classify_genre", scores.first().asDict())

@@ -68,11 +68,17 @@ def lsh_recall(
     An exact neighbour that shares a bucket is also among the best candidates, so no bucket has to be searched.
     """
     index = open_index(spark, data_dir)
-    hashed = _model_for(index, bucket_length, tables, seed).hashed(index.means, F.array("mean")).select("file", "buckets")
-    pairs = lookup(index.all_neighbors(k), hashed.toDF("file", "other"), ["file"]).join(hashed.toDF("query_file", "buckets"), "query_file")
+    hashed = (
+        _model_for(index, bucket_length, tables, seed).hashed(index.means, F.array("mean")).select("file", "buckets")
+    )
+    pairs = lookup(index.all_neighbors(k), hashed.toDF("file", "other"), ["file"]).join(
+        hashed.toDF("query_file", "buckets"), "query_file"
+    )
     hits = F.count_if(shares_bucket("buckets", "other"))
     found = pairs.groupBy("query_file", "buckets").agg(hits.alias("hits"), (hits / F.count("*")).alias("recall"))
-    return lookup(found, candidate_counts(hashed), ["buckets"]).selectExpr("query_file AS file", "candidates", "hits", "recall")
+    return lookup(found, candidate_counts(hashed), ["buckets"]).selectExpr(
+        "query_file AS file", "candidates", "hits", "recall"
+    )
 
 
 def tune_lsh(
@@ -102,11 +108,18 @@ def tune_lsh(
         return F.transform(projections, lambda value: F.floor(value / F.col("length")))
 
     lengths = F.explode(double_array(bucket_lengths))
-    pairs = nearest_others(points.drop("along"), k, found["size"]).join(points.selectExpr("id AS query_id", "along AS own"), "query_id")
+    pairs = nearest_others(points.drop("along"), k, found["size"]).join(
+        points.selectExpr("id AS query_id", "along AS own"), "query_id"
+    )
     pairs = lookup(pairs, points.drop("vector"), ["id"]).withColumn("length", lengths)
     meetings = pairs.groupBy("length", first_shared_table(buckets("own"), buckets("along"))).count()
     entries = points.withColumn("length", lengths).select("length", F.posexplode(buckets("along")))
-    crowding = entries.groupBy(*entries.columns).count().groupBy("length", "pos").agg(F.expr("sum(double(count) * (count - 1))"))
+    crowding = (
+        entries.groupBy(*entries.columns)
+        .count()
+        .groupBy("length", "pos")
+        .agg(F.expr("sum(double(count) * (count - 1))"))
+    )
     meetings, crowding = concurrently(spark, meetings.collect, crowding.collect)
 
     rows = []
@@ -115,5 +128,7 @@ def tune_lsh(
         cost = sum(others for at, table, others in crowding if at == length and table < tables)
         rows.append((number, length, tables, met / (found["size"] * min(k, found["size"] - 1)), cost / found["size"]))
     best = min(rows, key=lambda row: (0, row[4]) if row[3] >= target_recall else (1, -row[3]))
-    HashModel(directions[: best[2]], best[1]).save(spark, f"{output or scratch_folder(spark, 'lsh-tuning')}/best_lsh_model")
+    HashModel(directions[: best[2]], best[1]).save(
+        spark, f"{output or scratch_folder(spark, 'lsh-tuning')}/best_lsh_model"
+    )
     return literal_table(spark, [(*row, row is best) for row in rows], TUNING_COLUMNS)

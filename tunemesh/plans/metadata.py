@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tunemesh.functions.columns import all_matches
 from tunemesh.functions.text import duration_seconds, narrowest_type, parse_field
-from tunemesh.operators.csv_records import field_named, long_fields, multi_header_records, rejected, single_header_records
+from tunemesh.operators.csv_records import (
+    field_named,
+    long_fields,
+    multi_header_records,
+    rejected,
+    single_header_records,
+)
 from tunemesh.operators.joins import lookup
 from tunemesh.operators.ranking import id_ranges
 from tunemesh.operators.tracks import current_tracks
@@ -57,7 +63,9 @@ def _typed(columns: dict[str, str]) -> list:
     return [parse_field(field_named(name), data_type).alias(name) for name, data_type in columns.items()]
 
 
-def _publish_by_kind(records: DataFrame, columns: dict[str, list], output: str, quarantine: str) -> dict[str, DataFrame]:
+def _publish_by_kind(
+    records: DataFrame, columns: dict[str, list], output: str, quarantine: str
+) -> dict[str, DataFrame]:
     """Replace one table per kind of export, and the quarantine, and return the former as stored."""
     tables = {
         kind.removesuffix(".csv"): records.where(F.isnull("reason") & (F.col("file_name") == kind)).select(
@@ -65,7 +73,10 @@ def _publish_by_kind(records: DataFrame, columns: dict[str, list], output: str,
         )
         for kind, selected in columns.items()
     }
-    writes = (partial(publish_table, rows, f"{output}/{name}") for name, rows in (tables | {quarantine: rejected(records)}).items())
+    writes = (
+        partial(publish_table, rows, f"{output}/{name}")
+        for name, rows in (tables | {quarantine: rejected(records)}).items()
+    )
     return dict(zip(columns, concurrently(records.sparkSession, *writes), strict=False))
 
 
@@ -81,7 +92,9 @@ def load_metadata(
     records = materialize(_records(spark, data_dir, csv_root, *EXPORT_SCHEMAS))
     columns = {kind: _typed(declared | LISTED_FIELDS) for kind, declared in EXPORT_SCHEMAS.items()}
     tracks, artists, albums = (
-        table.select("export_id", F.lit(kind).alias("file_name"), F.col(ID_COLUMNS[kind]).alias("record_id"), *LISTED_FIELDS)
+        table.select(
+            "export_id", F.lit(kind).alias("file_name"), F.col(ID_COLUMNS[kind]).alias("record_id"), *LISTED_FIELDS
+        )
         for kind, table in _publish_by_kind(records, columns, output, "metadata_quarantine").items()
     )
     return tracks.union(artists).union(albums)
@@ -91,7 +104,9 @@ def track_listing(spark: SparkSession, data_dir: str, *, csv_root: str | None =
     """List title, artist and album of every track record as written, unchecked, with blanks for what is missing."""
     shown = {"title": "track_title", "artist": "artist_name", "album": "album_title", "file_name": "track_id"}
     records = _records(spark, data_dir, csv_root, TRACK_EXPORT).where("fields IS NOT NULL")
-    return records.select("export_id", *(F.coalesce(field_named(field), F.lit("")).alias(name) for name, field in shown.items()))
+    return records.select(
+        "export_id", *(F.coalesce(field_named(field), F.lit("")).alias(name) for name, field in shown.items())
+    )
 
 
 def infer_metadata_types(spark: SparkSession, data_dir: str, *, csv_root: str | None = None) -> DataFrame:
@@ -124,7 +139,9 @@ def load_multi_header_csv(
     Returns the accepted fields as text, one row each.
     """
     output = output or scratch_folder(spark, "multi-header")
-    records = materialize(multi_header_records(read_exports(spark, data_dir, MULTI_HEADER_EXPORTS, csv_root), "track_id"))
+    records = materialize(
+        multi_header_records(read_exports(spark, data_dir, MULTI_HEADER_EXPORTS, csv_root), "track_id")
+    )
     fields = long_fields(records, "file_name", "export_id", F.col("record_id").alias("track_id"), skip=1)
     inferred = sorted(fields.groupBy("file_name", "column_name").agg(narrowest_type("field")).collect())
     columns = {}
@@ -152,18 +169,28 @@ def metadata_upsert(
     output = output or scratch_folder(spark, "track-upsert")
     listed = f"struct<{', '.join(f'{name}: {data_type}' for name, data_type in LISTED_FIELDS.items())}>"
     change = f"struct<exported_at: timestamp_ntz, export_id: bigint, record_no: int, listed: {listed}>"
-    table = MergedTable(spark, f"{output}/merged_tracks", f"track_id bigint, start {listed}, change {change}", _latest_version)
+    table = MergedTable(
+        spark, f"{output}/merged_tracks", f"track_id bigint, start {listed}, change {change}", _latest_version
+    )
 
     def start() -> None:
         if not table.stored.parts():
             tracks = current_tracks(read_table(spark, data_dir, "raw_tracks"))
-            table.upsert(tracks.select("track_id", F.struct(*LISTED_FIELDS).alias("start"), F.lit(None).cast(change).alias("change")))
+            table.upsert(
+                tracks.select(
+                    "track_id", F.struct(*LISTED_FIELDS).alias("start"), F.lit(None).cast(change).alias("change")
+                )
+            )
 
     records, _ = concurrently(spark, partial(materialize, _records(spark, data_dir, csv_root, TRACK_EXPORT)), start)
     publish_table(rejected(records), f"{output}/track_export_quarantine")
     for batch in id_ranges(records.where("reason IS NULL"), "export_id", batches):
         changed = F.struct("exported_at", "export_id", "record_no", F.struct(*_typed(LISTED_FIELDS)).alias("listed"))
-        table.upsert(batch.select(F.col("record_id").alias("track_id"), F.lit(None).cast(listed).alias("start"), changed.alias("change")))
+        table.upsert(
+            batch.select(
+                F.col("record_id").alias("track_id"), F.lit(None).cast(listed).alias("start"), changed.alias("change")
+            )
+        )
     merged = table.read().selectExpr("*", "coalesce(change.listed, start) AS current")
     action = "CASE WHEN start IS NULL THEN 'inserted' WHEN current <=> start THEN 'unchanged' ELSE 'updated' END"
     return merged.selectExpr("track_id", "current.*", "change.export_id", f"{action} AS action")
@@ -203,5 +230,7 @@ def artist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.greatest("track_listens", F.lit(0))).alias("listens"),
         F.sum(F.coalesce(duration_seconds("track_duration"), F.lit(0))).alias("seconds"),
     )
-    spelled = read_table(spark, data_dir, "raw_artists").groupBy("artist_id").agg(F.min("artist_name").alias("artist_name"))
+    spelled = (
+        read_table(spark, data_dir, "raw_artists").groupBy("artist_id").agg(F.min("artist_name").alias("artist_name"))
+    )
     return totals.join(spelled, "artist_id", "left").select("artist_id", "artist_name", *totals.columns[1:])

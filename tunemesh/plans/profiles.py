@@ -41,10 +41,14 @@ def standardize(spark: SparkSession, data_dir: str, *, output: str | None = None
     profiles = materialize(read_profiles(spark, data_dir))
     scaler = StandardScaler.fit(profiles)
     scaler.save(spark, f"{output or scratch_folder(spark, 'standardize')}/standard_scaler")
-    return profiles.select("file", F.posexplode(scaler.apply("vector")).alias("dim", "z")).withColumn("z", F.round("z", 6))
+    return profiles.select(
+        "file", F.posexplode(scaler.apply("vector")).alias("dim", "z")
+    ).withColumn("z", F.round("z", 6))
 
 
-def reduce_dimensions(spark: SparkSession, data_dir: str, *, output: str | None = None, components: int = 5) -> DataFrame:
+def reduce_dimensions(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, components: int = 5
+) -> DataFrame:
     """Project the standardised profiles onto their main components, and save the model as `principal_axes`."""
     profiles = materialize(read_profiles(spark, data_dir))
     axes = PrincipalAxes.fit(profiles)

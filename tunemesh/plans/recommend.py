@@ -27,7 +27,9 @@ def open_index(spark: SparkSession, data_dir: str, index_path: str | None = None
 
 def _requested_files(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     if path is None:
-        requests = read_table(spark, data_dir, "app_requests").where("route = 'recommendation' AND argument IS NOT NULL")
+        requests = read_table(spark, data_dir, "app_requests").where(
+            "route = 'recommendation' AND argument IS NOT NULL"
+        )
     else:
         requests = literal_table(spark, [(0, path)], "request_id bigint, argument string")
     return requests.select("request_id", feature_key("argument").alias("query_file"))
@@ -57,7 +59,9 @@ def recommend_tracks(
     A track without features is answered as if the first indexed file had been asked for, and flagged, unless
     `fallback` is off. Neighbours without an audio file are dropped; the others keep their rank.
     """
-    found = open_index(spark, data_dir, index_path).search(_requested_files(spark, data_dir, path), k, include_self, fallback)
+    found = open_index(spark, data_dir, index_path).search(
+        _requested_files(spark, data_dir, path), k, include_self, fallback
+    )
     playable = with_paths(found, open_audio(spark, data_dir, audio_root).listing())
     return playable.select("request_id", "rank", "query_file", "is_fallback", "file", "relative_path", "distance")
 
@@ -96,7 +100,9 @@ def recommendation_exposure(
     """Count how often each track is offered for another one, to find hubs and tracks that nobody is ever offered."""
     index = open_index(spark, data_dir, index_path)
     demand = _requested_files(spark, data_dir).groupBy("query_file").agg(F.count("*").alias("requests"))
-    offered = with_paths(index.search(demand, k).where("file != query_file"), open_audio(spark, data_dir, audio_root).listing())
+    offered = with_paths(
+        index.search(demand, k).where("file != query_file"), open_audio(spark, data_dir, audio_root).listing()
+    )
     per_file = offered.groupBy("file").agg(
         F.sum("requests").alias("offers"),
         F.sum(F.when(F.col("is_fallback"), F.col("requests"))).alias("fallback_offers"),
@@ -104,5 +110,7 @@ def recommendation_exposure(
         F.min("rank").alias("best_rank"),
     )
     per_file, found = materialize_measured(per_file, offers=F.sum("offers"))
-    every_file = index.means.select("file").join(per_file, "file", "left").fillna(0, ["offers", "fallback_offers", "sources"])
+    every_file = (
+        index.means.select("file").join(per_file, "file", "left").fillna(0, ["offers", "fallback_offers", "sources"])
+    )
     return every_file.withColumn("share", ratio("offers", F.lit(found["offers"] or 0)))

@@ -21,7 +21,9 @@ from tunemesh.workspace import materialize, materialize_measured, scratch_folder
 
 
 def _profile_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    points, found = materialize_measured(read_profiles(spark, data_dir).selectExpr("file AS id", "vector"), size=F.count("*"))
+    points, found = materialize_measured(
+        read_profiles(spark, data_dir).selectExpr("file AS id", "vector"), size=F.count("*")
+    )
     return points, found["size"]
 
 
@@ -56,8 +58,12 @@ def similar_track_pairs(spark: SparkSession, data_dir: str, *, radius: float = 0
 def similar_artists(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Find each artist's `k` closest artists by the mean profile of their tracks."""
     tracks = current_tracks(read_table(spark, data_dir, "raw_tracks")).where("artist_id IS NOT NULL")
-    profiled = tracks.select("artist_id", track_file("track_id").alias("file")).join(read_profiles(spark, data_dir), "file")
-    sounds = profiled.groupBy(F.col("artist_id").alias("id")).agg(mean_vector("vector", PROFILE_DIMENSIONS).alias("vector"))
+    profiled = tracks.select("artist_id", track_file("track_id").alias("file")).join(
+        read_profiles(spark, data_dir), "file"
+    )
+    sounds = profiled.groupBy(F.col("artist_id").alias("id")).agg(
+        mean_vector("vector", PROFILE_DIMENSIONS).alias("vector")
+    )
     points, found = materialize_measured(sounds, size=F.count("*"))
     return nearest_others(points, k, found["size"]).toDF("artist_id", "rank", "similar_artist_id", "distance")
 
@@ -65,8 +71,12 @@ def similar_artists(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFr
 def tag_similar_tracks(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Find each track's `k` closest tracks by the Jaccard similarity of their tags. Every tag counts."""
     tracks = current_tracks(read_table(spark, data_dir, "raw_tracks")).where("tags IS NOT NULL")
-    best = best_set_overlaps(tracks.select(F.col("track_id").alias("item"), tag_set("tags").alias("features")), k, jaccard)
-    return best.selectExpr("item AS track_id", "rank", "other AS similar_track_id", "shared AS shared_tags", "similarity")
+    best = best_set_overlaps(
+        tracks.select(F.col("track_id").alias("item"), tag_set("tags").alias("features")), k, jaccard
+    )
+    return best.selectExpr(
+        "item AS track_id", "rank", "other AS similar_track_id", "shared AS shared_tags", "similarity"
+    )
 
 
 def playlist_continuation(spark: SparkSession, data_dir: str, *, k: int = 5, neighbors_per_track: int = 5) -> DataFrame:

@@ -76,7 +76,9 @@ class AudioFolder:
         if count := new.count():
             arrivals.append(new.repartition(math.ceil(count / ARRIVALS_PER_FILE), "relative_path"))
         # A byte limit would measure the paths, not the audio, so batches are limited by their number of paths.
-        files_per_batch = options.get("maxFilesPerTrigger") or math.ceil(self.spark.sparkContext.defaultParallelism / 16)
+        files_per_batch = (
+            options.get("maxFilesPerTrigger") or math.ceil(self.spark.sparkContext.defaultParallelism / 16)
+        )
         reader = self.spark.readStream.schema(arrivals.schema).option("maxFilesPerTrigger", files_per_batch)
         return self._fetch(reader.parquet(f"{escape_glob(arrivals.folder.path)}/batch=*"))
 

@@ -18,17 +18,26 @@ from tunemesh.streaming.runner import Intake, message_stream, run_stream
 from tunemesh.sources.tables import stream_table
 from tunemesh.workspace import scratch_folder
 
-PIECE_COLUMNS = "transfer_id bigint, chunk_no int, file_name string, chunk_count int, sent_at timestamp_ntz, chunk binary"
-TRANSFER_COLUMNS = "transfer_id bigint, file_name string, expected int, received int, is_complete boolean, size_bytes bigint, sha256 string, content binary"
+PIECE_COLUMNS = (
+    "transfer_id bigint, chunk_no int, file_name string, chunk_count int, sent_at timestamp_ntz, chunk binary"
+)
+TRANSFER_COLUMNS = (
+    "transfer_id bigint, file_name string, expected int, received int, is_complete boolean, "
+    "size_bytes bigint, sha256 string, content binary"
+)
 
 
 def restored_audio(spark: SparkSession, output: str) -> MergedTable:
     """The playable store that `consume_audio` keeps: the latest `content` of each file_name."""
     columns = f"file_name string, messages bigint, {ENVELOPE}, content binary"
-    return MergedTable(spark, f"{output}/audio_messages/files", columns, lambda rows: latest_message(rows, "file_name", "content"))
+    return MergedTable(
+        spark, f"{output}/audio_messages/files", columns, lambda rows: latest_message(rows, "file_name", "content")
+    )
 
 
-def consume_audio(spark: SparkSession, data_dir: str, *, output: str | None = None, intake: Intake = Intake()) -> DataFrame:
+def consume_audio(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, intake: Intake = Intake()
+) -> DataFrame:
     """Restore the latest bytes of each file on the audio topic into `audio_messages/files`, and describe them."""
     output = output or scratch_folder(spark, "consume-audio")
     files = restored_audio(spark, output)
@@ -37,7 +46,9 @@ def consume_audio(spark: SparkSession, data_dir: str, *, output: str | None = No
         files.upsert(messages.selectExpr("*", "1L AS messages"), batch_id)
 
     land_messages(spark, data_dir, "audio_messages", f"{output}/audio_messages", intake, upsert)
-    return files.read().select("file_name", "messages", size_bytes("content").alias("size_bytes"), sha256("content").alias("sha256"))
+    return files.read().select(
+        "file_name", "messages", size_bytes("content").alias("size_bytes"), sha256("content").alias("sha256")
+    )
 
 
 def stream_extract_features(
@@ -56,8 +67,13 @@ def stream_extract_features(
     output = output or scratch_folder(spark, "stream-extraction")
     store = FeatureStore(spark, output, origin="msg_partition int, msg_offset bigint")
     messages = parse_audio_messages(message_stream(spark, data_dir, "audio_messages", intake))
-    files = messages.selectExpr(*MESSAGE_KEY, "file_name AS file", "reason AS fault", "if(reason IS NULL, content, NULL) AS content")
-    explained = {"reason": F.coalesce("fault", "reason"), "detail": F.expr("if(fault IS NULL, detail, 'not a valid audio message')")}
+    files = messages.selectExpr(
+        *MESSAGE_KEY, "file_name AS file", "reason AS fault", "if(reason IS NULL, content, NULL) AS content"
+    )
+    explained = {
+        "reason": F.coalesce("fault", "reason"),
+        "detail": F.expr("if(fault IS NULL, detail, 'not a valid audio message')"),
+    }
     results = feature_matrices(files, analysis, decoder).withColumns(explained).drop("fault")
     run_stream(results, store.append, f"{output}/checkpoints/message_extraction", intake)
     return store.documents.read().select(
@@ -79,12 +95,16 @@ def assembled(pieces: DataFrame) -> DataFrame:
 
     Pieces are counted first, and bytes are gathered only for complete transfers, one file's worth per group.
     """
-    announced = pieces.groupBy("transfer_id").agg(F.min("file_name").alias("file_name"), F.max("chunk_count").alias("expected"))
+    announced = pieces.groupBy("transfer_id").agg(
+        F.min("file_name").alias("file_name"), F.max("chunk_count").alias("expected")
+    )
     numbered = lookup(pieces.select("transfer_id", "chunk_no", "sent_at", "chunk"), announced, ["transfer_id"])
     is_usable = F.expr("sent_at IS NOT NULL AND chunk_no >= 0 AND chunk_no < expected")
     counted = numbered.groupBy(*announced.columns).agg(F.count_if(is_usable).cast("int").alias("received"))
     states = counted.withColumn("is_complete", F.expr("expected > 0 AND received = expected"))
-    whole = lookup(pieces, states.where("is_complete").select("transfer_id", "expected"), ["transfer_id"]).where(is_usable)
+    whole = lookup(
+        pieces, states.where("is_complete").select("transfer_id", "expected"), ["transfer_id"]
+    ).where(is_usable)
     contents = whole.groupBy("transfer_id").agg(F.expr("listagg(chunk) WITHIN GROUP (ORDER BY chunk_no) AS content"))
     described = {"size_bytes": size_bytes("content"), "sha256": sha256("content")}
     return states.join(contents.hint("merge"), "transfer_id", "left").withColumns(described)
@@ -95,7 +115,9 @@ def reassembled_transfers(spark: SparkSession, output: str) -> UpdatedTable:
     return UpdatedTable(spark, f"{output}/transfers", TRANSFER_COLUMNS, ["transfer_id"])
 
 
-def reassemble_chunks(spark: SparkSession, data_dir: str, *, output: str | None = None, intake: Intake = Intake()) -> DataFrame:
+def reassemble_chunks(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, intake: Intake = Intake()
+) -> DataFrame:
     """Rebuild files from chunks that arrive out of order, twice or never, and report every transfer.
 
     `transfer_pieces` keeps the best piece per number, so a late piece can still complete or correct a file in

@@ -52,16 +52,22 @@ def land_messages(
 def latest_message(rows: DataFrame, key: str, *values: str) -> DataFrame:
     """Per key, the sum of `messages` and the envelope and values of the last message in broker order."""
     last = F.max_by(F.struct(*MESSAGE_ORDER, *values), F.struct(*MESSAGE_ORDER))
-    return rows.groupBy(key).agg(F.sum("messages").alias("messages"), last.alias("last")).select(key, "messages", "last.*")
+    return (
+        rows.groupBy(key).agg(F.sum("messages").alias("messages"), last.alias("last")).select(key, "messages", "last.*")
+    )
 
 
-def consume_features(spark: SparkSession, data_dir: str, *, output: str | None = None, intake: Intake = Intake()) -> DataFrame:
+def consume_features(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, intake: Intake = Intake()
+) -> DataFrame:
     """Land the feature topic as the typed table `feature_messages/valid`, with a `rejects` table beside it."""
     folder = f"{output or scratch_folder(spark, 'consume-features')}/feature_messages"
     return land_messages(spark, data_dir, "feature_messages", folder, intake)
 
 
-def stream_rejects(spark: SparkSession, data_dir: str, *, output: str | None = None, intake: Intake = Intake()) -> DataFrame:
+def stream_rejects(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, intake: Intake = Intake()
+) -> DataFrame:
     """Watch both topics and keep each invalid message, with its bytes and a reason, in `rejected_<source>`."""
     output = output or scratch_folder(spark, "stream-rejects")
 
@@ -71,7 +77,9 @@ def stream_rejects(spark: SparkSession, data_dir: str, *, output: str | None = N
         kept = invalid.select("msg_partition", "msg_offset", "appended_at", "reason", "msg_value")
         run_stream(kept, rejects.append, f"{output}/checkpoints/rejected_{source}", intake)
         size = F.coalesce(size_bytes("msg_value"), F.lit(0))
-        return rejects.read().select(F.lit(source).alias("source"), "msg_partition", "msg_offset", "reason", size.alias("size_bytes"))
+        return rejects.read().select(
+            F.lit(source).alias("source"), "msg_partition", "msg_offset", "reason", size.alias("size_bytes")
+        )
 
     streams = partial(watch, "features", "feature_messages"), partial(watch, "audio", "audio_messages")
     return DataFrame.union(*concurrently(spark, *streams))
@@ -105,4 +113,6 @@ def stream_resume(spark: SparkSession, data_dir: str, *, output: str | None = No
         (F.max("msg_offset") + 1).alias("next_offset"),
         F.coalesce(F.sum(size_bytes("msg_value")), F.lit(0)).alias("payload_bytes"),
     )
-    return positions.selectExpr(*positions.columns[:-1], "next_offset - first_offset - messages AS missing_offsets", "payload_bytes")
+    return positions.selectExpr(
+        *positions.columns[:-1], "next_offset - first_offset - messages AS missing_offsets", "payload_bytes"
+    )

@@ -29,7 +29,8 @@ _BYTE_TEXT = r"json_type(object, 'audio_data') = 'VARCHAR' AND NOT regexp_matche
 
 FEATURE_MESSAGES = f"""{_judged("judged_features", "feature_messages", "file", "features", _ONE_NUMBER)},
 vectors AS (
-    SELECT msg_partition, msg_offset, appended_at, name AS file, try_cast(object ->> '$.features[0]' AS DOUBLE) AS feature
+    SELECT msg_partition, msg_offset, appended_at, name AS file,
+           try_cast(object ->> '$.features[0]' AS DOUBLE) AS feature
     FROM judged_features WHERE reason IS NULL
 )"""
 

@@ -19,7 +19,9 @@ HISTORY_COLUMNS = (
     "user_id bigint, track_id bigint, play_count bigint, total_ms bigint, "
     "first_played_at timestamp_ntz, last_played_at timestamp_ntz"
 )
-SESSION_COLUMNS = "user_id bigint, started_at timestamp_ntz, last_played_at timestamp_ntz, play_count bigint, tracks bigint"
+SESSION_COLUMNS = (
+    "user_id bigint, started_at timestamp_ntz, last_played_at timestamp_ntz, play_count bigint, tracks bigint"
+)
 CHART_COLUMNS = "play_date date, rank bigint, track_id bigint, play_count bigint, listeners bigint"
 
 
@@ -37,8 +39,10 @@ def _merged_history(rows: DataFrame) -> DataFrame:
     )
 
 
-def playback_history(spark: SparkSession, data_dir: str, *, output: str | None = None, intake: Intake = Intake()) -> DataFrame:
-    """Keep `playback_history`, the plays and listening time of each listener and track, for recommenders to train on."""
+def playback_history(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, intake: Intake = Intake()
+) -> DataFrame:
+    """Keep `playback_history`, the plays and listening time per listener and track that recommenders train on."""
     output = output or scratch_folder(spark, "history")
     history = MergedTable(spark, f"{output}/playback_history", HISTORY_COLUMNS, _merged_history)
     plays = play_stream(spark, data_dir, intake, ["user_id", "track_id"], "ms_played", "played_at").selectExpr(
@@ -65,7 +69,9 @@ def trending_tracks(
     def rerank(plays: DataFrame, batch_id: int) -> None:
         # The days go into the plan as literals, so that the scan skips the files of all other days.
         days = listens.upsert(plays, batch_id).agg(F.collect_set(F.unix_date("play_date"))).first()[0]
-        touched = listens.stored.read().where(f"play_date IN ({', '.join(f'date_from_unix_date({day})' for day in days) or 'NULL'})")
+        touched = listens.stored.read().where(
+            f"play_date IN ({', '.join(f'date_from_unix_date({day})' for day in days) or 'NULL'})"
+        )
         totals = touched.groupBy("play_date", "track_id").agg(
             F.sum("play_count").alias("play_count"), F.count_distinct("user_id").alias("listeners")
         )
@@ -102,7 +108,11 @@ def listening_sessions(
         earliest = log.read_batch(batch_id).groupBy("user_id").agg(F.min("played_at").alias("since"))
         stored = table.read(earliest.select("user_id")).join(earliest, "user_id")
         reopened = stored.where(f"since - last_played_at <= INTERVAL {int(gap_minutes)} MINUTES")
-        starts = earliest.union(reopened.select("user_id", "started_at")).groupBy("user_id").agg(F.min("since").alias("since"))
+        starts = (
+            earliest.union(reopened.select("user_id", "started_at"))
+            .groupBy("user_id")
+            .agg(F.min("since").alias("since"))
+        )
         starts, found = materialize_measured(starts, since=F.min("since").cast("string"))
         recent = log.read().where(F.col("played_at") >= F.lit(found["since"]).cast("timestamp_ntz"))
         affected = lookup(recent, starts, ["user_id"]).where("played_at >= since")
@@ -129,7 +139,9 @@ def activity_recommendations(
     folder = f"{output or scratch_folder(spark, 'activity')}/live_suggestions"
     links = StoredTable(spark, f"{folder}/neighbors", "file string, neighbor string")
     heard = MergedTable(spark, f"{folder}/history", "user_id bigint, track_id bigint, play_count bigint", _added_up)
-    suggestions = UpdatedTable(spark, f"{folder}/suggestions", "user_id bigint, rank bigint, file string, score bigint", ["user_id", "rank"])
+    suggestions = UpdatedTable(
+        spark, f"{folder}/suggestions", "user_id bigint, rank bigint, file string, score bigint", ["user_id", "rank"]
+    )
     if not links.parts():
         neighbors = sound_neighbors(file_profiles(read_table(spark, data_dir, "feature_docs")), neighbors_per_track)
         links.replace(neighbors.selectExpr("query_file AS file", "file AS neighbor"))

@@ -4,7 +4,8 @@ from tunemesh.plans.shared_sql import DISTINCT_PLAYS, HEARD, PROFILE_NEIGHBORS,
 
 PLAYBACK_HISTORY = f"""
 WITH {DISTINCT_PLAYS}
-SELECT user_id, track_id, count(*) AS play_count, coalesce(sum(ms_played) FILTER (ms_played > 0), 0)::BIGINT AS total_ms,
+SELECT user_id, track_id, count(*) AS play_count,
+       coalesce(sum(ms_played) FILTER (ms_played > 0), 0)::BIGINT AS total_ms,
        min(played_at) AS first_played_at, max(played_at) AS last_played_at
 FROM distinct_plays WHERE user_id IS NOT NULL AND track_id IS NOT NULL GROUP BY ALL
 """

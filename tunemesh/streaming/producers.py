@@ -58,10 +58,14 @@ def publish_features(
     vectors = MeanIndex.fit(means).vectors() if scaled else means
     payload = feature_payload("file", F.array("scaled" if scaled else "mean"))
     messages = vectors.select(F.col("file").cast("binary").alias("msg_key"), payload.alias("msg_value"))
-    due, counts = measured(messages.join(topic.read().select("msg_key").distinct(), "msg_key", "anti"), sent=F.count("*"))
+    due, counts = measured(
+        messages.join(topic.read().select("msg_key").distinct(), "msg_key", "anti"), sent=F.count("*")
+    )
     topic.publish(due)
     report(spark, output, "publish_features", counts.get)
-    held = topic.read().select(F.from_json(F.col("msg_value").cast("string"), "file string, features array<double>").alias("sent"))
+    held = topic.read().select(
+        F.from_json(F.col("msg_value").cast("string"), "file string, features array<double>").alias("sent")
+    )
     return held.selectExpr("sent.file", "size(sent.features) AS dimensions", "get(sent.features, 0) AS feature")
 
 
@@ -86,7 +90,9 @@ def publish_audio(
     output = output or scratch_folder(spark, "publish-audio")
     topic = open_topic(spark, target or f"{output}/topics", target_topic)
     unsent = StoredTable(spark, f"{output}/unsent_files", "relative_path string, status string, size_bytes bigint")
-    status = F.when(F.isnull("content"), "unreadable").when(size_bytes("content") > max_bytes, "too_large").otherwise("sent")
+    status = (
+        F.when(F.isnull("content"), "unreadable").when(size_bytes("content") > max_bytes, "too_large").otherwise("sent")
+    )
 
     def send(files: DataFrame, batch_id: int) -> None:
         failures = files.select("relative_path", status.alias("status"), size_bytes("content").alias("size_bytes"))
@@ -95,10 +101,17 @@ def publish_audio(
         if files_per_second is not None:
             due = paced(due, "relative_path", files_per_second)
         payload = audio_payload(base_name("relative_path"), "content")
-        topic.publish(due.select(F.col("relative_path").cast("binary").alias("msg_key"), payload.alias("msg_value")), batch_id)
+        topic.publish(
+            due.select(F.col("relative_path").cast("binary").alias("msg_key"), payload.alias("msg_value")), batch_id
+        )
 
     checkpoint = f"{output}/checkpoints/publish_audio"
-    run_stream(open_audio(spark, data_dir, audio_root).stream(suffixes, checkpoint, **intake.file_options()), send, checkpoint, intake)
+    run_stream(
+        open_audio(spark, data_dir, audio_root).stream(suffixes, checkpoint, **intake.file_options()),
+        send,
+        checkpoint,
+        intake,
+    )
     text = F.from_json(F.col("msg_value").cast("string"), "audio_data string")["audio_data"]
     sent = topic.read().select("msg_key", F.encode(text, BYTE_CHARSET).alias("content")).select(
         F.col("msg_key").cast("string").alias("relative_path"),
@@ -107,4 +120,6 @@ def publish_audio(
         sha256("content").alias("sha256"),
     )
     files = sent.distinct().unionByName(unsent.read(), allowMissingColumns=True)
-    return files.select("relative_path", base_name("relative_path").alias("file_name"), "status", "size_bytes", "sha256")
+    return files.select(
+        "relative_path", base_name("relative_path").alias("file_name"), "status", "size_bytes", "sha256"
+    )

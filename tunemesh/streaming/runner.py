@@ -63,11 +63,17 @@ def message_stream(spark: SparkSession, data_dir: str, table: str, intake: Intak
     else:
         topic = open_topic(spark, intake.broker, intake.topic or DEFAULT_TOPICS[table])
         is_kafka = isinstance(topic, KafkaTopic)
-        stream = topic.stream(**({"maxOffsetsPerTrigger": intake.messages_per_batch} if is_kafka else intake.file_options()))
-    return without_redeliveries(stream.select(*MESSAGE_KEY, "appended_at", "msg_value"), MESSAGE_KEY, "appended_at", intake)
+        stream = topic.stream(
+            **({"maxOffsetsPerTrigger": intake.messages_per_batch} if is_kafka else intake.file_options())
+        )
+    return without_redeliveries(
+        stream.select(*MESSAGE_KEY, "appended_at", "msg_value"), MESSAGE_KEY, "appended_at", intake
+    )
 
 
-def play_stream(spark: SparkSession, data_dir: str, intake: Intake, required: Sequence[str], *optional: str) -> DataFrame:
+def play_stream(
+    spark: SparkSession, data_dir: str, intake: Intake, required: Sequence[str], *optional: str
+) -> DataFrame:
     """Each play that has the `required` columns once, with those and the `optional` columns."""
     plays = stream_table(spark, data_dir, "plays", **intake.file_options()).dropna(subset=list(required))
     narrow = plays.select("play_id", "received_at", *required, *optional)

@@ -19,6 +19,10 @@ from tunemesh.streaming.runner import Intake
 from tunemesh.workspace import materialize, materialize_measured, scratch_folder
 
 NEIGHBOR_COLUMNS = "query_file string, rank bigint, file string, distance double"
+ANSWER_COLUMNS = (
+    "msg_partition int, msg_offset bigint, rank bigint, query_file string, query_scaled double, "
+    "file string, distance double"
+)
 
 
 def stream_knn(
@@ -45,7 +49,9 @@ def stream_knn(
     buffered = buffer.read().limit(buffer_size).withColumn("query", query)
     distances = buffered.withColumn("distance", F.round(F.abs(F.col("feature") - F.col("query.feature")), DECIMALS))
     return first_rows(distances, ["distance", "file", *MESSAGE_ORDER], k).select(
-        "rank", F.col("query.file").alias("query_file"), "file", "distance", neighbor_line("rank", "file", "distance").alias("line")
+        "rank", F.col("query.file").alias("query_file"), "file", "distance", neighbor_line(
+            "rank", "file", "distance"
+        ).alias("line")
     )
 
 
@@ -67,18 +73,24 @@ def stream_neighbors(
         MeanIndex.fit(file_means(read_table(spark, data_dir, "feature_docs"))).save(index_path)
     index = MeanIndex.load(spark, index_path)
     line = index.line(k, reusable=True)
-    columns = "msg_partition int, msg_offset bigint, rank bigint, query_file string, query_scaled double, file string, distance double"
-    answers = StoredTable(spark, f"{output}/answered_vectors/answers", columns)
+    answers = StoredTable(spark, f"{output}/answered_vectors/answers", ANSWER_COLUMNS)
 
     def answer(messages: DataFrame, batch_id: int) -> None:
-        queries = messages.select("msg_partition", "msg_offset", F.col("file").alias("query_file"), index.scale("feature").alias("query_scaled"))
+        queries = messages.select(
+            "msg_partition",
+            "msg_offset",
+            F.col("file").alias("query_file"),
+            index.scale("feature").alias("query_scaled"),
+        )
         answers.append(line.nearest(queries, "query_scaled", "file"), batch_id)
 
     land_messages(spark, data_dir, "feature_messages", f"{output}/answered_vectors", intake, answer)
     return answers.read()
 
 
-def stream_index_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None, intake: Intake = Intake()) -> DataFrame:
+def stream_index_upsert(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, intake: Intake = Intake()
+) -> DataFrame:
     """Keep a `vectors` table with the latest published vector of each track, and return it scaled.
 
     The table holds raw values. Bounds are taken when it is read, so a new extreme rewrites nothing.
@@ -105,11 +117,18 @@ def neighbor_table_refresh(
     """
     folder = f"{output or scratch_folder(spark, 'neighbor-refresh')}/live_neighbors"
     latest_first = [F.desc_nulls_last(name) for name in MESSAGE_ORDER]
-    values = MergedTable(spark, f"{folder}/values", f"file string, value double, {ENVELOPE}", lambda rows: first_per_key(rows, ["file"], latest_first))
+    values = MergedTable(
+        spark,
+        f"{folder}/values",
+        f"file string, value double, {ENVELOPE}",
+        lambda rows: first_per_key(rows, ["file"], latest_first),
+    )
     neighbors = UpdatedTable(spark, f"{folder}/neighbors", NEIGHBOR_COLUMNS, ["query_file", "rank"])
     # Both tables take the feature store as their batch 0 and the stream's batches after it.
     if neighbors.is_new():
-        stored = file_means(read_table(spark, data_dir, "feature_docs")).select("file", F.round("mean", DECIMALS).alias("value"))
+        stored = file_means(read_table(spark, data_dir, "feature_docs")).select(
+            "file", F.round("mean", DECIMALS).alias("value")
+        )
         starting = values.upsert(values.stored.read([]).unionByName(stored, allowMissingColumns=True), 0)
         neighbors.update(line_neighbors(starting, "file", "value", k, starting.count()), 0)
 

@@ -45,7 +45,8 @@ NEIGHBOR_TABLE_REFRESH = f"""
 WITH {_LATEST}, {SCALED_MEANS},
 first_values AS (SELECT file, file AS query_file, round(mean, 9) AS scaled FROM means),
 last_values AS (
-    SELECT file, file AS query_file, round(coalesce(feature, mean), 9) AS scaled FROM means FULL JOIN latest USING (file)
+    SELECT file, file AS query_file, round(coalesce(feature, mean), 9) AS scaled
+    FROM means FULL JOIN latest USING (file)
 ), {mean_neighbors("first_table", "first_values", "first_values")},
 {mean_neighbors("last_table", "last_values", "last_values")}
 SELECT l.*, l.file IS DISTINCT FROM f.file AS is_changed
