@@ -93,6 +93,19 @@ def test_metadata_is_typed_or_quarantined_and_a_rerun_changes_nothing(spark, odd
     assert dict(tuples(reasons)) == {"bad_id": 3, "field_count": 3, "unclosed_quote": 1}
 
 
+def test_genre_and_further_multi_header_exports_load_when_named(spark, tmp_path):
+    exports = [
+        (1, "raw_genres.csv", START, "genre_id,genre_parent_id,genre_title\n3,,Blues\n"),
+        (2, "moods.csv", START, ",audio\n,energy\ntrack_id,\n2,0.5\n"),
+    ]
+    data_dir, output = add_rows(tmp_path, "metadata_files", exports), f"{tmp_path}/out"
+    metadata.load_metadata(spark, data_dir, output=output, kinds=("raw_genres.csv",))
+    assert tuples(StoredTable(spark, f"{output}/raw_genres").read().select("genre_id", "genre_title")) == [(3, "Blues")]
+    assert tuples(metadata.load_multi_header_csv(spark, data_dir, kinds=("moods.csv",))) == [
+        (2, 2, "audio.energy", "0.5")
+    ]
+
+
 def test_multi_header_exports_become_wide_typed_tables(spark, odd, tmp_path):
     metadata.load_multi_header_csv(spark, odd, output=str(tmp_path))
     features = StoredTable(spark, f"{tmp_path}/features").read()
@@ -102,7 +115,7 @@ def test_multi_header_exports_become_wide_typed_tables(spark, odd, tmp_path):
 
 def test_csv_from_a_table_or_a_folder_reads_as_the_standard_library_wrote_it(spark, tmp_path):
     draw = random.Random(4)
-    records = [["".join(draw.choices('ab ,"\n\r\\é😀', k=draw.randrange(6))) for _ in range(4)] for _ in range(300)]
+    records = [["".join(draw.choices('ab ,"\n\r\\é😀', k=draw.randrange(6))) for _ in range(4)] for _ in range(2300)]
     records.append(['"' * 50_000, "x," * 50_000, "", ""])
     text = io.StringIO()
     csv.writer(text).writerows([["track_title", "artist_name", "album_title", "track_id"], *records])

@@ -8,7 +8,7 @@ import pytest
 
 from tests.odd_rows import at, document, messages, odd_tables, write_tables
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, sql_of, table_rows, tuples
-from tunemesh.operators import line_search
+from tunemesh.operators import line_search, transfers
 from tunemesh.sources import keyed
 from tunemesh.sources.stored import StoredTable
 from tunemesh.sources.topics import KafkaTopic, from_kafka_records, open_topic
@@ -24,8 +24,8 @@ STREAMS = [
     (vectors.stream_neighbors, "feature_messages", "answers"),
     (vectors.stream_index_upsert, "feature_messages", "vectors"),
     (vectors.neighbor_table_refresh, "feature_messages", "neighbors"),
-    (audio.consume_audio, "audio_messages", "files"),
-    (audio.reassemble_chunks, "audio_chunks", "transfers"),
+    (audio.consume_audio, "audio_messages", "restored_audio"),
+    (audio.reassemble_chunks, "audio_chunks", "transferred_files"),
     (producers.publish_audio, "audio_files", "audio_files"),
     (listening.playback_history, "plays", "playback_history"),
     (listening.trending_tracks, "plays", "daily_chart"),
@@ -111,6 +111,19 @@ def test_a_small_batch_rewrites_only_nearby_neighbour_lists(spark, tmp_path, mon
     assert StoredTable(spark, f"{tmp_path}/out/live_neighbors/neighbors").read_batch(1).count() <= 3 * 11 * 5
 
 
+def test_a_long_transfer_is_stored_in_parts_and_withdrawn_if_more_is_announced(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(transfers, "PART_BYTES", 100)
+    data_dir = add_rows(tmp_path, "audio_chunks", [(1, "a", n, 25, at(-n), bytes([n]) * 10) for n in range(25)])
+    files = audio.transferred_files(spark, f"{tmp_path}/out")
+    result = audio.reassemble_chunks(spark, data_dir, output=f"{tmp_path}/out")
+    assert_matches_sql(result, data_dir, sql_of(audio.reassemble_chunks))
+    parts = [row.content for row in files.read().orderBy("part_no").collect()]
+    assert (len(parts), b"".join(parts)) == (3, bytes(n // 10 for n in range(250)))
+    add_rows(tmp_path, "audio_chunks", [(1, "a", 0, 26, at(0), None)])
+    audio.reassemble_chunks(spark, data_dir, output=f"{tmp_path}/out")
+    assert files.read().isEmpty()
+
+
 def test_published_vectors_reach_a_consumer_once(spark, odd, tmp_path):
     for _ in range(2):
         sent = producers.publish_features(spark, odd, target=str(tmp_path), scaled=True)

@@ -1,7 +1,8 @@
-"""CSV exports to records, with built-in regular expressions and no shuffle.
+"""CSV exports to records, with built-in regular expressions.
 
 Spark's CSV reader wants one header for all files and repairs bad records silently. Here every export brings its own
-header, and each record that cannot be used comes back with a reason.
+header, and each record that cannot be used comes back with a reason. Quoted line breaks mean that one task must
+find an export's record boundaries; the records then go out in blocks, so a huge export is typed and written by many.
 """
 
 from collections.abc import Mapping
@@ -18,6 +19,8 @@ QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,\r\n]*+'
 WHOLE_FILE = rf"\A{FIELD}(?:[,\r\n]{FIELD})*+\z"
 RECORD = rf"(?=[^\r\n]){FIELD}(?:,{FIELD})*+"
+BLOCK_RECORDS = 1_000
+RECORD_BLOCKS = f"transform(sequence(0, size(records), {BLOCK_RECORDS}), at -> slice(records, at + 1, {BLOCK_RECORDS}))"
 EXPORT_COLUMNS = ("export_id", "file_name", "exported_at")
 REJECT_COLUMNS = ("export_id", "file_name", "record_no", "reason", "record")
 
@@ -44,13 +47,19 @@ def _split_files(exports: DataFrame) -> DataFrame:
 
 def _checked_records(files: DataFrame, first_data: Column, id_text: Column, file_faults: dict) -> DataFrame:
     """One row per record from place `first_data` on, or per record of a file that has one of the faults."""
-    records = files.select(
+    blocks = files.select(
         *EXPORT_COLUMNS,
         "header",
         first_data.alias("first_data"),
         first_match({"unclosed_quote": ~F.col("is_whole")} | file_faults).alias("file_fault"),
-        F.posexplode("records").alias("record_no", "record"),
-    ).where("record_no >= first_data OR file_fault IS NOT NULL")
+        F.expr(f"posexplode({RECORD_BLOCKS}) AS (block_no, block)"),
+    )
+    records = (
+        blocks.repartition("export_id", "block_no")
+        .selectExpr("* EXCEPT (block)", "posexplode(block) AS (place, record)")
+        .selectExpr("* EXCEPT (block_no, place)", f"block_no * {BLOCK_RECORDS} + place AS record_no")
+        .where("record_no >= first_data OR file_fault IS NOT NULL")
+    )
     split = records.withColumn("fields", computed_once(F.when(F.isnull("file_fault"), split_fields(F.col("record")))))
     faults = {"field_count": F.size("fields") != F.size("header"), "bad_id": F.isnull("record_id")}
     identified = split.withColumn("record_id", parse_id(id_text))

@@ -22,7 +22,8 @@ from tunemesh.workspace import input_bytes, materialize
 
 SHORT_LINE_POINTS = 50_000
 QUERY_BYTES_PER_LANE = 64 << 10
-# Cells widen with the logarithm of the value, so outliers add few of them.
+# Cells widen with the logarithm of the value, so all doubles together have under 1.5 million. That bounds
+# the list of cells, which is ordered in one task and broadcast.
 CELL = "floor(signum(value) * log1p(abs(value)) * 1000) AS cell"
 
 

@@ -87,8 +87,8 @@ def playback_chunks(
         sha256("chunk").alias("sha256"),
         *(["chunk"] if with_bytes else []),
     )
-    # Compressed audio looks small to the optimizer, so the join is told to build on the requests instead.
-    joined = salted_join(wanted.hint("shuffle_hash"), pieces, ["relative_path"], lane_rows=REQUESTS_PER_LANE)
+    # Compressed audio looks small to the optimizer, so it is told not to broadcast it.
+    joined = salted_join(wanted.hint("merge"), pieces, ["relative_path"], lane_rows=REQUESTS_PER_LANE)
     return joined.select("request_id", *pieces.columns)
 
 

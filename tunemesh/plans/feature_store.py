@@ -65,7 +65,7 @@ def feature_store_roundtrip(
     """
     output = output or scratch_folder(spark, "roundtrip")
     batch = spread(read_table(spark, data_dir, "feature_docs"), "doc_id")
-    for file_format in ("json", table_format):
+    for file_format in dict.fromkeys(("json", table_format)):
         table = StoredTable(spark, f"{output}/feature_docs_{file_format}", FEATURE_DOCS, file_format)
         (table.append if append else table.replace)(batch)
         batch = table.read(table.parts()[-1:])

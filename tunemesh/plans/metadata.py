@@ -1,8 +1,8 @@
 """Loading the CSV metadata exports, keeping the track table current, and checking it."""
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemesh.functions.columns import all_matches
@@ -47,71 +47,81 @@ EXPORT_SCHEMAS = {
         "album_tracks": "bigint",
         "album_date_released": "date",
     },
+    "raw_genres.csv": {"genre_id": "bigint", "genre_parent_id": "bigint", "genre_title": "string"},
+    "genres.csv": {"genre_id": "bigint", "parent": "bigint", "title": "string", "top_level": "bigint"},
 }
 ID_COLUMNS = {file_name: next(iter(columns)) for file_name, columns in EXPORT_SCHEMAS.items()}
+TRACK_EXPORTS = ("raw_tracks.csv",)
+CATALOG_EXPORTS = (*TRACK_EXPORTS, "raw_artists.csv", "raw_albums.csv")
+MULTI_HEADER_EXPORTS = ("tracks.csv", "features.csv")
+RECORD_ORDER = ("exported_at", "export_id", "record_no")
 # What listings show of a track. Every typed table keeps these, whichever kind of export brings them.
 LISTED_FIELDS = {"track_title": "string", "album_title": "string", "artist_name": "string", "track_listens": "bigint"}
-TRACK_EXPORT = "raw_tracks.csv"
-MULTI_HEADER_EXPORTS = ("tracks.csv", "features.csv")
+_LISTED = f"struct<{', '.join(f'{name}: {data_type}' for name, data_type in LISTED_FIELDS.items())}>"
+MERGED_TRACK_COLUMNS = (
+    f"track_id bigint, start {_LISTED}, "
+    f"change struct<exported_at: timestamp_ntz, export_id: bigint, record_no: int, listed: {_LISTED}>"
+)
 
 
-def _records(spark: SparkSession, data_dir: str, csv_root: str | None, *file_names: str) -> DataFrame:
-    return single_header_records(read_exports(spark, data_dir, file_names, csv_root), ID_COLUMNS)
+def _records(spark: SparkSession, data_dir: str, csv_root: str | None, kinds: tuple[str, ...]) -> DataFrame:
+    return single_header_records(
+        read_exports(spark, data_dir, kinds, csv_root), {kind: ID_COLUMNS[kind] for kind in kinds}
+    )
 
 
-def _typed(columns: dict[str, str]) -> list:
+def _typed(columns: dict[str, str]) -> list[Column]:
     return [parse_field(field_named(name), data_type).alias(name) for name, data_type in columns.items()]
 
 
-def _publish_by_kind(
-    records: DataFrame, columns: dict[str, list], output: str, quarantine: str
-) -> dict[str, DataFrame]:
+def _publish_by_kind(records: DataFrame, columns: dict[str, list], output: str, quarantine: str) -> list[DataFrame]:
     """Replace one table per kind of export, and the quarantine, and return the former as stored."""
-    tables = {
-        kind.removesuffix(".csv"): records.where(F.isnull("reason") & (F.col("file_name") == kind)).select(
-            "export_id", "exported_at", "record_no", *selected
-        )
-        for kind, selected in columns.items()
-    }
-    writes = (
-        partial(publish_table, rows, f"{output}/{name}")
-        for name, rows in (tables | {quarantine: rejected(records)}).items()
-    )
-    return dict(zip(columns, concurrently(records.sparkSession, *writes), strict=False))
+
+    def publish(kind: str) -> DataFrame:
+        accepted = records.where(F.isnull("reason") & (F.col("file_name") == kind))
+        return publish_table(accepted.select(*RECORD_ORDER, *columns[kind]), f"{output}/{kind.removesuffix('.csv')}")
+
+    set_aside = partial(publish_table, rejected(records), f"{output}/{quarantine}")
+    return concurrently(records.sparkSession, set_aside, *(partial(publish, kind) for kind in columns))[1:]
 
 
 def load_metadata(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, csv_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    csv_root: str | None = None,
+    kinds: tuple[str, ...] = CATALOG_EXPORTS,
 ) -> DataFrame:
-    """Load track, artist and album exports into the typed tables `raw_tracks`, `raw_artists` and `raw_albums`.
+    """Load the CSV exports into one typed table per kind, such as `raw_tracks`, `raw_artists` and `raw_albums`.
 
     Cut-off files and records with a bad id or the wrong number of fields go to `metadata_quarantine`.
     Returns every stored record's id and listed fields.
     """
     output = output or scratch_folder(spark, "metadata")
-    records = materialize(_records(spark, data_dir, csv_root, *EXPORT_SCHEMAS))
-    columns = {kind: _typed(declared | LISTED_FIELDS) for kind, declared in EXPORT_SCHEMAS.items()}
-    tracks, artists, albums = (
-        table.select(
-            "export_id", F.lit(kind).alias("file_name"), F.col(ID_COLUMNS[kind]).alias("record_id"), *LISTED_FIELDS
-        )
-        for kind, table in _publish_by_kind(records, columns, output, "metadata_quarantine").items()
-    )
-    return tracks.union(artists).union(albums)
+    records = materialize(_records(spark, data_dir, csv_root, kinds))
+    columns = {kind: _typed(EXPORT_SCHEMAS[kind] | LISTED_FIELDS) for kind in kinds}
+
+    def listed(kind: str, table: DataFrame) -> DataFrame:
+        record_id = F.col(ID_COLUMNS[kind]).alias("record_id")
+        return table.select("export_id", F.lit(kind).alias("file_name"), record_id, *LISTED_FIELDS)
+
+    tables = _publish_by_kind(records, columns, output, "metadata_quarantine")
+    return reduce(DataFrame.union, map(listed, columns, tables))
 
 
 def track_listing(spark: SparkSession, data_dir: str, *, csv_root: str | None = None) -> DataFrame:
     """List title, artist and album of every track record as written, unchecked, with blanks for what is missing."""
     shown = {"title": "track_title", "artist": "artist_name", "album": "album_title", "file_name": "track_id"}
-    records = _records(spark, data_dir, csv_root, TRACK_EXPORT).where("fields IS NOT NULL")
-    return records.select(
-        "export_id", *(F.coalesce(field_named(field), F.lit("")).alias(name) for name, field in shown.items())
-    )
+    texts = (F.coalesce(field_named(field), F.lit("")).alias(name) for name, field in shown.items())
+    return _records(spark, data_dir, csv_root, TRACK_EXPORTS).where("fields IS NOT NULL").select("export_id", *texts)
 
 
-def infer_metadata_types(spark: SparkSession, data_dir: str, *, csv_root: str | None = None) -> DataFrame:
+def infer_metadata_types(
+    spark: SparkSession, data_dir: str, *, csv_root: str | None = None, kinds: tuple[str, ...] = CATALOG_EXPORTS
+) -> DataFrame:
     """Find the narrowest type of each exported column, unknown ones included, and count filled and blank fields."""
-    fields = long_fields(_records(spark, data_dir, csv_root, *EXPORT_SCHEMAS), "file_name")
+    fields = long_fields(_records(spark, data_dir, csv_root, kinds), "file_name")
     return fields.groupBy("file_name", "column_name").agg(
         narrowest_type("field").alias("inferred_type"),
         F.count("field").alias("filled"),
@@ -119,37 +129,36 @@ def infer_metadata_types(spark: SparkSession, data_dir: str, *, csv_root: str |
     )
 
 
-def _distinct_names(names: list[str]) -> list[str]:
-    """Column names that Spark can tell apart: it ignores case, so later look-alikes get underscores."""
-    taken, distinct = {"", "export_id", "exported_at", "record_no", "track_id"}, []
-    for name in names:
+def _wide_columns(types: dict[str, str]) -> list[Column]:
+    """The id and the typed fields of a wide table. Spark ignores case in names, so look-alikes get underscores."""
+    columns, taken = [F.col("record_id").alias("track_id")], {"", "track_id", *RECORD_ORDER}
+    for name, column in zip(types, _typed(types), strict=True):
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        distinct.append(name)
-    return distinct
+        columns.append(column.alias(name))
+    return columns
 
 
 def load_multi_header_csv(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, csv_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    csv_root: str | None = None,
+    kinds: tuple[str, ...] = MULTI_HEADER_EXPORTS,
 ) -> DataFrame:
     """Load exports whose column names span several header records, such as `mfcc.mean.01`.
 
-    Writes the wide tables `tracks` and `features`, with inferred types, and `multi_header_quarantine`.
+    Writes one wide table per kind, with inferred types, and `multi_header_quarantine`.
     Returns the accepted fields as text, one row each.
     """
     output = output or scratch_folder(spark, "multi-header")
-    records = materialize(
-        multi_header_records(read_exports(spark, data_dir, MULTI_HEADER_EXPORTS, csv_root), "track_id")
-    )
+    records = materialize(multi_header_records(read_exports(spark, data_dir, kinds, csv_root), "track_id"))
     fields = long_fields(records, "file_name", "export_id", F.col("record_id").alias("track_id"), skip=1)
     inferred = sorted(fields.groupBy("file_name", "column_name").agg(narrowest_type("field")).collect())
-    columns = {}
-    for kind in MULTI_HEADER_EXPORTS:
-        types = {name: data_type for file_name, name, data_type in inferred if file_name == kind}
-        named = zip(_typed(types), _distinct_names(list(types)), strict=True)
-        columns[kind] = [F.col("record_id").alias("track_id"), *(column.alias(name) for column, name in named)]
-    _publish_by_kind(records, columns, output, "multi_header_quarantine")
+    types = {kind: {name: data_type for file_name, name, data_type in inferred if file_name == kind} for kind in kinds}
+    _publish_by_kind(records, {kind: _wide_columns(types[kind]) for kind in kinds}, output, "multi_header_quarantine")
     return fields.drop("file_name")
 
 
@@ -161,36 +170,26 @@ def _latest_version(versions: DataFrame) -> DataFrame:
 def metadata_upsert(
     spark: SparkSession, data_dir: str, *, output: str | None = None, csv_root: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Merge the track exports, in `batches` steps, into `<output>/merged_tracks`, which starts as `raw_tracks`.
+    """Merge the track exports, in `batches` steps, into `merged_tracks`, which starts as `raw_tracks`.
 
     The latest change of a track wins whole, so exports may come in any order, or twice. Returns each track with
     what happened to it: inserted, updated or unchanged. Bad records go to `track_export_quarantine`.
     """
     output = output or scratch_folder(spark, "track-upsert")
-    listed = f"struct<{', '.join(f'{name}: {data_type}' for name, data_type in LISTED_FIELDS.items())}>"
-    change = f"struct<exported_at: timestamp_ntz, export_id: bigint, record_no: int, listed: {listed}>"
-    table = MergedTable(
-        spark, f"{output}/merged_tracks", f"track_id bigint, start {listed}, change {change}", _latest_version
-    )
+    table = MergedTable(spark, f"{output}/merged_tracks", MERGED_TRACK_COLUMNS, _latest_version)
 
     def start() -> None:
         if not table.stored.parts():
             tracks = current_tracks(read_table(spark, data_dir, "raw_tracks"))
-            table.upsert(
-                tracks.select(
-                    "track_id", F.struct(*LISTED_FIELDS).alias("start"), F.lit(None).cast(change).alias("change")
-                )
-            )
-
-    records, _ = concurrently(spark, partial(materialize, _records(spark, data_dir, csv_root, TRACK_EXPORT)), start)
-    publish_table(rejected(records), f"{output}/track_export_quarantine")
-    for batch in id_ranges(records.where("reason IS NULL"), "export_id", batches):
-        changed = F.struct("exported_at", "export_id", "record_no", F.struct(*_typed(LISTED_FIELDS)).alias("listed"))
-        table.upsert(
-            batch.select(
-                F.col("record_id").alias("track_id"), F.lit(None).cast(listed).alias("start"), changed.alias("change")
-            )
-        )
+            table.upsert(tracks.select("track_id", F.struct(*LISTED_FIELDS).alias("start")), has_distinct_keys=True)
+
+    def merge() -> None:
+        change = F.struct(*RECORD_ORDER, F.struct(*_typed(LISTED_FIELDS)).alias("listed")).alias("change")
+        for batch in id_ranges(records.where("reason IS NULL"), "export_id", batches):
+            table.upsert(batch.select(F.col("record_id").alias("track_id"), change))
+
+    records, _ = concurrently(spark, lambda: materialize(_records(spark, data_dir, csv_root, TRACK_EXPORTS)), start)
+    concurrently(spark, merge, partial(publish_table, rejected(records), f"{output}/track_export_quarantine"))
     merged = table.read().selectExpr("*", "coalesce(change.listed, start) AS current")
     action = "CASE WHEN start IS NULL THEN 'inserted' WHEN current <=> start THEN 'unchanged' ELSE 'updated' END"
     return merged.selectExpr("track_id", "current.*", "change.export_id", f"{action} AS action")

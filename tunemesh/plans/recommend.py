@@ -86,7 +86,7 @@ def query_by_audio(
     """Recommend for the files that the index does not know by analysing their audio. Only those are decoded."""
     index, corpus = open_index(spark, data_dir, index_path), open_audio(spark, data_dir, audio_root)
     listing = corpus.listing(PLAYABLE).withColumn("file", feature_key("relative_path"))
-    unknown = materialize(lookup(listing, index.means, ["file"], "anti").select("relative_path"))
+    unknown = lookup(listing, index.means, ["file"], "anti")
     analysed = decoded(feature_matrices(corpus.read(paths=unknown), decoder=decoder))
     means = analysed.select(F.col("relative_path").alias("query_path"), overall_mean(stacked()).alias("mean"))
     queries = materialize(means).select("query_path", index.scale("mean").alias("query_scaled"))

@@ -13,15 +13,20 @@ from tunemesh.sources.filesystem import escape_glob
 from tunemesh.sources.stored import StoredTable
 from tunemesh.sources.tables import read_table, stream_table
 from tunemesh.sources.tree import list_tree, with_content
-from tunemesh.workspace import SCAN_SPLIT_BYTES, spread
+from tunemesh.workspace import SCAN_SPLIT_BYTES, materialize_counted, spread
 
 ARRIVALS_PER_FILE = 10_000
+BROADCAST_PATHS = 5_000_000
 
 
 def _selected(files: DataFrame, suffixes: Sequence[str] | None, paths: DataFrame | None = None) -> DataFrame:
     if suffixes is not None:
         files = files.where(has_suffix("relative_path", suffixes))
-    return files if paths is None else files.join(paths, "relative_path", "semi")
+    if paths is None:
+        return files
+    # Shuffling audio costs far more than broadcasting paths, so the usual threshold is too low here.
+    paths, count = materialize_counted(paths.select("relative_path"))
+    return files.join(F.broadcast(paths) if count <= BROADCAST_PATHS else paths, "relative_path", "semi")
 
 
 @dataclass

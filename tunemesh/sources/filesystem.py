@@ -11,6 +11,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._client = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -25,7 +26,10 @@ class Folder:
         path = self._as_path(self.path)
         if not self._client.exists(path):
             return []
-        return [status.getPath().getName() for status in self._client.listStatus(path)]
+        # One string crosses over from the JVM, however many batches a table has gathered.
+        entries = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._client.listStatus(path))
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(entries).mkString("\0")
+        return [entry.rpartition("/")[2] for entry in joined.split("\0") if entry]
 
     def adopt(self, source: str, name: str) -> None:
         """Rename a finished folder to the entry `name`, which makes all its files visible at once."""

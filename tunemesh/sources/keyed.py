@@ -1,6 +1,6 @@
 """Upserts on plain Parquet: append the change, combine rows per key when reading, and compact now and then.
 
-An upsert therefore costs as much as its batch, not as much as the table.
+Between compactions, an upsert writes only its own batch.
 """
 
 import math
@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tunemesh.operators.joins import lookup
 from tunemesh.operators.ranking import first_per_key
@@ -24,12 +25,13 @@ class MergedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]):
-        self.stored = StoredTable(spark, path, schema)
+        self.stored = StoredTable(spark, path, StructType.fromDDL(schema))
         self.combine = combine
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, has_distinct_keys: bool = False) -> DataFrame:
-        """Merge rows in, at most once per `batch_id`, and return the change as stored."""
+        """Merge rows in, at most once per `batch_id`, and return the change as stored. Missing columns are null."""
         batch_id = self.stored.next_batch() if batch_id is None else batch_id
+        rows = rows.to(self.stored.schema)
         self.stored.append(rows if has_distinct_keys else self.combine(rows), batch_id)
         if len(self.stored.parts()) > PARTS_BEFORE_COMPACTION:
             self.stored.replace(self.read(), self.stored.next_batch() - 1)
@@ -54,17 +56,25 @@ class UpdatedTable:
     def _latest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, [F.desc("batch_id"), "is_removed"])
 
-    def update(self, rows: DataFrame, batch_id: int, replacing: DataFrame | None = None) -> None:
-        """Write `rows`, one per key, and in the same commit remove the other keys of `replacing`."""
+    def update(self, rows: DataFrame, batch_id: int, replacing: DataFrame | None = None) -> DataFrame:
+        """Write `rows`, one per key, and return them as stored. The other keys of `replacing` go in the same commit."""
         change = rows.withColumn("is_removed", F.lit(False))
         if replacing is not None:
             removals = replacing.select(*self.keys, F.lit(True).alias("is_removed"))
             change = change.unionByName(removals, allowMissingColumns=True)
         numbered = change.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self.merged.upsert(numbered, batch_id, has_distinct_keys=replacing is None)
+        return _kept(self.merged.upsert(numbered, batch_id, has_distinct_keys=replacing is None))
 
     def is_new(self) -> bool:
         return not self.merged.stored.parts()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        return self.merged.read(matching).where("NOT is_removed").drop("batch_id", "is_removed")
+        return _kept(self.merged.read(matching))
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return _kept(self.merged.stored.read_batch(batch_id))
+
+
+def _kept(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT is_removed").drop("batch_id", "is_removed")

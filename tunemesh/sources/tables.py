@@ -8,7 +8,8 @@ from tunemesh.sources.filesystem import escape_glob
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
+    # A table that a job appended to has `batch=N` folders, which Spark takes for a column.
+    return spark.read.schema(TABLES[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet").drop("batch")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:

@@ -1,5 +1,7 @@
 """Restoring and analysing audio that arrives as messages, whole or in chunks."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,45 +9,50 @@ from tunemesh.functions.binary import sha256, size_bytes
 from tunemesh.functions.matrices import frame_count, overall_mean, stacked
 from tunemesh.operators.audio import feature_matrices
 from tunemesh.operators.decoding import Decoder
-from tunemesh.operators.joins import lookup
 from tunemesh.operators.messages import parse_audio_messages
 from tunemesh.operators.spectra import Analysis
+from tunemesh.operators.transfers import (
+    PART_COLUMNS,
+    PIECE_COLUMNS,
+    STATE_COLUMNS,
+    best_pieces,
+    joined_files,
+    transfer_states,
+)
 from tunemesh.schemas import MESSAGE_KEY
 from tunemesh.sources.feature_store import FeatureStore
 from tunemesh.sources.keyed import MergedTable, UpdatedTable
-from tunemesh.streaming.consumers import ENVELOPE, land_messages, latest_message
-from tunemesh.streaming.runner import Intake, message_stream, run_stream
+from tunemesh.sources.stored import StoredTable
 from tunemesh.sources.tables import stream_table
-from tunemesh.workspace import scratch_folder
-
-PIECE_COLUMNS = (
-    "transfer_id bigint, chunk_no int, file_name string, chunk_count int, sent_at timestamp_ntz, chunk binary"
-)
-TRANSFER_COLUMNS = (
-    "transfer_id bigint, file_name string, expected int, received int, is_complete boolean, "
-    "size_bytes bigint, sha256 string, content binary"
-)
+from tunemesh.streaming.consumers import ENVELOPE, REJECTS, invalid_messages, latest_message
+from tunemesh.streaming.runner import Intake, message_stream, run_stream
+from tunemesh.workspace import cached, materialize, scratch_folder
 
 
 def restored_audio(spark: SparkSession, output: str) -> MergedTable:
     """The playable store that `consume_audio` keeps: the latest `content` of each file_name."""
     columns = f"file_name string, messages bigint, {ENVELOPE}, content binary"
-    return MergedTable(
-        spark, f"{output}/audio_messages/files", columns, lambda rows: latest_message(rows, "file_name", "content")
-    )
+    latest = partial(latest_message, key="file_name", value="content")
+    return MergedTable(spark, f"{output}/restored_audio", columns, latest)
 
 
 def consume_audio(
     spark: SparkSession, data_dir: str, *, output: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
-    """Restore the latest bytes of each file on the audio topic into `audio_messages/files`, and describe them."""
+    """Keep `restored_audio`, the latest bytes of each file on the audio topic, and describe them.
+
+    Invalid messages go to `unrestored_messages`.
+    """
     output = output or scratch_folder(spark, "consume-audio")
-    files = restored_audio(spark, output)
+    files, rejects = restored_audio(spark, output), StoredTable(spark, f"{output}/unrestored_messages", REJECTS)
 
-    def upsert(messages: DataFrame, batch_id: int) -> None:
-        files.upsert(messages.selectExpr("*", "1L AS messages"), batch_id)
+    def restore(messages: DataFrame, batch_id: int) -> None:
+        with cached(messages):
+            rejects.append(invalid_messages(messages), batch_id)
+            files.upsert(messages.where("reason IS NULL").selectExpr("*", "1L AS messages"), batch_id)
 
-    land_messages(spark, data_dir, "audio_messages", f"{output}/audio_messages", intake, upsert)
+    stream = parse_audio_messages(message_stream(spark, data_dir, "audio_messages", intake))
+    run_stream(stream, restore, f"{output}/checkpoints/restored_audio", intake)
     return files.read().select(
         "file_name", "messages", size_bytes("content").alias("size_bytes"), sha256("content").alias("sha256")
     )
@@ -81,38 +88,9 @@ def stream_extract_features(
     )
 
 
-def _best_pieces(rows: DataFrame) -> DataFrame:
-    """Per chunk number, the latest and then greatest bytes. Rows without bytes still tell the name and count."""
-    winner = F.max(F.when(F.isnotnull("chunk"), F.struct("sent_at", "chunk")))
-    merged = rows.groupBy("transfer_id", "chunk_no").agg(
-        F.min("file_name").alias("file_name"), F.max("chunk_count").alias("chunk_count"), winner.alias("winner")
-    )
-    return merged.select(*merged.columns[:-1], "winner.*")
-
-
-def assembled(pieces: DataFrame) -> DataFrame:
-    """The state of each transfer, with its `content` if all announced pieces are there.
-
-    Pieces are counted first, and bytes are gathered only for complete transfers, one file's worth per group.
-    """
-    announced = pieces.groupBy("transfer_id").agg(
-        F.min("file_name").alias("file_name"), F.max("chunk_count").alias("expected")
-    )
-    numbered = lookup(pieces.select("transfer_id", "chunk_no", "sent_at", "chunk"), announced, ["transfer_id"])
-    is_usable = F.expr("sent_at IS NOT NULL AND chunk_no >= 0 AND chunk_no < expected")
-    counted = numbered.groupBy(*announced.columns).agg(F.count_if(is_usable).cast("int").alias("received"))
-    states = counted.withColumn("is_complete", F.expr("expected > 0 AND received = expected"))
-    whole = lookup(
-        pieces, states.where("is_complete").select("transfer_id", "expected"), ["transfer_id"]
-    ).where(is_usable)
-    contents = whole.groupBy("transfer_id").agg(F.expr("listagg(chunk) WITHIN GROUP (ORDER BY chunk_no) AS content"))
-    described = {"size_bytes": size_bytes("content"), "sha256": sha256("content")}
-    return states.join(contents.hint("merge"), "transfer_id", "left").withColumns(described)
-
-
-def reassembled_transfers(spark: SparkSession, output: str) -> UpdatedTable:
-    """The table that `reassemble_chunks` keeps, with the `content` of each completed file."""
-    return UpdatedTable(spark, f"{output}/transfers", TRANSFER_COLUMNS, ["transfer_id"])
+def transferred_files(spark: SparkSession, output: str) -> UpdatedTable:
+    """The table in which `reassemble_chunks` keeps the `content` of each completed file, by part_no."""
+    return UpdatedTable(spark, f"{output}/transferred_files", PART_COLUMNS, ["transfer_id", "part_no"])
 
 
 def reassemble_chunks(
@@ -121,16 +99,22 @@ def reassemble_chunks(
     """Rebuild files from chunks that arrive out of order, twice or never, and report every transfer.
 
     `transfer_pieces` keeps the best piece per number, so a late piece can still complete or correct a file in
-    `transfers`. Each batch rebuilds only the transfers that it mentions.
+    `transferred_files`. Each batch rebuilds only the `transfers` that it mentions.
     """
     output = output or scratch_folder(spark, "reassembly")
-    pieces = MergedTable(spark, f"{output}/transfer_pieces", PIECE_COLUMNS, _best_pieces)
-    transfers = reassembled_transfers(spark, output)
+    pieces = MergedTable(spark, f"{output}/transfer_pieces", PIECE_COLUMNS, best_pieces)
+    states = UpdatedTable(spark, f"{output}/transfers", STATE_COLUMNS, ["transfer_id"])
+    files = transferred_files(spark, output)
 
     def merge(chunks: DataFrame, batch_id: int) -> None:
-        mentioned = pieces.upsert(chunks, batch_id).select("transfer_id").distinct()
-        transfers.update(assembled(pieces.read(mentioned)), batch_id)
+        known, earlier = pieces.upsert(chunks, batch_id), None
+        if not files.is_new():
+            mentioned = known.select("transfer_id").distinct()
+            known, earlier = materialize(pieces.read(mentioned)), files.read(mentioned)
+        changed = states.update(transfer_states(known), batch_id)
+        files.update(joined_files(known, changed), batch_id, replacing=earlier)
 
     stream = stream_table(spark, data_dir, "audio_chunks", **intake.file_options())
     run_stream(stream, merge, f"{output}/checkpoints/transfers", intake)
-    return transfers.read().drop("content")
+    digests = files.read().select("transfer_id", "size_bytes", "sha256").dropna()
+    return states.read().join(digests, "transfer_id", "left")

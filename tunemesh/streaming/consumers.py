@@ -17,27 +17,20 @@ from tunemesh.workspace import concurrently, scratch_folder
 
 ENVELOPE = "msg_partition int, msg_offset bigint, appended_at timestamp_ntz"
 REJECTS = f"{ENVELOPE}, reason string, msg_value binary"
-# Each topic's parser, and the columns that it adds to a valid message.
-PAYLOADS = {
-    "feature_messages": (parse_feature_messages, "file string, feature double"),
-    "audio_messages": (parse_audio_messages, "file_name string, content binary"),
-}
 
 
-def land_messages(
+def land_vectors(
     spark: SparkSession,
     data_dir: str,
-    table: str,
     folder: str,
     intake: Intake,
     then: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
-    """Consume a topic into the tables `valid` and `rejects` of `folder`, and return the former.
+    """Consume the feature topic into the tables `valid` and `rejects` of `folder`, and return the former.
 
     `then` gets each batch of valid messages as stored, so it may scan them as often as it likes.
     """
-    parse, columns = PAYLOADS[table]
-    valid = StoredTable(spark, f"{folder}/valid", f"{ENVELOPE}, {columns}")
+    valid = StoredTable(spark, f"{folder}/valid", f"{ENVELOPE}, file string, feature double")
     routes = {"rejected": StoredTable(spark, f"{folder}/rejects", REJECTS), "valid": valid}
 
     def land(messages: DataFrame, batch_id: int) -> None:
@@ -45,13 +38,19 @@ def land_messages(
         if then is not None:
             then(valid.read_batch(batch_id), batch_id)
 
-    run_stream(parse(message_stream(spark, data_dir, table, intake)), land, f"{folder}/checkpoint", intake)
+    stream = parse_feature_messages(message_stream(spark, data_dir, "feature_messages", intake))
+    run_stream(stream, land, f"{folder}/checkpoint", intake)
     return valid.read()
 
 
-def latest_message(rows: DataFrame, key: str, *values: str) -> DataFrame:
-    """Per key, the sum of `messages` and the envelope and values of the last message in broker order."""
-    last = F.max_by(F.struct(*MESSAGE_ORDER, *values), F.struct(*MESSAGE_ORDER))
+def invalid_messages(parsed: DataFrame) -> DataFrame:
+    """The rows of a rejects table: each invalid message's envelope, reason and original bytes."""
+    return parsed.dropna(subset="reason").select("msg_partition", "msg_offset", "appended_at", "reason", "msg_value")
+
+
+def latest_message(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Per key, the sum of `messages` and the envelope and value of the last message in broker order."""
+    last = F.max_by(F.struct(*MESSAGE_ORDER, value), F.struct(*MESSAGE_ORDER))
     return (
         rows.groupBy(key).agg(F.sum("messages").alias("messages"), last.alias("last")).select(key, "messages", "last.*")
     )
@@ -62,7 +61,7 @@ def consume_features(
 ) -> DataFrame:
     """Land the feature topic as the typed table `feature_messages/valid`, with a `rejects` table beside it."""
     folder = f"{output or scratch_folder(spark, 'consume-features')}/feature_messages"
-    return land_messages(spark, data_dir, "feature_messages", folder, intake)
+    return land_vectors(spark, data_dir, folder, intake)
 
 
 def stream_rejects(
@@ -71,18 +70,21 @@ def stream_rejects(
     """Watch both topics and keep each invalid message, with its bytes and a reason, in `rejected_<source>`."""
     output = output or scratch_folder(spark, "stream-rejects")
 
-    def watch(source: str, table: str) -> DataFrame:
+    def watch(source: str, table: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
         rejects = StoredTable(spark, f"{output}/rejected_{source}", REJECTS)
-        invalid = PAYLOADS[table][0](message_stream(spark, data_dir, table, intake)).dropna(subset="reason")
-        kept = invalid.select("msg_partition", "msg_offset", "appended_at", "reason", "msg_value")
-        run_stream(kept, rejects.append, f"{output}/checkpoints/rejected_{source}", intake)
+        invalid = invalid_messages(parse(message_stream(spark, data_dir, table, intake)))
+        run_stream(invalid, rejects.append, f"{output}/checkpoints/rejected_{source}", intake)
         size = F.coalesce(size_bytes("msg_value"), F.lit(0))
         return rejects.read().select(
             F.lit(source).alias("source"), "msg_partition", "msg_offset", "reason", size.alias("size_bytes")
         )
 
-    streams = partial(watch, "features", "feature_messages"), partial(watch, "audio", "audio_messages")
-    return DataFrame.union(*concurrently(spark, *streams))
+    features, audio = concurrently(
+        spark,
+        partial(watch, "features", "feature_messages", parse_feature_messages),
+        partial(watch, "audio", "audio_messages", parse_audio_messages),
+    )
+    return features.union(audio)
 
 
 def archive_messages(spark: SparkSession, data_dir: str, output: str, intake: Intake = Intake()) -> DataFrame:

@@ -63,15 +63,14 @@ def trending_tracks(
     """Keep `daily_chart`, the `k` most played tracks of each day. A batch reranks only the days that it touches."""
     output = output or scratch_folder(spark, "trending")
     columns = "play_date date, track_id bigint, user_id bigint, play_count bigint"
-    listens = MergedTable(spark, f"{output}/daily_listens", columns, _added_up)
+    listens = StoredTable(spark, f"{output}/daily_listens", columns)
     chart = UpdatedTable(spark, f"{output}/daily_chart", CHART_COLUMNS, ["play_date", "rank"])
 
     def rerank(plays: DataFrame, batch_id: int) -> None:
+        listens.append(_added_up(plays), batch_id)
         # The days go into the plan as literals, so that the scan skips the files of all other days.
-        days = listens.upsert(plays, batch_id).agg(F.collect_set(F.unix_date("play_date"))).first()[0]
-        touched = listens.stored.read().where(
-            f"play_date IN ({', '.join(f'date_from_unix_date({day})' for day in days) or 'NULL'})"
-        )
+        days = listens.read_batch(batch_id).agg(F.collect_set(F.unix_date("play_date"))).first()[0]
+        touched = listens.read().where(F.col("play_date").isin([F.expr(f"date_from_unix_date({n})") for n in days]))
         totals = touched.groupBy("play_date", "track_id").agg(
             F.sum("play_count").alias("play_count"), F.count_distinct("user_id").alias("listeners")
         )

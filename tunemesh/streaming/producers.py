@@ -17,7 +17,7 @@ from tunemesh.sources.audio import open_audio
 from tunemesh.sources.stored import StoredTable, report
 from tunemesh.sources.tables import read_table
 from tunemesh.sources.topics import AUDIO_TOPIC, FEATURE_TOPIC, open_topic
-from tunemesh.streaming.runner import Intake, run_stream
+from tunemesh.streaming.runner import Intake, run_on_new_files
 from tunemesh.workspace import measured, scratch_folder
 
 ROWS_PER_SECOND_PER_TASK = 50
@@ -105,13 +105,8 @@ def publish_audio(
             due.select(F.col("relative_path").cast("binary").alias("msg_key"), payload.alias("msg_value")), batch_id
         )
 
-    checkpoint = f"{output}/checkpoints/publish_audio"
-    run_stream(
-        open_audio(spark, data_dir, audio_root).stream(suffixes, checkpoint, **intake.file_options()),
-        send,
-        checkpoint,
-        intake,
-    )
+    corpus = open_audio(spark, data_dir, audio_root)
+    run_on_new_files(corpus, suffixes, send, f"{output}/checkpoints/publish_audio", intake)
     text = F.from_json(F.col("msg_value").cast("string"), "audio_data string")["audio_data"]
     sent = topic.read().select("msg_key", F.encode(text, BYTE_CHARSET).alias("content")).select(
         F.col("msg_key").cast("string").alias("relative_path"),

@@ -1,13 +1,15 @@
 """Opening and running the streams of all streaming jobs."""
 
 import threading
+import time
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemesh.schemas import MESSAGE_KEY
+from tunemesh.sources.audio import AudioFolder, AudioTable
 from tunemesh.sources.tables import stream_table
 from tunemesh.sources.topics import AUDIO_TOPIC, FEATURE_TOPIC, KafkaTopic, open_topic
 from tunemesh.workspace import is_local
@@ -29,7 +31,7 @@ class Intake:
     """Where a streaming job reads and how fast.
 
     broker: `kafka://host:port` or a folder of topics; by default, the data folder's table.
-    interval: such as "30 seconds", to keep running; by default, the job stops when it has caught up.
+    interval: seconds between batches, to keep running; by default, the job stops when it has caught up.
     redelivery_horizon: such as "7 days", to forget message keys after that long; by default they are kept for good,
         so that a redelivery is recognised however late it comes.
     """
@@ -39,7 +41,7 @@ class Intake:
     files_per_batch: int | None = None
     bytes_per_batch: int = 256 << 30
     messages_per_batch: int = 10_000_000
-    interval: str | None = None
+    interval: float | None = None
     redelivery_horizon: str | None = None
 
     def file_options(self) -> dict:
@@ -48,11 +50,11 @@ class Intake:
         return {"maxBytesPerTrigger": self.bytes_per_batch}
 
 
-def without_redeliveries(stream: DataFrame, keys: Sequence[str], time: str, intake: Intake) -> DataFrame:
+def without_redeliveries(stream: DataFrame, keys: Sequence[str], clock: str, intake: Intake) -> DataFrame:
     """Each key once, across batches and restarts."""
     if intake.redelivery_horizon is None:
         return stream.dropDuplicates(list(keys))
-    timed = stream.withColumn("_time", F.col(time).cast("timestamp")).withWatermark("_time", intake.redelivery_horizon)
+    timed = stream.withColumn("_time", F.col(clock).cast("timestamp")).withWatermark("_time", intake.redelivery_horizon)
     return timed.dropDuplicatesWithinWatermark(list(keys)).drop("_time")
 
 
@@ -86,7 +88,7 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
     After a failure the same batch comes again under the same number, which the stored tables recognise.
     """
     spark = stream.sparkSession
-    trigger = {"processingTime": intake.interval} if intake.interval else {"availableNow": True}
+    trigger = {"processingTime": f"{intake.interval} seconds"} if intake.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(**trigger)
     wanted = dict(STATE_SETTINGS)
     if is_local(spark):
@@ -106,3 +108,20 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def run_on_new_files(
+    corpus: AudioTable | AudioFolder,
+    suffixes: Sequence[str],
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    intake: Intake,
+) -> None:
+    """`run_stream` over the audio files that no earlier run with this checkpoint has seen."""
+    if isinstance(corpus, AudioTable) or not intake.interval:
+        run_stream(corpus.stream(suffixes, checkpoint, **intake.file_options()), handle, checkpoint, intake)
+        return
+    # A folder tree shows its new files only when it is listed again.
+    while True:
+        run_on_new_files(replace(corpus), suffixes, handle, checkpoint, replace(intake, interval=None))
+        time.sleep(intake.interval)

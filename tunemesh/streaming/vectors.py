@@ -14,7 +14,7 @@ from tunemesh.schemas import MESSAGE_ORDER
 from tunemesh.sources.keyed import MergedTable, UpdatedTable
 from tunemesh.sources.stored import StoredTable, has_model
 from tunemesh.sources.tables import read_table
-from tunemesh.streaming.consumers import ENVELOPE, land_messages, latest_message
+from tunemesh.streaming.consumers import ENVELOPE, land_vectors, latest_message
 from tunemesh.streaming.runner import Intake
 from tunemesh.workspace import materialize, materialize_measured, scratch_folder
 
@@ -44,7 +44,7 @@ def stream_knn(
     def keep_earliest(messages: DataFrame, batch_id: int) -> None:
         buffer.replace(buffer.read().unionByName(messages).orderBy(*MESSAGE_ORDER).limit(buffer_size), batch_id)
 
-    land_messages(spark, data_dir, "feature_messages", folder, intake, keep_earliest)
+    land_vectors(spark, data_dir, folder, intake, keep_earliest)
     query = F.first(F.struct("file", "feature")).over(Window.orderBy(*MESSAGE_ORDER))
     buffered = buffer.read().limit(buffer_size).withColumn("query", query)
     distances = buffered.withColumn("distance", F.round(F.abs(F.col("feature") - F.col("query.feature")), DECIMALS))
@@ -84,7 +84,7 @@ def stream_neighbors(
         )
         answers.append(line.nearest(queries, "query_scaled", "file"), batch_id)
 
-    land_messages(spark, data_dir, "feature_messages", f"{output}/answered_vectors", intake, answer)
+    land_vectors(spark, data_dir, f"{output}/answered_vectors", intake, answer)
     return answers.read()
 
 
@@ -102,7 +102,7 @@ def stream_index_upsert(
     def upsert(messages: DataFrame, batch_id: int) -> None:
         vectors.upsert(messages.selectExpr("*", "1L AS messages"), batch_id)
 
-    land_messages(spark, data_dir, "feature_messages", folder, intake, upsert)
+    land_vectors(spark, data_dir, folder, intake, upsert)
     index = MeanIndex.fit(vectors.read().withColumnRenamed("feature", "mean"))
     return index.vectors().selectExpr("file", "messages", "mean AS feature", "appended_at AS updated_at", "scaled")
 
@@ -129,11 +129,11 @@ def neighbor_table_refresh(
         stored = file_means(read_table(spark, data_dir, "feature_docs")).select(
             "file", F.round("mean", DECIMALS).alias("value")
         )
-        starting = values.upsert(values.stored.read([]).unionByName(stored, allowMissingColumns=True), 0)
+        starting = values.upsert(stored, 0, has_distinct_keys=True)
         neighbors.update(line_neighbors(starting, "file", "value", k, starting.count()), 0)
 
     def refresh(messages: DataFrame, batch_id: int) -> None:
-        sent = values.upsert(messages.withColumn("value", F.round("feature", DECIMALS)).drop("feature"), batch_id + 1)
+        sent = values.upsert(messages.withColumn("value", F.round("feature", DECIMALS)), batch_id + 1)
         points, found = materialize_measured(values.read().select("file", "value"), size=F.count("*"))
         line, affected = NumberLine.of(points, "file", "value", k, found["size"]), points.toDF("query_file", "value")
         # Each change disturbs 2k lists at its old place and 2k at its new one; a large batch disturbs them all.
@@ -142,7 +142,7 @@ def neighbor_table_refresh(
             affected = materialize(lookup(affected, line.values_near(moved, "value"), ["value"], "semi"))
         neighbors.update(line.nearest(affected, "value", "file").drop("value"), batch_id + 1)
 
-    land_messages(spark, data_dir, "feature_messages", folder, intake, refresh)
-    start = neighbors.merged.stored.read_batch(0).selectExpr("query_file", "rank", "file AS first_file")
+    land_vectors(spark, data_dir, folder, intake, refresh)
+    start = neighbors.read_batch(0).selectExpr("query_file", "rank", "file AS first_file")
     compared = neighbors.read().join(start, ["query_file", "rank"], "left")
     return compared.selectExpr("query_file", "rank", "file", "distance", "NOT file <=> first_file AS is_changed")

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -68,6 +69,16 @@ def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observatio
     return rows.observe(observation, *(column.alias(name) for name, column in measures.items())), observation
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep rows in memory for the actions inside the block. A lost executor's share is computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of the tables that the rows derive from. Spark's estimate of a join's size is far too high."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves().distinct()
