@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, tuples
-from tunemesh.operators import line_search, overlap, tile_search, vector_search
+from tunemesh.operators import block_product, line_search, overlap, ranking, tile_search, vector_search
 from tunemesh.operators.line_search import NumberLine
 from tunemesh.operators.mean_index import MeanIndex
-from tunemesh.operators.vector_search import VectorIndex, nearest_others
+from tunemesh.operators.vector_search import VectorIndex, nearest_except, nearest_others
 from tunemesh.workspace import literal_table
 
 VECTORS = "id bigint, vector array<double>"
@@ -21,10 +21,11 @@ def scale(request, monkeypatch):
     limits = {
         line_search: {"SHORT_LINE_POINTS": 0},
         vector_search: {"CELL_POINTS": 30, "LANE_ROWS": range(20, 60), "QUERY_BLOCK": 16},
+        block_product: {"SLICE_PRODUCTS": 40},
+        ranking: {"MAP_SIDE_LIMIT": 8, "LANES": 3},
         tile_search: {"LEAF_POINTS": 12, "PENDING_HITS": 40},
         overlap: {
             "BLOCK_PRODUCTS": range(60, 120),
-            "SLICE_PRODUCTS": 40,
             "BASKET_ITEMS": 16,
             "BROAD_ITEMS": 12,
             "SUBSET_FEATURES": 3,
@@ -108,6 +109,18 @@ def test_a_saved_index_answers_other_queries_with_exclusions(spark, scale, tmp_p
     assert_same_rows(found, best(all_pairs(queries, points, metric), 5, excluded))
 
 
+def test_copies_are_thinned_no_further_than_exclusions_allow(spark, scale):
+    points, queries = skewed_vectors(240, 2, 5), np.full((2, 2), 0.5)
+    excluded = {(1, n) for n in range(0, 30, 3)}
+    found = nearest_except(
+        literal_table(spark, enumerate(points.tolist()), VECTORS),
+        literal_table(spark, enumerate(queries.tolist()), f"query_{VECTORS}"),
+        literal_table(spark, excluded, "query_id bigint, id bigint"),
+        5,
+    )
+    assert_same_rows(found, best(all_pairs(queries, points), 5, excluded))
+
+
 def test_a_radius_join_misses_nothing(spark, scale):
     vectors = skewed_vectors(240, 3, 4)
     points, costs = literal_table(spark, enumerate(vectors.tolist()), VECTORS), all_pairs(vectors, vectors)

@@ -76,9 +76,8 @@ def test_a_group_cut_into_ranges_keeps_its_order(spark, monkeypatch, wrap):
 
 
 def test_deep_chains_and_long_cycles_resolve_without_broadcasts(spark, no_broadcasts):
-    parents = {0: None, 300: 999} | {n: n - 1 for n in range(1, 20)} | {
-        100 + n: 100 + (n + 1) % 11 for n in range(11)
-    } | {200: 105}
+    chain, cycle = {n: n - 1 for n in range(1, 20)}, {100 + n: 100 + (n + 1) % 11 for n in range(11)}
+    parents = {0: None, 200: 105, 300: 999} | chain | cycle
     found = {
         row.id: row
         for row in ancestry(literal_table(spark, parents.items(), "id bigint, up bigint"), "id", "up").collect()

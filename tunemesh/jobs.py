@@ -33,6 +33,7 @@ JOBS = (
     catalog.playback_chunks,
     catalog.playlist_adjacency,
     catalog.corpus_reconciliation,
+    catalog.request_outcomes,
     catalog.record_counts,
     collaborative.collaborative_filter,
     collaborative.evaluate_collaborative,
@@ -58,6 +59,7 @@ JOBS = (
     hashing.lsh_recommend,
     hashing.lsh_hash,
     hashing.lsh_recall,
+    hashing.lsh_neighbors,
     hashing.tune_lsh,
     listening.recommendation_engagement,
     listening.next_track_transitions,

@@ -1,6 +1,7 @@
 """Algorithms on graphs of tracks: connected components, PageRank and walks along neighbour lists."""
 
 import math
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemesh.operators.joins import lookup
-from tunemesh.workspace import is_small, materialize, materialize_measured, spread
+from tunemesh.workspace import materialize, materialize_counted, materialize_measured, spread
 
 EDGES_PER_TASK = 500_000
 EDGES_PER_LANE = 500_000
@@ -45,15 +46,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merged graph. Nodes merge by a hashed priority, so even a long path shrinks by a constant factor per pass
     (Lacki et al., 2018).
     """
-    edges, found = materialize_measured(edges.select("a", "b"), size=F.count("*"))
-    node_type, components, attempt = dict(edges.dtypes)["a"], None, 0
-    while True:
-        tasks, attempt = max(math.ceil(found["size"] / EDGES_PER_TASK), 1), attempt + 1
-        dealt = edges.selectExpr(
-            "*", *(
-                f"xxhash64({end}, {attempt}) AS {end}_priority" for end in "ab"
-            ), f"int(pmod(hash(a, b), {tasks})) AS task"
-        )
+    edges, size = materialize_counted(edges.select("a", "b"))
+    node_type, components = dict(edges.dtypes)["a"], None
+    for attempt in count():
+        tasks = max(math.ceil(size / EDGES_PER_TASK), 1)
+        priorities = (f"xxhash64({end}, {attempt}) AS {end}_priority" for end in "ab")
+        dealt = edges.selectExpr("*", *priorities, f"int(pmod(hash(a, b), {tasks})) AS task")
         local = dealt.repartitionById(tasks, "task").groupBy("task")
         proposed = local.applyInArrow(_contract, f"node {node_type}, label {node_type}")
         least = F.min_by("label", F.struct(F.xxhash64("label", F.lit(attempt)), "label")).alias("label")
@@ -63,7 +61,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return components
         merged = _relabelled(_relabelled(edges, "a", labels), "b", labels).where("a != b")
         remaining = merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        edges, found = materialize_measured(remaining, size=F.count("*"))
+        edges, size = materialize_counted(remaining)
 
 
 def _flows(edges: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
@@ -96,18 +94,14 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     totals = ends.groupBy("node").agg(
         F.expr("sum(weight) AS outflow"), F.expr(f"greatest(ceil(sum(links) / {EDGES_PER_LANE}), 1) AS lanes")
     )
-    nodes, found = materialize_measured(
-        totals.withColumn(
-            "vertex", F.monotonically_increasing_id()
-        ), size=F.count("*"), dead_ends=F.expr("count_if(outflow = 0)")
-    )
+    numbered = totals.withColumn("vertex", F.monotonically_increasing_id())
+    nodes, found = materialize_measured(numbered, size=F.count("*"), dead_ends=F.expr("count_if(outflow = 0)"))
     size = max(found["size"], 1)
     flows = materialize(_flows(edges, nodes, size))
     start = f"if(vertex = {POOL}, {found['dead_ends']}, 1) / {size}"
-    scores = flows.groupBy("vertex").agg(F.expr("max(lanes) AS lanes"), F.expr(f"{start} AS score"))
-    step = F.expr("max(lanes) AS lanes"), F.expr(
-        f"(1 - {damping}D) * {start} + {damping}D * sum(score * share) AS score"
-    )
+    lanes = F.max("lanes").alias("lanes")
+    scores = flows.groupBy("vertex").agg(lanes, F.expr(f"{start} AS score"))
+    received = F.expr(f"(1 - {damping}D) * {start} + {damping}D * sum(score * share) AS score")
     # Without lanes, the scores are already partitioned for the next join.
     outlets = (
         "vertex"
@@ -116,7 +110,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     )
     for done in range(1, iterations + 1):
         sent = scores.selectExpr(f"{outlets} AS outlet", "score").hint("shuffle_hash")
-        scores = flows.join(sent, "outlet").groupBy("vertex").agg(*step)
+        scores = flows.join(sent, "outlet").groupBy("vertex").agg(lanes, received)
         if done % ITERATIONS_PER_STAGE == 0 and done < iterations:
             scores = materialize(scores)
     return nodes.join(scores, "vertex").select("node", "score")
@@ -129,16 +123,11 @@ def greedy_walks(neighbors: DataFrame, moves: int) -> DataFrame:
     """
     ranked = F.sort_array(F.collect_list(F.struct("rank", "id", "cost")))
     lists = materialize(neighbors.groupBy(F.col("query_id").alias("at")).agg(ranked.alias("choices")))
-    small = is_small(lists)
     walks = spread(lists, "at").selectExpr("at AS start", "slice(choices, 1, 0) AS taken", "at")
+    unvisited = "filter(choices, choice -> choice.id != start AND NOT array_contains(taken.id, choice.id))"
+    move = f"explode(array(slice(coalesce({unvisited}, array()), 1, 1))) AS move"
     for _ in range(moves):
         # A finished walk stays where it is and again finds nothing unvisited.
-        met = (
-            walks.join(F.broadcast(lists), "at", "left") if small else lookup(materialize(walks), lists, ["at"], "left")
-        )
-        fresh = "filter(choices, choice -> choice.id != start AND NOT array_contains(taken.id, choice.id))"
-        moved = met.selectExpr(
-            "start", "taken", "at", f"explode(array(slice(coalesce({fresh}, array()), 1, 1))) AS move"
-        )
+        moved = lookup(walks, lists, ["at"], "left").selectExpr("start", "taken", "at", move)
         walks = moved.selectExpr("start", "concat(taken, move) AS taken", "coalesce(get(move, 0).id, at) AS at")
     return walks.selectExpr("start", "posexplode(taken)").selectExpr("start", "pos + 1 AS step", "col.id", "col.cost")

@@ -18,10 +18,8 @@ def ancestry(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     chains = nodes.selectExpr(f"{key} AS node", f"array({key}) AS chain", f"{parent} AS above", "'ok' AS status")
     while True:
         upper = chains.selectExpr("node AS above", "struct(chain, above, status) AS upper")
-        small = is_small(chains)
-        for _ in range(SMALL_TABLE_HOPS if small else 1):
-            met = chains.join(upper, "above", "left") if small else lookup(chains, upper, ["above"], "left")
-            chains = met.selectExpr(
+        for _ in range(SMALL_TABLE_HOPS if is_small(chains) else 1):
+            chains = lookup(chains, upper, ["above"], "left").selectExpr(
                 "node",
                 "concat(chain, coalesce(upper.chain, array())) AS chain",
                 "upper.above",

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemesh.workspace import is_small
+from tunemesh.workspace import input_sizes, is_small, materialize
 
 LANE_ROWS = 250_000
 # A key outside the largest 2,000 holds under 0.05% of the rows; the limit bounds what is broadcast.
@@ -48,4 +48,5 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     """
     if is_small(dimension) or is_small(facts):
         return facts.join(dimension, list(keys), how)
-    return salted_join(facts, dimension, keys, how)
+    # Finding the hot keys takes a pass of its own, which should not repeat earlier joins or searches.
+    return salted_join(materialize(facts) if len(input_sizes(facts)) > 1 else facts, dimension, keys, how)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tunemesh.functions.numbers import snapped_sql
 from tunemesh.operators.joins import lookup
 from tunemesh.operators.ranking import top_k
-from tunemesh.workspace import input_bytes, materialize
+from tunemesh.workspace import input_sizes, materialize
 
 SHORT_LINE_POINTS = 50_000
 QUERY_BYTES_PER_LANE = 64 << 10
@@ -58,7 +58,7 @@ class NumberLine:
 
     def _in_lanes(self, queries: DataFrame, value: str) -> DataFrame:
         cores = queries.sparkSession.sparkContext.defaultParallelism
-        lanes = min(max(math.ceil(input_bytes(queries) / QUERY_BYTES_PER_LANE), 2), cores)
+        lanes = min(max(math.ceil(sum(input_sizes(queries)) / QUERY_BYTES_PER_LANE), 2), cores)
         dealt = queries.selectExpr(
             f"int(pmod(xxhash64(*), {lanes})) AS lane", f"{value} AS value", "struct(*) AS query"
         )

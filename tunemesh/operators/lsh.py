@@ -1,7 +1,10 @@
 """Locality-sensitive hashing for Euclidean distance by random projections (Datar et al., 2004)."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +12,10 @@ from pyspark.sql import functions as F
 from tunemesh.functions.columns import ColumnLike, as_column, double_array
 from tunemesh.functions.numbers import dot, euclidean
 from tunemesh.operators.joins import lookup
-from tunemesh.operators.ranking import first_rows
+from tunemesh.operators.line_search import line_neighbors
+from tunemesh.operators.ranking import first_rows, top_k
 from tunemesh.operators.scaling import Fitted, MinMaxScaler
+from tunemesh.workspace import concurrently
 
 
 def random_directions(spark: SparkSession, dimensions: int, count: int, seed: int) -> list[list[float]]:
@@ -47,6 +52,21 @@ class HashModel(Fitted):
         distances = candidates.select(key, euclidean("vector", double_array(probe["vector"])).alias("distance"))
         return first_rows(distances, ["distance", key], k).select("rank", key, "distance")
 
+    def neighbors_of_numbers(self, rows: DataFrame, key: str, raw: str, k: int, size: int) -> DataFrame:
+        """`nearest` for each of `size` rows at once, when the vectors are single numbers within the model's bounds.
+
+        Every bucket of either direction gets its own stretch of one line, further from the next than it is long,
+        so one sorted search covers them all.
+        """
+        signs = sorted({direction[0] for direction in self.directions})
+        hashed = replace(self, directions=[[sign] for sign in signs]).hashed(rows, F.array(raw))
+        entries = hashed.selectExpr(key, "vector", "posexplode(buckets) AS (table_no, bucket)")
+        placed = entries.selectExpr(key, "(bucket * 2 + table_no) * 3 + vector[0] AS place")
+        same_bucket = line_neighbors(placed, key, "place", k, size * len(signs)).where("distance <= 1")
+        query = f"query_{key}"
+        found = same_bucket.drop("rank").repartition(query).distinct()
+        return top_k(found, [query], ["distance", key], k).select(query, "rank", key, "distance")
+
 
 def first_shared_table(left: ColumnLike, right: ColumnLike) -> Column:
     """The number, from 1, of the first table in which two rows share a bucket; 0 if there is none."""
@@ -68,3 +88,49 @@ def candidate_counts(hashed: DataFrame) -> DataFrame:
     met = lookup(entries.drop("members"), entries.withColumnRenamed("buckets", "other"), ["table_no", "bucket"])
     once = met.where(first_shared_table("buckets", "other") == F.col("table_no") + 1)
     return once.groupBy("buckets").agg(F.sum("members").alias("candidates"))
+
+
+class Trial(NamedTuple):
+    """`recall` is the share of true pairs that meet in a bucket; `cost`, the mean others in a point's buckets."""
+
+    bucket_length: float
+    tables: int
+    recall: float
+    cost: float
+
+
+def try_settings(
+    points: DataFrame,
+    size: int,
+    true_pairs: DataFrame,
+    directions: list[list[float]],
+    bucket_lengths: Sequence[float],
+    table_counts: Sequence[int],
+) -> list[Trial]:
+    """Measure every bucket length with every number of leading directions on `size` points (id, vector).
+
+    Recall comes from the first table in which each true pair (query_id, id) meets, and cost from bucket sizes,
+    so all settings take one pass and no candidate pair is formed.
+    """
+    along = F.transform(double_array(directions), lambda direction: dot("vector", direction))
+    projected, lengths = points.select("id", along.alias("along")), F.explode(double_array(sorted(set(bucket_lengths))))
+
+    def buckets(projections: str) -> Column:
+        return F.transform(projections, lambda value: F.floor(value / F.col("length")))
+
+    pairs = lookup(true_pairs.join(projected.toDF("query_id", "own"), "query_id"), projected, ["id"])
+    meetings = pairs.withColumn("length", lengths).groupBy(
+        "length", first_shared_table(buckets("own"), buckets("along"))
+    )
+    entries = projected.withColumn("length", lengths).select("length", F.posexplode(buckets("along")))
+    bucket_sizes = entries.groupBy(*entries.columns).count()
+    crowding = bucket_sizes.groupBy("length", "pos").agg(F.expr("sum(double(count) * (count - 1))"))
+    meetings, crowding = concurrently(points.sparkSession, meetings.count().collect, crowding.collect)
+
+    def trial(length: float, tables: int) -> Trial:
+        first_met = {table: count for at, table, count in meetings if at == length}
+        recall = sum(first_met.get(table + 1, 0) for table in range(tables)) / sum(first_met.values())
+        others = sum(count for at, table, count in crowding if at == length and table < tables)
+        return Trial(length, tables, recall, others / size)
+
+    return [trial(*setting) for setting in product(bucket_lengths, table_counts)]

@@ -16,30 +16,28 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemesh.functions.numbers import DECIMALS
+from tunemesh.operators.block_product import COUNT_COLUMNS, count_shared
 from tunemesh.operators.joins import lookup
 from tunemesh.operators.ranking import top_k
-from tunemesh.operators.tile_search import TIE_SLACK, places_in_runs
-from tunemesh.workspace import materialize_measured
+from tunemesh.workspace import materialize_measured, spread, task_count
 
 BLOCK_PRODUCTS = range(500_000, 16_000_000)
-SLICE_PRODUCTS = 250_000
 BASKET_ITEMS = 4_096
 BROAD_ITEMS = 1_000
 BROAD_FEATURES = 63
 # A set of this many features has 255 subsets; longer sets are matched by the sparse product instead.
 SUBSET_FEATURES = 8
-PACKED_FIELDS = {"item": "items", "size": "sizes", "bits": "bits"}
 
+# A similarity from the numbers of shared, own and other features, given as columns or as arrays.
+# It must rise with the first and fall with the last.
 Measure = Callable
 
 
 def cosine(shared, size, other_size):
-    """A measure takes columns or arrays alike; it must rise with `shared` and fall with `other_size`."""
     root = F.sqrt if isinstance(shared, Column) else np.sqrt
     return shared / root(size * other_size)
 
@@ -48,197 +46,132 @@ def jaccard(shared, size, other_size):
     return shared / (size + other_size - shared)
 
 
+def best_overlaps(pairs: DataFrame, k: int, measure: Measure) -> DataFrame:
+    """item, other, shared, similarity and rank of each item's `k` most similar others that share a feature with it.
+
+    `pairs` has distinct, non-null rows of a bigint `item` and a `feature`, and should be cheap to scan.
+    """
+    return _ranked(_product_matches(pairs, k, measure, F.lit(True), F.lit(True)), k, measure)
+
+
+def best_set_overlaps(sets: DataFrame, k: int, measure: Measure) -> DataFrame:
+    """`best_overlaps` for rows of an `item` and its sorted, distinct `features`, when most sets are short."""
+    sized = sets.selectExpr("item", "features", "bigint(size(features)) AS size")
+    sized, found = materialize_measured(sized, longest=F.max("size"))
+    is_short = F.col("size") <= SUBSET_FEATURES
+    matches = _subset_matches(spread(sized.where(is_short & (F.col("size") > 0)), "item"), k)
+    if (found["longest"] or 0) > SUBSET_FEATURES:
+        pairs = sized.select("item", F.explode("features").alias("feature"))
+        for is_source, is_partner in ((~is_short, F.lit(True)), (is_short, ~is_short)):
+            matches = matches.unionByName(_product_matches(pairs, k, measure, is_source, is_partner))
+    return _ranked(matches, k, measure)
+
+
 def _ranked(matches: DataFrame, k: int, measure: Measure) -> DataFrame:
     similarity = F.round(measure(F.col("shared"), F.col("size"), F.col("other_size")), DECIMALS)
     scored = matches.select("item", "other", "shared", similarity.alias("similarity"))
     return top_k(scored, ["item"], [F.desc("similarity"), "other"], k)
 
 
-def _entries(rows: pa.Table, side: str) -> tuple:
-    """One side's distinct (items, sizes, bits), each entry's place among them, and where each row's entries start."""
-    items = pc.list_flatten(rows[f"{side}_items"]).combine_chunks().dictionary_encode()
-    codes = items.indices.to_numpy().astype(np.int64)
-    traits = np.empty((2, len(items.dictionary)), np.int64)
-    traits[0, codes], traits[1, codes] = (
-        pc.list_flatten(rows[f"{side}_{name}"]).to_numpy() for name in ("sizes", "bits")
-    )
-    starts = np.concatenate([[0], np.cumsum(pc.list_value_length(rows[f"{side}_items"]).to_numpy())])
-    return items.dictionary.to_numpy(), *traits, codes, starts
-
-
-def _leaders(groups: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """The positions of the `k` best scores in each run of equal `groups`; ties go to lower ids."""
-    starts = np.flatnonzero(np.diff(groups, prepend=-1))
-    lengths = np.diff(starts, append=len(groups))
-    # The least of the maxima of k parts of a run cannot exceed its k-th best score, so few entries need sorting.
-    parts = (starts[:, None] + lengths[:, None] * np.arange(k) // k).ravel()
-    floor = np.maximum.reduceat(scores, parts).reshape(-1, k).min(axis=1)
-    kept = np.flatnonzero(scores >= np.repeat(floor - TIE_SLACK, lengths))
-    kept = kept[np.lexsort((ids[kept], -np.floor(scores[kept] * 10**DECIMALS + 0.5), groups[kept]))]
-    return kept[places_in_runs(groups[kept]) < k]
-
-
-def _block_multiplier(k: int, measure: Measure):
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(list(batches))
-        items, sizes, bits, codes, starts = _entries(rows, "source")
-        others, other_sizes, other_bits, other_codes, basket_starts = _entries(rows, "basket")
-        basket_sizes = np.diff(basket_starts)
-        # The lowest bit tells whether an entry counts; broad features are counted from the items' bits instead.
-        entries = other_codes * 2 + np.repeat(~rows["is_broad"].to_numpy(), basket_sizes)
-        order = np.argsort(codes)
-        codes, baskets = codes[order], np.repeat(np.arange(rows.num_rows), np.diff(starts))[order]
-        firsts = np.flatnonzero(np.diff(codes, prepend=-1))
-        work_before = (np.cumsum(basket_sizes[baskets]) - basket_sizes[baskets])[firsts]
-        cuts = firsts[np.flatnonzero(np.diff(work_before // SLICE_PRODUCTS)) + 1]
-        for some_codes, some_baskets in zip(np.split(codes, cuts), np.split(baskets, cuts), strict=True):
-            lengths = basket_sizes[some_baskets]
-            at = np.repeat(
-                basket_starts[some_baskets] - np.cumsum(lengths) + lengths, lengths
-            ) + np.arange(lengths.sum())
-            products = np.sort(np.repeat(some_codes << 32, lengths) | entries[at])
-            runs = np.flatnonzero(np.diff(products >> 1, prepend=-1))
-            a, b = products[runs] >> 32, (products[runs] & 0xFFFFFFFF) >> 1
-            narrow, broad = np.add.reduceat(products & 1, runs), np.bitwise_count(bits[a] & other_bits[b])
-            if not rows["is_partial"][0].as_py():
-                kept = _leaders(a, measure(narrow + broad, sizes[a], other_sizes[b]), others[b], k + 1)
-                a, b, narrow, broad = a[kept], b[kept], narrow[kept], broad[kept]
-            columns = [items[a], others[b], sizes[a], other_sizes[b], narrow, broad.astype(np.int64)]
-            yield pa.record_batch(columns, ["item", "other", "size", "other_size", "narrow", "broad"])
-
-    return multiply
-
-
-def _broad_features(pairs: DataFrame, candidates: list, k: int) -> list:
+def _subset_matches(sets: DataFrame, k: int) -> DataFrame:
+    """Matches among short sets, in time linear in the items however many features are common.
+
+    An item's best match with a given intersection is among the `k + 1` smallest sets that contain it.
+    """
+    numbered = sets.selectExpr("*", "explode(sequence(1, shiftleft(1, int(size)) - 1)) AS chosen")
+    subset = "filter(features, (feature, place) -> bit_get(chosen, place) = 1) AS subset"
+    subsets = numbered.selectExpr("item", "size", subset)
+    smallest = top_k(subsets, ["subset"], ["size", "item"], k + 1).drop("rank").toDF("other", "other_size", "subset")
+    met = lookup(subsets, smallest, ["subset"]).where("item != other")
+    return met.groupBy("item", "other", "size", "other_size").agg(F.expr("bigint(max(size(subset))) AS shared"))
+
+
+def _bit(broad: list) -> Column:
+    """A row's feature as its bit, 0 unless it is broad."""
+    cases = (F.when(F.col("feature") == feature, 1 << place) for place, feature in enumerate(broad))
+    return F.coalesce(*cases, F.lit(0)).cast("bigint")
+
+
+def _broad_features(pairs: DataFrame, widths: DataFrame, k: int) -> list:
     """The widest features, as many of them as keeps the work least: more bits mean more classes of items to keep."""
-    if len(candidates) < 2:
-        return [row["feature"] for row in candidates]
-    features = [row["feature"] for row in candidates]
+    wide = widths.where(F.col("width") > BROAD_ITEMS).orderBy(F.desc("width"), "feature").limit(BROAD_FEATURES)
+    features, sizes = map(list, zip(*wide.collect(), strict=True))
+    if len(features) == 1:
+        return features
     patterns = pairs.where(F.col("feature").isin(features)).groupBy("item").agg(F.bit_or(_bit(features)).alias("bits"))
     prefixes = patterns.select("bits").distinct().selectExpr("bits", f"explode(sequence(1, {len(features)})) AS used")
     classes = prefixes.selectExpr("used", "bits & ~shiftleft(-1L, used) AS bits").distinct()
     memberships = dict(classes.groupBy("used").agg(F.sum(F.bit_count("bits"))).collect())
-    widths = [row["width"] for row in candidates]
 
     def work(used: int) -> float:
         basket = memberships[used] / used * (k + 1)
-        return sum(width * min(width, basket) for width in widths[:used]) + sum(width**2 for width in widths[used:])
+        return sum(size * min(size, basket) for size in sizes[:used]) + sum(size**2 for size in sizes[used:])
 
     return features[: min(range(1, len(features) + 1), key=work)]
 
 
-def _bit(broad: list) -> Column:
-    """A row's feature as its bit, 0 unless it is broad."""
-    cases = (F.when(F.col("feature") == feature, 1 << place) for place, feature in enumerate(broad))
-    return F.coalesce(*cases, F.lit(0)).cast("bigint")
-
-
-def _packed(side: str) -> list[Column]:
-    return [F.expr(f"packed.{name} AS {side}_{plural}") for name, plural in PACKED_FIELDS.items()]
+def _described_features(pairs: DataFrame, k: int) -> tuple[DataFrame, bool]:
+    """Each feature's `bit`, the `chunks` of its basket and a bound on the `basket`; and whether any is broad."""
+    counted = pairs.groupBy("feature").agg(F.count("*").alias("width"))
+    widths, found = materialize_measured(counted, widest=F.max("width"))
+    broad = _broad_features(pairs, widths, k) if (found["widest"] or 0) > BROAD_ITEMS else []
+    described = widths.withColumn("bit", _bit(broad)).selectExpr(
+        "feature",
+        "bit",
+        "bit != 0 AS is_broad",
+        f"if(bit = 0, width, bigint(least(width, {(k + 1) << len(broad)}D))) AS basket",
+    )
+    return described.selectExpr("*", f"ceil(basket / {BASKET_ITEMS}) AS chunks"), bool(broad)
 
 
-def _matches(pairs: DataFrame, k: int, measure: Measure, is_source: Column, is_partner: Column) -> DataFrame:
-    """item, other, size, other_size and shared, including each source's best `k` partners.
+def _packed(entries: DataFrame, side: str, *keys: str) -> DataFrame:
+    """The items of each group as parallel arrays, which shuffle far more compactly than rows."""
+    fields = ("item", "size", "bits")
+    grouped = entries.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias("packed"))
+    return grouped.selectExpr(*keys, *(f"packed.{field} AS {side}_{field}" for field in fields))
 
-    The two conditions choose the sides by an item's `size`.
-    """
-    cores = pairs.sparkSession.sparkContext.defaultParallelism
-    widths, found = materialize_measured(
-        pairs.groupBy("feature").agg(F.count("*").alias("width")), widest=F.max("width")
-    )
-    broad = []
-    if (found["widest"] or 0) > BROAD_ITEMS:
-        wide = widths.where(F.col("width") > BROAD_ITEMS).orderBy(F.desc("width"), "feature").limit(BROAD_FEATURES)
-        broad = _broad_features(pairs, wide.collect(), k)
 
-    weighted = lookup(pairs, widths.withColumn("bit", _bit(broad)), ["feature"])
-    per_item = weighted.groupBy("item").agg(
+def _product_matches(pairs: DataFrame, k: int, measure: Measure, is_source: Column, is_partner: Column) -> DataFrame:
+    """Matches that include each source's best `k` partners. The two conditions choose sides by an item's `size`."""
+    features, has_broad = _described_features(pairs, k)
+    entries = lookup(pairs, features, ["feature"])
+    per_item = entries.groupBy("item").agg(
         F.count("*").cast("int").alias("size"),
-        F.bit_or("bit").cast("bigint" if broad else "tinyint").alias("bits"),
-        F.sum(F.when(F.col("bit") == 0, F.col("width")).otherwise(F.least("width", F.lit((k + 1.0) * 2 ** len(broad)))))
-        .cast("bigint")
-        .alias("work"),
+        F.bit_or("bit").cast("bigint" if has_broad else "tinyint").alias("bits"),
+        F.sum("basket").alias("work"),
     )
     items, found = materialize_measured(per_item, work=F.sum(F.when(is_source, F.col("work"))), most=F.max("work"))
-    budget = min(max(math.ceil((found["work"] or 0) / cores), BLOCK_PRODUCTS.start), BLOCK_PRODUCTS.stop)
-    blocks = max(math.ceil((found["work"] or 0) / budget), 1)
-    entries = lookup(weighted, items, ["item"]).selectExpr(
-        "*", "bit != 0 AS is_broad", f"ceil(width / {BASKET_ITEMS}) AS chunks"
-    )
-    pack = F.collect_list(F.struct(*PACKED_FIELDS)).alias("packed")
+    blocks = task_count(pairs.sparkSession, found["work"] or 0, BLOCK_PRODUCTS)
+    budget = max(math.ceil((found["work"] or 0) / blocks), BLOCK_PRODUCTS.start)
+    has_busy = (found["most"] or 0) > budget
+    entries = lookup(entries, items, ["item"])
 
     partners = entries.where(is_partner & ~F.col("is_broad"))
-    if broad:
+    if has_broad:
         smallest = top_k(items.where(is_partner & (F.col("bits") != 0)), ["bits"], ["size", "item"], k + 1)
         partners = partners.unionByName(entries.where("is_broad").join(smallest, "item", "semi"))
-    chunk = F.pmod(F.xxhash64("item"), F.col("chunks")).alias("chunk")
-    baskets = (
-        partners.groupBy("feature", "is_broad", chunk)
-        .agg(pack)
-        .select("feature", "chunk", "is_broad", *_packed("basket"))
-    )
+    chunked = partners.withColumn("chunk", F.expr("pmod(xxhash64(item), chunks)"))
+    baskets = _packed(chunked, "basket", "feature", "chunk", "is_broad")
 
     # Whole items fill the first `blocks` blocks, and the pieces of busy items as many again.
-    pieces = F.ceil(F.col("work") / budget)
-    block = F.pmod(F.xxhash64("item") % blocks + F.pmod(F.xxhash64("feature"), pieces), blocks)
-    placed = entries.where(is_source).withColumn("block", (block + (pieces > 1).cast("int") * blocks).cast("int"))
-    every_chunk = F.expr("explode(sequence(0, chunks - 1)) AS chunk")
-    sources = (
-        placed.groupBy("feature", "chunks", "block")
-        .agg(pack)
-        .select("feature", every_chunk, "block", *_packed("source"))
-    )
+    piece = f"pmod(xxhash64(feature), ceil(work / {budget}))"
+    block = F.expr(f"int(pmod(xxhash64(item) % {blocks} + {piece}, {blocks}) + if(work > {budget}, {blocks}, 0))")
+    sources = _packed(entries.where(is_source).withColumn("block", block), "source", "feature", "chunks", "block")
+
+    def multiply(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep = k + 1 if key[0].as_py() < blocks else None
+        yield from count_shared(pa.Table.from_batches(list(batches)), keep, measure)
 
-    has_busy = (found["most"] or 0) > budget
     counts = (
-        sources.repartition(max(blocks, cores), "feature", "chunk")
+        sources.withColumn("chunk", F.expr("explode(sequence(0, chunks - 1))"))
+        .repartition(blocks, "feature", "chunk")
         .join(baskets.hint("merge"), ["feature", "chunk"])
-        .withColumn("is_partial", F.col("block") >= blocks)
-        .drop("feature")
-        .repartitionById(blocks * (2 if has_busy else 1), "block")
+        .drop("feature", "chunk", "chunks")
+        .repartitionById(2 * blocks if has_busy else blocks, "block")
         .groupBy("block")
-        .applyInArrow(
-            _block_multiplier(k, measure),
-            "item bigint, other bigint, size bigint, other_size bigint, narrow bigint, broad bigint",
-        )
+        .applyInArrow(multiply, ", ".join(f"{name} bigint" for name in COUNT_COLUMNS))
         .where("item != other")
     )
     if has_busy:
         counts = counts.groupBy("item", "other", "size", "other_size", "broad").agg(F.sum("narrow").alias("narrow"))
     return counts.selectExpr("item", "other", "size", "other_size", "narrow + broad AS shared")
-
-
-def best_overlaps(pairs: DataFrame, k: int, measure: Measure) -> DataFrame:
-    """item, other, shared, similarity and rank of each item's `k` most similar others that share a feature with it.
-
-    `pairs` has distinct, non-null rows of a bigint `item` and a `feature`, and should be cheap to scan.
-    """
-    return _ranked(_matches(pairs, k, measure, F.lit(True), F.lit(True)), k, measure)
-
-
-def best_set_overlaps(sets: DataFrame, k: int, measure: Measure) -> DataFrame:
-    """`best_overlaps` for rows of an `item` and its sorted, distinct `features`, when most sets are short.
-
-    An item's best match with a given intersection is among the `k + 1` smallest sets that contain it. Listing those
-    per subset takes time linear in the items, however many features are common. Long sets take the general way.
-    """
-    sized = sets.selectExpr("item", "features", "bigint(size(features)) AS size").where("size > 0")
-    sized, found = materialize_measured(sized, longest=F.max("size"))
-    is_short = F.col("size") <= SUBSET_FEATURES
-    subsets = (
-        sized.where(is_short)
-        .selectExpr("*", "explode(sequence(1, shiftleft(1, int(size)) - 1)) AS chosen")
-        .selectExpr("item", "size", "filter(features, (feature, place) -> bit_get(chosen, place) = 1) AS subset")
-    )
-    smallest = top_k(subsets, ["subset"], ["size", "item"], k + 1).selectExpr(
-        "subset", "item AS other", "size AS other_size"
-    )
-    met = lookup(subsets, smallest, ["subset"]).where("item != other")
-    matches = met.groupBy("item", "other", "size", "other_size").agg(
-        F.max(F.size("subset")).cast("bigint").alias("shared")
-    )
-    if (found["longest"] or 0) > SUBSET_FEATURES:
-        pairs = sized.select("item", F.explode("features").alias("feature"))
-        for is_source, is_partner in ((~is_short, F.lit(True)), (is_short, ~is_short)):
-            matches = matches.unionByName(_matches(pairs, k, measure, is_source, is_partner))
-    return _ranked(matches, k, measure)

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 Order = Sequence[str | Column]
+# Spark's default for `spark.sql.optimizer.windowGroupLimitThreshold`, and the lanes that stand in for it beyond.
+MAP_SIDE_LIMIT, LANES = 1_000, 256
 
 
 def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str = "rank") -> DataFrame:
@@ -14,6 +16,9 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str
 
     Spark trims every group to `k` rows in each task before the shuffle, so a hot group never gathers in one place.
     """
+    if k > MAP_SIDE_LIMIT:
+        lane = Window.partitionBy(*group, F.pmod(F.xxhash64(*rows.columns), LANES)).orderBy(*order)
+        rows = rows.withColumn("_in_lane", F.row_number().over(lane)).where(F.col("_in_lane") <= k).drop("_in_lane")
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("bigint"))
 

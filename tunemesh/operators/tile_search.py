@@ -41,6 +41,7 @@ class Tile:
         self.lifted = [self.leaves.lift_points(self.points[members]).T for members in self.members]
         self.errors = [np.abs(lifted).max(axis=1) * ROUGH_ERROR for lifted in self.lifted]
         self.copy_numbers = _copy_numbers(self.points)
+        self.first_copies = np.array([self.copy_numbers[members].min() for members in self.members])
         self.leaf_of, self.slot_of = np.empty((2, len(points)), np.int64)
         for leaf, members in enumerate(self.members):
             self.leaf_of[members], self.slot_of[members] = leaf, np.arange(len(members))
@@ -81,7 +82,7 @@ class Tile:
             radius[rows[last]] = np.minimum(radius[rows[last]], costs[last])
             return rows[kept], found[kept], costs[kept]
 
-        unvisited = np.ones(floors.shape, bool)
+        unvisited = self.first_copies < usable_copies[:, None]
         for count in [*(count for count in LEAVES_PER_PASS if count < len(self.leaves)), None]:
             wanted = unvisited & (floors <= (reach * radius + TIE_SLACK)[:, None])
             if count is not None:

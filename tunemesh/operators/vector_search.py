@@ -7,7 +7,7 @@ size however the points and queries are spread. Neither side is broadcast or col
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -22,13 +22,16 @@ from tunemesh.operators.ranking import top_k
 from tunemesh.operators.regions import METRICS, Boxes, NormBands
 from tunemesh.operators.tile_search import TIE_SLACK, Tile, places_in_runs
 from tunemesh.sources.stored import load_model, save_model
-from tunemesh.workspace import materialize, materialize_counted
+from tunemesh.workspace import materialize, materialize_counted, task_count
 
 CELL_POINTS = 100_000
 LANE_ROWS = range(1_000, 100_000)
+# What an excluded pair adds to a lane's load, against a query.
 EXCLUSION_WEIGHT = 0.05
+# Together these bound the sample, the only vectors that leave the executors.
 SAMPLE_PER_CELL = 64
 CELL_LIMIT = 8_192
+ROUTING_BLOCK = 512
 QUERY_BLOCK = 4_096
 POINT, QUERY, EXCLUSION = range(3)
 
@@ -39,25 +42,36 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
-def _routed(rows: DataFrame, choose) -> DataFrame:
-    """Each row once per `cell` that `choose(block of rows)` gives it, as (row numbers, cells)."""
+def _places(values: pa.Array | pa.ChunkedArray, among: pa.Array) -> np.ndarray:
+    """Each value's position among the others, or -1."""
+    return pc.index_in(values, among).fill_null(-1).to_numpy().astype(np.int64)
+
+
+def _routed(rows: DataFrame, choose: Callable[[pa.RecordBatch], tuple]) -> DataFrame:
+    """Each row once per `cell` that `choose` gives it. It maps a block of rows to (row numbers, cells)."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                block = batch.slice(start, 512)
+            for start in range(0, batch.num_rows, ROUTING_BLOCK):
+                block = batch.slice(start, ROUTING_BLOCK)
                 numbers, cells = choose(block)
                 yield block.take(numbers).append_column("cell", pa.array(cells, pa.int32()))
 
     return rows.mapInArrow(route, rows.withColumn("cell", F.lit(None).cast("int")).schema)
 
 
+def _in_only_cell(rows: DataFrame | None) -> DataFrame | None:
+    return None if rows is None else rows.withColumn("cell", F.lit(0))
+
+
 def _cell_sizes(rows: DataFrame, cells: int, weight: str = "1") -> list[int]:
     counts = dict(rows.groupBy("cell").agg(F.expr(f"ceil(sum({weight}))")).collect())
     return [counts.get(cell, 0) for cell in range(cells)]
 
 
-def _tile_searcher(metric: type, k: int | None, reach: float, exclude_self: bool):
+def _tile_searcher(metric: type, k: int | None, reach: float = 1.0, exclude_self: bool = False) -> Callable:
+    """The task that searches one tile for each query's best `k` points or, without a `k`, all within its radius."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(list(batches))
         points, queries, excluded = (rows.filter(pc.equal(rows["role"], role)) for role in (POINT, QUERY, EXCLUSION))
@@ -65,8 +79,10 @@ def _tile_searcher(metric: type, k: int | None, reach: float, exclude_self: bool
             return
         points = points.sort_by("id")
         ids, query_ids = points["id"].combine_chunks(), queries["query_id"].combine_chunks()
-        pairs = [(excluded["query_id"], excluded["id"])] + [(query_ids, query_ids)] * exclude_self
-        banned = np.concatenate([np.column_stack([_places(a, query_ids), _places(b, ids)]) for a, b in pairs])
+        banned = np.column_stack([_places(excluded["query_id"], query_ids), _places(excluded["id"], ids)])
+        if exclude_self:
+            banned = np.vstack([banned, np.column_stack([np.arange(len(query_ids)), _places(query_ids, ids)])])
+        banned = banned[(banned >= 0).all(axis=1)]
         tile = Tile(metric, _matrix(points["vector"]))
         vectors, radius = _matrix(queries["vector"]), queries["radius"].to_numpy()
         for start in range(0, len(vectors), QUERY_BLOCK):
@@ -74,8 +90,8 @@ def _tile_searcher(metric: type, k: int | None, reach: float, exclude_self: bool
             if k is None:
                 results = tile.within(vectors[block], radius[block])
             else:
-                inside = banned[(banned[:, 0] // QUERY_BLOCK == start // QUERY_BLOCK) & (banned[:, 1] >= 0)]
-                results = [tile.nearest(vectors[block], radius[block], inside - [start, 0], k, reach)]
+                in_block = banned[(block.start <= banned[:, 0]) & (banned[:, 0] < block.stop)] - [start, 0]
+                results = [tile.nearest(vectors[block], radius[block], in_block, k, reach)]
             for asked, found, costs in results:
                 columns = [query_ids.take(asked + start), places_in_runs(asked) + 1, ids.take(found), costs]
                 yield pa.record_batch(columns, ["query_id", "rank", "id", "cost"])
@@ -83,10 +99,6 @@ def _tile_searcher(metric: type, k: int | None, reach: float, exclude_self: bool
     return search
 
 
-def _places(values, among: pa.Array) -> np.ndarray:
-    return pc.index_in(values, among).fill_null(-1).to_numpy().astype(np.int64)
-
-
 @dataclass(frozen=True)
 class VectorIndex:
     """Points, as rows of a unique `id` and a finite `vector`, with the `cell` of each.
@@ -152,10 +164,8 @@ class VectorIndex:
         searcher, cells = _tile_searcher(METRICS[self.metric], k, reach, exclude_self), self.cells
         asked = queries.select("query_id", "vector", F.lit(math.inf).alias("radius"))
         if cells is None:
-            excluded = None if excluded is None else excluded.withColumn("cell", F.lit(0))
-            return self._meet(
-                asked.withColumn("cell", F.lit(0)), searcher, excluded, self.sizes if exclude_self else None
-            )
+            loads = self.sizes if exclude_self else None
+            return self._meet(_in_only_cell(asked), searcher, _in_only_cell(excluded), loads)
         if excluded is not None:
             excluded = materialize(lookup(excluded, self.points.select("id", "cell"), ["id"]))
 
@@ -180,16 +190,15 @@ class VectorIndex:
     def within(self, queries: DataFrame, radius: float) -> DataFrame:
         """query_id, id and cost of every pair that costs at most `radius`."""
         cells, asked = self.cells, queries.select("query_id", "vector", F.lit(float(radius)).alias("radius"))
-        if cells is None:
-            visits = asked.withColumn("cell", F.lit(0))
-        else:
-            visits = _routed(
-                asked, lambda block: np.nonzero(cells.floors(_matrix(block["vector"])) <= radius + TIE_SLACK)
-            )
-        return self._meet(visits, _tile_searcher(METRICS[self.metric], None, 1.0, False)).drop("rank")
+
+        def reached_cells(block: pa.RecordBatch) -> tuple:
+            return np.nonzero(cells.floors(_matrix(block["vector"])) <= radius + TIE_SLACK)
+
+        visits = _in_only_cell(asked) if cells is None else _routed(asked, reached_cells)
+        return self._meet(visits, _tile_searcher(METRICS[self.metric], None)).drop("rank")
 
     def _meet(
-        self, visits: DataFrame, searcher, excluded: DataFrame | None = None, loads: list[int] | None = None
+        self, visits: DataFrame, searcher: Callable, excluded: DataFrame | None = None, loads: list[int] | None = None
     ) -> DataFrame:
         """Bring each visit together with its cell's points, one tile per shard and lane."""
         rows = visits.withColumn("role", F.lit(QUERY))
@@ -198,9 +207,9 @@ class VectorIndex:
             marked = excluded.selectExpr("*", f"{EXCLUSION} AS role", "cast(array() AS array<double>) AS vector")
             rows = rows.unionByName(marked, allowMissingColumns=True)
         loads = loads or _cell_sizes(rows, len(self.sizes), f"if(role = {QUERY}, 1, {EXCLUSION_WEIGHT}D)")
-        even_share = math.ceil(sum(loads) / rows.sparkSession.sparkContext.defaultParallelism)
-        lane_rows = min(max(even_share, LANE_ROWS.start), LANE_ROWS.stop)
-        lanes = [math.ceil(load / lane_rows) for load in loads]
+        total = max(sum(loads), 1)
+        tasks = task_count(rows.sparkSession, total, LANE_ROWS)
+        lanes = [max(tasks * load // total, math.ceil(load / LANE_ROWS.stop)) for load in loads]
         shards = [math.ceil(size / (2 * CELL_POINTS)) for size in self.sizes]
         starts = [0, *accumulate(a * b for a, b in zip(lanes, shards, strict=True))]
         layout = {"lanes": lanes, "shards": shards, "start": starts}
@@ -224,3 +233,18 @@ def nearest_others(points: DataFrame, k: int, size: int | None = None) -> DataFr
     """The exact `k` nearest other points of every point."""
     index = VectorIndex.build(points, depth=k + 1, size=size)
     return index.nearest(points.withColumnRenamed("id", "query_id"), k, exclude_self=True)
+
+
+def nearest_except(
+    points: DataFrame,
+    queries: DataFrame,
+    excluded: DataFrame,
+    k: int,
+    metric: str = "euclidean",
+    size: int | None = None,
+) -> DataFrame:
+    """The exact best `k` points of every query outside its `excluded` (query_id, id) pairs, however many it has."""
+    size, depth = points.count() if size is None else size, None
+    if size > CELL_POINTS:
+        depth = k + (excluded.groupBy("query_id").count().agg(F.max("count")).first()[0] or 0)
+    return VectorIndex.build(points, metric, depth, size).nearest(queries, k, excluded=excluded)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tunemesh.functions import names
 from tunemesh.functions.binary import chunks, sha256, size_bytes
 from tunemesh.functions.text import now_playing
+from tunemesh.operators.documents import file_means
 from tunemesh.operators.joins import lookup, salted_join
 from tunemesh.operators.ordering import with_adjacent
 from tunemesh.operators.tracks import catalog, current_tracks
@@ -133,6 +134,36 @@ def corpus_reconciliation(spark: SparkSession, data_dir: str, *, audio_root: str
     )
 
 
+def request_outcomes(spark: SparkSession, data_dir: str, *, audio_root: str | None = None) -> DataFrame:
+    """Show per day and route how many requests name something that the archive can serve, and how many things do not.
+
+    A play needs its exact path, a recommendation a clean feature document, and an artist request a known name.
+    """
+    argument = F.col("argument")
+    routes = {
+        "play": (argument, open_audio(spark, data_dir, audio_root).listing()),
+        "recommendation": (
+            names.feature_key(argument), file_means(read_table(spark, data_dir, "feature_docs")).select("file")
+        ),
+        "artist": (
+            F.lower(argument), read_table(spark, data_dir, "raw_artists").select(F.lower("artist_name")).distinct()
+        ),
+    }
+    target = F.coalesce(*(F.when(F.col("route") == route, key) for route, (key, _) in routes.items()))
+    known = (held.toDF("target").withColumn("route", F.lit(route)) for route, (_, held) in routes.items())
+    requests = read_table(spark, data_dir, "app_requests").where(F.col("route").isin(*routes))
+    demand = requests.groupBy(F.to_date("requested_at").alias("request_date"), "route", target.alias("target")).count()
+    judged = lookup(
+        demand, reduce(DataFrame.union, known).withColumn("is_known", F.lit(True)), ["route", "target"], "left"
+    )
+    daily = judged.groupBy("request_date", "route").agg(
+        F.expr("sum(count) AS requests"),
+        F.expr("sum(if(is_known, count, 0)) AS served"),
+        F.expr("count_if(is_known IS NULL AND target IS NOT NULL) AS missing_targets"),
+    )
+    return daily.withColumn("served_share", F.col("served") / F.col("requests"))
+
+
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count files found, documents stored, and messages sent and received, to follow a run from end to end."""
     messages = f"count(DISTINCT {', '.join(MESSAGE_KEY)})"

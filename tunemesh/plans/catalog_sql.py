@@ -1,6 +1,6 @@
 """What the catalog jobs return, as DuckDB SQL."""
 
-from tunemesh.plans.shared_sql import LISTING, TRACKS
+from tunemesh.plans.shared_sql import DOCUMENTS, LISTING, TRACKS
 
 LIST_AUDIO_FILES = f"""
 WITH {LISTING}
@@ -58,6 +58,25 @@ SELECT track_id, printf('%06d.mp3', track_id) AS expected_file,
 FROM mentions GROUP BY track_id
 """
 
+REQUEST_OUTCOMES = rf"""
+WITH {DOCUMENTS},
+asked AS (
+    SELECT requested_at::DATE AS request_date, route,
+           CASE route WHEN 'play' THEN argument WHEN 'artist' THEN lower(argument)
+                ELSE regexp_replace(string_split(argument, '/')[-1], '\.[^.]*$', '') || '.mp3' END AS target
+    FROM app_requests WHERE route IN ('play', 'artist', 'recommendation')
+),
+judged AS (
+    SELECT *, CASE route WHEN 'play' THEN EXISTS (FROM audio_files WHERE relative_path = target)
+                   WHEN 'artist' THEN EXISTS (FROM raw_artists WHERE lower(artist_name) = target)
+                   ELSE EXISTS (FROM documents WHERE is_clean AND file = target) END AS is_served
+    FROM asked
+)
+SELECT request_date, route, count(*) AS requests, count(*) FILTER (is_served) AS served,
+       count(DISTINCT target) FILTER (NOT is_served) AS missing_targets, served / requests AS served_share
+FROM judged GROUP BY request_date, route
+"""
+
 RECORD_COUNTS = """
 SELECT 'files_found' AS measure, count(*) AS total FROM audio_files
 UNION ALL SELECT 'mp3_files', count(*) FROM audio_files WHERE relative_path LIKE '%.mp3'

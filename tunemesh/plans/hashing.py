@@ -1,21 +1,20 @@
 """Locality-sensitive hash indexes: building one, searching it, and measuring what it finds and what it costs."""
 
-from itertools import product
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemesh.functions.columns import double_array
-from tunemesh.functions.numbers import dot
 from tunemesh.operators.documents import PROFILE_DIMENSIONS
 from tunemesh.operators.joins import lookup
-from tunemesh.operators.lsh import HashModel, candidate_counts, first_shared_table, random_directions, shares_bucket
+from tunemesh.operators.lsh import HashModel, candidate_counts, random_directions, shares_bucket, try_settings
 from tunemesh.operators.mean_index import MeanIndex
 from tunemesh.operators.ranking import seeded_sample
 from tunemesh.operators.vector_search import nearest_others
 from tunemesh.plans.profiles import read_profiles
 from tunemesh.plans.recommend import open_index
-from tunemesh.workspace import concurrently, literal_table, materialize_measured, scratch_folder
+from tunemesh.sources.stored import publish_table
+from tunemesh.workspace import literal_table, materialize_counted, scratch_folder
 
 TUNING_COLUMNS = "setting_no int, bucket_length double, hash_tables int, recall double, cost double, is_best boolean"
 
@@ -68,17 +67,31 @@ def lsh_recall(
     An exact neighbour that shares a bucket is also among the best candidates, so no bucket has to be searched.
     """
     index = open_index(spark, data_dir)
-    hashed = (
-        _model_for(index, bucket_length, tables, seed).hashed(index.means, F.array("mean")).select("file", "buckets")
-    )
-    pairs = lookup(index.all_neighbors(k), hashed.toDF("file", "other"), ["file"]).join(
-        hashed.toDF("query_file", "buckets"), "query_file"
-    )
+    model = _model_for(index, bucket_length, tables, seed)
+    hashed = model.hashed(index.means, F.array("mean")).select("file", "buckets")
+    exact = index.all_neighbors(k).selectExpr("query_file AS file", "file AS neighbor").join(hashed, "file")
+    pairs = lookup(exact, hashed.toDF("neighbor", "other"), ["neighbor"])
     hits = F.count_if(shares_bucket("buckets", "other"))
-    found = pairs.groupBy("query_file", "buckets").agg(hits.alias("hits"), (hits / F.count("*")).alias("recall"))
-    return lookup(found, candidate_counts(hashed), ["buckets"]).selectExpr(
-        "query_file AS file", "candidates", "hits", "recall"
+    found = pairs.groupBy("file", "buckets").agg(hits.alias("hits"), (hits / F.count("*")).alias("recall"))
+    return lookup(found, candidate_counts(hashed), ["buckets"]).select("file", "candidates", "hits", "recall")
+
+
+def lsh_neighbors(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    k: int = 5,
+    bucket_length: float = 0.1,
+    tables: int = 5,
+    seed: int = 42,
+) -> DataFrame:
+    """Write `hashed_neighbors`: what the hash index would answer for every track, without pairing any bucket."""
+    index = open_index(spark, data_dir)
+    found = _model_for(index, bucket_length, tables, seed).neighbors_of_numbers(
+        index.means, "file", "mean", k, index.size
     )
+    return publish_table(found, f"{output or scratch_folder(spark, 'lsh')}/hashed_neighbors")
 
 
 def tune_lsh(
@@ -94,41 +107,15 @@ def tune_lsh(
 ) -> DataFrame:
     """Find the cheapest hash index of the profiles that reaches the target recall, and save it as `best_lsh_model`.
 
-    All settings share one set of directions and one exact search. Cost, the mean number of others in a track's
-    buckets, comes from bucket sizes, so no candidate pair is ever formed.
+    All settings share one set of directions and one exact search.
     """
     directions = random_directions(spark, PROFILE_DIMENSIONS, max(table_counts), seed)
-    along = F.transform(double_array(directions), lambda direction: dot("vector", direction))
-    projected = read_profiles(spark, data_dir).select(F.col("file").alias("id"), "vector", along.alias("along"))
-    points, found = materialize_measured(projected, size=F.count("*"))
-    if found["size"] < 2:
+    points, size = materialize_counted(read_profiles(spark, data_dir).selectExpr("file AS id", "vector"))
+    if size < 2:
         return literal_table(spark, [], TUNING_COLUMNS)
-
-    def buckets(projections: str):
-        return F.transform(projections, lambda value: F.floor(value / F.col("length")))
-
-    lengths = F.explode(double_array(bucket_lengths))
-    pairs = nearest_others(points.drop("along"), k, found["size"]).join(
-        points.selectExpr("id AS query_id", "along AS own"), "query_id"
-    )
-    pairs = lookup(pairs, points.drop("vector"), ["id"]).withColumn("length", lengths)
-    meetings = pairs.groupBy("length", first_shared_table(buckets("own"), buckets("along"))).count()
-    entries = points.withColumn("length", lengths).select("length", F.posexplode(buckets("along")))
-    crowding = (
-        entries.groupBy(*entries.columns)
-        .count()
-        .groupBy("length", "pos")
-        .agg(F.expr("sum(double(count) * (count - 1))"))
-    )
-    meetings, crowding = concurrently(spark, meetings.collect, crowding.collect)
-
-    rows = []
-    for number, (length, tables) in enumerate(product(bucket_lengths, table_counts), 1):
-        met = sum(count for at, table, count in meetings if at == length and 1 <= table <= tables)
-        cost = sum(others for at, table, others in crowding if at == length and table < tables)
-        rows.append((number, length, tables, met / (found["size"] * min(k, found["size"] - 1)), cost / found["size"]))
-    best = min(rows, key=lambda row: (0, row[4]) if row[3] >= target_recall else (1, -row[3]))
-    HashModel(directions[: best[2]], best[1]).save(
-        spark, f"{output or scratch_folder(spark, 'lsh-tuning')}/best_lsh_model"
-    )
-    return literal_table(spark, [(*row, row is best) for row in rows], TUNING_COLUMNS)
+    trials = try_settings(points, size, nearest_others(points, k, size), directions, bucket_lengths, table_counts)
+    good = [trial for trial in trials if trial.recall >= target_recall]
+    best = min(good, key=attrgetter("cost")) if good else max(trials, key=attrgetter("recall"))
+    model = HashModel(directions[: best.tables], best.bucket_length)
+    model.save(spark, f"{output or scratch_folder(spark, 'lsh-tuning')}/best_lsh_model")
+    return literal_table(spark, [(n, *trial, trial is best) for n, trial in enumerate(trials, 1)], TUNING_COLUMNS)

@@ -22,6 +22,8 @@ WITH {_CANDIDATES}
 SELECT * FROM candidates WHERE rank <= 5 AND query_file = (SELECT min_by(file, md5('42' || file)) FROM scaled)
 """
 
+LSH_NEIGHBORS = f"WITH {_CANDIDATES} SELECT query_file, rank, file, distance FROM candidates WHERE rank <= 5"
+
 LSH_RECALL = f"""
 WITH {_CANDIDATES}, {ALL_MEAN_NEIGHBORS}
 SELECT query_file AS file, count(c.rank) AS candidates, count(e.rank) FILTER (c.rank <= 5) AS hits,

@@ -17,14 +17,11 @@ from tunemesh.operators.vector_search import VectorIndex, nearest_others
 from tunemesh.plans.profiles import read_profiles
 from tunemesh.sources.stored import publish_table
 from tunemesh.sources.tables import read_table
-from tunemesh.workspace import materialize, materialize_measured, scratch_folder
+from tunemesh.workspace import materialize, materialize_counted, scratch_folder
 
 
 def _profile_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    points, found = materialize_measured(
-        read_profiles(spark, data_dir).selectExpr("file AS id", "vector"), size=F.count("*")
-    )
-    return points, found["size"]
+    return materialize_counted(read_profiles(spark, data_dir).selectExpr("file AS id", "vector"))
 
 
 def knn_profiles(spark: SparkSession, data_dir: str, *, output: str | None = None, k: int = 5) -> DataFrame:
@@ -58,14 +55,10 @@ def similar_track_pairs(spark: SparkSession, data_dir: str, *, radius: float = 0
 def similar_artists(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Find each artist's `k` closest artists by the mean profile of their tracks."""
     tracks = current_tracks(read_table(spark, data_dir, "raw_tracks")).where("artist_id IS NOT NULL")
-    profiled = tracks.select("artist_id", track_file("track_id").alias("file")).join(
-        read_profiles(spark, data_dir), "file"
-    )
-    sounds = profiled.groupBy(F.col("artist_id").alias("id")).agg(
-        mean_vector("vector", PROFILE_DIMENSIONS).alias("vector")
-    )
-    points, found = materialize_measured(sounds, size=F.count("*"))
-    return nearest_others(points, k, found["size"]).toDF("artist_id", "rank", "similar_artist_id", "distance")
+    files = tracks.select(F.col("artist_id").alias("id"), track_file("track_id").alias("file"))
+    sound = mean_vector("vector", PROFILE_DIMENSIONS).alias("vector")
+    points, size = materialize_counted(files.join(read_profiles(spark, data_dir), "file").groupBy("id").agg(sound))
+    return nearest_others(points, k, size).toDF("artist_id", "rank", "similar_artist_id", "distance")
 
 
 def tag_similar_tracks(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:

@@ -1,5 +1,6 @@
 """Shared scratch space and the few execution helpers that every job needs."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -79,15 +80,15 @@ def cached(rows: DataFrame) -> Iterator[None]:
         rows.unpersist()
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of the tables that the rows derive from. Spark's estimate of a join's size is far too high."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves().distinct()
-    return sum(int(tables.apply(number).stats().sizeInBytes()) for number in range(tables.size()))
+def input_sizes(rows: DataFrame) -> list[int]:
+    """The stored bytes of each table that the rows derive from. Spark's estimate of a join's size is far too high."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [int(tables.apply(number).stats().sizeInBytes()) for number in range(tables.size())]
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all input of the rows is within the session's broadcast threshold."""
-    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return sum(input_sizes(rows)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame, key: str, sized_like: DataFrame | None = None) -> DataFrame:
@@ -96,10 +97,16 @@ def spread(rows: DataFrame, key: str, sized_like: DataFrame | None = None) -> Da
     A stream has no size, so it passes the table that it reads as `sized_like`.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = input_bytes(rows if sized_like is None else sized_like)
+    size = sum(input_sizes(rows if sized_like is None else sized_like))
     return rows.repartition(cores, key) if size < cores * SCAN_SPLIT_BYTES else rows
 
 
+def task_count(spark: SparkSession, work: float, per_task: range) -> int:
+    """One task per core, or fewer or more so that each task's share of the work lies in the given range."""
+    busy_cores = min(math.ceil(work / per_task.start), spark.sparkContext.defaultParallelism)
+    return max(busy_cores, math.ceil(work / per_task.stop), 1)
+
+
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
