@@ -50,7 +50,8 @@ def test_batches_restarts_and_a_crash_change_nothing(
     data_dir = write_tables(tmp_path, tables | {streamed: rows[::4]})
 
     def run():
-        return job(spark, data_dir, output=f"{tmp_path}/out", intake=Intake(files_per_batch=1))
+        setting = "intake" if "intake" in job.__kwdefaults__ else "batching"
+        return job(spark, data_dir, output=f"{tmp_path}/out", **{setting: Intake(files_per_batch=1)})
 
     run()
     for part in (1, 2, 3):
@@ -88,6 +89,14 @@ def test_a_horizon_still_catches_timely_redeliveries(spark, tmp_path):
     assert [row.play_count for row in history.collect()] == [3]
 
 
+def test_plays_can_come_from_a_topic(spark, tmp_path):
+    event = b'{"play_id": 1, "user_id": 7, "track_id": 2, "played_at": "2024-03-09T23:00:00", "ms_played": 40}'
+    events = literal_table(spark, [(None, event), (None, event), (None, b"{x")], "msg_key binary, msg_value binary")
+    open_topic(spark, str(tmp_path), "plays").publish(events)
+    history = listening.playback_history(spark, ".", intake=Intake(broker=str(tmp_path)))
+    assert tuples(history) == [(7, 2, 1, 40, at(0), at(0))]
+
+
 def test_the_buffer_ends_at_its_size(spark, tmp_path):
     payloads = [{"features": [0.0001 if n == 102 else n / 1000], "file": f"{n:03d}"} for n in range(180)]
     found = (

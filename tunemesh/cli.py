@@ -13,6 +13,14 @@ from tunemesh.jobs import JOBS
 from tunemesh.session import build_session
 from tunemesh.sources.stored import publish_table
 
+COMMON_OPTIONS = {
+    "output": "the folder for the job's tables, models and checkpoints; use it again to resume",
+    "audio_root": "read audio from this folder tree instead of the audio_files table",
+    "csv_root": "read exports from this folder tree instead of the metadata_files table",
+    "index_path": "use the index that build_knn_index saved here instead of the feature store",
+    "decoder": "a function from bytes to (samples, rate) for files that are not integer PCM",
+}
+
 
 def _settings(job: Callable) -> list[inspect.Parameter]:
     return [found for found in inspect.signature(job).parameters.values() if found.kind is found.KEYWORD_ONLY]
@@ -29,7 +37,7 @@ def _add_option(options, name: str, annotation, default) -> None:
         parsing = {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
     else:
         parsing = {"type": annotation}
-    shown = None if default is None else f"default: {getattr(default, '__name__', default)}"
+    shown = COMMON_OPTIONS.get(name) if default is None else f"default: {getattr(default, '__name__', default)}"
     options.add_argument(f"--{name.replace('_', '-')}", default=default, help=shown, **parsing)
 
 

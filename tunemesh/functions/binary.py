@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tunemesh.functions.columns import ColumnLike, as_column
+from tunemesh.functions.columns import ColumnLike, as_column, using
 
 BYTE_CHARSET = "ISO-8859-1"
 
@@ -25,8 +25,8 @@ def chunks(content: ColumnLike, size: int) -> Column:
         places = F.array_repeat(F.lit(0), F.ceil(F.octet_length(data) / size).cast("int"))
         return F.transform(places, lambda _, number: F.substring(data, number * size + 1, size))
 
-    # Reading a binary column copies it, so it is bound to a lambda variable once rather than read per piece.
-    return F.transform(F.array(as_column(content)), cut)[0]
+    # Reading a binary column copies it, which must not happen once per piece.
+    return using(as_column(content), cut)
 
 
 def bytes_to_text(content: ColumnLike) -> Column:

@@ -1,6 +1,6 @@
 """Small helpers for building expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ def all_matches(cases: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(condition, name) for name, condition in cases.items())))
 
 
+def using(value: Column, function: Callable[[Column], Column]) -> Column:
+    """`function(value)`, with `value` evaluated once however often the function, or a lambda in it, reads it."""
+    return F.transform(F.array(value), function)[0]
+
+
 def computed_once(value: Column) -> Column:
     """`value` as a generated column, which keeps later filters from being pushed down and recomputing it."""
     return F.explode(F.array(value))

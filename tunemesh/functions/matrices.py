@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tunemesh.functions.columns import ColumnLike
+from tunemesh.functions.columns import ColumnLike, using
 from tunemesh.functions.numbers import is_finite, total
 from tunemesh.schemas import MATRICES, MFCC_ROWS
 
@@ -41,9 +41,7 @@ def overall_mean(matrix: ColumnLike) -> Column:
 
     Nulls, NaN and infinities at any level carry through the sum, so a finite mean also proves the matrix clean.
     """
-    return F.aggregate(matrix, F.lit(0.0), lambda held, row: held + total(row)) / F.greatest(
-        value_count(matrix), F.lit(1)
-    )
+    return using(F.flatten(matrix), lambda values: total(values) / F.greatest(F.size(values), F.lit(1)))
 
 
 def row_means(matrix: ColumnLike) -> Column:

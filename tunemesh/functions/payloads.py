@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tunemesh.functions.binary import bytes_to_text
-from tunemesh.functions.columns import ColumnLike, as_column
+from tunemesh.functions.columns import ColumnLike, as_column, using
 
 STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unread"}
 _HIGH, _LOW = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
@@ -42,7 +42,7 @@ def json_object(payload: ColumnLike, *fields: str) -> Column:
         is_whole = document["unread"].isNull() & (F.size(items) == 2) & (F.get(items, 1)["seal"] == seal)
         return F.when(is_whole, F.get(items, 0))
 
-    return F.when(F.is_valid_utf8(text), F.transform(F.array(parsed), unwrap)[0])
+    return F.when(F.is_valid_utf8(text), using(parsed, unwrap))
 
 
 def json_string(value: Column) -> Column:

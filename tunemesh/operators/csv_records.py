@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemesh.functions.columns import computed_once, first_match
+from tunemesh.functions.columns import computed_once, first_match, using
 from tunemesh.functions.text import parse_id
 
 # RFC 4180, where a quote opens only at the start of a field. Possessive quantifiers keep matching linear in time
@@ -99,7 +99,7 @@ def multi_header_records(exports: DataFrame, id_column: str) -> DataFrame:
             F.get(rows, 0), lambda _, place: F.array_join(F.transform(rows, lambda row: F.get(row, place)), ".", "")
         )
 
-    named = files.withColumn("header", F.explode(F.transform(F.array(levels), names)))
+    named = files.withColumn("header", computed_once(using(levels, names)))
     return _checked_records(named, F.col("levels") + 1, F.get("fields", 0), {"no_header": F.col("levels") < 1})
 
 

@@ -3,10 +3,10 @@
 Matrices are reduced where they are scanned, so only names and vectors are ever shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemesh.functions.columns import computed_once, first_match
+from tunemesh.functions.columns import computed_once, first_match, using
 from tunemesh.functions.matrices import (
     has_standard_rows,
     is_rectangular,
@@ -46,7 +46,7 @@ def file_profiles(documents: DataFrame) -> DataFrame:
 def with_status(documents: DataFrame) -> DataFrame:
     """Add `status`: the document's first fault, or ok."""
 
-    def status(values):
+    def status(values: Column) -> Column:
         lo, hi = F.array_min(values), F.array_max(values)
         faults = {
             "no_name": F.col("file").isNull(),
@@ -60,7 +60,7 @@ def with_status(documents: DataFrame) -> DataFrame:
         }
         return first_match(faults)
 
-    return documents.withColumn("status", F.explode(F.transform(F.array(F.flatten(stacked())), status)))
+    return documents.withColumn("status", computed_once(using(F.flatten(stacked()), status)))
 
 
 def rescaled(documents: DataFrame) -> DataFrame:

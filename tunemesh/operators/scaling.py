@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemesh.functions.columns import ColumnLike, double_array
+from tunemesh.functions.columns import ColumnLike, double_array, using
 from tunemesh.functions.numbers import dot, min_max, squared_distance
 from tunemesh.sources.stored import load_model, save_model
 
@@ -102,8 +102,8 @@ class PrincipalAxes(Fitted):
     def apply(self, vector: ColumnLike, components: int) -> Column:
         """The scores of a raw vector on the first `components` axes."""
         axes = double_array(self.components[:components]) if self.components else F.array().cast("array<array<double>>")
-        standardised = F.array(StandardScaler(**self.scaler).apply(vector))
-        return F.transform(standardised, lambda z: F.transform(axes, lambda axis: dot(z, axis)))[0]
+        standardised = StandardScaler(**self.scaler).apply(vector)
+        return using(standardised, lambda z: F.transform(axes, lambda axis: dot(z, axis)))
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,8 @@
 """Track metadata: the current row of each track, its top-level genre, and the catalog."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemesh.functions.names import base_name, track_id_of
@@ -37,7 +39,7 @@ def catalog(listing: DataFrame, raw_tracks: DataFrame, fields: tuple[str, ...] =
     return known.select("relative_path", "file_name", "track_id", *fields)
 
 
-def with_paths(rows: DataFrame, listing: DataFrame) -> DataFrame:
-    """Add the smallest relative_path whose base name is each row's `file`, dropping rows that have none."""
-    paths = listing.groupBy(base_name("relative_path").alias("file")).agg(F.min("relative_path").alias("relative_path"))
+def with_paths(rows: DataFrame, listing: DataFrame, name: Callable[[str], Column] = base_name) -> DataFrame:
+    """Add the smallest relative_path whose `name` is each row's `file`, dropping rows that have none."""
+    paths = listing.groupBy(name("relative_path").alias("file")).agg(F.min("relative_path").alias("relative_path"))
     return lookup(rows, paths, ["file"])

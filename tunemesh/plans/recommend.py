@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemesh.functions.matrices import overall_mean, stacked
-from tunemesh.functions.names import PLAYABLE, feature_key
+from tunemesh.functions.names import PLAYABLE, base_name, feature_key
 from tunemesh.functions.numbers import ratio
 from tunemesh.operators.audio import decoded, feature_matrices
 from tunemesh.operators.decoding import Decoder
 from tunemesh.operators.documents import file_means
 from tunemesh.operators.joins import lookup
 from tunemesh.operators.mean_index import MeanIndex
+from tunemesh.operators.ranking import first_per_key
 from tunemesh.operators.tracks import with_paths
 from tunemesh.sources.audio import open_audio
 from tunemesh.sources.stored import publish_table
@@ -51,18 +52,23 @@ def recommend_tracks(
     k: int = 5,
     include_self: bool = True,
     fallback: bool = True,
+    any_format: bool = False,
     index_path: str | None = None,
     audio_root: str | None = None,
 ) -> DataFrame:
     """Answer every recommendation request, or the one `path`, with the paths of the `k` most similar tracks.
 
     A track without features is answered as if the first indexed file had been asked for, and flagged, unless
-    `fallback` is off. Neighbours without an audio file are dropped; the others keep their rank.
+    `fallback` is off. Neighbours without an audio file are dropped; the others keep their rank. With `any_format`,
+    stored names and audio files match whatever their suffix, as a corpus that is not all MP3 needs.
     """
-    found = open_index(spark, data_dir, index_path).search(
-        _requested_files(spark, data_dir, path), k, include_self, fallback
-    )
-    playable = with_paths(found, open_audio(spark, data_dir, audio_root).listing())
+    index = open_index(spark, data_dir, index_path)
+    if any_format:
+        keyed = index.means.withColumn("file", feature_key("file"))
+        index = MeanIndex.fit(first_per_key(keyed, ["file"], ["doc_id"]))
+    found = index.search(_requested_files(spark, data_dir, path), k, include_self, fallback)
+    listing = open_audio(spark, data_dir, audio_root).listing()
+    playable = with_paths(found, listing, feature_key if any_format else base_name)
     return playable.select("request_id", "rank", "query_file", "is_fallback", "file", "relative_path", "distance")
 
 

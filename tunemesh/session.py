@@ -2,14 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+# With isolation, every stream starts a class loader and Python workers of its own.
+SHARED_WORKERS = {"spark.sql.artifact.isolation.enabled": "false"}
 DEFAULTS = {
+    **SHARED_WORKERS,
     "spark.sql.session.timeZone": "UTC",
     # A row can hold a megabyte of audio; Spark's default of 4,096 rows per batch would not fit in a task.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Recording the Python call site of every column expression costs more than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # With isolation, every stream gets a class loader and Python workers of its own.
-    "spark.sql.artifact.isolation.enabled": "false",
     # A batch of a stream runs the same few hundred generated classes as the batch before it.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

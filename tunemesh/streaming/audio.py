@@ -25,7 +25,7 @@ from tunemesh.sources.keyed import MergedTable, UpdatedTable
 from tunemesh.sources.stored import StoredTable
 from tunemesh.sources.tables import stream_table
 from tunemesh.streaming.consumers import ENVELOPE, REJECTS, invalid_messages, latest_message
-from tunemesh.streaming.runner import Intake, message_stream, run_stream
+from tunemesh.streaming.runner import Batching, Intake, message_stream, run_stream
 from tunemesh.workspace import cached, materialize, scratch_folder
 
 
@@ -94,7 +94,7 @@ def transferred_files(spark: SparkSession, output: str) -> UpdatedTable:
 
 
 def reassemble_chunks(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, intake: Intake = Intake()
+    spark: SparkSession, data_dir: str, *, output: str | None = None, batching: Batching = Batching()
 ) -> DataFrame:
     """Rebuild files from chunks that arrive out of order, twice or never, and report every transfer.
 
@@ -114,7 +114,7 @@ def reassemble_chunks(
         changed = states.update(transfer_states(known), batch_id)
         files.update(joined_files(known, changed), batch_id, replacing=earlier)
 
-    stream = stream_table(spark, data_dir, "audio_chunks", **intake.file_options())
-    run_stream(stream, merge, f"{output}/checkpoints/transfers", intake)
+    stream = stream_table(spark, data_dir, "audio_chunks", **batching.file_options())
+    run_stream(stream, merge, f"{output}/checkpoints/transfers", batching)
     digests = files.read().select("transfer_id", "size_bytes", "sha256").dropna()
     return states.read().join(digests, "transfer_id", "left")

@@ -17,7 +17,7 @@ from tunemesh.sources.audio import open_audio
 from tunemesh.sources.stored import StoredTable, report
 from tunemesh.sources.tables import read_table
 from tunemesh.sources.topics import AUDIO_TOPIC, FEATURE_TOPIC, open_topic
-from tunemesh.streaming.runner import Intake, run_on_new_files
+from tunemesh.streaming.runner import Batching, run_on_new_files
 from tunemesh.workspace import measured, scratch_folder
 
 ROWS_PER_SECOND_PER_TASK = 50
@@ -80,7 +80,7 @@ def publish_audio(
     target_topic: str = AUDIO_TOPIC,
     files_per_second: float | None = None,
     max_bytes: int = 1 << 20,
-    intake: Intake = Intake(),
+    batching: Batching = Batching(),
 ) -> DataFrame:
     """Publish each arriving audio file as one JSON message keyed by its path, at a limited rate if asked.
 
@@ -106,7 +106,7 @@ def publish_audio(
         )
 
     corpus = open_audio(spark, data_dir, audio_root)
-    run_on_new_files(corpus, suffixes, send, f"{output}/checkpoints/publish_audio", intake)
+    run_on_new_files(corpus, suffixes, send, f"{output}/checkpoints/publish_audio", batching)
     text = F.from_json(F.col("msg_value").cast("string"), "audio_data string")["audio_data"]
     sent = topic.read().select("msg_key", F.encode(text, BYTE_CHARSET).alias("content")).select(
         F.col("msg_key").cast("string").alias("relative_path"),

@@ -4,17 +4,19 @@ import threading
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemesh.schemas import MESSAGE_KEY
+from tunemesh.schemas import MESSAGE_KEY, TABLES
+from tunemesh.session import SHARED_WORKERS
 from tunemesh.sources.audio import AudioFolder, AudioTable
 from tunemesh.sources.tables import stream_table
 from tunemesh.sources.topics import AUDIO_TOPIC, FEATURE_TOPIC, KafkaTopic, open_topic
 from tunemesh.workspace import is_local
 
-DEFAULT_TOPICS = {"feature_messages": FEATURE_TOPIC, "audio_messages": AUDIO_TOPIC}
+DEFAULT_TOPICS = {"feature_messages": FEATURE_TOPIC, "audio_messages": AUDIO_TOPIC, "plays": "plays"}
 # Used where the session does not say otherwise. The keys of seen messages outgrow the heap, so they live on disk.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,26 +25,25 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Without Hadoop's native library, the default manager starts several processes for each rename on a local disk.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 _starting = threading.Lock()
 
 
 @dataclass(frozen=True)
-class Intake:
-    """Where a streaming job reads and how fast.
+class Batching:
+    """How much a streaming job takes at a time.
 
-    broker: `kafka://host:port` or a folder of topics; by default, the data folder's table.
-    interval: seconds between batches, to keep running; by default, the job stops when it has caught up.
-    redelivery_horizon: such as "7 days", to forget message keys after that long; by default they are kept for good,
-        so that a redelivery is recognised however late it comes.
+    With an `interval`, in seconds, the job keeps running; without one it stops when it has caught up.
     """
 
-    broker: str | None = None
-    topic: str | None = None
     files_per_batch: int | None = None
     bytes_per_batch: int = 256 << 30
-    messages_per_batch: int = 10_000_000
     interval: float | None = None
-    redelivery_horizon: str | None = None
 
     def file_options(self) -> dict:
         if self.files_per_batch:
@@ -50,50 +51,81 @@ class Intake:
         return {"maxBytesPerTrigger": self.bytes_per_batch}
 
 
-def without_redeliveries(stream: DataFrame, keys: Sequence[str], clock: str, intake: Intake) -> DataFrame:
-    """Each key once, across batches and restarts."""
+@dataclass(frozen=True)
+class Intake(Batching):
+    """Where a job reads its messages, and how many at a time.
+
+    With an `interval`, in seconds, the job keeps running; without one it stops when it has caught up.
+    `broker` is `kafka://host:port` or a folder of topics; without one, the job reads the data folder's table.
+    A `redelivery_horizon`, such as "7 days", forgets message keys after that long; without one they are kept for
+    good, so that a redelivery is recognised however late it comes.
+    """
+
+    broker: str | None = None
+    topic: str | None = None
+    messages_per_batch: int = 10_000_000
+    redelivery_horizon: str | None = None
+
+
+def _without_redeliveries(stream: DataFrame, keys: Sequence[str], clock: str, intake: Intake) -> DataFrame:
     if intake.redelivery_horizon is None:
         return stream.dropDuplicates(list(keys))
     timed = stream.withColumn("_time", F.col(clock).cast("timestamp")).withWatermark("_time", intake.redelivery_horizon)
     return timed.dropDuplicatesWithinWatermark(list(keys)).drop("_time")
 
 
+def _open(spark: SparkSession, data_dir: str, table: str, intake: Intake) -> DataFrame:
+    if intake.broker is None:
+        return stream_table(spark, data_dir, table, **intake.file_options())
+    topic = open_topic(spark, intake.broker, intake.topic or DEFAULT_TOPICS[table])
+    if isinstance(topic, KafkaTopic):
+        return topic.stream(maxOffsetsPerTrigger=intake.messages_per_batch)
+    return topic.stream(**intake.file_options())
+
+
 def message_stream(spark: SparkSession, data_dir: str, table: str, intake: Intake) -> DataFrame:
     """A topic from its earliest offsets, each message once: msg_partition, msg_offset, appended_at and msg_value."""
-    if intake.broker is None:
-        stream = stream_table(spark, data_dir, table, **intake.file_options())
-    else:
-        topic = open_topic(spark, intake.broker, intake.topic or DEFAULT_TOPICS[table])
-        is_kafka = isinstance(topic, KafkaTopic)
-        stream = topic.stream(
-            **({"maxOffsetsPerTrigger": intake.messages_per_batch} if is_kafka else intake.file_options())
-        )
-    return without_redeliveries(
-        stream.select(*MESSAGE_KEY, "appended_at", "msg_value"), MESSAGE_KEY, "appended_at", intake
-    )
+    messages = _open(spark, data_dir, table, intake).select(*MESSAGE_KEY, "appended_at", "msg_value")
+    return _without_redeliveries(messages, MESSAGE_KEY, "appended_at", intake)
 
 
 def play_stream(
     spark: SparkSession, data_dir: str, intake: Intake, required: Sequence[str], *optional: str
 ) -> DataFrame:
-    """Each play that has the `required` columns once, with those and the `optional` columns."""
-    plays = stream_table(spark, data_dir, "plays", **intake.file_options()).dropna(subset=list(required))
-    narrow = plays.select("play_id", "received_at", *required, *optional)
-    return without_redeliveries(narrow, ["play_id"], "received_at", intake).select(*required, *optional)
+    """Each play that has an id and the `required` columns once, with those and the `optional` columns.
+
+    On a topic, a play is a JSON object with the fields of the `plays` table.
+    """
+    plays = _open(spark, data_dir, "plays", intake)
+    if intake.broker is not None:
+        fields = F.from_json(F.col("msg_value").cast("string"), TABLES["plays"])
+        plays = plays.select(F.inline(F.array(fields.withField("received_at", F.col("appended_at")))))
+    narrow = plays.dropna(subset=["play_id", *required]).select("play_id", "received_at", *required, *optional)
+    return _without_redeliveries(narrow, ["play_id"], "received_at", intake).select(*required, *optional)
 
 
-def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, intake: Intake) -> None:
+def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State is opened once per shuffle partition and batch; Spark's default of 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings |= SHARED_WORKERS
+        if urlparse(checkpoint).scheme in ("", "file"):
+            settings |= LOCAL_DISK_SETTINGS
+    return settings
+
+
+def run_stream(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, batching: Batching
+) -> None:
     """Pass each batch and its number to `handle`, resuming from `checkpoint`.
 
     After a failure the same batch comes again under the same number, which the stored tables recognise.
     """
     spark = stream.sparkSession
-    trigger = {"processingTime": f"{intake.interval} seconds"} if intake.interval else {"availableNow": True}
+    trigger = {"processingTime": f"{batching.interval} seconds"} if batching.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(**trigger)
-    wanted = dict(STATE_SETTINGS)
-    if is_local(spark):
-        # State is opened once per shuffle partition and batch; Spark's default of 200 would swamp one machine.
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    wanted = _stream_settings(spark, checkpoint)
     # A query copies the session's settings when it starts, so they are changed only for that moment.
     with _starting:
         added = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
@@ -115,13 +147,13 @@ def run_on_new_files(
     suffixes: Sequence[str],
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
-    intake: Intake,
+    batching: Batching,
 ) -> None:
     """`run_stream` over the audio files that no earlier run with this checkpoint has seen."""
-    if isinstance(corpus, AudioTable) or not intake.interval:
-        run_stream(corpus.stream(suffixes, checkpoint, **intake.file_options()), handle, checkpoint, intake)
+    if isinstance(corpus, AudioTable) or not batching.interval:
+        run_stream(corpus.stream(suffixes, checkpoint, **batching.file_options()), handle, checkpoint, batching)
         return
     # A folder tree shows its new files only when it is listed again.
     while True:
-        run_on_new_files(replace(corpus), suffixes, handle, checkpoint, replace(intake, interval=None))
-        time.sleep(intake.interval)
+        run_on_new_files(replace(corpus), suffixes, handle, checkpoint, replace(batching, interval=None))
+        time.sleep(batching.interval)
