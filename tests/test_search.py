@@ -1,12 +1,14 @@
 """Neighbour searches against comparisons of all pairs, on the paths for small and for large tables."""
 
 import random
+from contextlib import nullcontext
 
 import numpy as np
 import pytest
 
+from tests.limits import as_if_large
 from tests.support import assert_same_rows, tuples
-from tunemesh.operators import block_product, line_search, overlap, ranking, tile_search, vector_search
+from tunemesh.operators import overlap
 from tunemesh.operators.line_search import NumberLine
 from tunemesh.operators.mean_index import MeanIndex
 from tunemesh.operators.vector_search import VectorIndex, nearest_except, nearest_others
@@ -16,26 +18,9 @@ VECTORS = "id bigint, vector array<double>"
 
 
 @pytest.fixture(params=["small", "large"])
-def scale(request, monkeypatch):
-    """With "large", every size limit is so low that a few hundred rows exceed it."""
-    limits = {
-        line_search: {"SHORT_LINE_POINTS": 0},
-        vector_search: {"CELL_POINTS": 30, "LANE_ROWS": range(20, 60), "QUERY_BLOCK": 16},
-        block_product: {"SLICE_PRODUCTS": 40},
-        ranking: {"MAP_SIDE_LIMIT": 8, "LANES": 3},
-        tile_search: {"LEAF_POINTS": 12, "PENDING_HITS": 40},
-        overlap: {
-            "BLOCK_PRODUCTS": range(60, 120),
-            "BASKET_ITEMS": 16,
-            "BROAD_ITEMS": 12,
-            "SUBSET_FEATURES": 3,
-        },
-    }
-    if request.param == "large":
-        request.getfixturevalue("no_broadcasts")
-        for module, values in limits.items():
-            for name, value in values.items():
-                monkeypatch.setattr(module, name, value)
+def scale(request, spark):
+    with as_if_large(spark) if request.param == "large" else nullcontext():
+        yield
 
 
 def skewed_vectors(count: int, dimensions: int, seed: int) -> np.ndarray:

@@ -13,9 +13,9 @@ HOT_KEY_LIMIT = 2_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], lane_rows: int) -> DataFrame | None:
-    """The keys with more than `lane_rows` rows and the number of `lanes` that each needs, or None if there is none."""
-    sizes = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.ceil(F.count("*") / lane_rows).alias("lanes"))
-    largest = sizes.where("lanes > 1").orderBy(F.desc("lanes"), *keys).limit(HOT_KEY_LIMIT).toArrow()
+    """The keys with more than `lane_rows` rows and the `_lanes` that each needs, or None if there is none."""
+    sizes = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.ceil(F.count("*") / lane_rows).alias("_lanes"))
+    largest = sizes.where("_lanes > 1").orderBy(F.desc("_lanes"), *keys).limit(HOT_KEY_LIMIT).toArrow()
     return rows.sparkSession.createDataFrame(largest, sizes.schema) if largest.num_rows else None
 
 
@@ -32,9 +32,9 @@ def salted_join(
         return facts.join(dimension, keys, how)
 
     def with_lane(rows: DataFrame, lane) -> DataFrame:
-        return rows.join(F.broadcast(hot), keys, "left").withColumn("_lane", lane).drop("lanes")
+        return rows.join(F.broadcast(hot), keys, "left").withColumn("_lane", lane).drop("_lanes")
 
-    lanes = F.coalesce("lanes", F.lit(1))
+    lanes = F.coalesce("_lanes", F.lit(1))
     dealt = with_lane(facts, F.pmod(F.xxhash64(*facts.columns), lanes))
     copied = with_lane(dimension, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")

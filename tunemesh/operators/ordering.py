@@ -26,7 +26,7 @@ def with_adjacent(rows: DataFrame, group: str, order: Sequence[str], wrap: bool
         return _windowed(rows.repartition(group).distinct(), [group], order, row, wrap)
     ordinary = rows.join(F.broadcast(hot), group, "anti").repartition(group).distinct()
     large = rows.join(F.broadcast(hot), group, "semi").distinct()
-    blocks = max(hot.agg(F.sum("lanes")).first()[0], rows.sparkSession.sparkContext.defaultParallelism)
+    blocks = max(hot.agg(F.sum("_lanes")).first()[0], rows.sparkSession.sparkContext.defaultParallelism)
     stitched = _stitched(large, group, order, row, wrap, min(blocks, BLOCK_LIMIT))
     return _windowed(ordinary, [group], order, row, wrap).unionByName(stitched)
 
