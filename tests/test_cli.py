@@ -42,3 +42,21 @@ def test_a_saved_index_answers_one_path_without_the_feature_store(spark, odd, tm
     assert tuples(StoredTable(spark, f"{tmp_path}/answer").read()) == [
         (0, 1, "000007.mp3", False, "000007.mp3", "000007.mp3", 0.0)
     ]
+
+
+def test_folders_alone_give_a_catalog_an_artist_lookup_and_playback(spark, tmp_path, monkeypatch):
+    def run(job: str, options: str) -> list[tuple]:
+        cli.main([job, *options.split(), "--result", f"{tmp_path}/{job}"])
+        return sorted(tuples(StoredTable(spark, f"{tmp_path}/{job}").read()))
+
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    root = tmp_path / "archive"
+    root.mkdir()
+    (root / "000002.mp3").write_bytes(b"abc")
+    (root / "raw_tracks.csv").write_text("track_id,track_title\n2,Dawn\n2,Dawn Again\n")
+    (root / "raw_artists.csv").write_text("artist_id,artist_name\n1,Ether\n")
+    playable = run("build_catalog", f"--audio-root {root} --csv-root {root}")
+    assert playable == [("000002.mp3", "000002.mp3", 2, None, None, "Dawn")]
+    assert run("artist_exists", f"--csv-root {root} --name ETHER") == [(0, "ETHER", True)]
+    chunks = run("playback_chunks", f"--audio-root {root} --path 000002.mp3 --chunk-size 2 --with-bytes")
+    assert [row[-1] for row in chunks] == [b"ab", b"c"]

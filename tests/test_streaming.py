@@ -69,6 +69,18 @@ def test_many_restarts_and_an_idle_one_store_each_message_once(spark, odd, tmp_p
     assert StoredTable(spark, f"{tmp_path}/message_archive").parts() == ["batch=0", "batch=1", "batch=2"]
 
 
+def test_a_redelivery_after_a_restart_is_not_archived_again(spark, tmp_path):
+    delivered = messages([b"a", None, b"c"])
+    for rows in (delivered[:2], delivered[1:]):
+        archived = consumers.archive_messages(spark, add_rows(tmp_path, "feature_messages", rows), f"{tmp_path}/out")
+    assert sorted(row.msg_offset for row in archived.collect()) == [0, 3, 6]
+
+
+def test_a_producer_and_a_consumer_may_start_before_there_is_any_input(spark, tmp_path):
+    assert producers.publish_audio(spark, ".", audio_root=str(tmp_path), target=f"{tmp_path}/topics").isEmpty()
+    assert audio.consume_audio(spark, ".", intake=Intake(broker=f"{tmp_path}/topics")).isEmpty()
+
+
 def test_a_late_play_joins_two_sessions(spark, tmp_path):
     def sessions_after(*plays) -> list[tuple]:
         return sorted(

@@ -17,8 +17,10 @@ from tunemesh.functions.text import parse_id
 # and flat on the stack, however long a field is.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,\r\n]*+'
-WHOLE_FILE = rf"\A{FIELD}(?:[,\r\n]{FIELD})*+\z"
-RECORD = rf"(?=[^\r\n]){FIELD}(?:,{FIELD})*+"
+WHOLE_RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
+# A quote that is never closed takes the rest of the file, so only a file's last record can fail to be whole.
+OPEN_FIELD = rf'(?:"{QUOTED_TEXT}"?+)?+[^,\r\n]*+'
+RECORD = rf"(?=[^\r\n]){OPEN_FIELD}(?:,{OPEN_FIELD})*+"
 BLOCK_RECORDS = 1_000
 RECORD_BLOCKS = f"transform(sequence(0, size(records), {BLOCK_RECORDS}), at -> slice(records, at + 1, {BLOCK_RECORDS}))"
 EXPORT_COLUMNS = ("export_id", "file_name", "exported_at")
@@ -39,10 +41,12 @@ def split_fields(record: Column) -> Column:
 
 def _split_files(exports: DataFrame) -> DataFrame:
     """Add `is_whole` and `records`, the non-blank lines. A file that ends inside quotes stays one record."""
-    texts = exports.withColumn("text", F.regexp_replace("content", "\\A\ufeff", ""))
-    checked = texts.withColumn("is_whole", computed_once(F.coalesce(F.col("text").rlike(WHOLE_FILE), F.lit(False))))
-    records = F.when(F.col("is_whole"), F.regexp_extract_all("text", F.lit(RECORD), 0)).otherwise(F.array("text"))
-    return checked.select(*EXPORT_COLUMNS, "is_whole", computed_once(records).alias("records"))
+    text = F.when(F.col("content").startswith("﻿"), F.substr("content", F.lit(2))).otherwise(F.col("content"))
+    lines = F.regexp_extract_all(text, F.lit(RECORD), 0)
+    split = exports.select(*EXPORT_COLUMNS, computed_once(lines).alias("lines"))
+    ends_well = F.coalesce(F.try_element_at("lines", F.lit(-1)).rlike(WHOLE_RECORD), F.lit(True))
+    records = F.expr(r"if(is_whole, lines, array(array_join(lines, '\n'))) AS records")
+    return split.withColumn("is_whole", computed_once(ends_well)).select(*EXPORT_COLUMNS, "is_whole", records)
 
 
 def _checked_records(files: DataFrame, first_data: Column, id_text: Column, file_faults: dict) -> DataFrame:

@@ -19,7 +19,7 @@ ITERATIONS_PER_STAGE = 5
 POOL, LANE_SHIFT = -1, 51
 
 
-def _contract(edges: pa.Table) -> pa.Table:
+def _local_labels(edges: pa.Table) -> pa.Table:
     """Label each node of some edges with the node of least `priority` that those edges connect it to."""
     ends = pa.concat_tables(
         [edges.select([end, f"{end}_priority"]).rename_columns(["node", "priority"]) for end in "ab"]
@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         priorities = (f"xxhash64({end}, {attempt}) AS {end}_priority" for end in "ab")
         dealt = edges.selectExpr("*", *priorities, f"int(pmod(hash(a, b), {tasks})) AS task")
         local = dealt.repartitionById(tasks, "task").groupBy("task")
-        proposed = local.applyInArrow(_contract, f"node {node_type}, label {node_type}")
+        proposed = local.applyInArrow(_local_labels, f"node {node_type}, label {node_type}")
         least = F.min_by("label", F.struct(F.xxhash64("label", F.lit(attempt)), "label")).alias("label")
         labels = materialize(proposed if tasks == 1 else proposed.groupBy("node").agg(least))
         components = labels if components is None else materialize(_relabelled(components, "label", labels))

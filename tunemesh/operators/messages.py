@@ -16,8 +16,8 @@ def _with_reason(parsed: DataFrame, name: str, data: str) -> DataFrame:
         "bad_name": F.isnull(name),
         "bad_data": F.isnull(data),
     }
-    judged = parsed.withColumn("reason", computed_once(first_match(faults))).drop("payload")
-    return judged.withColumn("msg_value", F.when(F.isnotnull("reason"), F.col("msg_value")))
+    checked = parsed.withColumn("reason", computed_once(first_match(faults))).drop("payload")
+    return checked.withColumn("msg_value", F.when(F.isnotnull("reason"), F.col("msg_value")))
 
 
 def _only_number(array: Column) -> Column:

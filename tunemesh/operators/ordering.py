@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemesh.operators.joins import hot_keys
-from tunemesh.workspace import materialize
+from tunemesh.workspace import materialize, spread
 
 WINDOW_ROWS = 500_000
 # Bounds the table of block borders, which is broadcast.
@@ -23,7 +23,7 @@ def with_adjacent(rows: DataFrame, group: str, order: Sequence[str], wrap: bool
     hot = hot_keys(rows, [group], WINDOW_ROWS)
     row = F.struct(*(name for name in rows.columns if name != group))
     if hot is None:
-        return _windowed(rows.repartition(group).distinct(), [group], order, row, wrap)
+        return _windowed(spread(rows.repartition(group), group).distinct(), [group], order, row, wrap)
     ordinary = rows.join(F.broadcast(hot), group, "anti").repartition(group).distinct()
     large = rows.join(F.broadcast(hot), group, "semi").distinct()
     blocks = max(hot.agg(F.sum("_lanes")).first()[0], rows.sparkSession.sparkContext.defaultParallelism)

@@ -113,8 +113,7 @@ class ClusterCentres(Fitted):
     def assign(self, vector: ColumnLike) -> Column:
         """The number of the nearest centre, from 0."""
         scored = F.transform(
-            double_array(self.centres), lambda centre, number: F.struct(
-                squared_distance(vector, centre), number.alias("number")
-            )
+            double_array(self.centres),
+            lambda centre, number: F.struct(squared_distance(vector, centre), number.alias("number")),
         )
         return F.array_min(scored)["number"]

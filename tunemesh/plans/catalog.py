@@ -12,10 +12,11 @@ from tunemesh.operators.documents import file_means
 from tunemesh.operators.joins import lookup, salted_join
 from tunemesh.operators.ordering import with_adjacent
 from tunemesh.operators.tracks import catalog, current_tracks
+from tunemesh.plans.metadata import read_metadata
 from tunemesh.schemas import MESSAGE_KEY
 from tunemesh.sources.audio import open_audio
 from tunemesh.sources.stored import publish_table
-from tunemesh.sources.tables import read_table
+from tunemesh.sources.tables import read_requests, read_table
 from tunemesh.workspace import scratch_folder
 
 # Each request becomes as many rows as its file has chunks, so a popular file's requests are split early.
@@ -43,24 +44,29 @@ def list_audio_files(
 
 
 def build_catalog(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, audio_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    audio_root: str | None = None,
+    csv_root: str | None = None,
 ) -> DataFrame:
     """Join the audio listing to track metadata and replace `<output>/catalog`, the table of playable tracks.
 
     Files without metadata, or whose name is not a track id, are left out.
     """
     listing = open_audio(spark, data_dir, audio_root).listing(names.PLAYABLE)
-    playable = catalog(listing, read_table(spark, data_dir, "raw_tracks"))
+    playable = catalog(listing, read_metadata(spark, data_dir, "raw_tracks", csv_root))
     return publish_table(playable, f"{output or scratch_folder(spark, 'catalog')}/catalog")
 
 
-def artist_exists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every artist request whether the archive has that whole name, ignoring case and nothing else."""
-    requests = read_table(spark, data_dir, "app_requests").where("route = 'artist'")
-    asked = requests.select("request_id", "argument", F.lower("argument").alias("name"))
-    known = (
-        read_table(spark, data_dir, "raw_artists").selectExpr("lower(artist_name) AS name", "true AS found").distinct()
-    )
+def artist_exists(
+    spark: SparkSession, data_dir: str, *, name: str | None = None, csv_root: str | None = None
+) -> DataFrame:
+    """Tell for every artist request, or the one `name`, whether the archive has that whole name, ignoring case."""
+    asked = read_requests(spark, data_dir, "artist", name).withColumn("name", F.lower("argument"))
+    artists = read_metadata(spark, data_dir, "raw_artists", csv_root)
+    known = artists.selectExpr("lower(artist_name) AS name", "true AS found").distinct()
     return lookup(asked, known, ["name"], "left").selectExpr("request_id", "argument", "found IS NOT NULL AS found")
 
 
@@ -68,16 +74,17 @@ def playback_chunks(
     spark: SparkSession,
     data_dir: str,
     *,
+    path: str | None = None,
     audio_root: str | None = None,
     chunk_size: int = 1024,
     with_bytes: bool = False,
 ) -> DataFrame:
-    """Cut the file of every play request into numbered chunks, with their digests and, if asked, their bytes.
+    """Cut the file of every play request, or the one `path`, into numbered chunks: digests and, if asked, bytes.
 
     A file is read, cut and hashed once, however many requests name it. A request must equal a listed path, so it
     cannot reach outside the corpus.
     """
-    requests = read_table(spark, data_dir, "app_requests").where("route = 'play' AND argument IS NOT NULL")
+    requests = read_requests(spark, data_dir, "play", path).dropna()
     wanted = requests.selectExpr("request_id", "argument AS relative_path")
     files = open_audio(spark, data_dir, audio_root).read(paths=wanted.select("relative_path").distinct())
     cut = files.select("relative_path", F.posexplode(chunks("content", chunk_size)).alias("chunk_no", "chunk"))
@@ -128,9 +135,10 @@ def corpus_reconciliation(spark: SparkSession, data_dir: str, *, audio_root: str
         .agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources))
     )
     return counts.select(
-        "track_id", names.track_file("track_id").alias("expected_file"), *sources, (
-            F.least(*sources) > 0
-        ).alias("is_complete")
+        "track_id",
+        names.track_file("track_id").alias("expected_file"),
+        *sources,
+        (F.least(*sources) > 0).alias("is_complete"),
     )
 
 
@@ -153,10 +161,10 @@ def request_outcomes(spark: SparkSession, data_dir: str, *, audio_root: str | No
     known = (held.toDF("target").withColumn("route", F.lit(route)) for route, (_, held) in routes.items())
     requests = read_table(spark, data_dir, "app_requests").where(F.col("route").isin(*routes))
     demand = requests.groupBy(F.to_date("requested_at").alias("request_date"), "route", target.alias("target")).count()
-    judged = lookup(
+    checked = lookup(
         demand, reduce(DataFrame.union, known).withColumn("is_known", F.lit(True)), ["route", "target"], "left"
     )
-    daily = judged.groupBy("request_date", "route").agg(
+    daily = checked.groupBy("request_date", "route").agg(
         F.expr("sum(count) AS requests"),
         F.expr("sum(if(is_known, count, 0)) AS served"),
         F.expr("count_if(is_known IS NULL AND target IS NOT NULL) AS missing_targets"),

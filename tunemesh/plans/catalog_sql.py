@@ -66,7 +66,7 @@ asked AS (
                 ELSE regexp_replace(string_split(argument, '/')[-1], '\.[^.]*$', '') || '.mp3' END AS target
     FROM app_requests WHERE route IN ('play', 'artist', 'recommendation')
 ),
-judged AS (
+checked AS (
     SELECT *, CASE route WHEN 'play' THEN EXISTS (FROM audio_files WHERE relative_path = target)
                    WHEN 'artist' THEN EXISTS (FROM raw_artists WHERE lower(artist_name) = target)
                    ELSE EXISTS (FROM documents WHERE is_clean AND file = target) END AS is_served
@@ -74,7 +74,7 @@ judged AS (
 )
 SELECT request_date, route, count(*) AS requests, count(*) FILTER (is_served) AS served,
        count(DISTINCT target) FILTER (NOT is_served) AS missing_targets, served / requests AS served_share
-FROM judged GROUP BY request_date, route
+FROM checked GROUP BY request_date, route
 """
 
 RECORD_COUNTS = """

@@ -60,9 +60,9 @@ def genre_sound_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     profiled = _rooted_files(spark, data_dir).dropna(subset="root_id").join(read_profiles(spark, data_dir), "file")
     values = profiled.select("root_id", F.posexplode("vector").alias("dim", "value"))
     return values.groupBy("root_id", "dim").agg(
-        F.count("*").alias("tracks"), F.avg("value").alias("mean"), F.round(
-            F.stddev_samp("value"), DECIMALS
-        ).alias("std")
+        F.count("*").alias("tracks"),
+        F.avg("value").alias("mean"),
+        F.round(F.stddev_samp("value"), DECIMALS).alias("std"),
     )
 
 
@@ -113,9 +113,9 @@ def classify_genre(
         "id AS track_id", "label AS root_id", "predicted AS predicted_root_id"
     )
     _, stored = concurrently(
-        spark, partial(model.save, f"{output}/genre_model"), partial(
-            publish_table, predicted, f"{output}/genre_predictions"
-        )
+        spark,
+        partial(model.save, f"{output}/genre_model"),
+        partial(publish_table, predicted, f"{output}/genre_predictions"),
     )
     scores = stored.selectExpr("count(root_id) AS held_out", "avg(int(root_id = predicted_root_id)) AS accuracy")
     report(spark, output, "classify_genre", scores.first().asDict())

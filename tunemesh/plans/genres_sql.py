@@ -55,10 +55,10 @@ neighbors AS (
     UNION ALL
     SELECT 'profile', query_file, file FROM profile_neighbors
 ),
-judged AS (
+checked AS (
     SELECT method, a.root_id = b.root_id AS agrees
     FROM neighbors n JOIN rooted a ON a.file = n.query_file JOIN rooted b ON b.file = n.file
 )
 SELECT method, count(agrees) AS pairs, count(*) FILTER (agrees) AS matches, matches / nullif(pairs, 0) AS agreement
-FROM (VALUES ('mean'), ('profile')) methods(method) LEFT JOIN judged USING (method) GROUP BY method
+FROM (VALUES ('mean'), ('profile')) methods(method) LEFT JOIN checked USING (method) GROUP BY method
 """

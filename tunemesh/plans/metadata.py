@@ -74,6 +74,14 @@ def _typed(columns: dict[str, str]) -> list[Column]:
     return [parse_field(field_named(name), data_type).alias(name) for name, data_type in columns.items()]
 
 
+def read_metadata(spark: SparkSession, data_dir: str, table: str, csv_root: str | None = None) -> DataFrame:
+    """A metadata table or, given a `csv_root`, the accepted records of its exports there, ordered by `row_no`."""
+    if csv_root is None:
+        return read_table(spark, data_dir, table)
+    accepted = _records(spark, data_dir, csv_root, (f"{table}.csv",)).where("reason IS NULL")
+    return accepted.select(F.struct(*RECORD_ORDER).alias("row_no"), *_typed(EXPORT_SCHEMAS[f"{table}.csv"]))
+
+
 def _publish_by_kind(records: DataFrame, columns: dict[str, list], output: str, quarantine: str) -> list[DataFrame]:
     """Replace one table per kind of export, and the quarantine, and return the former as stored."""
 

@@ -13,7 +13,7 @@ from tunemesh.operators.documents import PROFILE_DIMENSIONS, file_profiles
 from tunemesh.operators.scaling import ClusterCentres, MinMaxScaler, PrincipalAxes, StandardScaler
 from tunemesh.sources.stored import publish_table
 from tunemesh.sources.tables import read_table
-from tunemesh.workspace import literal_table, materialize, materialize_measured, scratch_folder
+from tunemesh.workspace import literal_table, materialize, materialize_counted, scratch_folder
 
 
 def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +70,9 @@ def cluster_tracks(
     spark: SparkSession, data_dir: str, *, output: str | None = None, clusters: int = 16, seed: int = 42
 ) -> DataFrame:
     """Group tracks of similar sound by k-means, for stations and browsing, and save the `cluster_centres`."""
-    profiles, found = materialize_measured(read_profiles(spark, data_dir), size=F.count("*"))
+    profiles, size = materialize_counted(read_profiles(spark, data_dir))
     fitted = [[0.0] * PROFILE_DIMENSIONS]
-    if found["size"]:
+    if size:
         model = KMeans(k=clusters, seed=seed).fit(profiles.select(array_to_vector("vector").alias("features")))
         fitted = [centre.tolist() for centre in model.clusterCenters()]
     assigned = profiles.withColumn("cluster_no", ClusterCentres(fitted).assign("vector"))

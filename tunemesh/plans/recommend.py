@@ -15,8 +15,8 @@ from tunemesh.operators.ranking import first_per_key
 from tunemesh.operators.tracks import with_paths
 from tunemesh.sources.audio import open_audio
 from tunemesh.sources.stored import publish_table
-from tunemesh.sources.tables import read_table
-from tunemesh.workspace import literal_table, materialize, materialize_measured, scratch_folder
+from tunemesh.sources.tables import read_requests, read_table
+from tunemesh.workspace import materialize, materialize_measured, scratch_folder
 
 
 def open_index(spark: SparkSession, data_dir: str, index_path: str | None = None) -> MeanIndex:
@@ -27,12 +27,7 @@ def open_index(spark: SparkSession, data_dir: str, index_path: str | None = None
 
 
 def _requested_files(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    if path is None:
-        requests = read_table(spark, data_dir, "app_requests").where(
-            "route = 'recommendation' AND argument IS NOT NULL"
-        )
-    else:
-        requests = literal_table(spark, [(0, path)], "request_id bigint, argument string")
+    requests = read_requests(spark, data_dir, "recommendation", path).dropna()
     return requests.select("request_id", feature_key("argument").alias("query_file"))
 
 

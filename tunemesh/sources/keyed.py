@@ -71,10 +71,6 @@ class UpdatedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         return _kept(self.merged.read(matching))
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch wrote."""
-        return _kept(self.merged.stored.read_batch(batch_id))
-
 
 def _kept(rows: DataFrame) -> DataFrame:
     return rows.where("NOT is_removed").drop("batch_id", "is_removed")

@@ -47,8 +47,12 @@ class StoredTable:
         return appended if snapshot < 0 else [f"snapshot={snapshot}", *appended]
 
     def superseded(self) -> list[str]:
-        """Paths that a snapshot has replaced, for a retention job to remove once no query reads them."""
-        replaced = set(self.folder.names()) - set(self.parts())
+        """Paths that a snapshot has replaced, for a retention job to remove once no query reads them.
+
+        A stream may replay its last batch, so that batch and the table as it was before are not among them.
+        """
+        last = self.next_batch() - 1
+        replaced = set(self.folder.names()) - {*self.parts(), *self.parts(before=last), f"batch={last}"}
         return sorted(self.folder.child(name) for name in replaced if re.fullmatch(r"(batch|snapshot)=\d+", name))
 
     def next_batch(self) -> int:

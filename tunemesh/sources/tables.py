@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunemesh.schemas import TABLES
 from tunemesh.sources.filesystem import escape_glob
+from tunemesh.workspace import literal_table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,6 +13,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet").drop("batch")
 
 
+def read_requests(spark: SparkSession, data_dir: str, route: str, argument: str | None = None) -> DataFrame:
+    """request_id and argument of all requests for a route, or of a single request for the given `argument`."""
+    if argument is not None:
+        return literal_table(spark, [(0, argument)], "request_id bigint, argument string")
+    requests = read_table(spark, data_dir, "app_requests")
+    return requests.where(requests["route"] == route).select("request_id", "argument")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
     """Read one table as a stream of its files, oldest first."""
     # The file source refuses the path of a single file but takes a pattern that matches just that file.

@@ -6,7 +6,7 @@ CONSUME_AUDIO = f"""
 WITH {AUDIO_MESSAGES},
 latest AS (
     SELECT name AS file_name, count(*) AS messages, max_by(data, (appended_at, msg_partition, msg_offset)) AS data
-    FROM judged_audio WHERE reason IS NULL GROUP BY name
+    FROM checked_audio WHERE reason IS NULL GROUP BY name
 ),
 spelled AS (SELECT *, [printf('%02x', unicode(c)) FOR c IN regexp_extract_all(data, '(?s).')] AS digits FROM latest)
 SELECT file_name, messages, len(digits) AS size_bytes,

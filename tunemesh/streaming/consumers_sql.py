@@ -1,7 +1,7 @@
 """What the topic consumers end up with, as DuckDB SQL over the message tables."""
 
 
-def _judged(name: str, table: str, name_field: str, data_field: str, has_data: str) -> str:
+def _checked(name: str, table: str, name_field: str, data_field: str, has_data: str) -> str:
     """The subquery `name`: each message once, with its `name`, its `data` as text and its `reason`."""
     return rf"""
 {name}_texts AS (SELECT DISTINCT *, try(decode(msg_value)) AS text FROM {table}),
@@ -27,21 +27,21 @@ AND isfinite(try_cast(object ->> '$.features[0]' AS DOUBLE))
 """
 _BYTE_TEXT = r"json_type(object, 'audio_data') = 'VARCHAR' AND NOT regexp_matches(data, '[^\x00-\xFF]')"
 
-FEATURE_MESSAGES = f"""{_judged("judged_features", "feature_messages", "file", "features", _ONE_NUMBER)},
+FEATURE_MESSAGES = f"""{_checked("checked_features", "feature_messages", "file", "features", _ONE_NUMBER)},
 vectors AS (
     SELECT msg_partition, msg_offset, appended_at, name AS file,
            try_cast(object ->> '$.features[0]' AS DOUBLE) AS feature
-    FROM judged_features WHERE reason IS NULL
+    FROM checked_features WHERE reason IS NULL
 )"""
 
-AUDIO_MESSAGES = _judged("judged_audio", "audio_messages", "file_name", "audio_data", _BYTE_TEXT)
+AUDIO_MESSAGES = _checked("checked_audio", "audio_messages", "file_name", "audio_data", _BYTE_TEXT)
 
 CONSUME_FEATURES = f"WITH {FEATURE_MESSAGES} SELECT * FROM vectors"
 
 STREAM_REJECTS = f"""
 WITH {FEATURE_MESSAGES}, {AUDIO_MESSAGES}
 SELECT source, msg_partition, msg_offset, reason, coalesce(octet_length(msg_value), 0) AS size_bytes
-FROM (SELECT 'features' AS source, * FROM judged_features UNION ALL SELECT 'audio', * FROM judged_audio)
+FROM (SELECT 'features' AS source, * FROM checked_features UNION ALL SELECT 'audio', * FROM checked_audio)
 WHERE reason IS NOT NULL
 """
 

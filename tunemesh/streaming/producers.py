@@ -18,7 +18,7 @@ from tunemesh.sources.stored import StoredTable, report
 from tunemesh.sources.tables import read_table
 from tunemesh.sources.topics import AUDIO_TOPIC, FEATURE_TOPIC, open_topic
 from tunemesh.streaming.runner import Batching, run_on_new_files
-from tunemesh.workspace import measured, scratch_folder
+from tunemesh.workspace import cached, measured, scratch_folder
 
 ROWS_PER_SECOND_PER_TASK = 50
 
@@ -95,15 +95,15 @@ def publish_audio(
     )
 
     def send(files: DataFrame, batch_id: int) -> None:
-        failures = files.select("relative_path", status.alias("status"), size_bytes("content").alias("size_bytes"))
-        unsent.append(failures.where("status != 'sent'"), batch_id)
+        outcomes = files.select("relative_path", status.alias("status"), size_bytes("content").alias("size_bytes"))
         due = files.where(status == "sent")
         if files_per_second is not None:
             due = paced(due, "relative_path", files_per_second)
-        payload = audio_payload(base_name("relative_path"), "content")
-        topic.publish(
-            due.select(F.col("relative_path").cast("binary").alias("msg_key"), payload.alias("msg_value")), batch_id
-        )
+        payload = audio_payload(base_name("relative_path"), "content").alias("msg_value")
+        # Both writes must see the same bytes, even if a file changes in between.
+        with cached(files):
+            unsent.append(outcomes.where("status != 'sent'"), batch_id)
+            topic.publish(due.select(F.col("relative_path").cast("binary").alias("msg_key"), payload), batch_id)
 
     corpus = open_audio(spark, data_dir, audio_root)
     run_on_new_files(corpus, suffixes, send, f"{output}/checkpoints/publish_audio", batching)

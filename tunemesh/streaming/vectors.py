@@ -1,5 +1,7 @@
 """Searching with, and keeping indexes current from, the stream of track vectors."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tunemesh.sources.stored import StoredTable, has_model
 from tunemesh.sources.tables import read_table
 from tunemesh.streaming.consumers import ENVELOPE, land_vectors, latest_message
 from tunemesh.streaming.runner import Intake
-from tunemesh.workspace import materialize, materialize_measured, scratch_folder
+from tunemesh.workspace import materialize, materialize_counted, scratch_folder
 
 NEIGHBOR_COLUMNS = "query_file string, rank bigint, file string, distance double"
 ANSWER_COLUMNS = (
@@ -48,11 +50,9 @@ def stream_knn(
     query = F.first(F.struct("file", "feature")).over(Window.orderBy(*MESSAGE_ORDER))
     buffered = buffer.read().limit(buffer_size).withColumn("query", query)
     distances = buffered.withColumn("distance", F.round(F.abs(F.col("feature") - F.col("query.feature")), DECIMALS))
-    return first_rows(distances, ["distance", "file", *MESSAGE_ORDER], k).select(
-        "rank", F.col("query.file").alias("query_file"), "file", "distance", neighbor_line(
-            "rank", "file", "distance"
-        ).alias("line")
-    )
+    nearest = first_rows(distances, ["distance", "file", *MESSAGE_ORDER], k)
+    line = neighbor_line("rank", "file", "distance").alias("line")
+    return nearest.select("rank", F.col("query.file").alias("query_file"), "file", "distance", line)
 
 
 def stream_neighbors(
@@ -116,33 +116,27 @@ def neighbor_table_refresh(
     track left or moved to.
     """
     folder = f"{output or scratch_folder(spark, 'neighbor-refresh')}/live_neighbors"
-    latest_first = [F.desc_nulls_last(name) for name in MESSAGE_ORDER]
-    values = MergedTable(
-        spark,
-        f"{folder}/values",
-        f"file string, value double, {ENVELOPE}",
-        lambda rows: first_per_key(rows, ["file"], latest_first),
-    )
+    latest = partial(first_per_key, keys=["file"], order=[F.desc_nulls_last(name) for name in MESSAGE_ORDER])
+    values = MergedTable(spark, f"{folder}/values", f"file string, value double, {ENVELOPE}", latest)
     neighbors = UpdatedTable(spark, f"{folder}/neighbors", NEIGHBOR_COLUMNS, ["query_file", "rank"])
-    # Both tables take the feature store as their batch 0 and the stream's batches after it.
+    starting = StoredTable(spark, f"{folder}/starting_neighbors", NEIGHBOR_COLUMNS)
+    # Values and neighbours take the feature store as their batch 0 and the stream's batches after it.
     if neighbors.is_new():
-        stored = file_means(read_table(spark, data_dir, "feature_docs")).select(
-            "file", F.round("mean", DECIMALS).alias("value")
-        )
-        starting = values.upsert(stored, 0, has_distinct_keys=True)
-        neighbors.update(line_neighbors(starting, "file", "value", k, starting.count()), 0)
+        means = file_means(read_table(spark, data_dir, "feature_docs"))
+        stored = values.upsert(means.withColumn("value", F.round("mean", DECIMALS)), 0, has_distinct_keys=True)
+        neighbors.update(starting.replace(line_neighbors(stored, "file", "value", k, stored.count()), 0), 0)
 
     def refresh(messages: DataFrame, batch_id: int) -> None:
         sent = values.upsert(messages.withColumn("value", F.round("feature", DECIMALS)), batch_id + 1)
-        points, found = materialize_measured(values.read().select("file", "value"), size=F.count("*"))
-        line, affected = NumberLine.of(points, "file", "value", k, found["size"]), points.toDF("query_file", "value")
+        points, size = materialize_counted(values.read().select("file", "value"))
+        line, affected = NumberLine.of(points, "file", "value", k, size), points.toDF("query_file", "value")
         # Each change disturbs 2k lists at its old place and 2k at its new one; a large batch disturbs them all.
-        if sent.count() * 4 * k < found["size"]:
+        if sent.count() * 4 * k < size:
             moved = sent.unionByName(values.read(sent.select("file"), before=batch_id + 1))
             affected = materialize(lookup(affected, line.values_near(moved, "value"), ["value"], "semi"))
         neighbors.update(line.nearest(affected, "value", "file").drop("value"), batch_id + 1)
 
     land_vectors(spark, data_dir, folder, intake, refresh)
-    start = neighbors.read_batch(0).selectExpr("query_file", "rank", "file AS first_file")
+    start = starting.read().selectExpr("query_file", "rank", "file AS first_file")
     compared = neighbors.read().join(start, ["query_file", "rank"], "left")
     return compared.selectExpr("query_file", "rank", "file", "distance", "NOT file <=> first_file AS is_changed")
