@@ -34,7 +34,7 @@ def plain_page_rank(edges: list[tuple], iterations: int) -> list[tuple]:
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, no_broadcasts, monkeypatch, capsys, how):
-    monkeypatch.setattr(joins, "LANE_ROWS", 20)
+    monkeypatch.setattr(joins, "LANE_ROWS", range(10, 20))
     facts = spark.range(600).selectExpr(
         "id", "CASE WHEN id < 200 THEN 1 WHEN id < 300 THEN 77 WHEN id > 350 THEN id END AS key"
     )
@@ -48,7 +48,7 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, no_broadcasts):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         joined = joins.salted_join(
-            spark.range(4000).selectExpr("id AS row", "0L AS id"), spark.range(3), ["id"], lane_rows=50
+            spark.range(4000).selectExpr("id AS row", "0L AS id"), spark.range(3), ["id"], lane_rows=range(10, 50)
         )
         loads = Counter(task for (task,) in tuples(joined.select(F.spark_partition_id())))
     finally:
@@ -58,7 +58,7 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, no_broadcasts):
 
 @pytest.mark.parametrize("wrap", [False, True])
 def test_a_group_cut_into_ranges_keeps_its_order(spark, monkeypatch, wrap):
-    monkeypatch.setattr(ordering, "WINDOW_ROWS", 25)
+    monkeypatch.setattr(ordering, "WINDOW_ROWS", range(10, 25))
     draw = random.Random(1)
     rows = [
         (draw.choice([1, 1, 2, draw.randrange(3, 60)]), draw.choice([0, draw.randrange(50)]), draw.randrange(99))

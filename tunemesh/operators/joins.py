@@ -5,22 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemesh.workspace import input_sizes, is_small, materialize
+from tunemesh.workspace import input_sizes, is_small, materialize, measured, task_count
 
-LANE_ROWS = 250_000
+LANE_ROWS = range(5_000, 250_000)
 # A key outside the largest 2,000 holds under 0.05% of the rows; the limit bounds what is broadcast.
 HOT_KEY_LIMIT = 2_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], lane_rows: int) -> DataFrame | None:
-    """The keys with more than `lane_rows` rows and the `_lanes` that each needs, or None if there is none."""
-    sizes = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.ceil(F.count("*") / lane_rows).alias("_lanes"))
-    largest = sizes.where("_lanes > 1").orderBy(F.desc("_lanes"), *keys).limit(HOT_KEY_LIMIT).toArrow()
-    return rows.sparkSession.createDataFrame(largest, sizes.schema) if largest.num_rows else None
+def hot_keys(rows: DataFrame, keys: Sequence[str], lane_rows: range) -> DataFrame | None:
+    """The keys with more than one task's share of the rows and the `_lanes` that each needs, or None if there is none.
+
+    A share is the rows per core, kept within `lane_rows`.
+    """
+    spark = rows.sparkSession
+    counted = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    sizes, observed = measured(counted, total=F.sum("_rows"), most=F.max("_rows"))
+    large = sizes.where(F.col("_rows") > lane_rows.start).orderBy(F.desc("_rows"), *keys).limit(HOT_KEY_LIMIT).toArrow()
+    if not large.num_rows:
+        return None
+    found = observed.get
+    share = found["total"] / task_count(spark, found["total"], lane_rows)
+    hot = spark.createDataFrame(large, sizes.schema).selectExpr(*keys, f"ceil(_rows / {share}D) AS _lanes")
+    return hot.where("_lanes > 1") if found["most"] > share else None
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", lane_rows: int | None = None
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", lane_rows: range | None = None
 ) -> DataFrame:
     """Join with the facts of each hot key dealt over lanes, and only that key's dimension rows copied to them.
 

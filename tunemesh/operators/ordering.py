@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunemesh.operators.joins import hot_keys
 from tunemesh.workspace import materialize, spread
 
-WINDOW_ROWS = 500_000
+WINDOW_ROWS = range(5_000, 500_000)
 # Bounds the table of block borders, which is broadcast.
 BLOCK_LIMIT = 50_000
 

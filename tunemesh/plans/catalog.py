@@ -20,7 +20,7 @@ from tunemesh.sources.tables import read_requests, read_table
 from tunemesh.workspace import scratch_folder
 
 # Each request becomes as many rows as its file has chunks, so a popular file's requests are split early.
-REQUESTS_PER_LANE = 2_000
+REQUESTS_PER_LANE = range(200, 2_000)
 
 
 def list_audio_files(
