@@ -31,7 +31,7 @@ def knn_profiles(spark: SparkSession, data_dir: str, *, output: str | None = Non
 
 
 def ann_neighbors(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, k: int = 5, reach: float = 0.4
+    spark: SparkSession, data_dir: str, *, output: str | None = None, k: int = 5, reach: float = 0.55
 ) -> DataFrame:
     """Save the `profile_index` and write `approximate_neighbors`, for when exact search costs too much.
 
