@@ -41,10 +41,10 @@ def _add_option(options, name: str, annotation, default) -> None:
     options.add_argument(f"--{name.replace('_', '-')}", default=default, help=shown, **parsing)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tunemesh", description="Audio features, track similarity and recommendation.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -75,8 +75,8 @@ def job_settings(arguments: argparse.Namespace) -> dict:
     return {setting.name: value(setting) for setting in _settings(arguments.job)}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tunemesh").setLevel(logging.INFO)
     spark = build_session(f"tunemesh {arguments.job.__name__}")

@@ -13,7 +13,7 @@ from tunemesh.sources.filesystem import escape_glob
 from tunemesh.sources.stored import StoredTable
 from tunemesh.sources.tables import read_table, stream_table
 from tunemesh.sources.tree import list_tree, with_content
-from tunemesh.workspace import SCAN_SPLIT_BYTES, materialize_counted, spread
+from tunemesh.workspace import ROW_GROUP_BYTES, materialize_counted, spread
 
 ARRIVALS_PER_FILE = 10_000
 BROADCAST_PATHS = 5_000_000
@@ -72,7 +72,7 @@ class AudioFolder:
     def read(self, suffixes: Sequence[str] | None = None, paths: DataFrame | None = None) -> DataFrame:
         chosen = _selected(self._files, suffixes, paths)
         size = chosen.agg(F.sum("size_bytes")).first()[0] or 0
-        return self._fetch(chosen, math.ceil(size / SCAN_SPLIT_BYTES))
+        return self._fetch(chosen, math.ceil(size / ROW_GROUP_BYTES))
 
     def stream(self, suffixes: Sequence[str] | None, checkpoint: str, **options) -> DataFrame:
         """Note the paths that are new since the last call in a table beside the checkpoint, and stream that table."""

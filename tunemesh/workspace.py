@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SCAN_SPLIT_BYTES = 128 << 20
+# A Parquet file is read in row groups, usually of this size, however small the scan's splits are.
+ROW_GROUP_BYTES = 128 << 20
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -92,13 +93,13 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, key: str, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal a scan out to all cores before CPU-heavy work, unless it is large enough to occupy them by itself.
+    """Deal a scan out to all cores before CPU-heavy work, unless its files or row groups occupy half of them.
 
     A stream has no size, so it passes the table that it reads as `sized_like`.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = sum(input_sizes(rows if sized_like is None else sized_like))
-    return rows.repartition(cores, key) if size < cores * SCAN_SPLIT_BYTES else rows
+    cores, table = rows.sparkSession.sparkContext.defaultParallelism, rows if sized_like is None else sized_like
+    is_busy = 2 * sum(input_sizes(table)) > cores * ROW_GROUP_BYTES or 2 * len(table.inputFiles()) > cores
+    return rows if is_busy else rows.repartition(cores, key)
 
 
 def task_count(spark: SparkSession, work: float, per_task: range) -> int:
