@@ -53,7 +53,7 @@ def test_the_weakest_links_reach_the_recall_and_none_is_false(spark):
     vectors = np.vstack([originals, turned(originals[:1500], random.uniform(0.945, 0.96, (1500, 1)), random)])
     found = sorted(near_duplicate_vectors(table_of(spark, vectors), IndexSettings(cell_vectors=8)).collect())
     expected = all_pairs(vectors)
-    assert all(row == truth or row == (row.vec_id, 0, row.vec_id, True) for row, truth in zip(found, expected, strict=True))
+    assert all(row in (truth, (row.vec_id, 0, row.vec_id, True)) for row, truth in zip(found, expected, strict=True))
     assert sum(row.n_links for row in found) >= 0.95 * sum(links for _, links, *_ in expected) > 1500
 
 
@@ -84,7 +84,8 @@ def test_odd_vectors_link_with_nothing(spark):
     rows = [*enumerate(unusable), (20, [1.0, 0.0]), (21, [1e300, 1e299]), (22, [1e-320, -0.0]), (23, [-1.0, 0.0])]
     rows += [(30, [1.0, 0.0, 0.0]), (40, [2.0]), (40, [2.0]), (None, [5.0])]
     expected = [(number, 0, number, True) for number in [*range(12), 23, 30]]
-    expected += [(20, 2, 20, True), (21, 2, 20, False), (22, 2, 20, False), *[(40, 2, 40, True)] * 2, (None, 2, 40, False)]
+    expected += [(20, 2, 20, True), (21, 2, 20, False), (22, 2, 20, False)]
+    expected += [*[(40, 2, 40, True)] * 2, (None, 2, 40, False)]
     assert_same_rows(near_duplicate_vectors(with_clashes(table_of(spark, rows, "double"))), expected)
 
 

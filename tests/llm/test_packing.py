@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -43,7 +44,7 @@ def stored_pieces(matrices: list[dict]) -> Counter:
         bounds, width = matrix["cu_seqlens"], matrix["n_columns"]
         assert bounds[-1] == len(ids) == len(positions) == matrix["n_rows"] * width
         assert set(range(0, len(ids), width)) <= set(bounds)
-        for doc_id, piece, start, stop in zip(matrix["doc_ids"], matrix["pieces"], bounds[:-1], bounds[1:], strict=True):
+        for doc_id, piece, (start, stop) in zip(matrix["doc_ids"], matrix["pieces"], pairwise(bounds), strict=True):
             assert positions[start:stop].tolist() == list(range(stop - start))
             if piece is None:
                 assert stop % width == 0 and set(ids[start:stop]) == {END}
@@ -82,7 +83,7 @@ def test_odd_rows_survive_the_round_trip(spark, tmp_path):
 
 def test_matrices_do_not_depend_on_partitioning(spark):
     docs = documents(spark, [prose(seed, seed % 23) for seed in range(90)])
-    assert_same_rows(pack_documents(docs.repartition(7), settings=SMALL), pack_documents(docs.coalesce(1), settings=SMALL))
+    assert_same_rows(*(pack_documents(docs.repartition(tasks), settings=SMALL) for tasks in (1, 7)))
 
 
 def test_no_documents_give_no_matrices_and_nothing_is_overwritten(spark, tmp_path):

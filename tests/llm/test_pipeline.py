@@ -49,7 +49,8 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, sample, name, stage):
     if stage is corpus_pipeline.encode:
         assert_same_rows(result.select("doc_id"), docs.select("doc_id"))
     else:
-        assert result.dtypes == docs.dtypes and 40 < len(set(result.collect())) and set(result.collect()) <= set(docs.collect())
+        kept = set(result.collect())
+        assert result.dtypes == docs.dtypes and len(kept) > 40 and kept <= set(docs.collect())
     if stage is corpus_pipeline.keep_known_languages:
         assert result.where("doc_id IN (5000, 5001, 5002, 5005)").isEmpty()
     assert stage(spark, docs.limit(0), sample).collect() == []

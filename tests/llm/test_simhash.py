@@ -13,7 +13,12 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, smallest_
 from tests.support import assert_same_rows
 from tunemesh.llm import hamming, jobs
 from tunemesh.llm.fingerprints import block_tables, count_near, fingerprint_documents, near_fingerprints
-from tunemesh.llm.simhash_dedup import deletion_variants, drop_near_duplicates, group_fingerprints, near_duplicate_groups
+from tunemesh.llm.simhash_dedup import (
+    deletion_variants,
+    drop_near_duplicates,
+    group_fingerprints,
+    near_duplicate_groups,
+)
 from tunemesh.operators import graph
 from tunemesh.workspace import literal_table
 
@@ -72,7 +77,8 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     words, others = prose(1, 600).split(), prose(2, 600).split()
     found = fingerprint_documents(documents(spark, [" ".join(others[:cut] + words[cut:]) for cut in (0, 20, 200, 600)]))
     original = F.lit(signed(term_fingerprint(" ".join(words))))
-    same, touched, edited, other = (row[0] for row in found.select(hamming.likeness(original, found.fingerprint)).collect())
+    compared = found.select(hamming.likeness(original, found.fingerprint))
+    same, touched, edited, other = (row[0] for row in compared.collect())
     assert same == 1 and touched > 0.85 > edited > other and other < 0.7
 
 
@@ -82,7 +88,8 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
 )
 def test_signature_tables_find_every_close_pair_once(spark, tables, radius):
     values = clouds(400)
-    assert_same_rows(hamming.close_pairs(table_of(spark, values), tables(radius), radius), expected_pairs(values, radius))
+    found = hamming.close_pairs(table_of(spark, values), tables(radius), radius)
+    assert_same_rows(found, expected_pairs(values, radius))
 
 
 @pytest.mark.parametrize(("tables", "radius"), [(block_tables, 3), (deletion_variants, 2)])
@@ -92,7 +99,8 @@ def test_hot_buckets_are_split_without_losing_a_link(spark, monkeypatch, no_broa
     split, levels = hamming._split_hot_buckets, []
     monkeypatch.setattr(hamming, "_split_hot_buckets", lambda *arguments: levels.extend(split(*arguments)) or levels)
     values = clouds(600, range(40, 56))
-    assert_same_rows(hamming.close_pairs(table_of(spark, values), tables(radius), radius), expected_pairs(values, radius))
+    found = hamming.close_pairs(table_of(spark, values), tables(radius), radius)
+    assert_same_rows(found, expected_pairs(values, radius))
     assert len(levels) > 1
     assert all(level.groupBy("table", "key").count().where("count > 48").isEmpty() for level in levels)
 
@@ -121,7 +129,8 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     rows += [(40, prose(2, 50)), (None, "one"), (None, prose(3, 50))]
     components = [0, 0, 0, 3, 4, 5, 6, 7, 8, 9, 9, 30, 30, 40, 40, 40, 3, None]
     docs = with_clashes(documents(spark, rows))
-    expected = [(row[0], signed(shingle_fingerprint(row[1])), group) for row, group in zip(rows, components, strict=True)]
+    grouped = zip(rows, components, strict=True)
+    expected = [(doc_id, signed(shingle_fingerprint(text)), group) for (doc_id, text), group in grouped]
     assert_same_rows(near_duplicate_groups(docs), expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

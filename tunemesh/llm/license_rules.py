@@ -123,7 +123,7 @@ _CLAUSES = {
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "MIT_CONDITION": "^the above copyright notice and this permission notice .{0,40}shall be included in all copies",
     "MIT_AS_IS": "^the software is provided as is without warranty of any kind",
-    "ISC_GRANT": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "ISC_GRANT": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
     "ISC_AS_IS": "^the software is provided as is and .{1,80} disclaims? all warranties",
     "BSD_GRANT": "redistribution and use in source and binary forms with or without modification are permitted",
     "BSD_SOURCE": "^redistributions of source code must retain the (?:above )?copyright notice",

@@ -36,8 +36,8 @@ class QualitySettings:
     max_examples: int = 20_000
     shards: int = 8
     epochs: int = 4
-    learning_rate: float = 4.0
-    smoothing: float = 0.2
+    learning_rate: float = 40.0
+    smoothing: float = 1.0
     l1: float = 0.001
     l2: float = 0.001
 
