@@ -64,13 +64,14 @@ def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
 def job_settings(arguments: argparse.Namespace) -> dict:
     """The keyword arguments of the chosen job."""
 
+    def given(name: str):
+        parsed = getattr(arguments, name)
+        return tuple(parsed) if isinstance(parsed, list) else parsed
+
     def value(setting: inspect.Parameter):
         if dataclasses.is_dataclass(setting.annotation):
-            return setting.annotation(
-                *(getattr(arguments, field.name) for field in dataclasses.fields(setting.annotation))
-            )
-        given = getattr(arguments, setting.name)
-        return tuple(given) if isinstance(given, list) else given
+            return setting.annotation(*(given(field.name) for field in dataclasses.fields(setting.annotation)))
+        return given(setting.name)
 
     return {setting.name: value(setting) for setting in _settings(arguments.job)}
 

@@ -1,6 +1,6 @@
 """Small helpers for building expressions."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,22 @@ def double_array(values: Iterable) -> Column:
     return F.expr(text(values))
 
 
+def string_array(values: Iterable[str]) -> Column:
+    """A literal array of any texts, built in one call however many there are."""
+    items = ", ".join(f"X'{value.encode().hex()}'" for value in values)
+    return F.expr(f"cast(array({items}) AS array<string>)")
+
+
+def range_number(value: ColumnLike, borders: Sequence[float]) -> Column:
+    """How many of the sorted borders are at most the value, by binary search."""
+    steps, ladder = F.lit([1 << bit for bit in reversed(range(len(borders).bit_length() + 1))]), double_array(borders)
+
+    def climb(passed: Column, step: Column) -> Column:
+        return F.when(F.get(ladder, passed + step - 1) <= as_column(value), passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), climb)
+
+
 def first_match(cases: dict[str, Column]) -> Column:
     """The name of the first condition that holds, or null."""
     return F.coalesce(*(F.when(condition, name) for name, condition in cases.items()))

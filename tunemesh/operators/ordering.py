@@ -1,8 +1,9 @@
 """Position and adjacent rows within ordered groups of any size."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemesh.operators.joins import hot_keys
@@ -11,10 +12,21 @@ from tunemesh.workspace import materialize, spread
 WINDOW_ROWS = range(5_000, 500_000)
 # Bounds the table of block borders, which is broadcast.
 BLOCK_LIMIT = 50_000
+# `monotonically_increasing_id` numbers a task's rows in its lowest 33 bits.
+ROW_BITS = 33
+
+
+def with_row_numbers(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Number all rows from 1 in the given order: a row's place in its sorted range, after the rows of earlier ones."""
+    ranged = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+    stored, task = materialize(ranged), f"int(shiftright({name}, {ROW_BITS}))"
+    sizes = dict(stored.groupBy(F.expr(task)).count().collect())
+    starts = [*accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)]
+    return stored.withColumn(name, F.expr(f"array({str(starts)[1:-1]})[{task}] + {name} % {1 << ROW_BITS}"))
 
 
 def with_adjacent(rows: DataFrame, group: str, order: Sequence[str], wrap: bool = False) -> DataFrame:
-    """Put the distinct rows of each non-null group in order ; add `place` (from 1) and `group_size`.
+    """Put the distinct rows of each non-null group in order; add `place` (from 1) and `group_size`.
 
     `previous` and `next` are structs of the adjacent rows: null at the ends, or the opposite end if `wrap` is set.
     `order` must tell the distinct rows of a group apart. Ordinary groups take one window; a group too large for

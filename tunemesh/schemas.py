@@ -14,6 +14,7 @@ MESSAGE_ORDER = ("appended_at", "msg_partition", "msg_offset")
 
 TABLES = {
     "audio_files": "relative_path string, modified_at timestamp_ntz, content binary",
+    "compressed_files": "file_id bigint, relative_path string, modified_at timestamp_ntz, content binary",
     "feature_docs": FEATURE_DOCS,
     "raw_tracks": (
         "row_no bigint, track_id bigint, track_title string, album_id bigint, album_title string, artist_id bigint, "

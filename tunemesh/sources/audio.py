@@ -1,9 +1,10 @@
 """The audio corpus, held either as a table with one row per file or as a folder tree."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,32 +14,43 @@ from tunemesh.sources.filesystem import escape_glob
 from tunemesh.sources.stored import StoredTable
 from tunemesh.sources.tables import read_table, stream_table
 from tunemesh.sources.tree import list_tree, with_content
-from tunemesh.workspace import ROW_GROUP_BYTES, materialize_counted, spread
+from tunemesh.workspace import ROW_GROUP_BYTES, materialize_measured, spread
 
 ARRIVALS_PER_FILE = 10_000
-BROADCAST_PATHS = 5_000_000
+# Shuffling audio costs far more than broadcasting its keys, so the usual threshold is too low for them.
+BROADCAST_KEY_BYTES = 256 << 20
+ROW_OVERHEAD_BYTES = 48
 
 
-def _selected(files: DataFrame, suffixes: Sequence[str] | None, paths: DataFrame | None = None) -> DataFrame:
+def key_filter(keys: DataFrame, how: str) -> Callable[[DataFrame], DataFrame]:
+    """A `semi` or `anti` join of rows that hold audio with one column of keys, broadcast if its bytes allow."""
+    (key,) = keys.columns
+    row_bytes = F.coalesce(F.octet_length(F.col(key).cast("string")), F.lit(0)) + ROW_OVERHEAD_BYTES
+    keys, found = materialize_measured(keys, size=F.sum(row_bytes))
+    if not found["size"]:
+        return lambda rows: rows.where(F.lit(how == "anti"))
+    sent = F.broadcast(keys) if found["size"] <= BROADCAST_KEY_BYTES else keys
+    return lambda rows: rows.join(sent, key, how)
+
+
+def _selected(files: DataFrame, suffixes: Sequence[str] | None, keys: DataFrame | None = None) -> DataFrame:
     if suffixes is not None:
         files = files.where(has_suffix("relative_path", suffixes))
-    if paths is None:
-        return files
-    # Shuffling audio costs far more than broadcasting paths, so the usual threshold is too low here.
-    paths, count = materialize_counted(paths.select("relative_path"))
-    return files.join(F.broadcast(paths) if count <= BROADCAST_PATHS else paths, "relative_path", "semi")
+    return files if keys is None else key_filter(keys, "semi")(files)
 
 
 @dataclass
 class AudioTable:
-    """The `audio_files` table of a data folder."""
+    """A table of a data folder with one row per file. Where a path can repeat, another column is its `key`."""
 
     spark: SparkSession
     data_dir: str
+    table: str = "audio_files"
+    key: str = "relative_path"
 
     @cached_property
     def _files(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "audio_files").select("relative_path", "content")
+        return read_table(self.spark, self.data_dir, self.table).drop("modified_at")
 
     def listing(self, suffixes: Sequence[str] | None = None) -> DataFrame:
         """The relative_path of each file. No audio is read."""
@@ -46,12 +58,12 @@ class AudioTable:
 
     def read(self, suffixes: Sequence[str] | None = None, paths: DataFrame | None = None) -> DataFrame:
         """relative_path and content of the files that have one of the suffixes and are among `paths`."""
-        return spread(_selected(self._files, suffixes, paths), "relative_path")
+        return spread(_selected(self._files, suffixes, paths and paths.select(self.key)), self.key)
 
     def stream(self, suffixes: Sequence[str] | None, checkpoint: str, **options) -> DataFrame:
         """`read` as a stream of arriving files."""
-        files = stream_table(self.spark, self.data_dir, "audio_files", **options).select("relative_path", "content")
-        return spread(_selected(files, suffixes), "relative_path", sized_like=self._files)
+        files = stream_table(self.spark, self.data_dir, self.table, **options).drop("modified_at")
+        return spread(_selected(files, suffixes), self.key, sized_like=self._files)
 
 
 @dataclass
@@ -61,6 +73,7 @@ class AudioFolder:
     spark: SparkSession
     root: str
     recursive: bool = True
+    key: ClassVar[str] = "relative_path"
 
     @cached_property
     def _files(self) -> DataFrame:
@@ -70,7 +83,7 @@ class AudioFolder:
         return _selected(self._files, suffixes).select("relative_path")
 
     def read(self, suffixes: Sequence[str] | None = None, paths: DataFrame | None = None) -> DataFrame:
-        chosen = _selected(self._files, suffixes, paths)
+        chosen = _selected(self._files, suffixes, paths and paths.select(self.key))
         size = chosen.agg(F.sum("size_bytes")).first()[0] or 0
         return self._fetch(chosen, math.ceil(size / ROW_GROUP_BYTES))
 

@@ -10,6 +10,7 @@ class Folder:
     """A folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = str(path).rstrip("/")
         self._jvm = spark._jvm
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -18,6 +19,10 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The path with the scheme and host of its file system, which is the session's default if it names none."""
+        return self._client.makeQualified(self._as_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         return self._client.exists(self._as_path(self.child(name)))
 

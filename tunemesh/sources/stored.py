@@ -2,7 +2,8 @@
 
 Every write goes to a hidden folder that is then renamed, so readers see all of it or none of it and a stopped job
 leaves the earlier state readable. Replaced data stays where it is until a retention job removes it.
-Each table has one writer at a time.
+Each table has one writer at a time. One that belongs to a single stream numbers its parts as the stream numbers its
+batches. One that several jobs append to numbers them itself, and notes which batch of which stream it holds.
 """
 
 import logging
@@ -12,7 +13,9 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import NamedTuple
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +24,28 @@ from tunemesh.workspace import literal_table
 
 log = logging.getLogger("tunemesh")
 
+PROGRESS = "_progress.json"
+
+
+class Commit(NamedTuple):
+    """One batch of one stream. Every stream counts its batches from 0, so the number alone does not identify it."""
+
+    writer: str
+    batch_id: int
+
 
 def _numbers(names: list[str], kind: str) -> list[int]:
     return sorted(int(found[1]) for name in names if (found := re.fullmatch(rf"{kind}=(\d+)", name)))
 
 
-def _staging_name() -> str:
-    return f"_staging-{uuid.uuid4().hex}"
+def staging_folder(parent: Folder) -> Folder:
+    """A new hidden folder to write to before committing."""
+    return Folder(parent.spark, parent.child(f"_staging-{uuid.uuid4().hex}"))
+
+
+def consume(rows: DataFrame) -> None:
+    """Run a replayed batch without storing it. Stateful operators save their state only when they are read."""
+    rows.write.format("noop").mode("append").save()
 
 
 class StoredTable:
@@ -74,13 +92,30 @@ class StoredTable:
         return self.read([name] if self.folder.has(name) else [])
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. A `batch_id` that the table already holds adds nothing, so streams may replay a batch."""
+        """Add rows. A `batch_id` that the table already holds adds nothing, so its own stream may replay a batch."""
         expected = self.next_batch()
         if batch_id is None or batch_id >= expected:
             self._commit(rows, f"batch={expected if batch_id is None else batch_id}")
         else:
-            # Stateful operators upstream save their state only when their output is consumed.
-            rows.write.format("noop").mode("append").save()
+            consume(rows)
+
+    def progress(self) -> dict[str, int]:
+        """The last batch that each stream has committed."""
+        notes = (name for part in reversed(self.parts()) if self.folder.has(name := f"{part}/{PROGRESS}"))
+        return next(map(self.folder.read_json, notes), {})
+
+    def adopt(self, staged: Folder, batch: Commit | int | None) -> None:
+        """Append a finished folder of files, unless the table already holds that batch."""
+        number = expected = self.next_batch()
+        if isinstance(batch, Commit):
+            progress = self.progress()
+            if progress.get(batch.writer, -1) >= batch.batch_id:
+                return
+            staged.write_json(PROGRESS, progress | {batch.writer: batch.batch_id})
+        elif batch is not None:
+            number = batch
+        if number >= expected:
+            self.folder.adopt(staged.path, f"batch={number}")
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make `rows` the whole table, as of `batch_id` if given, and return them as stored."""
@@ -91,24 +126,22 @@ class StoredTable:
         return self.read([name])
 
     def _commit(self, rows: DataFrame, name: str) -> None:
-        staging = self.folder.child(_staging_name())
+        staging = staging_folder(self.folder).path
         rows.write.save(staging, self.file_format)
         self.folder.adopt(staging, name)
 
 
-def append_routed(rows: DataFrame, route: Column, tables: Mapping[str, StoredTable], batch_id: int | None = None):
+def append_routed(rows: DataFrame, route: Column, tables: Mapping[str, StoredTable], batch: Commit | int | None):
     """Append each row to the table that `route` names, computing and writing the rows only once.
 
     The tables must lie on one file system. They are committed in the given order.
     """
     first = next(iter(tables.values()))
-    staging = Folder(first.spark, first.folder.child(_staging_name()))
+    staging = staging_folder(first.folder)
     rows.withColumn("route", route).write.save(staging.path, first.file_format, partitionBy="route")
     for name, table in tables.items():
-        expected = table.next_batch()
-        number = expected if batch_id is None else batch_id
-        if number >= expected and staging.has(f"route={name}"):
-            table.folder.adopt(staging.child(f"route={name}"), f"batch={number}")
+        if staging.has(f"route={name}"):
+            table.adopt(Folder(table.spark, staging.child(f"route={name}")), batch)
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
@@ -129,14 +162,18 @@ class SavedModel:
         return self.spark.read.schema(self.schemas[name]).parquet(escape_glob(f"{self.path}/{name}"))
 
 
-def save_model(spark: SparkSession, path: str, settings: dict, **tables: DataFrame) -> None:
-    """Save settings and tables together as the newest version at `path`."""
-    folder, staging = Folder(spark, path), _staging_name()
-    for name, rows in tables.items():
-        rows.write.parquet(folder.child(f"{staging}/{name}"))
-    schemas = {name: rows.schema.toDDL() for name, rows in tables.items()}
-    folder.write_json(f"{staging}/model.json", {"settings": settings, "schemas": schemas})
-    folder.adopt(folder.child(staging), f"version={max(_numbers(folder.names(), 'version'), default=-1) + 1}")
+def save_model(spark: SparkSession, path: str, settings: dict, **parts: DataFrame | MLWritable) -> None:
+    """Save settings, tables and MLlib models together as the newest version at `path`."""
+    folder = Folder(spark, path)
+    staging, schemas = staging_folder(folder), {}
+    for name, part in parts.items():
+        if isinstance(part, DataFrame):
+            part.write.parquet(staging.child(name))
+            schemas[name] = part.schema.toDDL()
+        else:
+            part.save(staging.child(name))
+    staging.write_json("model.json", {"settings": settings, "schemas": schemas})
+    folder.adopt(staging.path, f"version={max(_numbers(folder.names(), 'version'), default=-1) + 1}")
 
 
 def has_model(spark: SparkSession, path: str) -> bool:

@@ -3,14 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemesh.schemas import TABLES
-from tunemesh.sources.filesystem import escape_glob
+from tunemesh.sources.filesystem import Folder, escape_glob
+from tunemesh.sources.stored import StoredTable
 from tunemesh.workspace import literal_table
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, data_dir).has(f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one table with its declared schema."""
-    # A table that a job appended to has `batch=N` folders, which Spark takes for a column.
-    return spark.read.schema(TABLES[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet").drop("batch")
+    """Scan one table with its declared schema. Of one that a job wrote, only the current parts are read."""
+    stored = StoredTable(spark, f"{data_dir}/{name}.parquet", TABLES[name])
+    if parts := stored.parts():
+        return stored.read(parts)
+    return spark.read.schema(TABLES[name]).parquet(escape_glob(stored.folder.path))
 
 
 def read_requests(spark: SparkSession, data_dir: str, route: str, argument: str | None = None) -> DataFrame:

@@ -5,7 +5,6 @@ on one machine. Here the listing is a DataFrame, so it can be filtered and joine
 Any location that Arrow's file systems reach will do: a shared mount, `s3://`, `gs://`, `abfs://` or `hdfs://`.
 """
 
-import os
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from tunemesh.sources.filesystem import Folder
 from tunemesh.workspace import materialize_measured
 
 ENTRY = pa.schema(
@@ -22,21 +22,23 @@ ENTRY = pa.schema(
 BATCH_BYTES = 32 << 20
 
 
-def _absolute(root: str) -> str:
-    return str(root) if "://" in str(root) else os.path.abspath(str(root).removeprefix("file:"))
+def qualified(spark: SparkSession, root: str) -> str:
+    """A root as a URI or a local path. One without a scheme lies on the default file system, as Spark's paths do."""
+    return str(root) if "://" in str(root) else Folder(spark, root).uri().removeprefix("file:")
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
+def open_root(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a `qualified` root, and the prefix of its files' paths."""
     system, path = fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
     return system, path.rstrip("/") + "/"
 
 
 def list_tree(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
     """Every file below `root`: relative_path, modified_at (UTC) and size_bytes. One Spark job per level."""
-    root = _absolute(root)
+    root = qualified(spark, root)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, prefix = _open(root)
+        system, prefix = open_root(root)
         for batch in batches:
             for folder in batch["relative_path"].to_pylist():
                 entries = system.get_file_info(fs.FileSelector((prefix + folder).rstrip("/")))
@@ -64,7 +66,7 @@ def list_tree(spark: SparkSession, root: str, recursive: bool = True) -> DataFra
 
 def with_content(listing: DataFrame, root: str) -> DataFrame:
     """Add each listed file's bytes as `content`; null if the file has gone or may not be read."""
-    root = _absolute(root)
+    root = qualified(listing.sparkSession, root)
 
     def read(system: fs.FileSystem, path: str) -> bytes | None:
         try:
@@ -74,7 +76,7 @@ def with_content(listing: DataFrame, root: str) -> DataFrame:
             return None
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, prefix = _open(root)
+        system, prefix = open_root(root)
         for batch in batches:
             contents, held = [], 0
             for done, path in enumerate(batch["relative_path"].to_pylist(), 1):

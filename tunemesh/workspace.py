@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 # A Parquet file is read in row groups, usually of this size, however small the scan's splits are.
 ROW_GROUP_BYTES = 128 << 20
+CONCURRENT_ACTIONS = 16
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -110,7 +111,7 @@ def task_count(spark: SparkSession, work: float, per_task: range) -> int:
 
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions together and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
