@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from tunemesh.functions.binary import bytes_to_text
 from tunemesh.functions.columns import ColumnLike, as_column, using
 
+# Unless told otherwise, the parser refuses strings of over 20 million characters, two minutes of CD audio.
+ANY_SIZE = dict.fromkeys(["maxStringLen", "maxNumLen"], str(2**31 - 1))
+# Room for the file's name and path, the field names and the broker's record header.
+ENVELOPE_BYTES = 64 << 10
+OTHER_THAN_STRING = r"(?s)\A(?:[-0-9][-+.0-9eE]*+|true|false|\[.*\]|\{.*\})\z"
 STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unread"}
 _HIGH, _LOW = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
 LONE_SURROGATE = rf"(?<!\\)((?:\\\\)*+)(?:{_HIGH}(?!{_LOW})|(?<!{_HIGH}){_LOW})"
@@ -22,10 +27,32 @@ def audio_payload(file_name: ColumnLike, content: ColumnLike) -> Column:
     return F.to_json(fields).cast("binary")
 
 
-def json_object(payload: ColumnLike, *fields: str) -> Column:
-    """The named fields as variants, or null unless the payload is valid UTF-8 holding exactly one JSON object.
+def largest_audio_message(file_bytes: int) -> int:
+    """The most that a file of this size can take as a message: JSON spells a control character in six bytes."""
+    return 6 * file_bytes + ENVELOPE_BYTES
+
+
+def json_object(payload: ColumnLike, **fields: str) -> Column:
+    """The fields, with the given types, or null unless the payload is valid UTF-8 holding exactly one JSON object.
+
+    A `variant` keeps a value's JSON type, where a typed schema would turn a number into a name. It cannot hold every
+    value, such as an object with a repeated key; that field and those after it are then null.
+    """
+    return F.coalesce(*(_whole_object(payload, fields, count) for count in range(len(fields), -1, -1)))
+
+
+def long_json_string(payload: ColumnLike, field: str, text: Column) -> Column:
+    """The `text` of a field that was read as a string, to escape the size limit of variants; null if it was not one.
+
+    Spark gives other values as their JSON, so a text that could be such a value is read again for its type.
+    """
+    exact = using(_whole_object(payload, {field: "variant"}, 1)[field], json_string)
+    return F.when(text.rlike(OTHER_THAN_STRING), exact).otherwise(text)
+
+
+def _whole_object(payload: ColumnLike, fields: dict[str, str], count: int) -> Column:
+    """A struct of the fields, of which the first `count` are read; null unless all of the payload is one object.
 
-    Variants keep each value's JSON type, where a typed schema would turn a number into a name.
     Spark stops reading after the first value, so the payload is parsed as the first of two list items. The second
     carries the payload's hash and is reached only if nothing trails the object.
     """
@@ -34,13 +61,16 @@ def json_object(payload: ColumnLike, *fields: str) -> Column:
     # Spark would decode half a surrogate pair as a question mark, which passes for a byte of audio.
     mended = F.when(text.contains(r"\ud") | text.contains(r"\uD"), F.regexp_replace(text, LONE_SURROGATE, "$1\ufffd"))
     wrapped = F.concat(F.lit('{"items":['), mended.otherwise(text), F.lit(',{"seal":"'), seal, F.lit('"}]}'))
-    item = ", ".join(f"{field}: variant" for field in fields)
-    parsed = F.from_json(wrapped, f"items array<struct<{item}, seal: string>>, unread string", STRICT_JSON)
+    read = list(fields)[:count]
+    item = "".join(f", {name}: {fields[name]}" for name in read)
+    parsed = F.from_json(wrapped, f"items array<struct<seal: string{item}>>, unread string", STRICT_JSON | ANY_SIZE)
 
     def unwrap(document: Column) -> Column:
         items = document["items"]
         is_whole = document["unread"].isNull() & (F.size(items) == 2) & (F.get(items, 1)["seal"] == seal)
-        return F.when(is_whole, F.get(items, 0))
+        first = F.get(items, 0)
+        values = ((first[name] if name in read else F.lit(None).cast(fields[name])).alias(name) for name in fields)
+        return F.when(is_whole & first.isNotNull(), F.struct(*values))
 
     return F.when(F.is_valid_utf8(text), using(parsed, unwrap))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tunemesh.functions.binary import text_to_bytes
 from tunemesh.functions.columns import computed_once, first_match
 from tunemesh.functions.numbers import is_finite
-from tunemesh.functions.payloads import json_number, json_object, json_string
+from tunemesh.functions.payloads import json_number, json_object, json_string, long_json_string
 
 
 def _with_reason(parsed: DataFrame, name: str, data: str) -> DataFrame:
@@ -27,14 +27,16 @@ def _only_number(array: Column) -> Column:
 
 def parse_feature_messages(messages: DataFrame) -> DataFrame:
     """Add `file`, `feature`, its one finite number, and `reason`. Only invalid messages keep their `msg_value`."""
-    parsed = messages.withColumn("payload", computed_once(json_object("msg_value", "file", "features")))
+    payload = json_object("msg_value", file="variant", features="variant")
+    parsed = messages.withColumn("payload", computed_once(payload))
     fields = {"file": json_string(F.col("payload.file")), "feature": _only_number(F.col("payload.features"))}
     return _with_reason(parsed.withColumns(fields), "file", "feature")
 
 
 def parse_audio_messages(messages: DataFrame) -> DataFrame:
     """Add `file_name`, the audio bytes as `content`, and `reason`. Only invalid messages keep their `msg_value`."""
-    parsed = messages.withColumn("payload", computed_once(json_object("msg_value", "file_name", "audio_data")))
-    texts = parsed.withColumn("text", computed_once(json_string(F.col("payload.audio_data"))))
+    payload = json_object("msg_value", file_name="variant", audio_data="string")
+    text = long_json_string("msg_value", "audio_data", F.col("payload.audio_data"))
+    texts = messages.withColumn("payload", computed_once(payload)).withColumn("text", computed_once(text))
     fields = {"file_name": json_string(F.col("payload.file_name")), "content": text_to_bytes("text")}
     return _with_reason(texts.withColumns(fields).drop("text"), "file_name", "content")
