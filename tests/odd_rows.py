@@ -191,6 +191,7 @@ def odd_tables() -> dict[str, list]:
     vectors = messages(_feature_payloads())
     return {
         "audio_files": [(path, START, content) for path, content in audio.items()],
+        "compressed_files": [(1, "a.bak", START, noisy_tone(30)), (2, "a.bak", START, b"")],
         "feature_docs": _documents(),
         "raw_tracks": tracks,
         "raw_artists": [
@@ -218,7 +219,7 @@ def odd_tables() -> dict[str, list]:
         "playlist_entries": [
             (1, 5, 2), (1, 5, 2), (1, 5, 3), (1, -1, HUGE), (1, 9, 2), (1, 7, None), (2, 0, 404), (3, 0, None)
         ],
-        "app_requests": [(number, START, None, *request) for number, request in enumerate(requests)],
+        "app_requests": [(n, at(2 * n), [None, 1, 1, 2][n % 4], *request) for n, request in enumerate(requests)],
     }
 
 

@@ -125,11 +125,16 @@ def test_a_callers_decoder_gets_what_pcm_refuses_and_may_fail(spark):
 
 def test_each_playable_file_either_decodes_or_is_rejected(spark, corpus):
     data_dir, clips = corpus
+    contents = {row["relative_path"]: row["content"] for row in table_rows(data_dir, "audio_files")}
+
+    def channels(path: str) -> int:
+        return contents[path][contents[path].index(b"fmt ") + 10]
+
     expected = [
-        (path, rate, len(x), len(x) / rate, float(np.abs(x).max()), float(np.sqrt(np.mean(x * x))))
+        (path, rate, channels(path), len(x), len(x) / rate, float(np.abs(x).max()), float(np.sqrt(np.mean(x * x))))
         for path, (x, rate) in clips.items()
     ]
-    assert_same_rows(audio_analysis.decode_audio(spark, data_dir).drop("channels"), expected)
+    assert_same_rows(audio_analysis.decode_audio(spark, data_dir), expected)
     playable = {
         row["relative_path"]
         for row in table_rows(data_dir, "audio_files")
