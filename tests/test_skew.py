@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql, tuples
-from tunemesh.operators import graph, joins, ordering
+from tunemesh.operators import graph, joins, line_search, ordering
 from tunemesh.operators.hierarchy import ancestry
-from tunemesh.plans import catalog, listening, recommend
+from tunemesh.plans import catalog, hashing, listening, recommend
 from tunemesh.plans.listening_sql import TRANSITION_COUNTS
 from tunemesh.workspace import literal_table
 
@@ -75,6 +75,24 @@ def test_a_group_cut_into_ranges_keeps_its_order(spark, monkeypatch, wrap):
     assert_same_rows(ordering.with_adjacent(table, "owner", ["at", "item"], wrap), expected)
 
 
+def largest_cell_share(line: line_search.NumberLine) -> float:
+    sizes = [size for _, size in tuples(line.stops.groupBy("cell").count())]
+    return max(sizes) / sum(sizes)
+
+
+def test_an_outlying_mean_does_not_crowd_the_others_into_one_cell(spark):
+    points = spark.range(60_000).selectExpr("id", "if(id = 0, 1D, round(0.004 + id / 1e8, 9)) AS at")
+    assert largest_cell_share(line_search.NumberLine.of(points, "id", "at", 5, 60_000)) < 0.05
+
+
+def test_a_hot_hash_bucket_is_spread_over_cells(spark, samples, monkeypatch):
+    lay_out, lines = line_search.NumberLine.of, []
+    monkeypatch.setattr(line_search, "SHORT_LINE_POINTS", 0)
+    monkeypatch.setattr(line_search.NumberLine, "of", lambda *arguments: lines.append(lay_out(*arguments)) or lines[-1])
+    hashing.lsh_neighbors(spark, str(samples / "sf0.1"), bucket_length=0.9)
+    assert largest_cell_share(*lines) < 0.05
+
+
 def test_deep_chains_and_long_cycles_resolve_without_broadcasts(spark, no_broadcasts):
     chain, cycle = {n: n - 1 for n in range(1, 20)}, {100 + n: 100 + (n + 1) % 11 for n in range(11)}
     parents = {0: None, 200: 105, 300: 999} | chain | cycle

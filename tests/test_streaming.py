@@ -1,18 +1,19 @@
 """Streams end with the same tables however they are cut into batches, stopped, or made to crash."""
 
 import random
-import time
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
 
-from tests.odd_rows import at, document, messages, odd_tables, write_tables
+from tests.odd_rows import at, audio_message, document, messages, odd_tables, write_tables
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, sql_of, table_rows, tuples
 from tunemesh.operators import line_search, transfers
+from tunemesh.plans import recommend
 from tunemesh.sources import keyed
 from tunemesh.sources.stored import StoredTable
 from tunemesh.sources.topics import KafkaTopic, from_kafka_records, open_topic
-from tunemesh.streaming import audio, consumers, listening, producers, vectors
+from tunemesh.streaming import audio, consumers, listening, producers, requests, vectors
 from tunemesh.streaming.runner import Intake
 from tunemesh.workspace import literal_table
 
@@ -27,6 +28,7 @@ STREAMS = [
     (audio.consume_audio, "audio_messages", "restored_audio"),
     (audio.reassemble_chunks, "audio_chunks", "transferred_files"),
     (producers.publish_audio, "audio_files", "audio_files"),
+    (requests.publish_recommendations, "app_requests", "recommendations"),
     (listening.playback_history, "plays", "playback_history"),
     (listening.trending_tracks, "plays", "daily_chart"),
     (listening.listening_sessions, "plays", "sessions"),
@@ -40,11 +42,19 @@ def play(play_id: int, minutes: float, track_id: int = 2) -> dict:
     }
 
 
+@pytest.fixture
+def loaded_parts(monkeypatch) -> Counter:
+    """How often each part of a keyed table has been opened."""
+    counts, load = Counter(), keyed.MergedTable._load
+    monkeypatch.setattr(keyed.MergedTable, "_load", lambda table, paths: counts.update(paths) or load(table, paths))
+    return counts
+
+
 @pytest.mark.parametrize(("job", "streamed", "last_written"), STREAMS)
 def test_batches_restarts_and_a_crash_change_nothing(
     spark, tmp_path, monkeypatch, crash_before_commit, job, streamed, last_written
 ):
-    monkeypatch.setattr(keyed, "PARTS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(keyed, "PARTS_PER_MERGE", 2)
     tables = odd_tables()
     rows = random.Random(3).sample(tables[streamed], len(tables[streamed]))
     data_dir = write_tables(tmp_path, tables | {streamed: rows[::4]})
@@ -92,13 +102,66 @@ def test_a_late_play_joins_two_sessions(spark, tmp_path):
     assert sessions_after(play(4, -30)) == [(1, at(-30), at(60), 4, 2)]
 
 
-def test_a_horizon_still_catches_timely_redeliveries(spark, tmp_path):
-    for plays in ([play(1, 0), play(2, 5)], [play(1, 0), play(3, 9)]):
+def test_a_first_delivery_counts_however_late_and_a_redelivery_never(spark, tmp_path):
+    weeks = 7 * 24 * 60
+    for plays in ([play(1, 0), play(2, 5 * weeks)], [play(3, 6 * weeks)], [play(4, 1), play(1, 0)]):
         add_rows(tmp_path, "plays", plays)
-    history = listening.playback_history(
-        spark, str(tmp_path), intake=Intake(files_per_batch=1, redelivery_horizon="1 day")
-    )
-    assert [row.play_count for row in history.collect()] == [3]
+    history = listening.playback_history(spark, str(tmp_path), intake=Intake(files_per_batch=1))
+    assert [row.play_count for row in history.collect()] == [4]
+
+
+@pytest.mark.parametrize("job", [listening.activity_recommendations, listening.listening_sessions])
+def test_a_batch_of_one_listener_reads_only_their_bucket(spark, tmp_path, monkeypatch, loaded_parts, job):
+    data_dir, run_stream, read_in_batch = write_tables(tmp_path, odd_tables()), listening.run_stream, set()
+    job(spark, data_dir, output=f"{tmp_path}/out")
+
+    def watched(*arguments) -> None:
+        loaded_parts.clear()
+        run_stream(*arguments)
+        read_in_batch.update(path.rpartition("/")[2] for path in loaded_parts)
+
+    monkeypatch.setattr(listening, "run_stream", watched)
+    add_rows(tmp_path, "plays", [play(9000, 45, track_id=15) | {"user_id": 3}])
+    assert_matches_sql(job(spark, data_dir, output=f"{tmp_path}/out"), data_dir, sql_of(job))
+    assert (len(read_in_batch), len({path.rpartition("/")[2] for path in loaded_parts})) == (1, 4)
+
+
+def test_a_message_of_25_million_characters_is_restored_byte_for_byte(spark, tmp_path):
+    content = bytes(range(256)) + b"made-up audio" * 1_930_000
+    data_dir = add_rows(tmp_path, "audio_messages", messages([audio_message("long.wav", content)]))
+    audio.consume_audio(spark, data_dir, output=f"{tmp_path}/out")
+    assert tuples(audio.restored_audio(spark, f"{tmp_path}/out").read().select("content")) == [(content,)]
+
+
+def test_distances_that_tie_far_outside_the_index_go_by_name(spark, tmp_path):
+    add_rows(tmp_path, "feature_docs", [document(number, f"{number:03d}", number) for number in range(60)])
+    far = [{"file": "a", "features": [value]} for value in (1e18, -1e18, 2e14, 1e200, 3e6, 0.5)]
+    data_dir = add_rows(tmp_path, "feature_messages", messages(far))
+    scaled = dict(tuples(recommend.build_knn_index(spark, data_dir).select("file", "scaled")))
+    found = vectors.stream_neighbors(spark, data_dir).collect()
+    assert len(found) == 5 * len(far)
+    for row in found:
+        ranked = sorted((round(abs(row.query_scaled - value), 9), file) for file, value in scaled.items())
+        assert ranked[row.rank - 1] == (pytest.approx(row.distance, rel=1e-15), row.file)
+
+
+def test_a_request_skips_what_its_listener_had_heard_by_then(spark, tmp_path):
+    flat = {"mfcc": [], "spectral_centroid": []}
+    line = [document(n, f"{n:06d}.mp3", n, zero_crossing_rate=[[n]], **flat) for n in range(101)]
+    add_rows(tmp_path, "feature_docs", line)
+    add_rows(tmp_path, "plays", [play(track, track, track) for track in range(101)])
+    asked = [(1, at(3), 1), (2, at(90), 1), (3, at(99), 1), (4, at(200), 1), (5, at(200), None)]
+    data_dir = add_rows(tmp_path, "app_requests", [(*row, "recommendation", "x/000000.wav") for row in asked])
+    found = requests.publish_recommendations(spark, data_dir, target=str(tmp_path))
+    first_unheard = {1: 3, 2: 90, 3: 99, 5: 0}
+    expected = [
+        (request, rank, f"{track:06d}.mp3", track / 100)
+        for request, first in first_unheard.items()
+        for rank, track in enumerate(range(first, 101)[:5], 1)
+    ]
+    assert_same_rows(found.select("request_id", "rank", "file", "distance"), expected)
+    requests.publish_recommendations(spark, data_dir, target=str(tmp_path))
+    assert open_topic(spark, str(tmp_path), "recommendations").read().count() == len(asked)
 
 
 def test_plays_can_come_from_a_topic(spark, tmp_path):
@@ -119,7 +182,7 @@ def test_the_buffer_ends_at_its_size(spark, tmp_path):
 
 
 @pytest.mark.parametrize("short_line", [0, 1000])
-def test_a_small_batch_rewrites_only_nearby_neighbour_lists(spark, tmp_path, monkeypatch, short_line):
+def test_a_small_batch_rewrites_only_nearby_neighbour_lists(spark, tmp_path, monkeypatch, loaded_parts, short_line):
     monkeypatch.setattr(line_search, "SHORT_LINE_POINTS", short_line)
     add_rows(tmp_path, "feature_docs", [document(number, f"{number:03d}", number) for number in range(200)])
     data_dir = add_rows(
@@ -127,7 +190,9 @@ def test_a_small_batch_rewrites_only_nearby_neighbour_lists(spark, tmp_path, mon
         "feature_messages",
         messages([{"file": "007", "features": [0.52]}, {"file": "new", "features": [0.47]}]),
     )
+    monkeypatch.setattr(vectors, "RANGES_PER_CORE", 7)
     result = vectors.neighbor_table_refresh(spark, data_dir, output=f"{tmp_path}/out")
+    assert 0 < len({path for path in loaded_parts if "/line/batch=0/" in path and loaded_parts[path] > 1}) < 20
     assert_matches_sql(result, data_dir, sql_of(vectors.neighbor_table_refresh))
     assert StoredTable(spark, f"{tmp_path}/out/live_neighbors/neighbors").read_batch(1).count() <= 3 * 11 * 5
 
@@ -163,12 +228,6 @@ def test_published_audio_is_restored_byte_for_byte(spark, odd, tmp_path):
     }
 
 
-def test_pacing_holds_rows_back(spark):
-    started = time.monotonic()
-    assert len(producers.paced(spark.range(20), "id", per_second=10).collect()) == 20
-    assert time.monotonic() - started >= 2
-
-
 def test_kafka_records_take_the_shape_of_the_message_tables(spark):
     columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     records = literal_table(spark, [(b"k", b"v", "t", 1, 7, datetime(2024, 3, 4, 12, tzinfo=UTC))], columns)

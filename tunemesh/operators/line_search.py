@@ -4,27 +4,37 @@ Values have nine decimals. A *stop* is one distinct value with its `k` smallest
 so any number of copies shrinks to one row. A query's answer lies within `k` stops on either side of it, so sorting
 the queries in among the stops finds it.
 
-A long line is cut into fixed *cells* that are sorted separately, and each cell is lent the outermost stops, the
-*rim*, of the cells around it. Between 0 and 1 there are 694 cells of at most two million stops each, whatever the
-data. A short line is cheaper to copy to each task than to cut.
+A long line is cut at quantiles of its stops into *cells* that are sorted separately, so outliers and crowded
+stretches do not unbalance them. Each cell is lent the outermost stops, the *rim*, of the cells around it. A short line
+is cheaper to copy to each task than to cut.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemesh.functions.columns import range_number
 from tunemesh.functions.numbers import snapped_sql
 from tunemesh.operators.joins import lookup
 from tunemesh.operators.ranking import top_k
-from tunemesh.workspace import input_sizes, materialize
+from tunemesh.workspace import input_sizes, materialize, task_count
 
 SHORT_LINE_POINTS = 50_000
 QUERY_BYTES_PER_LANE = 64 << 10
-# Cells widen with the logarithm of the value, so all doubles together have under 1.5 million. That bounds
-# the list of cells, which is ordered in one task and broadcast.
-CELL = "floor(signum(value) * log1p(abs(value)) * 1000) AS cell"
+TASK_POINTS = range(1_000, 2_000_000)
+CELLS_PER_TASK = 8
+# Bounds the list of cells, which goes into the plan, is ordered in one task, and is broadcast.
+CELL_LIMIT = 20_000
+# From here on a double cannot hold nine decimals of a distance, and far more than `k` stops may tie.
+FAR = 2.0**21
+
+
+def quantile_borders(values: DataFrame, ranges: int) -> list[float]:
+    """Sorted borders that cut the column `value` into at most so many ranges of about as many rows."""
+    shares = [part / ranges for part in range(1, ranges)]
+    return sorted(set(values.approxQuantile("value", shares, 0.1 / ranges))) if shares else []
 
 
 def _with_nearby(marks: DataFrame, item: str, partition: str, order: str, k: int) -> DataFrame:
@@ -41,20 +51,23 @@ class NumberLine:
     stops: DataFrame
     rims: DataFrame | None
     k: int
+    cell: Column | None = None
 
     @classmethod
-    def of(cls, points: DataFrame, key: str, value: str, k: int, size: int, reusable: bool = False) -> "NumberLine":
-        """Lay out `size` points with distinct keys. A long, `reusable` line is computed now, for many searches."""
+    def of(cls, points: DataFrame, key: str, value: str, k: int, size: int) -> "NumberLine":
+        """Lay out `size` points with distinct keys. A long line is computed now, for any number of searches."""
         leading = top_k(points.selectExpr(f"{key} AS id", f"{value} AS value"), ["value"], ["id"], k)
         grouped = leading.groupBy("value").agg(F.expr("collect_list(id) AS ids"))
-        stops = grouped.selectExpr(CELL, "value", "struct(value, ids) AS stop")
+        stops = grouped.selectExpr("value", "struct(value, ids) AS stop")
         if size <= SHORT_LINE_POINTS:
             return cls(stops, None, k)
-        keep = materialize if reusable else lambda rows: rows
-        stops, in_cell = keep(stops), "OVER (PARTITION BY cell ORDER BY value)"
+        stops = materialize(stops)
+        cells = min(CELLS_PER_TASK * task_count(points.sparkSession, size, TASK_POINTS), CELL_LIMIT)
+        cell = range_number("value", quantile_borders(stops, cells))
+        stops, in_cell = stops.withColumn("cell", cell), "OVER (PARTITION BY cell ORDER BY value)"
         is_outer = f"lag(value, {k}) {in_cell} IS NULL OR lead(value, {k}) {in_cell} IS NULL AS is_outer"
         outer = stops.selectExpr("*", is_outer).where("is_outer")
-        return cls(stops, keep(outer.groupBy("cell").agg(F.expr("collect_list(stop) AS rim"))), k)
+        return cls(stops, materialize(outer.groupBy("cell").agg(F.expr("collect_list(stop) AS rim"))), k, cell)
 
     def _in_lanes(self, queries: DataFrame, value: str) -> DataFrame:
         cores = queries.sparkSession.sparkContext.defaultParallelism
@@ -67,13 +80,13 @@ class NumberLine:
         return _with_nearby(marks, "stop", "PARTITION BY lane", "value", self.k)
 
     def _in_cells(self, queries: DataFrame, value: str) -> DataFrame:
-        probes = queries.selectExpr(f"{value} AS value").distinct().selectExpr(CELL, "value")
+        probes = queries.selectExpr(f"{value} AS value").distinct().withColumn("cell", self.cell)
         probed = probes.select("cell").distinct()
         cells = _with_nearby(self.rims.unionByName(probed, allowMissingColumns=True), "rim", "", "cell", self.k)
         lent = (
             cells.selectExpr("cell AS borrower", "explode(flatten(nearby)) AS stop")
             .selectExpr("*", "stop.value")
-            .selectExpr("*", CELL)
+            .withColumn("cell", self.cell)
             .where("cell != borrower")
             .selectExpr("borrower AS cell", "value", "stop")
         )
@@ -90,7 +103,7 @@ class NumberLine:
     def nearest(self, queries: DataFrame, value: str, key: str) -> DataFrame:
         """Each query row once per neighbour, with `rank`, the neighbour's id in column `key`, and `distance`.
 
-        Neighbours are ordered by distance, then id.
+        Neighbours are ordered by distance, then id. Queries must be nearer than FAR to the points.
         """
         entry = f"struct({snapped_sql('abs(near.value - value)')} AS distance, near_id AS id)"
         entries = f"flatten(transform(nearby, near -> transform(near.ids, near_id -> {entry})))"

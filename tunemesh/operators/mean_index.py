@@ -1,6 +1,8 @@
 """The exact search index: one number per track, min-max scaled over the corpus."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +10,15 @@ from pyspark.sql import functions as F
 from tunemesh.functions.columns import ColumnLike, as_column
 from tunemesh.functions.numbers import min_max
 from tunemesh.operators.joins import lookup
-from tunemesh.operators.line_search import NumberLine, line_neighbors
+from tunemesh.operators.line_search import FAR, NumberLine, line_neighbors
 from tunemesh.operators.ranking import top_k
+from tunemesh.operators.vector_search import VectorIndex
 from tunemesh.sources.stored import load_model, save_model
 from tunemesh.workspace import materialize_measured
 
+# Seen from this far or further, all scaled means are equally distant.
+ALL_TIE = 1e20
+
 
 @dataclass(frozen=True)
 class MeanIndex:
@@ -44,7 +50,7 @@ class MeanIndex:
         return cls(saved.table("means"), **saved.settings)
 
     def save(self, path: str) -> None:
-        settings = {name: value for name, value in vars(self).items() if name != "means"}
+        settings = {name: value for name, value in vars(self).items() if name not in ("means", "line")}
         save_model(self.means.sparkSession, path, settings, means=self.means)
 
     def bounds(self) -> dict[str, Column]:
@@ -58,26 +64,46 @@ class MeanIndex:
         """The indexed rows with their `scaled` mean."""
         return self.means.withColumn("scaled", self.scale("mean"))
 
-    def line(self, k: int, reusable: bool = False) -> NumberLine:
-        return NumberLine.of(self.vectors(), "file", "scaled", k, self.size, reusable)
+    @cached_property
+    def line(self) -> Callable[[int], NumberLine]:
+        """The scaled means laid out for up to so many neighbours. Each layout is made once."""
+        return cache(lambda k: NumberLine.of(self.vectors(), "file", "scaled", k, self.size))
+
+    def nearest(self, queries: DataFrame, value: str, k: int) -> DataFrame:
+        """Each query row once per neighbour of its scaled `value`, however far out: rank, file and distance."""
+        is_far = F.abs(value) >= FAR
+        found, outliers = self.line(k).nearest(queries.where(~is_far), value, "file"), queries.where(is_far)
+        if outliers.isEmpty():
+            return found
+        # Sorting cannot find the smallest names among that many ties, but the search for vectors does.
+        clamped = F.array(F.greatest(F.least(value, F.lit(ALL_TIE)), F.lit(-ALL_TIE))).alias("vector")
+        asked = outliers.select(F.col(value).alias("query_id"), clamped).distinct()
+        points = self.vectors().selectExpr("file AS id", "array(scaled) AS vector")
+        best = VectorIndex.build(points, depth=k, size=self.size).nearest(asked, k)
+        distance = f"if(abs(query_id) < {ALL_TIE}, cost, abs(query_id)) AS distance"
+        answers = best.selectExpr(f"query_id AS {value}", "rank", "id AS file", distance)
+        return found.unionByName(lookup(outliers, answers, [value]))
 
     def all_neighbors(self, k: int) -> DataFrame:
         """query_file, rank, file and distance for every indexed file, itself included."""
         return line_neighbors(self.vectors(), "file", "scaled", k, self.size)
 
-    def search(self, queries: DataFrame, k: int, include_self: bool = True, fallback: bool = True) -> DataFrame:
-        """Answer rows that name a `query_file`, adding is_fallback, rank, file and distance.
+    def seeds(self, queries: DataFrame, fallback: bool = True) -> DataFrame:
+        """Add the `scaled` mean of each row's `query_file`, and is_fallback.
 
-        An unknown file is replaced by the first indexed one if `fallback` is set, and gets no answer otherwise.
+        An unknown file is replaced by the first indexed one if `fallback` is set; otherwise its row is dropped.
         """
         known = lookup(queries, self.vectors().selectExpr("file AS query_file", "scaled"), ["query_file"], "left")
         seeds = known.withColumn("is_fallback", F.col("scaled").isNull())
-        if fallback:
-            first = self.scale(F.lit(self.first_mean).cast("double"))
-            replaced = F.when(F.col("is_fallback"), self.first_file).otherwise(F.col("query_file"))
-            seeds = seeds.withColumns({"query_file": replaced, "scaled": F.coalesce("scaled", first)})
-        else:
-            seeds = seeds.where("NOT is_fallback")
+        if not fallback:
+            return seeds.where("NOT is_fallback")
+        first = self.scale(F.lit(self.first_mean).cast("double"))
+        replaced = F.when(F.col("is_fallback"), self.first_file).otherwise(F.col("query_file"))
+        return seeds.withColumns({"query_file": replaced, "scaled": F.coalesce("scaled", first)})
+
+    def search(self, queries: DataFrame, k: int, include_self: bool = True, fallback: bool = True) -> DataFrame:
+        """Answer the `seeds` of rows that name a `query_file`, adding is_fallback, rank, file and distance."""
+        seeds = self.seeds(queries, fallback)
         if include_self:
             return self.line(k).nearest(seeds, "scaled", "file").drop("scaled")
         found = self.line(k + 1).nearest(seeds.select("query_file", "scaled").distinct(), "scaled", "file")

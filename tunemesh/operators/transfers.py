@@ -5,7 +5,9 @@ from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,19 +51,28 @@ def transfer_states(pieces: DataFrame) -> DataFrame:
     return counted.withColumn("is_complete", F.expr("expected > 0 AND received = expected"))
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+    """The joined chunks of each run of one transfer in each batch."""
+    for batch in filter(len, batches):
+        ids = batch["transfer_id"].to_numpy()
+        starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+        runs = pa.ListArray.from_arrays(np.append(starts, len(ids)), batch["chunk"])
+        joined = pc.binary_join(runs, pa.scalar(b"", batch["chunk"].type))
+        yield from zip(ids[starts].tolist(), joined.to_pylist(), strict=True)
+
+
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    for transfer_id, pieces in groupby(rows, itemgetter(0)):
-        digest, size = hashlib.sha256(), 0
-        part = {"transfer_id": transfer_id, "part_no": 0, "content": bytearray()}
-        for _, chunk in pieces:
-            if len(part["content"]) >= PART_BYTES:
-                yield part
-                part = part | {"part_no": part["part_no"] + 1, "content": bytearray()}
-            part["content"] += chunk
-            digest.update(chunk)
-            size += len(chunk)
-        yield part | {"size_bytes": size, "sha256": digest.hexdigest()}
+    for transfer_id, runs in groupby(_runs(batches), itemgetter(0)):
+        digest, size, number, held = hashlib.sha256(), 0, 0, bytearray()
+        for _, run in runs:
+            digest.update(run)
+            size += len(run)
+            held += run
+            while len(held) > PART_BYTES:
+                yield {"transfer_id": transfer_id, "part_no": number, "content": held[:PART_BYTES]}
+                number, held = number + 1, held[PART_BYTES:]
+        summary = {"size_bytes": size, "sha256": digest.hexdigest()}
+        yield {"transfer_id": transfer_id, "part_no": number, "content": held} | summary
 
 
 def _join_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

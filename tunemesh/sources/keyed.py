@@ -1,57 +1,158 @@
-"""Upserts on plain Parquet: append the change, combine rows per key when reading, and compact now and then.
+"""Upserts on plain Parquet: append the change, combine rows per key when reading, and merge small parts now and then.
 
-Between compactions, an upsert writes only its own batch.
+Rows are kept in buckets of their key. A batch writes only its own rows and reads only the buckets of its keys. Parts
+of a bucket are merged only with parts of their own generation, so a row is rewritten a logarithmic number of times.
 """
 
 import math
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunemesh.operators.joins import lookup
 from tunemesh.operators.ranking import first_per_key
-from tunemesh.sources.stored import StoredTable
+from tunemesh.sources.filesystem import Folder, escape_glob
+from tunemesh.sources.stored import consume, staging_folder
+from tunemesh.workspace import literal_table
 
-PARTS_BEFORE_COMPACTION = 16
+PARTS_PER_MERGE = 8
+MANIFEST = "_parts.json"
+# From the number of buckets to a row's bucket.
+Bucketing = Callable[[int], Column]
+
+
+def by_hash(column: str) -> Bucketing:
+    return lambda buckets: F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+
+
+def _due(generations: list[int]) -> tuple[int, int]:
+    """How many of a bucket's newest parts to merge, and the generation of the result."""
+    count = generation = 0
+    while generations.count(generation) + bool(count) >= PARTS_PER_MERGE:
+        count, generation = count + generations.count(generation), generation + 1
+    return count, generation
 
 
 class MergedTable:
     """A table with one row per key, where `combine` reduces any rows of the schema to one per key.
 
     `combine` must give the same result however its input is split and ordered, as sums, extremes and
-    "highest version wins" do.
+    "highest version wins" do. A new table gets one bucket per core and keeps that number. Every commit is a renamed
+    folder whose manifest lists the live parts of all buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]):
-        self.stored = StoredTable(spark, path, StructType.fromDDL(schema))
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        bucketing: Bucketing | None = None,
+    ):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.schema = StructType.fromDDL(schema)
         self.combine = combine
+        self.bucketing = bucketing
+
+    def _commits(self) -> list[tuple[int, str]]:
+        found = (re.fullmatch(r"(?:batch|merge)=(\d+)", name) for name in self.folder.names())
+        return sorted((int(name[1]), name[0]) for name in found if name)
+
+    def _manifest(self, before: float = math.inf) -> dict:
+        earlier = [name for number, name in self._commits() if number < before]
+        if not earlier:
+            return {"batch": -1, "buckets": self.spark.sparkContext.defaultParallelism, "parts": {}}
+        return self.folder.read_json(f"{earlier[-1]}/{MANIFEST}")
+
+    def _paths(self, parts: dict[str, list]) -> list[str]:
+        return [self.folder.child(f"{commit}/{bucket}") for bucket, own in parts.items() for commit, _ in own]
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return literal_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(escape_glob, paths))
+
+    def _commit(self, rows: DataFrame, name: str, manifest: dict, generations: dict[str, int]) -> None:
+        """Write rows as the newest part of their buckets, and add them to the manifest."""
+        staging = staging_folder(self.folder)
+        if self.bucketing is None:
+            placed = rows.withColumn("bucket", F.lit(0))
+        else:
+            # Rebalancing gathers each bucket's rows in few files, but lets several tasks write a hot one.
+            placed = rows.withColumn("bucket", self.bucketing(manifest["buckets"])).hint("rebalance", "bucket")
+        placed.write.parquet(staging.path, partitionBy="bucket")
+        for bucket in staging.names():
+            if bucket.startswith("bucket="):
+                manifest["parts"].setdefault(bucket, []).append((name, generations.get(bucket, 0)))
+        staging.write_json(MANIFEST, manifest)
+        self.folder.adopt(staging.path, name)
+
+    def _merge(self, manifest: dict) -> None:
+        merging, generations = {}, {}
+        for bucket, parts in manifest["parts"].items():
+            count, generations[bucket] = _due([generation for _, generation in parts])
+            merging[bucket] = [parts.pop() for _ in range(count)]
+        if paths := self._paths(merging):
+            self._commit(self.combine(self._load(paths)), f"merge={manifest['batch']}", manifest, generations)
+
+    def _written(self, commit: str) -> list[str]:
+        folder = Folder(self.spark, self.folder.child(commit))
+        return [folder.child(name) for name in folder.names() if name.startswith("bucket=")]
+
+    def is_new(self) -> bool:
+        return not self._commits()
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, has_distinct_keys: bool = False) -> DataFrame:
         """Merge rows in, at most once per `batch_id`, and return the change as stored. Missing columns are null."""
-        batch_id = self.stored.next_batch() if batch_id is None else batch_id
-        rows = rows.to(self.stored.schema)
-        self.stored.append(rows if has_distinct_keys else self.combine(rows), batch_id)
-        if len(self.stored.parts()) > PARTS_BEFORE_COMPACTION:
-            self.stored.replace(self.read(), self.stored.next_batch() - 1)
-        return self.stored.read_batch(batch_id)
-
-    def read(self, matching: DataFrame | None = None, before: float = math.inf) -> DataFrame:
-        """The rows now or `before` a batch; with `matching`, distinct values of key columns, only those rows."""
-        parts = self.stored.parts(before)
-        rows = self.stored.read(parts)
+        manifest, rows = self._manifest(), rows.to(self.schema)
+        batch_id = manifest["batch"] + 1 if batch_id is None else batch_id
+        if batch_id > manifest["batch"]:
+            manifest["batch"] = batch_id
+            self._commit(rows if has_distinct_keys else self.combine(rows), f"batch={batch_id}", manifest, {})
+            self._merge(manifest)
+        else:
+            consume(rows)
+        return self._load(self._written(f"batch={batch_id}"))
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets in which rows with these key columns lie."""
+        return rows.agg(F.collect_set(self.bucketing(self._manifest()["buckets"]))).first()[0]
+
+    def read(
+        self, matching: DataFrame | None = None, before: float = math.inf, buckets: Iterable[int] | None = None
+    ) -> DataFrame:
+        """The rows now or `before` a batch: all, those of some `buckets`, or those `matching` distinct key values."""
+        parts = self._manifest(before)["parts"]
+        if buckets is None and matching is not None and self.bucketing and parts:
+            buckets = self.buckets_of(matching)
+        if buckets is not None:
+            parts = {name: parts[name] for bucket in buckets if (name := f"bucket={bucket}") in parts}
+        rows = self._load(self._paths(parts))
         if matching is not None and parts:
-            rows = lookup(rows, matching, matching.columns, "semi")
-        return self.combine(rows) if len(parts) > 1 else rows
+            rows = lookup(rows, matching, matching.columns, "semi").select(*rows.columns)
+        return self.combine(rows) if any(len(own) > 1 for own in parts.values()) else rows
+
+    def superseded(self) -> list[str]:
+        """Paths that merges have replaced and that a replay of the last batch cannot need, for a retention job."""
+        now = self._manifest()
+        needed = {*self._paths(now["parts"]), *self._paths(self._manifest(now["batch"])["parts"])}
+        written = (path for number, name in self._commits() if number < now["batch"] for path in self._written(name))
+        return sorted(set(written) - needed)
 
 
 class UpdatedTable:
     """A table in which the latest batch that wrote or removed a key decides."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], bucketing: Bucketing | None = None
+    ):
         self.keys = list(keys)
-        self.merged = MergedTable(spark, path, f"{schema}, batch_id bigint, is_removed boolean", self._latest)
+        versions = f"{schema}, batch_id bigint, is_removed boolean"
+        self.merged = MergedTable(spark, path, versions, self._latest, bucketing)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, [F.desc("batch_id"), "is_removed"])
@@ -66,10 +167,10 @@ class UpdatedTable:
         return _kept(self.merged.upsert(numbered, batch_id, has_distinct_keys=replacing is None))
 
     def is_new(self) -> bool:
-        return not self.merged.stored.parts()
+        return self.merged.is_new()
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        return _kept(self.merged.read(matching))
+    def read(self, matching: DataFrame | None = None, buckets: Iterable[int] | None = None) -> DataFrame:
+        return _kept(self.merged.read(matching, buckets=buckets))
 
 
 def _kept(rows: DataFrame) -> DataFrame:

@@ -21,11 +21,11 @@ from tunemesh.operators.transfers import (
 )
 from tunemesh.schemas import MESSAGE_KEY
 from tunemesh.sources.feature_store import FeatureStore
-from tunemesh.sources.keyed import MergedTable, UpdatedTable
-from tunemesh.sources.stored import StoredTable
+from tunemesh.sources.keyed import MergedTable, UpdatedTable, by_hash
+from tunemesh.sources.stored import Commit, StoredTable
 from tunemesh.sources.tables import stream_table
 from tunemesh.streaming.consumers import ENVELOPE, REJECTS, invalid_messages, latest_message
-from tunemesh.streaming.runner import Batching, Intake, message_stream, run_stream
+from tunemesh.streaming.runner import Batching, Intake, message_stream, run_stream, stream_id
 from tunemesh.workspace import cached, materialize, scratch_folder
 
 
@@ -69,10 +69,12 @@ def stream_extract_features(
 ) -> DataFrame:
     """Append a feature document to `feature_docs` for each audio message as it arrives.
 
-    Invalid and undecodable messages go to `feature_rejects`.
+    Invalid and undecodable messages go to `feature_rejects`. Other jobs may append to the same store; only this
+    stream's documents are returned.
     """
     output = output or scratch_folder(spark, "stream-extraction")
-    store = FeatureStore(spark, output, origin="msg_partition int, msg_offset bigint")
+    store, checkpoint = FeatureStore(spark, output), f"{output}/checkpoints/message_extraction"
+    store.require(analysis)
     messages = parse_audio_messages(message_stream(spark, data_dir, "audio_messages", intake))
     files = messages.selectExpr(
         *MESSAGE_KEY, "file_name AS file", "reason AS fault", "if(reason IS NULL, content, NULL) AS content"
@@ -81,16 +83,21 @@ def stream_extract_features(
         "reason": F.coalesce("fault", "reason"),
         "detail": F.expr("if(fault IS NULL, detail, 'not a valid audio message')"),
     }
-    results = feature_matrices(files, analysis, decoder).withColumns(explained).drop("fault")
-    run_stream(results, store.append, f"{output}/checkpoints/message_extraction", intake)
-    return store.documents.read().select(
+    results = feature_matrices(files, analysis, decoder).withColumns(explained).drop("fault", "is_pcm")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        store.append(batch, Commit(stream_id(spark, checkpoint), batch_id))
+
+    run_stream(results, append, checkpoint, intake)
+    return store.documents.read().where(F.col("writer") == stream_id(spark, checkpoint)).select(
         *MESSAGE_KEY, "file", frame_count("mfcc").cast("bigint").alias("frames"), overall_mean(stacked()).alias("mean")
     )
 
 
 def transferred_files(spark: SparkSession, output: str) -> UpdatedTable:
     """The table in which `reassemble_chunks` keeps the `content` of each completed file, by part_no."""
-    return UpdatedTable(spark, f"{output}/transferred_files", PART_COLUMNS, ["transfer_id", "part_no"])
+    keys = ["transfer_id", "part_no"]
+    return UpdatedTable(spark, f"{output}/transferred_files", PART_COLUMNS, keys, by_hash("transfer_id"))
 
 
 def reassemble_chunks(
@@ -102,7 +109,7 @@ def reassemble_chunks(
     `transferred_files`. Each batch rebuilds only the `transfers` that it mentions.
     """
     output = output or scratch_folder(spark, "reassembly")
-    pieces = MergedTable(spark, f"{output}/transfer_pieces", PIECE_COLUMNS, best_pieces)
+    pieces = MergedTable(spark, f"{output}/transfer_pieces", PIECE_COLUMNS, best_pieces, by_hash("transfer_id"))
     states = UpdatedTable(spark, f"{output}/transfers", STATE_COLUMNS, ["transfer_id"])
     files = transferred_files(spark, output)
 

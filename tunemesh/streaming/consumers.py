@@ -1,6 +1,7 @@
 """Landing the topics as tables, each message exactly once, with invalid messages set aside."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tunemesh.schemas import MESSAGE_ORDER, MESSAGES
 from tunemesh.sources.stored import StoredTable, append_routed
 from tunemesh.sources.tables import read_table
 from tunemesh.sources.topics import FEATURE_TOPIC
-from tunemesh.streaming.runner import Intake, message_stream, run_stream
+from tunemesh.streaming.runner import Intake, deliveries, each_message_once, message_stream, run_stream
 from tunemesh.workspace import concurrently, scratch_folder
 
 ENVELOPE = "msg_partition int, msg_offset bigint, appended_at timestamp_ntz"
@@ -65,15 +66,23 @@ def consume_features(
 
 
 def stream_rejects(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, intake: Intake = Intake()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    audio_topic: str | None = None,
+    intake: Intake = Intake(),
 ) -> DataFrame:
-    """Watch both topics and keep each invalid message, with its bytes and a reason, in `rejected_<source>`."""
+    """Watch both topics and keep each invalid message, with its bytes and a reason, in `rejected_<source>`.
+
+    `topic` names the feature topic and `audio_topic` the other. Valid messages are neither shuffled nor remembered.
+    """
     output = output or scratch_folder(spark, "stream-rejects")
 
-    def watch(source: str, table: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def watch(source: str, table: str, parse: Callable[[DataFrame], DataFrame], own: Intake) -> DataFrame:
         rejects = StoredTable(spark, f"{output}/rejected_{source}", REJECTS)
-        invalid = invalid_messages(parse(message_stream(spark, data_dir, table, intake)))
-        run_stream(invalid, rejects.append, f"{output}/checkpoints/rejected_{source}", intake)
+        invalid = each_message_once(invalid_messages(parse(deliveries(spark, data_dir, table, own))))
+        run_stream(invalid, rejects.append, f"{output}/checkpoints/rejected_{source}", own)
         size = F.coalesce(size_bytes("msg_value"), F.lit(0))
         return rejects.read().select(
             F.lit(source).alias("source"), "msg_partition", "msg_offset", "reason", size.alias("size_bytes")
@@ -81,8 +90,8 @@ def stream_rejects(
 
     features, audio = concurrently(
         spark,
-        partial(watch, "features", "feature_messages", parse_feature_messages),
-        partial(watch, "audio", "audio_messages", parse_audio_messages),
+        partial(watch, "features", "feature_messages", parse_feature_messages, intake),
+        partial(watch, "audio", "audio_messages", parse_audio_messages, replace(intake, topic=audio_topic)),
     )
     return features.union(audio)
 

@@ -9,7 +9,7 @@ from tunemesh.operators.joins import lookup
 from tunemesh.operators.listening import GAP_MINUTES, sessions
 from tunemesh.operators.ranking import top_k
 from tunemesh.operators.suggestions import sound_neighbors, unheld_neighbors
-from tunemesh.sources.keyed import MergedTable, UpdatedTable
+from tunemesh.sources.keyed import MergedTable, UpdatedTable, by_hash
 from tunemesh.sources.stored import StoredTable
 from tunemesh.sources.tables import read_table
 from tunemesh.streaming.runner import Intake, play_stream, run_stream
@@ -22,6 +22,10 @@ HISTORY_COLUMNS = (
 SESSION_COLUMNS = (
     "user_id bigint, started_at timestamp_ntz, last_played_at timestamp_ntz, play_count bigint, tracks bigint"
 )
+SESSION_PLAY_COLUMNS = "user_id bigint, played_at timestamp_ntz, track_id bigint"
+COUNT_COLUMNS = "user_id bigint, track_id bigint, play_count bigint"
+SUGGESTION_COLUMNS = "user_id bigint, rank bigint, file string, score bigint"
+BY_LISTENER = by_hash("user_id")
 CHART_COLUMNS = "play_date date, rank bigint, track_id bigint, play_count bigint, listeners bigint"
 
 
@@ -96,15 +100,15 @@ def listening_sessions(
     that a late play joins or moves are removed in the same commit that writes their replacement.
     """
     output = output or scratch_folder(spark, "sessions")
-    log = StoredTable(spark, f"{output}/session_plays", "user_id bigint, played_at timestamp_ntz, track_id bigint")
-    table = UpdatedTable(spark, f"{output}/sessions", SESSION_COLUMNS, ["user_id", "started_at"])
+    log = MergedTable(spark, f"{output}/session_plays", SESSION_PLAY_COLUMNS, lambda plays: plays, BY_LISTENER)
+    table = UpdatedTable(spark, f"{output}/sessions", SESSION_COLUMNS, ["user_id", "started_at"], BY_LISTENER)
 
     def recut(plays: DataFrame, batch_id: int) -> None:
-        log.append(plays, batch_id)
+        added = log.upsert(plays, batch_id)
         if table.is_new():
             table.update(sessions(log.read(), gap_minutes), batch_id)
             return
-        earliest = log.read_batch(batch_id).groupBy("user_id").agg(F.min("played_at").alias("since"))
+        earliest = added.groupBy("user_id").agg(F.min("played_at").alias("since"))
         stored = table.read(earliest.select("user_id")).join(earliest, "user_id")
         reopened = stored.where(f"since - last_played_at <= INTERVAL {int(gap_minutes)} MINUTES")
         starts = (
@@ -113,7 +117,8 @@ def listening_sessions(
             .agg(F.min("since").alias("since"))
         )
         starts, found = materialize_measured(starts, since=F.min("since").cast("string"))
-        recent = log.read().where(F.col("played_at") >= F.lit(found["since"]).cast("timestamp_ntz"))
+        logged = log.read(buckets=log.buckets_of(added))
+        recent = logged.where(F.col("played_at") >= F.lit(found["since"]).cast("timestamp_ntz"))
         affected = lookup(recent, starts, ["user_id"]).where("played_at >= since")
         table.update(sessions(affected, gap_minutes), batch_id, replacing=reopened)
 
@@ -137,10 +142,8 @@ def activity_recommendations(
     """
     folder = f"{output or scratch_folder(spark, 'activity')}/live_suggestions"
     links = StoredTable(spark, f"{folder}/neighbors", "file string, neighbor string")
-    heard = MergedTable(spark, f"{folder}/history", "user_id bigint, track_id bigint, play_count bigint", _added_up)
-    suggestions = UpdatedTable(
-        spark, f"{folder}/suggestions", "user_id bigint, rank bigint, file string, score bigint", ["user_id", "rank"]
-    )
+    heard = MergedTable(spark, f"{folder}/history", COUNT_COLUMNS, _added_up, BY_LISTENER)
+    suggestions = UpdatedTable(spark, f"{folder}/suggestions", SUGGESTION_COLUMNS, ["user_id", "rank"], BY_LISTENER)
     if not links.parts():
         neighbors = sound_neighbors(file_profiles(read_table(spark, data_dir, "feature_docs")), neighbors_per_track)
         links.replace(neighbors.selectExpr("query_file AS file", "file AS neighbor"))

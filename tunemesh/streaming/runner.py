@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tunemesh.schemas import MESSAGE_KEY, TABLES
 from tunemesh.session import SHARED_WORKERS
 from tunemesh.sources.audio import AudioFolder, AudioTable
+from tunemesh.sources.filesystem import Folder
 from tunemesh.sources.tables import stream_table
 from tunemesh.sources.topics import AUDIO_TOPIC, FEATURE_TOPIC, KafkaTopic, open_topic
 from tunemesh.workspace import is_local
 
-DEFAULT_TOPICS = {"feature_messages": FEATURE_TOPIC, "audio_messages": AUDIO_TOPIC, "plays": "plays"}
+DEFAULT_TOPICS = {"feature_messages": FEATURE_TOPIC, "audio_messages": AUDIO_TOPIC}
 # Used where the session does not say otherwise. The keys of seen messages outgrow the heap, so they live on disk.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -57,51 +58,66 @@ class Intake(Batching):
 
     With an `interval`, in seconds, the job keeps running; without one it stops when it has caught up.
     `broker` is `kafka://host:port` or a folder of topics; without one, the job reads the data folder's table.
-    A `redelivery_horizon`, such as "7 days", forgets message keys after that long; without one they are kept for
-    good, so that a redelivery is recognised however late it comes.
+    `broker_options` go to Kafka's consumer as they are, such as `group.id=players` or `sasl.mechanism=PLAIN`.
     """
 
     broker: str | None = None
     topic: str | None = None
+    broker_options: tuple[str, ...] = ()
     messages_per_batch: int = 10_000_000
-    redelivery_horizon: str | None = None
-
-
-def _without_redeliveries(stream: DataFrame, keys: Sequence[str], clock: str, intake: Intake) -> DataFrame:
-    if intake.redelivery_horizon is None:
-        return stream.dropDuplicates(list(keys))
-    timed = stream.withColumn("_time", F.col(clock).cast("timestamp")).withWatermark("_time", intake.redelivery_horizon)
-    return timed.dropDuplicatesWithinWatermark(list(keys)).drop("_time")
 
 
 def _open(spark: SparkSession, data_dir: str, table: str, intake: Intake) -> DataFrame:
     if intake.broker is None:
         return stream_table(spark, data_dir, table, **intake.file_options())
-    topic = open_topic(spark, intake.broker, intake.topic or DEFAULT_TOPICS[table])
+    topic = open_topic(spark, intake.broker, intake.topic or DEFAULT_TOPICS.get(table, table), intake.broker_options)
     if isinstance(topic, KafkaTopic):
         return topic.stream(maxOffsetsPerTrigger=intake.messages_per_batch)
     return topic.stream(**intake.file_options())
 
 
+def deliveries(spark: SparkSession, data_dir: str, table: str, intake: Intake) -> DataFrame:
+    """A topic from its earliest offsets, redeliveries included: partition, offset, appended_at and msg_value."""
+    return _open(spark, data_dir, table, intake).select(*MESSAGE_KEY, "appended_at", "msg_value")
+
+
+def each_message_once(messages: DataFrame) -> DataFrame:
+    """Drop redeliveries, however late they come. The key of every message that passes is remembered for good."""
+    return messages.dropDuplicates(list(MESSAGE_KEY))
+
+
 def message_stream(spark: SparkSession, data_dir: str, table: str, intake: Intake) -> DataFrame:
-    """A topic from its earliest offsets, each message once: msg_partition, msg_offset, appended_at and msg_value."""
-    messages = _open(spark, data_dir, table, intake).select(*MESSAGE_KEY, "appended_at", "msg_value")
-    return _without_redeliveries(messages, MESSAGE_KEY, "appended_at", intake)
+    return each_message_once(deliveries(spark, data_dir, table, intake))
+
+
+def _events(spark: SparkSession, data_dir: str, table: str, intake: Intake) -> DataFrame:
+    """A table's rows as a stream. On a topic each is a JSON object, and comes with the broker's `appended_at`."""
+    events = _open(spark, data_dir, table, intake)
+    if intake.broker is None:
+        return events
+    return events.select("appended_at", F.inline(F.array(F.from_json(F.expr("string(msg_value)"), TABLES[table]))))
 
 
 def play_stream(
     spark: SparkSession, data_dir: str, intake: Intake, required: Sequence[str], *optional: str
 ) -> DataFrame:
-    """Each play that has an id and the `required` columns once, with those and the `optional` columns.
+    """Each play that has an id and the `required` columns once, with those and the `optional` columns."""
+    plays = _events(spark, data_dir, "plays", intake).dropna(subset=["play_id", *required])
+    return plays.select("play_id", *required, *optional).dropDuplicates(["play_id"]).select(*required, *optional)
 
-    On a topic, a play is a JSON object with the fields of the `plays` table.
-    """
-    plays = _open(spark, data_dir, "plays", intake)
-    if intake.broker is not None:
-        fields = F.from_json(F.col("msg_value").cast("string"), TABLES["plays"])
-        plays = plays.select(F.inline(F.array(fields.withField("received_at", F.col("appended_at")))))
-    narrow = plays.dropna(subset=["play_id", *required]).select("play_id", "received_at", *required, *optional)
-    return _without_redeliveries(narrow, ["play_id"], "received_at", intake).select(*required, *optional)
+
+def request_stream(spark: SparkSession, data_dir: str, intake: Intake, route: str) -> DataFrame:
+    """Each request for a route that has an argument, once. One from a topic that names no time has the broker's."""
+    requests = _events(spark, data_dir, "app_requests", intake).where(F.col("route") == route)
+    requests = requests.dropna(subset=["request_id", "argument"])
+    if intake.broker is None:
+        return requests
+    return requests.withColumn("requested_at", F.coalesce("requested_at", "appended_at")).dropDuplicates(["request_id"])
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when it first started with this checkpoint."""
+    return Folder(spark, checkpoint).read_json("metadata")["id"]
 
 
 def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
@@ -144,7 +160,7 @@ def run_stream(
 
 def run_on_new_files(
     corpus: AudioTable | AudioFolder,
-    suffixes: Sequence[str],
+    suffixes: Sequence[str] | None,
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
     batching: Batching,

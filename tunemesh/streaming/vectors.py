@@ -5,21 +5,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunemesh.functions.columns import range_number
 from tunemesh.functions.numbers import DECIMALS
 from tunemesh.functions.text import neighbor_line
 from tunemesh.operators.documents import file_means
 from tunemesh.operators.joins import lookup
-from tunemesh.operators.line_search import NumberLine, line_neighbors
+from tunemesh.operators.line_search import NumberLine, line_neighbors, quantile_borders
 from tunemesh.operators.mean_index import MeanIndex
 from tunemesh.operators.ranking import first_per_key, first_rows
 from tunemesh.schemas import MESSAGE_ORDER
-from tunemesh.sources.keyed import MergedTable, UpdatedTable
-from tunemesh.sources.stored import StoredTable, has_model
+from tunemesh.sources.keyed import MergedTable, UpdatedTable, by_hash
+from tunemesh.sources.stored import StoredTable, has_model, load_model, save_model
 from tunemesh.sources.tables import read_table
 from tunemesh.streaming.consumers import ENVELOPE, land_vectors, latest_message
 from tunemesh.streaming.runner import Intake
-from tunemesh.workspace import materialize, materialize_counted, scratch_folder
+from tunemesh.workspace import concurrently, materialize, materialize_counted, scratch_folder
 
+RANGES_PER_CORE = 2
 NEIGHBOR_COLUMNS = "query_file string, rank bigint, file string, distance double"
 ANSWER_COLUMNS = (
     "msg_partition int, msg_offset bigint, rank bigint, query_file string, query_scaled double, "
@@ -72,7 +74,6 @@ def stream_neighbors(
     if index_path is None and not has_model(spark, index_path := f"{output}/knn_index"):
         MeanIndex.fit(file_means(read_table(spark, data_dir, "feature_docs"))).save(index_path)
     index = MeanIndex.load(spark, index_path)
-    line = index.line(k, reusable=True)
     answers = StoredTable(spark, f"{output}/answered_vectors/answers", ANSWER_COLUMNS)
 
     def answer(messages: DataFrame, batch_id: int) -> None:
@@ -82,7 +83,7 @@ def stream_neighbors(
             F.col("file").alias("query_file"),
             index.scale("feature").alias("query_scaled"),
         )
-        answers.append(line.nearest(queries, "query_scaled", "file"), batch_id)
+        answers.append(index.nearest(queries, "query_scaled", k), batch_id)
 
     land_vectors(spark, data_dir, f"{output}/answered_vectors", intake, answer)
     return answers.read()
@@ -107,34 +108,65 @@ def stream_index_upsert(
     return index.vectors().selectExpr("file", "messages", "mean AS feature", "appended_at AS updated_at", "scaled")
 
 
+def _surroundings(line: UpdatedTable, touched: list[int], ranges: int, margin: int) -> tuple[DataFrame, int]:
+    """The points of the touched ranges and of enough others for `margin` values to either side, and their number."""
+    width = 1
+    while True:
+        sides = [range(at - width, at) for at in touched if at > width]
+        sides += [range(at + 1, at + width + 1) for at in touched if at + width + 1 < ranges]
+        wanted = {near for at in touched for near in range(max(at - width, 0), min(at + width + 1, ranges))}
+        points, size = materialize_counted(line.read(buckets=wanted))
+        if len(wanted) == ranges:
+            return points, size
+        stops = dict(points.groupBy(line.merged.bucketing(ranges)).agg(F.count_distinct("value")).collect())
+        if all(sum(stops.get(near, 0) for near in side) >= margin for side in sides):
+            return points, size
+        width *= 2
+
+
 def neighbor_table_refresh(
     spark: SparkSession, data_dir: str, *, output: str | None = None, k: int = 5, intake: Intake = Intake()
 ) -> DataFrame:
     """Keep a `neighbors` table current as new and changed vectors arrive, and flag what differs from its start.
 
-    A batch rewrites only the lists that it can have changed: those of the tracks within `k` places of a value that a
-    track left or moved to.
+    The `line` of all tracks is kept by ranges of value. A batch reads only the ranges around the values that a track
+    left or moved to, and rewrites only the lists of the tracks within `k` places of those.
     """
     folder = f"{output or scratch_folder(spark, 'neighbor-refresh')}/live_neighbors"
     latest = partial(first_per_key, keys=["file"], order=[F.desc_nulls_last(name) for name in MESSAGE_ORDER])
-    values = MergedTable(spark, f"{folder}/values", f"file string, value double, {ENVELOPE}", latest)
+    values = MergedTable(spark, f"{folder}/values", f"file string, value double, {ENVELOPE}", latest, by_hash("file"))
     neighbors = UpdatedTable(spark, f"{folder}/neighbors", NEIGHBOR_COLUMNS, ["query_file", "rank"])
     starting = StoredTable(spark, f"{folder}/starting_neighbors", NEIGHBOR_COLUMNS)
-    # Values and neighbours take the feature store as their batch 0 and the stream's batches after it.
-    if neighbors.is_new():
+    # All tables take the feature store as their batch 0 and the stream's batches after it.
+    if values.is_new():
         means = file_means(read_table(spark, data_dir, "feature_docs"))
-        stored = values.upsert(means.withColumn("value", F.round("mean", DECIMALS)), 0, has_distinct_keys=True)
+        values.upsert(means.withColumn("value", F.round("mean", DECIMALS)), 0, has_distinct_keys=True)
+    stored = values.read().select("file", "value") if neighbors.is_new() else None
+    if not has_model(spark, f"{folder}/ranges"):
+        ranges = RANGES_PER_CORE * spark.sparkContext.defaultParallelism
+        save_model(spark, f"{folder}/ranges", {"borders": quantile_borders(stored.select("value").distinct(), ranges)})
+    borders = load_model(spark, f"{folder}/ranges").settings["borders"]
+    by_range = range_number("value", borders)
+    line = UpdatedTable(spark, f"{folder}/line", "file string, value double", ["file", "value"], lambda _: by_range)
+    if stored is not None:
+        line.update(stored, 0)
         neighbors.update(starting.replace(line_neighbors(stored, "file", "value", k, stored.count()), 0), 0)
 
     def refresh(messages: DataFrame, batch_id: int) -> None:
-        sent = values.upsert(messages.withColumn("value", F.round("feature", DECIMALS)), batch_id + 1)
-        points, size = materialize_counted(values.read().select("file", "value"))
-        line, affected = NumberLine.of(points, "file", "value", k, size), points.toDF("query_file", "value")
+        files = values.upsert(messages.withColumn("value", F.round("feature", DECIMALS)), batch_id + 1).select("file")
+
+        def places(before: int) -> DataFrame:
+            return materialize(values.read(files, before).select("file", "value"))
+
+        left, reached = concurrently(spark, partial(places, batch_id + 1), partial(places, batch_id + 2))
+        line.update(reached, batch_id + 1, replacing=left)
+        touched = line.merged.buckets_of(moved := left.union(reached))
+        points, size = _surroundings(line, touched, len(borders) + 1, 2 * k + 2)
+        nearby, affected = NumberLine.of(points, "file", "value", k, size), points.toDF("query_file", "value")
         # Each change disturbs 2k lists at its old place and 2k at its new one; a large batch disturbs them all.
-        if sent.count() * 4 * k < size:
-            moved = sent.unionByName(values.read(sent.select("file"), before=batch_id + 1))
-            affected = materialize(lookup(affected, line.values_near(moved, "value"), ["value"], "semi"))
-        neighbors.update(line.nearest(affected, "value", "file").drop("value"), batch_id + 1)
+        if len(touched) <= len(borders) or files.count() * 4 * k < size:
+            affected = materialize(lookup(affected, nearby.values_near(moved, "value"), ["value"], "semi"))
+        neighbors.update(nearby.nearest(affected, "value", "file").drop("value"), batch_id + 1)
 
     land_vectors(spark, data_dir, folder, intake, refresh)
     start = starting.read().selectExpr("query_file", "rank", "file AS first_file")
