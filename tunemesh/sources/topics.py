@@ -3,20 +3,23 @@
 Both take rows of `msg_key` and `msg_value` and give back broker-shaped rows.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemesh.operators.ordering import ROW_BITS
 from tunemesh.schemas import MESSAGES
 from tunemesh.sources.filesystem import escape_glob
 from tunemesh.sources.stored import StoredTable
 
 FEATURE_TOPIC = "track_features"
 AUDIO_TOPIC = "audio_files"
+RECOMMENDATION_TOPIC = "recommendations"
+# How long a producer may wait for the broker.
+MAX_BLOCK_MS = 120_000
 KAFKA_PREFIX = "kafka://"
-# `monotonically_increasing_id` numbers a task's rows in its lowest 33 bits.
-ROW_BITS = 33
 
 
 class FolderTopic:
@@ -26,9 +29,9 @@ class FolderTopic:
         self.name = name
         self.table = StoredTable(spark, f"{folder}/{name}", f"{MESSAGES}, msg_key binary")
 
-    def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
-        """Append all the messages or none, and at most once per `batch_id`. Offsets rise, with gaps."""
-        number = self.table.next_batch() if batch_id is None else batch_id
+    def publish(self, messages: DataFrame) -> None:
+        """Append all the messages or none, after those of any earlier producer. Offsets rise, with gaps."""
+        number = self.table.next_batch()
         envelopes = messages.select(
             (F.monotonically_increasing_id() % (1 << ROW_BITS) + (number << ROW_BITS)).alias("msg_offset"),
             F.spark_partition_id().alias("msg_partition"),
@@ -52,26 +55,30 @@ class KafkaTopic:
     """A topic on a broker; needs Spark's Kafka connector.
 
     Kafka takes messages at least once: a retried task sends its messages again, under the same keys.
+    `settings` are those of Kafka's own clients, such as `group.id`, `max.request.size` or `sasl.mechanism`.
     """
 
     spark: SparkSession
     servers: str
     name: str
+    settings: dict[str, str] = field(default_factory=dict, repr=False)
 
-    def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
+    def _client_options(self) -> dict[str, str]:
+        return {f"kafka.{name}": value for name, value in ({"bootstrap.servers": self.servers} | self.settings).items()}
+
+    def publish(self, messages: DataFrame) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        records.write.format("kafka").mode("append").options(**options).save()
+        records.write.save(format="kafka", mode="append", topic=self.name, **self._client_options())
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
 
     def stream(self, **options) -> DataFrame:
-        return self._load(self.spark.readStream.options(**options))
+        return self._load(self.spark.readStream, **options)
 
-    def _load(self, reader) -> DataFrame:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
-        return from_kafka_records(reader.format("kafka").options(**options).load())
+    def _load(self, reader, **options) -> DataFrame:
+        options |= self._client_options() | {"subscribe": self.name, "startingOffsets": "earliest"}
+        return from_kafka_records(reader.load(format="kafka", **options))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -86,8 +93,11 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(spark: SparkSession, broker: str, name: str) -> FolderTopic | KafkaTopic:
-    """`broker` is `kafka://host:port[,host:port]` or a folder."""
+def open_topic(spark: SparkSession, broker: str, name: str, options: Iterable[str] = ()) -> FolderTopic | KafkaTopic:
+    """`broker` is `kafka://host:port[,host:port]` or a folder. Kafka's `options` are `name=value`; the last wins."""
+    pairs = [option.split("=", 1) for option in options]
+    if any(len(pair) != 2 for pair in pairs):
+        raise ValueError("broker options must be given as name=value")
     if str(broker).startswith(KAFKA_PREFIX):
-        return KafkaTopic(spark, broker.removeprefix(KAFKA_PREFIX), name)
+        return KafkaTopic(spark, broker.removeprefix(KAFKA_PREFIX), name, dict(pairs))
     return FolderTopic(spark, broker, name)

@@ -1,41 +1,49 @@
 """Publishing track vectors and audio files to topics, from the executors."""
 
-import math
 import time
 from collections.abc import Iterator
+from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemesh.functions.binary import BYTE_CHARSET, sha256, size_bytes
-from tunemesh.functions.names import MP3, base_name
-from tunemesh.functions.payloads import audio_payload, feature_payload
+from tunemesh.functions.names import MP3, base_name, has_suffix
+from tunemesh.functions.payloads import ANY_SIZE, audio_payload, feature_payload, largest_audio_message
 from tunemesh.operators.documents import file_means
 from tunemesh.operators.mean_index import MeanIndex
-from tunemesh.sources.audio import open_audio
+from tunemesh.operators.ranking import first_per_key
+from tunemesh.schemas import MESSAGE_ORDER
+from tunemesh.sources.audio import key_filter, open_audio
+from tunemesh.sources.filesystem import escape_glob
 from tunemesh.sources.stored import StoredTable, report
 from tunemesh.sources.tables import read_table
-from tunemesh.sources.topics import AUDIO_TOPIC, FEATURE_TOPIC, open_topic
+from tunemesh.sources.topics import AUDIO_TOPIC, FEATURE_TOPIC, MAX_BLOCK_MS, open_topic
 from tunemesh.streaming.runner import Batching, run_on_new_files
 from tunemesh.workspace import cached, measured, scratch_folder
 
-ROWS_PER_SECOND_PER_TASK = 50
+RELEASE_SECONDS = 1.0
 
 
-def paced(rows: DataFrame, key: str, per_second: float) -> DataFrame:
-    """Let rows through at no more than `per_second` in all, shared evenly by a few tasks."""
+def paced(rows: DataFrame, per_second: float) -> Iterator[DataFrame]:
+    """The rows in portions of about a second's allowance, each no sooner than the rate permits.
+
+    The rows wait in a scratch table of small files, so no task sleeps and each portion is read by as many as it needs.
+    """
     if per_second <= 0:
         raise ValueError("the rate must be positive")
-    tasks = math.ceil(per_second / ROWS_PER_SECOND_PER_TASK)
-
-    def release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in range(batch.num_rows):
-                time.sleep(tasks / per_second)
-                yield batch.slice(number, 1)
-
-    return rows.repartition(tasks, key).mapInArrow(release, rows.schema)
+    reader, allowance = rows.sparkSession.read.schema(rows.schema), max(int(per_second * RELEASE_SECONDS), 1)
+    rows.write.option("maxRecordsPerFile", allowance).parquet(path := scratch_folder(rows.sparkSession, "outbox"))
+    portions = [{}]
+    for file, size in sorted(reader.parquet(path).select("_metadata.file_path").groupBy("file_path").count().collect()):
+        if size + sum(portions[-1].values()) > allowance:
+            portions.append({})
+        portions[-1][escape_glob(unquote(file))] = size
+    released = time.monotonic()
+    for files in filter(None, portions):
+        time.sleep(max(released + sum(files.values()) / per_second - time.monotonic(), 0))
+        released = time.monotonic()
+        yield reader.parquet(*files)
 
 
 def publish_features(
@@ -45,15 +53,19 @@ def publish_features(
     output: str | None = None,
     target: str | None = None,
     target_topic: str = FEATURE_TOPIC,
+    target_options: tuple[str, ...] = (),
+    max_block_ms: int = MAX_BLOCK_MS,
     scaled: bool = False,
 ) -> DataFrame:
     """Publish each track's mean, or its `scaled` mean, as one JSON message keyed by its file.
 
     `target` is `kafka://host:port` or a folder, by default `<output>/topics`. Files that the topic already holds
-    are skipped, so a rerun sends only what is missing. Returns what the topic holds.
+    are skipped, so a rerun sends only what is missing. `target_options` go to Kafka's producer, each as `name=value`.
+    Returns what the topic holds.
     """
     output = output or scratch_folder(spark, "publish-features")
-    topic = open_topic(spark, target or f"{output}/topics", target_topic)
+    options = (f"max.block.ms={max_block_ms}", *target_options)
+    topic = open_topic(spark, target or f"{output}/topics", target_topic, options)
     means = file_means(read_table(spark, data_dir, "feature_docs"))
     vectors = MeanIndex.fit(means).vectors() if scaled else means
     payload = feature_payload("file", F.array("scaled" if scaled else "mean"))
@@ -78,43 +90,51 @@ def publish_audio(
     suffixes: tuple[str, ...] = MP3,
     target: str | None = None,
     target_topic: str = AUDIO_TOPIC,
+    target_options: tuple[str, ...] = (),
+    max_block_ms: int = MAX_BLOCK_MS,
     files_per_second: float | None = None,
     max_bytes: int = 1 << 20,
     batching: Batching = Batching(),
 ) -> DataFrame:
     """Publish each arriving audio file as one JSON message keyed by its path, at a limited rate if asked.
 
-    Files that are too large or unreadable go to `unsent_files`. Returns every file's status, with the digest of the
-    bytes that its message decodes to.
+    Messages that the topic holds when the job starts are not sent again, whichever run sent them. Files that are too
+    large or unreadable go to `unsent_files`. Kafka's request size is fitted to `max_bytes` unless `target_options` set
+    it; the topic must allow such messages too. Returns every file's status, with the digest of the bytes that its
+    latest message decodes to.
     """
     output = output or scratch_folder(spark, "publish-audio")
-    topic = open_topic(spark, target or f"{output}/topics", target_topic)
+    options = (f"max.block.ms={max_block_ms}", f"max.request.size={largest_audio_message(max_bytes)}", *target_options)
+    topic = open_topic(spark, target or f"{output}/topics", target_topic, options)
     unsent = StoredTable(spark, f"{output}/unsent_files", "relative_path string, status string, size_bytes bigint")
+    digest = F.concat(sha256("msg_key"), sha256("msg_value")).alias("digest")
+    not_yet_sent = key_filter(topic.read().select(digest), "anti")
     status = (
         F.when(F.isnull("content"), "unreadable").when(size_bytes("content") > max_bytes, "too_large").otherwise("sent")
     )
 
     def send(files: DataFrame, batch_id: int) -> None:
         outcomes = files.select("relative_path", status.alias("status"), size_bytes("content").alias("size_bytes"))
-        due = files.where(status == "sent")
-        if files_per_second is not None:
-            due = paced(due, "relative_path", files_per_second)
         payload = audio_payload(base_name("relative_path"), "content").alias("msg_value")
+        messages = files.where(status == "sent").select(F.col("relative_path").cast("binary").alias("msg_key"), payload)
+        due = not_yet_sent(messages.select("*", digest)).drop("digest")
         # Both writes must see the same bytes, even if a file changes in between.
         with cached(files):
             unsent.append(outcomes.where("status != 'sent'"), batch_id)
-            topic.publish(due.select(F.col("relative_path").cast("binary").alias("msg_key"), payload), batch_id)
+            for portion in [due] if files_per_second is None else paced(due, files_per_second):
+                topic.publish(portion)
 
     corpus = open_audio(spark, data_dir, audio_root)
     run_on_new_files(corpus, suffixes, send, f"{output}/checkpoints/publish_audio", batching)
-    text = F.from_json(F.col("msg_value").cast("string"), "audio_data string")["audio_data"]
-    sent = topic.read().select("msg_key", F.encode(text, BYTE_CHARSET).alias("content")).select(
+    text = F.from_json(F.col("msg_value").cast("string"), "audio_data string", ANY_SIZE)["audio_data"]
+    sent = topic.read().withColumn("content", F.encode(text, BYTE_CHARSET)).select(
+        *MESSAGE_ORDER,
         F.col("msg_key").cast("string").alias("relative_path"),
         F.lit("sent").alias("status"),
         size_bytes("content").alias("size_bytes"),
         sha256("content").alias("sha256"),
     )
-    files = sent.distinct().unionByName(unsent.read(), allowMissingColumns=True)
-    return files.select(
+    outcomes = sent.unionByName(unsent.read(), allowMissingColumns=True).where(has_suffix("relative_path", suffixes))
+    return first_per_key(outcomes, ["relative_path"], [F.desc(name) for name in MESSAGE_ORDER]).select(
         "relative_path", base_name("relative_path").alias("file_name"), "status", "size_bytes", "sha256"
     )
