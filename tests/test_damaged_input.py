@@ -12,8 +12,8 @@ from tests.odd_rows import START
 from tests.signals import noisy_tone
 from tests.support import assert_same_rows
 from tunemesh.operators.audio import feature_matrices
-from tunemesh.operators.csv_records import single_header_records
-from tunemesh.operators.messages import parse_feature_messages
+from tunemesh.operators.csv_records import records_of, single_header_blocks
+from tunemesh.operators.messages import parse_audio_messages, parse_feature_messages
 from tunemesh.schemas import TABLES
 from tunemesh.workspace import literal_table
 
@@ -52,6 +52,19 @@ def test_messages(spark):
     assert_same_rows(parsed.selectExpr("number", "reason", "if(reason IS NULL, feature, NULL)"), expected, 0)
 
 
+def test_a_field_of_the_wrong_type_is_named_whatever_it_holds(spark):
+    def reasons(parse, *payloads: str) -> list:
+        messages = literal_table(spark, [(payload.encode(),) for payload in payloads], "msg_value binary")
+        return [row.reason for row in parse(messages).collect()]
+
+    twice = '{"a": 1, "a": 2}'
+    features = f'{{"file": "a", "features": {twice}}}', f'{{"file": {twice}, "features": [1]}}'
+    assert reasons(parse_feature_messages, *features) == ["bad_data", "bad_name"]
+    values = ["-1.5e3", "true", '[1, "x"]', twice]
+    audio = [f'{{"file_name": "a", "audio_data": {value}}}' for value in [*values, *map(json.dumps, values)]]
+    assert reasons(parse_audio_messages, *audio) == ["bad_data"] * 4 + [None] * 4
+
+
 def test_exports(spark):
     draw = random.Random(2)
     texts = ["".join(draw.choices('ab,,""\n\r \\\x85 ', k=draw.randrange(30))) for _ in range(5_000)]
@@ -60,7 +73,7 @@ def test_exports(spark):
         *records, last = filter(None, csv.reader(io.StringIO(text + "\nend", newline="")))
         expected += [(number, fields) for fields in records[1:]] if last == ["end"] else [(number, None)]
     rows = [(number, "a.csv", START, text) for number, text in enumerate(texts)]
-    records = single_header_records(literal_table(spark, rows, TABLES["metadata_files"]), {"a.csv": "a"})
+    records = records_of(single_header_blocks(literal_table(spark, rows, TABLES["metadata_files"]), {"a.csv": "a"}))
     assert_same_rows(records.select("export_id", "fields"), expected)
 
 

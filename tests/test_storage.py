@@ -12,8 +12,10 @@ from tests.support import add_rows, assert_matches_sql, assert_same_rows, sql_of
 from tunemesh import workspace
 from tunemesh.plans import feature_store, metadata
 from tunemesh.schemas import FEATURE_DOCS
-from tunemesh.sources.keyed import UpdatedTable
+from tunemesh.sources import keyed
+from tunemesh.sources.keyed import MergedTable, UpdatedTable, by_hash
 from tunemesh.sources.stored import StoredTable, load_model, save_model
+from tunemesh.sources.tables import read_table
 
 
 def ids(table) -> list[int]:
@@ -47,6 +49,20 @@ def test_the_latest_batch_decides_about_a_key(spark, tmp_path):
     assert sorted(tuples(table.read())) == [(1, "new"), (2, "old")]
 
 
+def test_only_touched_buckets_are_merged_and_old_parts_rarely(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "PARTS_PER_MERGE", 2)
+    table = MergedTable(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct(), by_hash("id"))
+    table.upsert(spark.range(40))
+    for _ in range(5):
+        table.upsert(spark.range(7, 8))
+    (bucket,) = table.buckets_of(spark.range(7, 8))
+    assert {path.name for path in tmp_path.glob("merge=*/bucket=*")} == {f"bucket={bucket}"}
+    assert spark.read.parquet(f"{tmp_path}/merge=5").count() == 1
+    assert ids(table) == list(range(40))
+    assert f"{tmp_path}/batch=0/bucket={bucket}" in table.superseded()
+    assert not any(old in file for old in table.superseded() for file in table.read().inputFiles())
+
+
 def test_the_newest_model_version_loads(spark, tmp_path):
     for version in range(2):
         save_model(spark, str(tmp_path), {"bound": 0.1 + version}, rows=spark.range(version + 1))
@@ -86,9 +102,11 @@ def test_metadata_is_typed_or_quarantined_and_a_rerun_changes_nothing(spark, odd
         return StoredTable(spark, f"{tmp_path}/{name}").read().select(*columns)
 
     assert_same_rows(
-        stored("raw_artists", "artist_id", "artist_latitude", "artist_active"), [(1, -1.5, True), (2, 3.0, False)]
+        stored("raw_artists.parquet", "artist_id", "artist_latitude", "artist_active"),
+        [(1, -1.5, True), (2, 3.0, False)],
     )
-    assert_same_rows(stored("raw_albums", "album_id", "album_date_released"), [(4, date(2024, 2, 29)), (5, None)])
+    albums = stored("raw_albums.parquet", "album_id", "album_date_released")
+    assert_same_rows(albums, [(4, date(2024, 2, 29)), (5, None)])
     reasons = stored("metadata_quarantine", "reason").groupBy("reason").count()
     assert dict(tuples(reasons)) == {"bad_id": 3, "field_count": 3, "unclosed_quote": 1}
 
@@ -100,7 +118,7 @@ def test_genre_and_further_multi_header_exports_load_when_named(spark, tmp_path)
     ]
     data_dir, output = add_rows(tmp_path, "metadata_files", exports), f"{tmp_path}/out"
     metadata.load_metadata(spark, data_dir, output=output, kinds=("raw_genres.csv",))
-    assert tuples(StoredTable(spark, f"{output}/raw_genres").read().select("genre_id", "genre_title")) == [(3, "Blues")]
+    assert tuples(read_table(spark, output, "raw_genres")) == [(3, None, "Blues")]
     assert tuples(metadata.load_multi_header_csv(spark, data_dir, kinds=("moods.csv",))) == [
         (2, 2, "audio.energy", "0.5")
     ]
@@ -108,9 +126,9 @@ def test_genre_and_further_multi_header_exports_load_when_named(spark, tmp_path)
 
 def test_multi_header_exports_become_wide_typed_tables(spark, odd, tmp_path):
     metadata.load_multi_header_csv(spark, odd, output=str(tmp_path))
-    features = StoredTable(spark, f"{tmp_path}/features").read()
+    features = StoredTable(spark, f"{tmp_path}/features.parquet").read()
     assert_same_rows(features.select("track_id", "`mfcc.mean.01`", "`zcr.mean.01`"), [(2, -150.0, 0.1), (2, 3.0, None)])
-    assert dict(StoredTable(spark, f"{tmp_path}/tracks").read().dtypes)["track.listens"] == "bigint"
+    assert dict(StoredTable(spark, f"{tmp_path}/tracks.parquet").read().dtypes)["track.listens"] == "bigint"
 
 
 def test_csv_from_a_table_or_a_folder_reads_as_the_standard_library_wrote_it(spark, tmp_path):

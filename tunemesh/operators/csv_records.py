@@ -1,18 +1,20 @@
 """CSV exports to records, with built-in regular expressions.
 
 Spark's CSV reader wants one header for all files and repairs bad records silently. Here every export brings its own
-header, and each record that cannot be used comes back with a reason. Quoted line breaks mean that one task must
-find an export's record boundaries; the records then go out in blocks, so a huge export is typed and written by many.
+header, and each record that cannot be used comes back with a reason. An export is first cut into *blocks* of records
+that share one copy of the header, so it is typed and written by many tasks and no record searches for its columns.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemesh.functions.columns import computed_once, first_match, using
+from tunemesh.functions.columns import computed_once, first_match, string_array, using
 from tunemesh.functions.text import parse_id
 
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # RFC 4180, where a quote opens only at the start of a field. Possessive quantifiers keep matching linear in time
 # and flat on the stack, however long a field is.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -21,12 +23,16 @@ WHOLE_RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
 # A quote that is never closed takes the rest of the file, so only a file's last record can fail to be whole.
 OPEN_FIELD = rf'(?:"{QUOTED_TEXT}"?+)?+[^,\r\n]*+'
 RECORD = rf"(?=[^\r\n]){OPEN_FIELD}(?:,{OPEN_FIELD})*+"
-BLOCK_RECORDS = 1_000
-RECORD_BLOCKS = f"transform(sequence(0, size(records), {BLOCK_RECORDS}), at -> slice(records, at + 1, {BLOCK_RECORDS}))"
+BLOCK_RECORDS = 250
 EXPORT_COLUMNS = ("export_id", "file_name", "exported_at")
 REJECT_COLUMNS = ("export_id", "file_name", "record_no", "reason", "record")
 
 
+def starting_with(field: str) -> str:
+    """The pattern of a record's beginning if its first field is the given one."""
+    return rf'("?){re.escape(field)}\1(?![^,\r\n])'
+
+
 def split_fields(record: Column) -> Column:
     """A record's fields without their quoting."""
 
@@ -36,65 +42,68 @@ def split_fields(record: Column) -> Column:
             field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
         ).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1), unquote)
+    quoted = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1), unquote)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def distinct_names(header: Column) -> Column:
+    """Name blank columns after their position, and give a repeated name the first free suffix of .1, .2 and so on."""
+
+    def add(given: Column, name: Column) -> Column:
+        numbered = F.transform(F.sequence(F.lit(1), F.size(given)), lambda number: F.concat_ws(".", name, number))
+        free = F.when(F.array_contains(given, name), F.array_except(numbered, given)[0]).otherwise(name)
+        return F.concat(given, F.array(free))
+
+    named = F.transform(header, lambda name, at: F.when(name == "", F.concat(F.lit("Unnamed: "), at)).otherwise(name))
+    return F.aggregate(named, string_array([]), add)
 
 
 def _split_files(exports: DataFrame) -> DataFrame:
     """Add `is_whole` and `records`, the non-blank lines. A file that ends inside quotes stays one record."""
-    text = F.when(F.col("content").startswith("﻿"), F.substr("content", F.lit(2))).otherwise(F.col("content"))
-    lines = F.regexp_extract_all(text, F.lit(RECORD), 0)
-    split = exports.select(*EXPORT_COLUMNS, computed_once(lines).alias("lines"))
+    content = F.col("content")
+    text = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    piece = (name if name in exports.columns else F.expr(f"0L AS {name}") for name in ("borrowed", "skipped"))
+    lines = computed_once(F.regexp_extract_all(text, F.lit(RECORD), 0))
+    split = exports.select(*EXPORT_COLUMNS, *piece, lines.alias("lines"))
     ends_well = F.coalesce(F.try_element_at("lines", F.lit(-1)).rlike(WHOLE_RECORD), F.lit(True))
-    records = F.expr(r"if(is_whole, lines, array(array_join(lines, '\n'))) AS records")
-    return split.withColumn("is_whole", computed_once(ends_well)).select(*EXPORT_COLUMNS, "is_whole", records)
-
+    records = F.expr(r"if(is_whole, lines, array(array_join(lines, '\n')))")
+    return split.withColumn("is_whole", computed_once(ends_well)).withColumn("records", records).drop("lines")
 
-def _checked_records(files: DataFrame, first_data: Column, id_text: Column, file_faults: dict) -> DataFrame:
-    """One row per record from place `first_data` on, or per record of a file that has one of the faults."""
-    blocks = files.select(
-        *EXPORT_COLUMNS,
-        "header",
-        first_data.alias("first_data"),
-        first_match({"unclosed_quote": ~F.col("is_whole")} | file_faults).alias("file_fault"),
-        F.expr(f"posexplode({RECORD_BLOCKS}) AS (block_no, block)"),
-    )
-    records = (
-        blocks.repartition("export_id", "block_no")
-        .selectExpr("* EXCEPT (block)", "posexplode(block) AS (place, record)")
-        .selectExpr("* EXCEPT (block_no, place)", f"block_no * {BLOCK_RECORDS} + place AS record_no")
-        .where("record_no >= first_data OR file_fault IS NOT NULL")
-    )
-    split = records.withColumn("fields", computed_once(F.when(F.isnull("file_fault"), split_fields(F.col("record")))))
-    faults = {"field_count": F.size("fields") != F.size("header"), "bad_id": F.isnull("record_id")}
-    identified = split.withColumn("record_id", parse_id(id_text))
-    return identified.withColumn("reason", F.coalesce("file_fault", first_match(faults))).drop(
-        "first_data", "file_fault"
-    )
 
+def _blocks(files: DataFrame, header_records: Column, id_place: Column, file_faults: dict) -> DataFrame:
+    """Blocks of the records after the header, or of all records of a file that has one of the faults."""
+    described = {
+        "file_fault": first_match({"unclosed_quote": ~F.col("is_whole")} | file_faults),
+        "header_records": header_records,
+        "id_place": id_place.cast("int"),
+    }
+    first = "if(file_fault IS NULL, header_records, if(is_whole, int(borrowed), 0))"
+    block = f"struct(skipped + at AS first_no, slice(records, at + 1, {BLOCK_RECORDS}) AS block)"
+    cut = f"inline(transform(sequence({first}, greatest(size(records), {first}), {BLOCK_RECORDS}), at -> {block}))"
+    blocks = files.withColumns(described).selectExpr(*EXPORT_COLUMNS, "header", "id_place", "file_fault", cut)
+    return blocks.repartition("export_id", "first_no")
 
-def field_named(name: str | Column) -> Column:
-    """A record's text under a header name; null if it is empty or the column or field is missing."""
-    return F.nullif(F.get("fields", F.array_position("header", name).cast("int") - 1), F.lit(""))
 
+def single_header_blocks(exports: DataFrame, id_columns: Mapping[str, str]) -> DataFrame:
+    """The blocks of exports whose first record names the columns.
 
-def single_header_records(exports: DataFrame, id_columns: Mapping[str, str]) -> DataFrame:
-    """The data records of exports whose first record names the columns.
-
-    Rows have the export's columns, header, record_no, record, fields, record_id and `reason`, which is null for an
-    accepted record. `id_columns` gives the id column for each file name.
+    `id_columns` gives the column that must hold an id, for the file names that have one. The columns of all other
+    files get `distinct_names`.
     """
     header = F.when(F.col("is_whole"), split_fields(F.get("records", 0)))
     files = _split_files(exports).withColumn("header", computed_once(header))
-    id_column = F.coalesce(*(F.when(F.col("file_name") == name, column) for name, column in id_columns.items()))
-    return _checked_records(files, F.lit(1), field_named(id_column), {})
+    named = (F.when(F.col("file_name") == name, column) for name, column in id_columns.items())
+    id_column = F.coalesce(*named, F.lit(None).cast("string"))
+    renamed = F.when(id_column.isNull(), distinct_names(F.col("header"))).otherwise(F.col("header"))
+    return _blocks(files.withColumn("header", renamed), F.lit(1), F.array_position("header", id_column) - 1, {})
 
 
-def multi_header_records(exports: DataFrame, id_column: str) -> DataFrame:
-    """As `single_header_records`, for exports whose header ends before a record that starts with `id_column`.
+def multi_header_blocks(exports: DataFrame, id_column: str) -> DataFrame:
+    """The blocks of exports whose header ends before a record that starts with `id_column`.
 
     A column's name is its header fields, top down, joined with dots.
     """
-    starts = F.transform("records", lambda record: record.rlike(rf'\A("?)\Q{id_column}\E\1(,|\z)'))
+    starts = F.transform("records", lambda record: record.rlike(rf"\A{starting_with(id_column)}"))
     files = _split_files(exports).withColumn("levels", computed_once(F.array_position(starts, True).cast("int") - 1))
     levels = F.transform(F.slice("records", 1, F.greatest("levels", F.lit(0))), split_fields)
 
@@ -104,16 +113,47 @@ def multi_header_records(exports: DataFrame, id_column: str) -> DataFrame:
         )
 
     named = files.withColumn("header", computed_once(using(levels, names)))
-    return _checked_records(named, F.col("levels") + 1, F.get("fields", 0), {"no_header": F.col("levels") < 1})
+    return _blocks(named, F.col("levels") + 1, F.lit(0), {"no_header": F.col("levels") < 1})
+
+
+def records_of(blocks: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """One row per record: its export's columns, header, record_no, record, fields, record_id and `reason`.
+
+    The reason is null for an accepted record. `places` says where each of the `columns` is among the fields, or -1, and
+    `texts` holds those fields in that order, null if empty or missing.
+    """
+    places = F.transform(string_array(columns), lambda name: F.array_position("header", name).cast("int") - 1)
+    records = (
+        blocks.withColumns({"places": places, "width": F.size("header")})
+        .selectExpr("* EXCEPT (block)", "posexplode(block) AS (place, record)")
+        .withColumn("fields", computed_once(F.when(F.isnull("file_fault"), split_fields(F.col("record")))))
+    )
+    record_id = parse_id(F.get("fields", "id_place"))
+    faults = {"field_count": F.size("fields") != F.col("width"), "bad_id": F.isnotnull("id_place") & record_id.isNull()}
+    return records.select(
+        *EXPORT_COLUMNS,
+        "header",
+        "places",
+        "record",
+        "fields",
+        F.expr("first_no + place AS record_no"),
+        F.expr("transform(places, at -> if(get(fields, at) = '', NULL, get(fields, at))) AS texts"),
+        record_id.alias("record_id"),
+        F.coalesce("file_fault", first_match(faults)).alias("reason"),
+    )
+
+
+def accepted(blocks: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    return records_of(blocks, columns).where("reason IS NULL")
 
 
-def long_fields(records: DataFrame, *keep: str | Column, skip: int = 0) -> DataFrame:
+def long_fields(blocks: DataFrame, *keep: str | Column, skip: int = 0) -> DataFrame:
     """One row per accepted record and column after the first `skip`: `keep`, column_name and field, null if empty."""
-    pairs = records.where("reason IS NULL").select(*keep, F.posexplode(F.arrays_zip("header", "fields")))
+    pairs = accepted(blocks).select(*keep, F.posexplode(F.arrays_zip("header", "fields")))
     named = {"column_name": F.col("col.header"), "field": F.nullif(F.col("col.fields"), F.lit(""))}
     return pairs.where(F.col("pos") >= skip).withColumns(named).drop("pos", "col")
 
 
-def rejected(records: DataFrame) -> DataFrame:
+def rejected(blocks: DataFrame) -> DataFrame:
     """What belongs in a quarantine: the text of each record or file that was not accepted, and why."""
-    return records.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
+    return records_of(blocks).where("reason IS NOT NULL").select(*REJECT_COLUMNS)

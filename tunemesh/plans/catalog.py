@@ -12,7 +12,7 @@ from tunemesh.operators.documents import file_means
 from tunemesh.operators.joins import lookup, salted_join
 from tunemesh.operators.ordering import with_adjacent
 from tunemesh.operators.tracks import catalog, current_tracks
-from tunemesh.plans.metadata import read_metadata
+from tunemesh.plans.metadata import EXPORT_SCHEMAS, read_metadata, write_metadata_tables
 from tunemesh.schemas import MESSAGE_KEY
 from tunemesh.sources.audio import open_audio
 from tunemesh.sources.stored import publish_table
@@ -60,6 +60,28 @@ def build_catalog(
     return publish_table(playable, f"{output or scratch_folder(spark, 'catalog')}/catalog")
 
 
+def csv_to_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    audio_root: str | None = None,
+    csv_root: str | None = None,
+) -> DataFrame:
+    """Go from bare CSV exports and audio to the `catalog`, with every column of each playable file's track.
+
+    Also replaces `raw_tracks`, `raw_artists` and `raw_genres`, empty where there is no such export, so the catalog,
+    genre, tag and artist jobs can take the output as their data folder. Bad records go to `metadata_quarantine`.
+    """
+    output = output or scratch_folder(spark, "csv-to-catalog")
+    write_metadata_tables(spark, data_dir, output, csv_root, ("raw_tracks.csv", "raw_artists.csv", "raw_genres.csv"))
+    track_id, *fields = EXPORT_SCHEMAS["raw_tracks.csv"]
+    listing = open_audio(spark, data_dir, audio_root).listing(names.PLAYABLE)
+    playable = catalog(listing, read_table(spark, output, "raw_tracks"), ("row_no", *fields))
+    ordered = playable.select("relative_path", "file_name", "row_no", track_id, *fields)
+    return publish_table(ordered, f"{output}/catalog")
+
+
 def artist_exists(
     spark: SparkSession, data_dir: str, *, name: str | None = None, csv_root: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the catalog jobs return, as DuckDB SQL."""
 
-from tunemesh.plans.shared_sql import DOCUMENTS, LISTING, TRACKS
+from tunemesh.plans.shared_sql import CSV_RECORDS, DOCUMENTS, LISTING, TRACKS, csv_field, csv_integer
 
 LIST_AUDIO_FILES = f"""
 WITH {LISTING}
@@ -15,6 +15,18 @@ SELECT relative_path, file_name, track_id, album_title, artist_name, track_title
 FROM listing JOIN tracks USING (track_id) WHERE is_playable
 """
 
+CSV_TO_CATALOG = f"""
+WITH {CSV_RECORDS}, {LISTING},
+loaded AS (
+    SELECT row_number() OVER (ORDER BY export_id, line_no) AS row_no, record_id AS track_id, track_title,
+           {csv_integer("album_id")}, album_title, {csv_integer("artist_id")}, artist_name, {csv_integer("genre_id")},
+           {csv_field("'tags'")} AS tags, {csv_field("'track_duration'")} AS track_duration, track_listens
+    FROM accepted WHERE file_name = 'raw_tracks.csv'
+)
+SELECT relative_path, file_name, t.* FROM listing l JOIN loaded t ON t.track_id = l.track_id
+WHERE is_playable QUALIFY row_no = min(row_no) OVER (PARTITION BY relative_path)
+"""
+
 ARTIST_EXISTS = """
 SELECT request_id, argument, EXISTS (FROM raw_artists WHERE lower(artist_name) = lower(argument)) AS found
 FROM app_requests WHERE route = 'artist'

@@ -1,45 +1,36 @@
 """Loading the CSV metadata exports, keeping the track table current, and checking it."""
 
+import hashlib
+import re
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemesh.functions.columns import all_matches
-from tunemesh.functions.text import duration_seconds, narrowest_type, parse_field
-from tunemesh.operators.csv_records import (
-    field_named,
-    long_fields,
-    multi_header_records,
-    rejected,
-    single_header_records,
-)
+from tunemesh.functions.text import duration_seconds, narrowest_type
+from tunemesh.operators.csv_records import long_fields, multi_header_blocks, records_of, rejected, single_header_blocks
+from tunemesh.operators.csv_tables import RECORD_ORDER, declared_table, inferred_table, inferred_types, typed_cells
 from tunemesh.operators.joins import lookup
-from tunemesh.operators.ranking import id_ranges
+from tunemesh.operators.ordering import with_row_numbers
+from tunemesh.operators.ranking import first_per_key, id_ranges
 from tunemesh.operators.tracks import current_tracks
+from tunemesh.schemas import TABLES
 from tunemesh.sources.exports import read_exports
 from tunemesh.sources.keyed import MergedTable
 from tunemesh.sources.stored import publish_table
 from tunemesh.sources.tables import read_table
-from tunemesh.workspace import concurrently, materialize, scratch_folder
+from tunemesh.workspace import concurrently, literal_table, materialize, scratch_folder
+
+
+def _columns_of(table: str) -> dict[str, str]:
+    return dict(column.split() for column in TABLES[table].split(", ") if not column.startswith("row_no "))
 
-# The declared columns of each kind of export. The first is its id.
+
+# The declared columns of each kind of export: those of the table that it feeds, and more. The first is its id.
 EXPORT_SCHEMAS = {
-    "raw_tracks.csv": {
-        "track_id": "bigint",
-        "album_title": "string",
-        "artist_name": "string",
-        "track_title": "string",
-        "track_duration": "string",
-        "track_listens": "bigint",
-    },
-    "raw_artists.csv": {
-        "artist_id": "bigint",
-        "artist_name": "string",
-        "artist_location": "string",
-        "artist_latitude": "double",
-        "artist_active": "boolean",
-    },
+    "raw_tracks.csv": _columns_of("raw_tracks"),
+    "raw_artists.csv": _columns_of("raw_artists") | {"artist_latitude": "double", "artist_active": "boolean"},
     "raw_albums.csv": {
         "album_id": "bigint",
         "album_title": "string",
@@ -47,50 +38,74 @@ EXPORT_SCHEMAS = {
         "album_tracks": "bigint",
         "album_date_released": "date",
     },
-    "raw_genres.csv": {"genre_id": "bigint", "genre_parent_id": "bigint", "genre_title": "string"},
+    "raw_genres.csv": _columns_of("raw_genres"),
     "genres.csv": {"genre_id": "bigint", "parent": "bigint", "title": "string", "top_level": "bigint"},
 }
 ID_COLUMNS = {file_name: next(iter(columns)) for file_name, columns in EXPORT_SCHEMAS.items()}
 TRACK_EXPORTS = ("raw_tracks.csv",)
 CATALOG_EXPORTS = (*TRACK_EXPORTS, "raw_artists.csv", "raw_albums.csv")
 MULTI_HEADER_EXPORTS = ("tracks.csv", "features.csv")
-RECORD_ORDER = ("exported_at", "export_id", "record_no")
-# What listings show of a track. Every typed table keeps these, whichever kind of export brings them.
+# What listings show of a track. Every declared table keeps these, whichever kind of export brings them.
 LISTED_FIELDS = {"track_title": "string", "album_title": "string", "artist_name": "string", "track_listens": "bigint"}
 _LISTED = f"struct<{', '.join(f'{name}: {data_type}' for name, data_type in LISTED_FIELDS.items())}>"
 MERGED_TRACK_COLUMNS = (
     f"track_id bigint, start {_LISTED}, "
-    f"change struct<exported_at: timestamp_ntz, export_id: bigint, record_no: int, listed: {_LISTED}>"
+    f"change struct<exported_at: timestamp_ntz, export_id: bigint, record_no: bigint, listed: {_LISTED}>"
+)
+CELL_COLUMNS = (
+    "export_id bigint, record_no bigint, column_name string, file_name string, column_type string, "
+    "bigint_value bigint, double_value double, boolean_value boolean, string_value string"
 )
 
 
-def _records(spark: SparkSession, data_dir: str, csv_root: str | None, kinds: tuple[str, ...]) -> DataFrame:
-    return single_header_records(
-        read_exports(spark, data_dir, kinds, csv_root), {kind: ID_COLUMNS[kind] for kind in kinds}
-    )
+def _blocks(spark: SparkSession, data_dir: str, csv_root: str | None, kinds: tuple[str, ...]) -> DataFrame:
+    return single_header_blocks(read_exports(spark, data_dir, kinds, csv_root), ID_COLUMNS)
 
 
-def _typed(columns: dict[str, str]) -> list[Column]:
-    return [parse_field(field_named(name), data_type).alias(name) for name, data_type in columns.items()]
+def table_name(file_name: str) -> str:
+    """The table for exports of this name: its stem if that is plain, or else a safe form of it with a hash."""
+    if plain := re.fullmatch(r"([a-z0-9][a-z0-9_]{0,99})\.csv", file_name):
+        return f"{plain[1]}.parquet"
+    digest = hashlib.sha256(file_name.encode()).hexdigest()[:16]
+    return f"csv-{re.sub(r'[^A-Za-z0-9]+', '_', file_name)[:60]}-{digest}.parquet"
 
 
 def read_metadata(spark: SparkSession, data_dir: str, table: str, csv_root: str | None = None) -> DataFrame:
     """A metadata table or, given a `csv_root`, the accepted records of its exports there, ordered by `row_no`."""
     if csv_root is None:
         return read_table(spark, data_dir, table)
-    accepted = _records(spark, data_dir, csv_root, (f"{table}.csv",)).where("reason IS NULL")
-    return accepted.select(F.struct(*RECORD_ORDER).alias("row_no"), *_typed(EXPORT_SCHEMAS[f"{table}.csv"]))
+    kind = f"{table}.csv"
+    records = declared_table(_blocks(spark, data_dir, csv_root, (kind,)), EXPORT_SCHEMAS[kind])
+    return records.withColumn("row_no", F.struct(*RECORD_ORDER))
 
 
-def _publish_by_kind(records: DataFrame, columns: dict[str, list], output: str, quarantine: str) -> list[DataFrame]:
-    """Replace one table per kind of export, and the quarantine, and return the former as stored."""
+def _publish_by_kind(blocks: DataFrame, kinds, build, output: str, quarantine: str) -> dict[str, DataFrame]:
+    """Replace the quarantine and each kind's table, which `build` makes of the kind and its blocks; return those."""
 
     def publish(kind: str) -> DataFrame:
-        accepted = records.where(F.isnull("reason") & (F.col("file_name") == kind))
-        return publish_table(accepted.select(*RECORD_ORDER, *columns[kind]), f"{output}/{kind.removesuffix('.csv')}")
+        return publish_table(build(kind, blocks.where(F.col("file_name") == kind)), f"{output}/{table_name(kind)}")
+
+    kinds, set_aside = list(dict.fromkeys(kinds)), partial(publish_table, rejected(blocks), f"{output}/{quarantine}")
+    tables = concurrently(blocks.sparkSession, *(partial(publish, kind) for kind in kinds), set_aside)
+    return dict(zip(kinds, tables[:-1], strict=True))
 
-    set_aside = partial(publish_table, rejected(records), f"{output}/{quarantine}")
-    return concurrently(records.sparkSession, set_aside, *(partial(publish, kind) for kind in columns))[1:]
+
+def _metadata_table(kind: str, blocks: DataFrame) -> DataFrame:
+    if kind not in EXPORT_SCHEMAS:
+        return inferred_table(blocks, inferred_types(blocks).get(kind, {}))
+    table = declared_table(blocks, EXPORT_SCHEMAS[kind] | LISTED_FIELDS)
+    if kind == "raw_genres.csv":
+        # A genre has one place in the tree: that of its first record.
+        return first_per_key(table, ["genre_id"], ["export_id", "record_no"])
+    return with_row_numbers(table, ["export_id", "record_no"], "row_no") if kind in TRACK_EXPORTS else table
+
+
+def write_metadata_tables(
+    spark: SparkSession, data_dir: str, output: str, csv_root: str | None, kinds: tuple[str, ...]
+) -> dict[str, DataFrame]:
+    """Replace `metadata_quarantine` and one table per kind of export, which makes `output` a data folder."""
+    blocks = materialize(_blocks(spark, data_dir, csv_root, kinds))
+    return _publish_by_kind(blocks, kinds, _metadata_table, output, "metadata_quarantine")
 
 
 def load_metadata(
@@ -103,33 +118,52 @@ def load_metadata(
 ) -> DataFrame:
     """Load the CSV exports into one typed table per kind, such as `raw_tracks`, `raw_artists` and `raw_albums`.
 
+    Other jobs can take the output as their data folder. A kind without a declared schema gets inferred types.
     Cut-off files and records with a bad id or the wrong number of fields go to `metadata_quarantine`.
-    Returns every stored record's id and listed fields.
+    Returns every stored record's id and listed fields, which are null for an undeclared kind.
     """
-    output = output or scratch_folder(spark, "metadata")
-    records = materialize(_records(spark, data_dir, csv_root, kinds))
-    columns = {kind: _typed(EXPORT_SCHEMAS[kind] | LISTED_FIELDS) for kind in kinds}
 
     def listed(kind: str, table: DataFrame) -> DataFrame:
-        record_id = F.col(ID_COLUMNS[kind]).alias("record_id")
-        return table.select("export_id", F.lit(kind).alias("file_name"), record_id, *LISTED_FIELDS)
+        if kind in ID_COLUMNS:
+            fields = F.col(ID_COLUMNS[kind]).alias("record_id"), *LISTED_FIELDS
+        else:
+            types = {"record_id": "bigint"} | LISTED_FIELDS
+            fields = (F.lit(None).cast(data_type).alias(name) for name, data_type in types.items())
+        return table.select("export_id", F.lit(kind).alias("file_name"), *fields)
+
+    tables = write_metadata_tables(spark, data_dir, output or scratch_folder(spark, "metadata"), csv_root, kinds)
+    return reduce(DataFrame.union, map(listed, tables, tables.values()))
+
+
+def load_any_csv(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, csv_root: str | None = None
+) -> DataFrame:
+    """Load headered CSV exports of any name into one table per name in `csv_tables`, with inferred types.
 
-    tables = _publish_by_kind(records, columns, output, "metadata_quarantine")
-    return reduce(DataFrame.union, map(listed, columns, tables))
+    Exports of one name are matched by column name. Cut-off files and records with the wrong number of fields go to
+    `csv_tables/quarantine`. Returns every stored field, in the value column of its type.
+    """
+    output = f"{output or scratch_folder(spark, 'any-csv')}/csv_tables"
+    blocks = materialize(single_header_blocks(read_exports(spark, data_dir, None, csv_root), {}))
+    types = inferred_types(blocks)
+    tables = _publish_by_kind(blocks, types, lambda kind, own: inferred_table(own, types[kind]), output, "quarantine")
+    cells = (typed_cells(table, types[kind]).withColumn("file_name", F.lit(kind)) for kind, table in tables.items())
+    return reduce(DataFrame.unionByName, cells, literal_table(spark, [], CELL_COLUMNS))
 
 
 def track_listing(spark: SparkSession, data_dir: str, *, csv_root: str | None = None) -> DataFrame:
     """List title, artist and album of every track record as written, unchecked, with blanks for what is missing."""
     shown = {"title": "track_title", "artist": "artist_name", "album": "album_title", "file_name": "track_id"}
-    texts = (F.coalesce(field_named(field), F.lit("")).alias(name) for name, field in shown.items())
-    return _records(spark, data_dir, csv_root, TRACK_EXPORTS).where("fields IS NOT NULL").select("export_id", *texts)
+    records = records_of(_blocks(spark, data_dir, csv_root, TRACK_EXPORTS), list(shown.values()))
+    texts = (f"coalesce(texts[{at}], '') AS {name}" for at, name in enumerate(shown))
+    return records.where("fields IS NOT NULL").selectExpr("export_id", *texts)
 
 
 def infer_metadata_types(
     spark: SparkSession, data_dir: str, *, csv_root: str | None = None, kinds: tuple[str, ...] = CATALOG_EXPORTS
 ) -> DataFrame:
     """Find the narrowest type of each exported column, unknown ones included, and count filled and blank fields."""
-    fields = long_fields(_records(spark, data_dir, csv_root, kinds), "file_name")
+    fields = long_fields(_blocks(spark, data_dir, csv_root, kinds), "file_name")
     return fields.groupBy("file_name", "column_name").agg(
         narrowest_type("field").alias("inferred_type"),
         F.count("field").alias("filled"),
@@ -137,17 +171,6 @@ def infer_metadata_types(
     )
 
 
-def _wide_columns(types: dict[str, str]) -> list[Column]:
-    """The id and the typed fields of a wide table. Spark ignores case in names, so look-alikes get underscores."""
-    columns, taken = [F.col("record_id").alias("track_id")], {"", "track_id", *RECORD_ORDER}
-    for name, column in zip(types, _typed(types), strict=True):
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        columns.append(column.alias(name))
-    return columns
-
-
 def load_multi_header_csv(
     spark: SparkSession,
     data_dir: str,
@@ -161,13 +184,15 @@ def load_multi_header_csv(
     Writes one wide table per kind, with inferred types, and `multi_header_quarantine`.
     Returns the accepted fields as text, one row each.
     """
-    output = output or scratch_folder(spark, "multi-header")
-    records = materialize(multi_header_records(read_exports(spark, data_dir, kinds, csv_root), "track_id"))
-    fields = long_fields(records, "file_name", "export_id", F.col("record_id").alias("track_id"), skip=1)
-    inferred = sorted(fields.groupBy("file_name", "column_name").agg(narrowest_type("field")).collect())
-    types = {kind: {name: data_type for file_name, name, data_type in inferred if file_name == kind} for kind in kinds}
-    _publish_by_kind(records, {kind: _wide_columns(types[kind]) for kind in kinds}, output, "multi_header_quarantine")
-    return fields.drop("file_name")
+    exports = read_exports(spark, data_dir, kinds, csv_root, header_end="track_id")
+    blocks = materialize(multi_header_blocks(exports, "track_id"))
+    types = inferred_types(blocks, skip=1)
+
+    def wide(kind: str, own: DataFrame) -> DataFrame:
+        return inferred_table(own, types.get(kind, {}), "track_id")
+
+    _publish_by_kind(blocks, kinds, wide, output or scratch_folder(spark, "multi-header"), "multi_header_quarantine")
+    return long_fields(blocks, "export_id", F.col("record_id").alias("track_id"), skip=1)
 
 
 def _latest_version(versions: DataFrame) -> DataFrame:
@@ -187,17 +212,17 @@ def metadata_upsert(
     table = MergedTable(spark, f"{output}/merged_tracks", MERGED_TRACK_COLUMNS, _latest_version)
 
     def start() -> None:
-        if not table.stored.parts():
+        if table.is_new():
             tracks = current_tracks(read_table(spark, data_dir, "raw_tracks"))
             table.upsert(tracks.select("track_id", F.struct(*LISTED_FIELDS).alias("start")), has_distinct_keys=True)
 
     def merge() -> None:
-        change = F.struct(*RECORD_ORDER, F.struct(*_typed(LISTED_FIELDS)).alias("listed")).alias("change")
-        for batch in id_ranges(records.where("reason IS NULL"), "export_id", batches):
-            table.upsert(batch.select(F.col("record_id").alias("track_id"), change))
+        change = F.struct(*RECORD_ORDER, F.struct(*LISTED_FIELDS).alias("listed")).alias("change")
+        for batch in id_ranges(blocks, "export_id", batches):
+            table.upsert(declared_table(batch, {"track_id": "bigint"} | LISTED_FIELDS).select("track_id", change))
 
-    records, _ = concurrently(spark, lambda: materialize(_records(spark, data_dir, csv_root, TRACK_EXPORTS)), start)
-    concurrently(spark, merge, partial(publish_table, rejected(records), f"{output}/track_export_quarantine"))
+    blocks, _ = concurrently(spark, lambda: materialize(_blocks(spark, data_dir, csv_root, TRACK_EXPORTS)), start)
+    concurrently(spark, merge, partial(publish_table, rejected(blocks), f"{output}/track_export_quarantine"))
     merged = table.read().selectExpr("*", "coalesce(change.listed, start) AS current")
     action = "CASE WHEN start IS NULL THEN 'inserted' WHEN current <=> start THEN 'unchanged' ELSE 'updated' END"
     return merged.selectExpr("track_id", "current.*", "change.export_id", f"{action} AS action")

@@ -19,6 +19,10 @@ def csv_field(name: str) -> str:
     return f"nullif(fields[list_position(header, {name})], '')"
 
 
+def csv_integer(name: str) -> str:
+    return f"try_cast(regexp_extract({csv_field(repr(name))}, '^-?[0-9]{{1,18}}$') AS BIGINT) AS {name}"
+
+
 DOCUMENTS = """
 stacked AS (
     SELECT *, spectral_centroid || mfcc || zero_crossing_rate AS matrix_rows FROM feature_docs

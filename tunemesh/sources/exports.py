@@ -1,27 +1,150 @@
-"""CSV metadata exports, one row per file, from the `metadata_files` table or from a folder."""
+"""CSV metadata exports, from the `metadata_files` table or from a folder, as texts that can be parsed on their own.
 
-from collections.abc import Iterable
+A file in a folder may be of any size, so it is read in pieces. A line break inside quotes does not end a record, and
+a piece cannot tell whether it starts inside quotes. Each piece is therefore surveyed under both assumptions, a window
+over the surveys settles which one holds (Ge et al., 2019), and the pieces are then read from one record start to the
+next, each with a copy of its file's header.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tunemesh.functions.names import base_name
+from tunemesh.operators.csv_records import BYTE_ORDER_MARK, RECORD, starting_with
 from tunemesh.sources.tables import read_table
-from tunemesh.sources.tree import list_tree, with_content
+from tunemesh.sources.tree import list_tree, open_root, qualified
+from tunemesh.workspace import materialize, task_count
+
+PIECE_BYTES = 4 << 20
+PIECES_PER_TASK = range(1, 32)
+SEARCH_BYTES = 1 << 16
+_MARK, _RECORD, _LINE_END = BYTE_ORDER_MARK.encode(), re.compile(RECORD.encode()), re.compile(rb"[\r\n]")
+# Of the records that begin in a piece: where the first does, their number, and which is the first to end a header.
+_FINDINGS = "struct<start: bigint, records: bigint, header_end: bigint, ends_quoted: boolean>"
+
+
+def _line_start(file: pa.NativeFile, offset: int, limit: int) -> int:
+    """Where the first line at or after `offset` begins, or `limit` if none does before that."""
+    if not offset:
+        return len(_MARK) if file.read_at(len(_MARK), 0) == _MARK else 0
+    for start in range(offset - 1, limit, SEARCH_BYTES):
+        if found := _LINE_END.search(file.read_at(SEARCH_BYTES, start)):
+            return min(start + found.end(), limit)
+    return limit
+
+
+def _survey(header_end: re.Pattern, file: pa.NativeFile, piece: dict) -> dict:
+    """What the lines that begin in a piece hold if they start `outside` quotes, and if `inside`."""
+    limit = min(piece["offset"] + PIECE_BYTES, piece["size_bytes"])
+    start = _line_start(file, piece["offset"], limit)
+    stop = _line_start(file, limit, piece["size_bytes"]) if start < limit or not piece["offset"] else start
+    lines, found = file.read_at(stop - start, start), {"stop": stop}
+    for name, opening in (("outside", b""), ("inside", b'"')):
+        # The added last line is a record of its own unless a quote is still open.
+        text = opening + lines + b"\nx"
+        *starts, last = (record.start() for record in _RECORD.finditer(text))
+        ends_quoted = last < len(text) - 1
+        own = (starts + [last] * ends_quoted)[len(opening) :]
+        found[name] = {
+            "start": start + own[0] - len(opening) if own else None,
+            "records": len(own),
+            "header_end": next((number for number, at in enumerate(own) if header_end.match(text, at)), None),
+            "ends_quoted": ends_quoted,
+        }
+    return found
+
+
+def _settled(surveys: DataFrame) -> DataFrame:
+    """The bytes from `start` to `stop` that hold whole records, and the header and data records before them."""
+    in_order = Window.partitionBy("relative_path").orderBy("offset")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A piece keeps the state that it starts in, flips it, or ends in one state whatever its start.
+    flips = F.expr("int(outside.ends_quoted AND NOT inside.ends_quoted)")
+    flipped = surveys.withColumn("flips", F.coalesce(F.sum(flips).over(earlier), F.lit(0)))
+    fixed = F.expr("if(outside.ends_quoted = inside.ends_quoted, int(inside.ends_quoted) + flips, NULL)")
+    starts_quoted = (F.coalesce(F.last(fixed, ignorenulls=True).over(earlier), F.lit(0)) + F.col("flips")) % 2 == 1
+    chosen = flipped.withColumn("found", F.when(starts_quoted, F.col("inside")).otherwise(F.col("outside")))
+    pieces = chosen.select("relative_path", "modified_at", "offset", "stop", "found.*").withColumns(
+        {"before": F.sum("records").over(in_order) - F.col("records"), "is_cut_off": F.last("ends_quoted").over(whole)}
+    )
+    ends = {
+        "file_end": F.max("stop").over(whole),
+        "header_records": F.coalesce(F.min(F.expr("before + header_end + 1")).over(whole), F.lit(0)),
+    }
+    filled = pieces.withColumns(ends).where("records > 0").withColumn("next", F.lead("start").over(in_order))
+    # Of a file that ends inside quotes only the piece with the unclosed record is read, to be set aside.
+    return filled.where("if(is_cut_off, next IS NULL, before + records >= header_records)").selectExpr(
+        "relative_path",
+        "modified_at",
+        "start",
+        "if(is_cut_off, stop, coalesce(next, file_end)) AS stop",
+        "least(before, header_records) AS borrowed",
+        "greatest(before - header_records, 0) AS skipped",
+    )
+
+
+def _read(file: pa.NativeFile, piece: dict) -> dict:
+    """A piece's records, after the header records that it borrows from the start of its file."""
+    header, size = [], SEARCH_BYTES
+    while 0 < piece["borrowed"] >= len(header) and size < 4 * (piece["stop"] + SEARCH_BYTES):
+        records = _RECORD.finditer(file.read_at(size, 0).removeprefix(_MARK))
+        header, size = [record[0] for record in islice(records, piece["borrowed"] + 1)], 2 * size
+    text = b"\n".join([*header[:-1], file.read_at(piece["stop"] - piece["start"], piece["start"])])
+    return {"content": BYTE_ORDER_MARK + text.decode(errors="replace")}
+
+
+def _per_piece(pieces: DataFrame, root: str, inspect: Callable, added: str) -> DataFrame:
+    """Add the columns that `inspect` finds in each piece's open file."""
+    schema = StructType([*pieces.schema, *StructType.fromDDL(added)])
+    fields = to_arrow_schema(schema)
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, prefix = open_root(root)
+        for piece in (piece for batch in batches for piece in batch.to_pylist()):
+            with system.open_input_file(prefix + piece["relative_path"]) as file:
+                yield pa.RecordBatch.from_pylist([piece | inspect(file, piece)], fields)
+
+    return pieces.mapInArrow(visit, schema)
 
 
-def read_exports(spark: SparkSession, data_dir: str, file_names: Iterable[str], root: str | None = None) -> DataFrame:
-    """export_id, file_name, exported_at and content of the exports with one of the given base names.
+def read_exports(
+    spark: SparkSession,
+    data_dir: str,
+    file_names: Iterable[str] | None,
+    root: str | None = None,
+    header_end: str | None = None,
+) -> DataFrame:
+    """export_id, file_name, exported_at and `content` of the exports with one of the base names, or of all.
 
-    Files below `root` are identified by a hash of their path and dated by their modification time.
+    A file below `root` is identified by a hash of its path and dated by its modification time. It may give several
+    rows, each of which starts with `borrowed` header records and has `skipped` so many data records. A header is the
+    first record, or all up to the first one that starts with the field `header_end`.
     """
-    wanted = F.col("file_name").isin(list(file_names))
+    wanted = F.lit(True) if file_names is None else F.col("file_name").isin(list(file_names))
     if root is None:
         return read_table(spark, data_dir, "metadata_files").where(wanted)
-    files = list_tree(spark, root).withColumn("file_name", base_name("relative_path")).where(wanted)
-    return with_content(files.repartition(spark.sparkContext.defaultParallelism, "relative_path"), root).select(
+    files = list_tree(spark, root).withColumn("file_name", base_name("relative_path")).where("size_bytes > 0")
+    files = files.where(F.lower("file_name").endswith(".csv") if file_names is None else wanted)
+    pieces = files.selectExpr("*", f"explode(sequence(0L, size_bytes - 1, {PIECE_BYTES})) AS offset")
+    tasks, root = task_count(spark, pieces.count(), PIECES_PER_TASK), qualified(spark, root)
+    survey = partial(_survey, re.compile(starting_with(header_end).encode() if header_end else b""))
+    dealt = pieces.repartition(tasks, "relative_path", "offset")
+    surveys = _per_piece(dealt, root, survey, f"stop bigint, outside {_FINDINGS}, inside {_FINDINGS}")
+    settled = materialize(_settled(surveys)).repartition(tasks, "relative_path", "start")
+    return _per_piece(settled, root, _read, "content string").select(
         F.shiftrightunsigned(F.xxhash64("relative_path"), 1).alias("export_id"),
-        "file_name",
+        base_name("relative_path").alias("file_name"),
         F.col("modified_at").alias("exported_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        "content",
+        "borrowed",
+        "skipped",
     )
