@@ -36,11 +36,11 @@ def file_means(documents: DataFrame) -> DataFrame:
     return clean.groupBy("file").agg(F.min("doc_id").alias("doc_id"), F.min_by("mean", "doc_id").alias("mean"))
 
 
-def file_profiles(documents: DataFrame) -> DataFrame:
-    """file, doc_id and `vector`, the 22 row means of each file's earliest clean document of standard shape."""
+def file_profiles(documents: DataFrame, **further: Column) -> DataFrame:
+    """file, doc_id, `vector` (22 row means) and `further` columns of each file's first clean, standard document."""
     shaped = documents.where(F.col("file").isNotNull() & has_standard_rows())
-    profiles = shaped.select("file", "doc_id", computed_once(row_means(stacked())).alias("vector"))
-    return first_per_key(profiles.where(F.forall("vector", is_finite)), ["file"], ["doc_id"])
+    clean = shaped.withColumn("vector", computed_once(row_means(stacked()))).where(F.forall("vector", is_finite))
+    return first_per_key(clean.withColumns(further).select("file", "doc_id", "vector", *further), ["file"], ["doc_id"])
 
 
 def with_status(documents: DataFrame) -> DataFrame:

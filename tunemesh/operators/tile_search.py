@@ -61,11 +61,10 @@ class Tile:
             near = costs <= radius[rows]
             yield rows[near], found[near], costs[near]
 
-    def nearest(self, queries: np.ndarray, radius: np.ndarray, banned: np.ndarray, k: int, reach: float) -> tuple:
+    def nearest(self, queries: np.ndarray, radius: np.ndarray, banned: np.ndarray, k: int) -> tuple:
         """(query rows, point rows, costs) of each query's best `k` within its radius, in order.
 
-        `banned` lists (query row, point row) pairs to leave out. A leaf is visited if it comes within `reach` times
-        the radius, so the answer is exact when `reach` is 1.
+        `banned` lists (query row, point row) pairs to leave out. A leaf is visited if it comes within the radius.
         """
         floors, lifted, radius = self.leaves.floors(queries), self.leaves.lift_queries(queries), radius.copy()
         banned = banned[np.argsort(self.leaf_of[banned[:, 1]])]
@@ -84,7 +83,7 @@ class Tile:
 
         unvisited = self.first_copies < usable_copies[:, None]
         for count in [*(count for count in LEAVES_PER_PASS if count < len(self.leaves)), None]:
-            wanted = unvisited & (floors <= (reach * radius + TIE_SLACK)[:, None])
+            wanted = unvisited & (floors <= (radius + TIE_SLACK)[:, None])
             if count is not None:
                 wanted &= floors <= np.partition(floors, count - 1, axis=1)[:, count - 1 : count]
             unvisited &= ~wanted

@@ -69,7 +69,7 @@ def _cell_sizes(rows: DataFrame, cells: int, weight: str = "1") -> list[int]:
     return [counts.get(cell, 0) for cell in range(cells)]
 
 
-def _tile_searcher(metric: type, k: int | None, reach: float = 1.0, exclude_self: bool = False) -> Callable:
+def _tile_searcher(metric: type, k: int | None, exclude_self: bool = False, ascending: bool = False) -> Callable:
     """The task that searches one tile for each query's best `k` points or, without a `k`, all within its radius."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,10 +91,11 @@ def _tile_searcher(metric: type, k: int | None, reach: float = 1.0, exclude_self
                 results = tile.within(vectors[block], radius[block])
             else:
                 in_block = banned[(block.start <= banned[:, 0]) & (banned[:, 0] < block.stop)] - [start, 0]
-                results = [tile.nearest(vectors[block], radius[block], in_block, k, reach)]
+                results = [tile.nearest(vectors[block], radius[block], in_block, k)]
             for asked, found, costs in results:
                 columns = [query_ids.take(asked + start), places_in_runs(asked) + 1, ids.take(found), costs]
-                yield pa.record_batch(columns, ["query_id", "rank", "id", "cost"])
+                hits = pa.record_batch(columns, ["query_id", "rank", "id", "cost"])
+                yield hits.filter(pc.less(hits["query_id"], hits["id"])) if ascending else hits
 
     return search
 
@@ -114,18 +115,23 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, points: DataFrame, metric: str = "euclidean", depth: int | None = None, size: int | None = None
+        cls,
+        points: DataFrame,
+        metric: str = "euclidean",
+        depth: int | None = None,
+        size: int | None = None,
+        cell_count: int | None = None,
     ) -> "VectorIndex":
-        """Partition the points, `size` of them if the caller already knows.
+        """Partition the points, `size` of them if the caller already knows, into `cell_count` cells or as tasks need.
 
         If no search will look past `depth` neighbours, excluded ones included, later copies of a vector are left out.
         """
         size = points.count() if size is None else size
-        if size <= CELL_POINTS:
+        if size <= (0 if cell_count else CELL_POINTS):
             return cls(points.withColumn("cell", F.lit(0)), [size], metric, None)
         if depth is not None:
             points, size = materialize_counted(top_k(points, ["vector"], ["id"], depth).drop("rank"))
-        parts = min(math.ceil(size / CELL_POINTS), CELL_LIMIT)
+        parts = min(cell_count or math.ceil(size / CELL_POINTS), CELL_LIMIT)
         fraction = min(1.0, max(parts * SAMPLE_PER_CELL, 4_096) / size)
         sample = points.where(F.pmod(F.xxhash64("id"), 2**32) < fraction * 2**32).toArrow().sort_by("id")
         cells, _ = METRICS[metric].fit(_matrix(sample["vector"]), parts, covering=True)
@@ -158,10 +164,10 @@ class VectorIndex:
 
         With `exclude_self` the queries are the indexed points themselves, and none finds its own id.
         `excluded` lists (query_id, id) pairs to pass over. A `reach` below 1 makes a distance search approximate:
-        it skips regions that only graze a query's radius, and finds no neighbour worse than 1 / reach times the
-        true one of the same rank.
+        it skips cells that only graze a query's radius, and finds no neighbour worse than 1 / reach times the true
+        one of the same rank. Each visited cell is searched exactly, so only the cells decide what is found.
         """
-        searcher, cells = _tile_searcher(METRICS[self.metric], k, reach, exclude_self), self.cells
+        searcher, cells = _tile_searcher(METRICS[self.metric], k, exclude_self), self.cells
         asked = queries.select("query_id", "vector", F.lit(math.inf).alias("radius"))
         if cells is None:
             loads = self.sizes if exclude_self else None
@@ -179,23 +185,23 @@ class VectorIndex:
             return np.nonzero(reached)
 
         first_visits = materialize(_routed(asked, first_cell))
-        first = materialize(self._meet(first_visits, searcher, excluded))
-        radii = first.where(F.col("rank") == k).groupBy("query_id").agg(F.min("cost").alias("cost"))
+        first = materialize(top_k(self._meet(first_visits, searcher, excluded), ["query_id"], ["cost", "id"], k))
+        radii = first.where(F.col("rank") == k).select("query_id", "cost")
         bounded = first_visits.join(radii, "query_id", "left").selectExpr(
             "query_id", "vector", "coalesce(cost, radius) AS radius", "cell AS first"
         )
         others = self._meet(_routed(bounded, other_cells).drop("first"), searcher, excluded)
         return top_k(first.unionByName(others), ["query_id"], ["cost", "id"], k)
 
-    def within(self, queries: DataFrame, radius: float) -> DataFrame:
-        """query_id, id and cost of every pair that costs at most `radius`."""
+    def within(self, queries: DataFrame, radius: float, ascending: bool = False) -> DataFrame:
+        """query_id, id and cost of every pair that costs at most `radius`; if `ascending`, only with query_id < id."""
         cells, asked = self.cells, queries.select("query_id", "vector", F.lit(float(radius)).alias("radius"))
 
         def reached_cells(block: pa.RecordBatch) -> tuple:
             return np.nonzero(cells.floors(_matrix(block["vector"])) <= radius + TIE_SLACK)
 
         visits = _in_only_cell(asked) if cells is None else _routed(asked, reached_cells)
-        return self._meet(visits, _tile_searcher(METRICS[self.metric], None)).drop("rank")
+        return self._meet(visits, _tile_searcher(METRICS[self.metric], None, ascending=ascending)).drop("rank")
 
     def _meet(
         self, visits: DataFrame, searcher: Callable, excluded: DataFrame | None = None, loads: list[int] | None = None

@@ -1,5 +1,7 @@
 """Which tracks and artists are alike, by profile or by tags, and what can be built on the neighbour graph."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,15 +33,23 @@ def knn_profiles(spark: SparkSession, data_dir: str, *, output: str | None = Non
 
 
 def ann_neighbors(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, k: int = 5, reach: float = 0.55
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    k: int = 5,
+    reach: float = 0.55,
+    cells: int | None = None,
 ) -> DataFrame:
     """Save the `profile_index` and write `approximate_neighbors`, for when exact search costs too much.
 
-    The search skips regions beyond `reach` times a track's current radius. Reported distances are always true ones.
+    The index has `cells` cells, by default a quarter of the root of the number of tracks. A track's own cell gives it a
+    radius, and cells beyond `reach` times that are skipped. Reported distances are always true ones.
     """
     output = output or scratch_folder(spark, "ann")
     points, size = _profile_points(spark, data_dir)
-    VectorIndex.build(points, depth=k + 1, size=size).save(f"{output}/profile_index")
+    cells = cells or math.ceil(math.sqrt(size) / 4)
+    VectorIndex.build(points, depth=k + 1, size=size, cell_count=cells).save(f"{output}/profile_index")
     index = VectorIndex.load(spark, f"{output}/profile_index")
     found = index.nearest(points.toDF("query_id", "vector"), k, exclude_self=True, reach=reach)
     return publish_table(found.toDF("query_file", "rank", "file", "distance"), f"{output}/approximate_neighbors")
@@ -48,8 +58,8 @@ def ann_neighbors(
 def similar_track_pairs(spark: SparkSession, data_dir: str, *, radius: float = 0.1) -> DataFrame:
     """Find every pair of tracks whose profiles lie within `radius`, such as copies and remasters. None is missed."""
     points, size = _profile_points(spark, data_dir)
-    pairs = VectorIndex.build(points, size=size).within(points.toDF("query_id", "vector"), radius)
-    return pairs.where("query_id < id").toDF("file_a", "file_b", "distance")
+    pairs = VectorIndex.build(points, size=size).within(points.toDF("query_id", "vector"), radius, ascending=True)
+    return pairs.toDF("file_a", "file_b", "distance")
 
 
 def similar_artists(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
