@@ -17,7 +17,7 @@ from tunemesh.plans import (
     similarity,
 )
 from tunemesh.streaming import audio as live_audio
-from tunemesh.streaming import consumers, producers, vectors
+from tunemesh.streaming import consumers, producers, requests, vectors
 from tunemesh.streaming import listening as live_listening
 
 JOBS = (
@@ -29,6 +29,7 @@ JOBS = (
     audio_analysis.extraction_rejects,
     catalog.list_audio_files,
     catalog.build_catalog,
+    catalog.csv_to_catalog,
     catalog.artist_exists,
     catalog.playback_chunks,
     catalog.playlist_adjacency,
@@ -66,6 +67,7 @@ JOBS = (
     listening.track_centrality,
     listening.approx_listeners,
     metadata.load_metadata,
+    metadata.load_any_csv,
     metadata.track_listing,
     metadata.infer_metadata_types,
     metadata.load_multi_header_csv,
@@ -109,6 +111,7 @@ JOBS = (
     live_listening.activity_recommendations,
     producers.publish_features,
     producers.publish_audio,
+    requests.publish_recommendations,
     vectors.stream_knn,
     vectors.stream_neighbors,
     vectors.stream_index_upsert,

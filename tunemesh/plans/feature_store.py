@@ -130,12 +130,11 @@ def feature_store_upsert(
 def minmax_per_track(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Rescale every matrix row over its own frames and report its old range and new mean.
 
-    Given an `output`, the rescaled documents also replace `rescaled_feature_docs` there.
+    The rescaled documents, in the store's schema, replace `rescaled_feature_docs`.
     """
-    documents = read_table(spark, data_dir, "feature_docs")
-    if output:
-        publish_table(rescaled(documents), f"{output}/rescaled_feature_docs")
-    rows = _matrix_rows(spread(documents, "doc_id"), "doc_id").withColumn("finite", computed_once(finite_values("row")))
+    documents = spread(read_table(spark, data_dir, "feature_docs"), "doc_id")
+    publish_table(rescaled(documents), f"{output or scratch_folder(spark, 'rescaling')}/rescaled_feature_docs")
+    rows = _matrix_rows(documents, "doc_id").withColumn("finite", computed_once(finite_values("row")))
     return rows.where(F.size("finite") > 0).select(
         "doc_id",
         "feature",
