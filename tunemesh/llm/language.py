@@ -32,8 +32,8 @@ _LETTER, _MARK = regex.compile(r"\p{L}"), regex.compile(r"\p{M}")
 class LanguageSettings:
     """Features, sample, clustering and rejection.
 
-    Each language is learnt from at most `max_examples` documents, picked by a hash of their id. Vectors count the
-    character n-grams up to `ngram_chars`; centroids keep the `vocabulary` n-grams that are most usual in some language.
+    Each language is learnt from at most `max_examples` documents, picked by hash. Vectors count the character
+    n-grams up to `ngram_chars`; centroids keep the `vocabulary` n-grams that are most usual in some language.
     A text is rejected if its cosine is below `min_likeness` times the median of training texts of its length.
     """
 
@@ -65,6 +65,22 @@ def _term_counts(texts: pa.Array, ngram_chars: int) -> tuple[Ragged, np.ndarray]
     return ngram_counts(_letters(texts), range(1, ngram_chars + 1), FEATURE_BITS)
 
 
+def _sample(docs: DataFrame, max_examples: int) -> DataFrame:
+    """Up to so many texts with a letter of each `lang`, numbered by `draw`. Only about twice as many are shuffled."""
+    labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
+    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} distinct values of lang")
+    shares = [(lang, 2 * max_examples / size) for lang, size in sizes]
+    return (
+        labelled.join(F.broadcast(literal_table(docs.sparkSession, shares, "lang string, share double")), "lang")
+        .withColumn("lot", F.xxhash64("doc_id", "text") / 2.0**64 + 0.5)
+        .where((F.col("lot") <= F.col("share")) & F.col("text").rlike(_LETTER.pattern))
+        .withColumn("draw", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
+        .where(F.col("draw") <= max_examples)
+    )
+
+
 def _stored_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Ragged, np.ndarray]]:
     for batch in batches:
         for rows in portions(batch["features"].value_lengths().to_numpy()):
@@ -97,11 +113,9 @@ class LanguageModel:
             columns = features.to_arrow(), features.with_values(counts.astype(np.int32)).to_arrow()
             return pa.StructArray.from_arrays(columns, ["features", "counts"])
 
-        labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
-        draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text"))
-        sample = labelled.withColumn("draw", draw).where(F.col("draw") <= settings.max_examples)
         examples = (
-            sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "draw")
+            _sample(docs, settings.max_examples)
+            .repartition(docs.sparkSession.sparkContext.defaultParallelism, "draw")
             .select("lang", "draw", map_texts(counted, "text", "features array<int>, counts array<int>").alias("terms"))
             .select("lang", "draw", "terms.*")
         )
@@ -115,9 +129,7 @@ class LanguageModel:
 
     @classmethod
     def _unclustered(cls, examples: DataFrame, settings: LanguageSettings) -> Self:
-        sizes = sorted(examples.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"more than {MAX_LANGUAGES} distinct values of lang")
+        sizes = sorted(examples.groupBy("lang").count().collect())
         usual = (
             examples.select("lang", F.explode("features").alias("term"))
             .groupBy("lang", "term")
