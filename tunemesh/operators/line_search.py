@@ -57,7 +57,8 @@ class NumberLine:
     def of(cls, points: DataFrame, key: str, value: str, k: int, size: int) -> "NumberLine":
         """Lay out `size` points with distinct keys. A long line is computed now, for any number of searches."""
         leading = top_k(points.selectExpr(f"{key} AS id", f"{value} AS value"), ["value"], ["id"], k)
-        grouped = leading.groupBy("value").agg(F.expr("collect_list(id) AS ids"))
+        # A second window reuses the partitioning by value, which a grouping by a double would not.
+        grouped = leading.selectExpr("*", "collect_list(id) OVER (PARTITION BY value) AS ids").where("rank = 1")
         stops = grouped.selectExpr("value", "struct(value, ids) AS stop")
         if size <= SHORT_LINE_POINTS:
             return cls(stops, None, k)

@@ -1,12 +1,12 @@
 """Locality-sensitive hashing for Euclidean distance by random projections (Datar et al., 2004)."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import islice, product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemesh.functions.columns import ColumnLike, as_column, double_array
@@ -17,11 +17,28 @@ from tunemesh.operators.ranking import first_rows, top_k
 from tunemesh.operators.scaling import Fitted, MinMaxScaler
 from tunemesh.workspace import concurrently
 
+LCG_MULTIPLIER, LCG_INCREMENT = 0x5DEECE66D, 11
 
-def random_directions(spark: SparkSession, dimensions: int, count: int, seed: int) -> list[list[float]]:
+
+def _gaussians(seed: int) -> Iterator[float]:
+    """The normal deviates that Java specifies for a seed: a 48-bit congruential generator and the polar method."""
+    state = (seed ^ LCG_MULTIPLIER) % 2**48
+
+    def bits(count: int) -> int:
+        nonlocal state
+        state = (state * LCG_MULTIPLIER + LCG_INCREMENT) % 2**48
+        return state >> (48 - count)
+
+    while True:
+        x, y = (((bits(26) << 27) + bits(27)) / 2**52 - 1 for _ in range(2))
+        if 0 < (square := x * x + y * y) < 1:
+            yield from (value * math.sqrt(-2 * math.log(square) / square) for value in (x, y))
+
+
+def random_directions(dimensions: int, count: int, seed: int) -> list[list[float]]:
     """Unit vectors from the generator that MLlib's `BucketedRandomProjectionLSH` uses, so a seed means the same."""
-    generator = getattr(spark._jvm, "java.util.Random")(seed)
-    drawn = [[generator.nextGaussian() for _ in range(dimensions)] for _ in range(count)]
+    generator = _gaussians(seed)
+    drawn = [list(islice(generator, dimensions)) for _ in range(count)]
     return [[value / math.hypot(*direction) for value in direction] for direction in drawn]
 
 

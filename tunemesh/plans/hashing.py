@@ -20,7 +20,7 @@ TUNING_COLUMNS = "setting_no int, bucket_length double, hash_tables int, recall
 
 
 def _model_for(index: MeanIndex, bucket_length: float, tables: int, seed: int) -> HashModel:
-    directions = random_directions(index.means.sparkSession, 1, tables, seed)
+    directions = random_directions(1, tables, seed)
     return HashModel(directions, bucket_length, [index.lo or 0.0], [index.hi or 0.0])
 
 
@@ -109,7 +109,7 @@ def tune_lsh(
 
     All settings share one set of directions and one exact search.
     """
-    directions = random_directions(spark, PROFILE_DIMENSIONS, max(table_counts), seed)
+    directions = random_directions(PROFILE_DIMENSIONS, max(table_counts), seed)
     points, size = materialize_counted(read_profiles(spark, data_dir).selectExpr("file AS id", "vector"))
     if size < 2:
         return literal_table(spark, [], TUNING_COLUMNS)
