@@ -113,7 +113,8 @@ class NumberLine:
             answered = self._in_lanes(queries, value).selectExpr("query.*", best)
         else:
             answered = lookup(queries, self._in_cells(queries, value).selectExpr(f"value AS {value}", best), [value])
-        listed = answered.selectExpr(*queries.columns, "posexplode(_best) AS (_place, _hit)")
+        # Before a plain explode, Spark would compute each list a second time to see whether it is empty.
+        listed = answered.selectExpr(*queries.columns, "posexplode_outer(_best) AS (_place, _hit)").where("_place >= 0")
         return listed.selectExpr(*queries.columns, "bigint(_place + 1) AS rank", f"_hit.id AS {key}", "_hit.distance")
 
 
