@@ -1,11 +1,12 @@
 """The stages of the corpus pipeline, each judged on its own input."""
 
+import hashlib
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, documents, library_ids, sample_rows, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, library_ids, library_texts, sample_rows, with_clashes
 from tests.support import assert_same_rows
 from tunemesh.cli import build_parser, job_settings
 from tunemesh.llm import jobs
@@ -36,7 +37,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample, monkeypatch
     assert len({row.text for row in distinct}) == len(distinct) > 0.95 * len({row.text for row in known})
     assert words(mixed) == pytest.approx(1.5 * words(distinct), rel=0.02) and max(Counter(mixed).values()) == 2
     ids = library_ids(DEFAULT_TOKENIZER, [row.text for row in mixed])
-    assert_same_rows(result, [(row.doc_id, own, len(own)) for row, own in zip(mixed, ids, strict=True)])
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in library_texts(DEFAULT_TOKENIZER, ids)]
+    assert_same_rows(result, zip([row.doc_id for row in mixed], ids, map(len, ids), digests, strict=True))
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

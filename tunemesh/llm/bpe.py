@@ -122,10 +122,11 @@ def encode_documents(docs: DataFrame, tokenizer: str = DEFAULT_TOKENIZER, leaf_c
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
     short = texts.where(~is_long).select("doc_id", encoded("text", "array<int>").alias("token_ids"))
     # Counting repeated rows is also the shuffle that deals the leaves out, and keeps a group to the size of one text.
+    # Before a plain explode, Spark would cut each text a second time to see whether it has any parts.
     leaves = (
         texts.where(is_long)
         .select("doc_id", F.sha2("text", 256).alias("digest"), map_texts(cut, "text", "array<string>").alias("parts"))
-        .select("doc_id", "digest", F.posexplode("parts").alias("place", "text"))
+        .select("doc_id", "digest", F.posexplode_outer("parts").alias("place", "text"))
         .groupBy("doc_id", "digest", "place", "text")
         .agg(F.count("*").alias("copies"))
     )

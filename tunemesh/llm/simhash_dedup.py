@@ -5,7 +5,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemesh.llm.batches import map_texts
@@ -14,10 +14,12 @@ from tunemesh.llm.ngrams import hash_strings, split_words
 from tunemesh.llm.ragged import Ragged, offsets_of, ranges
 from tunemesh.operators.graph import connected_components
 from tunemesh.operators.joins import lookup
-from tunemesh.workspace import materialize
+from tunemesh.workspace import materialize, materialize_measured
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
+# The shingles of a very long text are spelled out this many at a time.
+HELD_SHINGLES = 1 << 15
 
 
 def _simhashes(shingle_words: int, texts: pa.Array) -> pa.Array:
@@ -25,9 +27,12 @@ def _simhashes(shingle_words: int, texts: pa.Array) -> pa.Array:
     sizes = np.diff(offsets)
     counts = np.maximum(sizes - shingle_words + 1, sizes > 0)
     starts, widths = ranges(offsets[:-1], counts), np.repeat(np.minimum(sizes, shingle_words), counts)
-    members = pa.LargeListArray.from_arrays(offsets_of(widths), words.take(ranges(starts, widths)))
-    shingles = pc.binary_join(members, pa.scalar(" ", words.type))
-    return pa.array(majority_bits(Ragged(hash_strings(shingles), offsets_of(counts))))
+    hashes = np.empty(len(starts), np.uint64)
+    for some in (slice(first, first + HELD_SHINGLES) for first in range(0, len(starts), HELD_SHINGLES)):
+        members = words.take(ranges(starts[some], widths[some]))
+        shingles = pa.LargeListArray.from_arrays(offsets_of(widths[some]), members)
+        hashes[some] = hash_strings(pc.binary_join(shingles, pa.scalar(" ", words.type)))
+    return pa.array(majority_bits(Ragged(hashes, offsets_of(counts))))
 
 
 def shingle_simhash(text: Column | str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -85,12 +90,18 @@ def drop_near_duplicates(
     """Keep one row, with all its columns, of each of the `near_duplicate_groups`: that of the smallest `doc_id`.
 
     Null ids come last. Among rows with one id, a hash of the text decides, and of equal texts any one row stays.
+    Texts are joined to the list of those that go, which is the shorter one, and are shuffled once at most.
     """
     identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
     fingerprint = shingle_simhash("text", shingle_words).alias("fingerprint")
     fingerprinted = materialize(docs.select(identity.alias("identity"), fingerprint))
     groups = group_fingerprints(fingerprinted, F.col("identity"), max_distance)
-    kept = materialize(groups.selectExpr("least AS identity").distinct())
+    firsts = groups.selectExpr("least AS identity", "true AS is_first").distinct()
+    judged = fingerprinted.groupBy("identity").count().join(firsts, "identity", "left")
+    surplus, found = materialize_measured(judged.where("is_first IS NULL OR count > 1"), repeated=F.count("is_first"))
+
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-    repeat = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    return rows.withColumn("repeat", repeat).where("repeat = 1").join(kept, "identity", "semi").select("row.*")
+    kept = rows.join(surplus, "identity", "anti")
+    if found["repeated"]:
+        kept = kept.union(rows.join(surplus.where("is_first"), "identity", "semi").dropDuplicates(["identity"]))
+    return kept.select("row.*")
