@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemesh.llm.bpe import encode_documents
+from tunemesh.llm.bpe import decode_documents, encode_documents
 from tunemesh.llm.jobs import MIN_QUALITY, MIX, SOURCE_WEIGHTS
 from tunemesh.llm.language import LanguageModel
 from tunemesh.llm.mixing import mix_sources, repeat_rows
@@ -51,8 +51,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, `token_ids` and `n_tokens` of every row, so a document that was taken twice comes twice."""
-    return encode_documents(spread(docs, "doc_id")).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """`doc_id`, `token_ids` and `n_tokens` of every row, and the digest of the text that those ids decode to.
+
+    A document that was taken twice comes twice. A null text has no ids.
+    """
+    decoded = decode_documents(encode_documents(spread(docs, "doc_id")))
+    return decoded.selectExpr(
+        "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "sha2(text, 256) AS decoded_sha256"
+    )
 
 
 STAGES = [
@@ -60,7 +66,7 @@ STAGES = [
     ("language_id", keep_known_languages),
     ("simhash_near_dedup", keep_one_of_each_group),
     ("source_mixing", mix_to_weights),
-    ("bpe_encoding", encode),
+    ("bpe_encoding_and_decoding", encode),
 ]
 
 
