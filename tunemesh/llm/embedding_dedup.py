@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunemesh.llm.models import hashed_sample
 from tunemesh.llm.multi_index import MultiIndex
 from tunemesh.llm.ragged import Ragged
 from tunemesh.operators.graph import connected_components
@@ -96,7 +97,7 @@ def _visits_at_threshold(index: MultiIndex, queries: np.ndarray, settings: Index
 
 def _fit(vectors: DataFrame, size: int, settings: IndexSettings) -> tuple[MultiIndex, int]:
     """The index, and the number of cells that each vector visits."""
-    sample = vectors.select("node", "embedding").orderBy("node").limit(settings.sample_vectors).toArrow()
+    sample = hashed_sample(vectors.select("node", "embedding"), "node", size, settings.sample_vectors).toArrow()
     units, random = _unit(_matrix(sample["embedding"])), np.random.default_rng(settings.seed)
     codewords = min(math.ceil(math.sqrt(size / settings.cell_vectors)), math.ceil(len(units) / 4))
     index = MultiIndex.fit(units, codewords, random)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunemesh.llm.batches import map_texts, portions
-from tunemesh.llm.models import load_model, save_model
+from tunemesh.llm.models import OVERDRAW, load_model, lot, save_model
 from tunemesh.llm.ngrams import ngram_counts
 from tunemesh.llm.ragged import Ragged, offsets_of
 from tunemesh.workspace import cached, literal_table
@@ -66,15 +66,15 @@ def _term_counts(texts: pa.Array, ngram_chars: int) -> tuple[Ragged, np.ndarray]
 
 
 def _sample(docs: DataFrame, max_examples: int) -> DataFrame:
-    """Up to so many texts with a letter of each `lang`, numbered by `draw`. Only about twice as many are shuffled."""
+    """Up to so many texts with a letter of each `lang`, numbered by `draw`."""
     labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
     sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} distinct values of lang")
-    shares = [(lang, 2 * max_examples / size) for lang, size in sizes]
+    shares = [(lang, OVERDRAW * max_examples / size) for lang, size in sizes]
     return (
         labelled.join(F.broadcast(literal_table(docs.sparkSession, shares, "lang string, share double")), "lang")
-        .withColumn("lot", F.xxhash64("doc_id", "text") / 2.0**64 + 0.5)
+        .withColumn("lot", lot("doc_id", "text"))
         .where((F.col("lot") <= F.col("share")) & F.col("text").rlike(_LETTER.pattern))
         .withColumn("draw", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
         .where(F.col("draw") <= max_examples)

@@ -1,14 +1,28 @@
-"""Storing a fitted model, its settings and a few arrays, on any file system that Spark reaches."""
+"""What fitted models share: drawing their bounded samples, and storing their settings and a few arrays."""
 
 import io
 import json
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunemesh.sources.filesystem import escape_glob
 from tunemesh.workspace import literal_table
 
+# Rows are thinned to this many times a sample before they are sorted, so that not every task sends a sample's worth.
+OVERDRAW = 2
+
+
+def lot(*columns: str) -> Column:
+    """A repeatable, uniform number from 0 to 1."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5
+
+
+def hashed_sample(rows: DataFrame, key: str, size: int, limit: int) -> DataFrame:
+    """At most `limit` of `size` rows with a distinct `key`, in random order. Partitioning does not change them."""
+    return rows.where(lot(key) * size <= OVERDRAW * limit).orderBy(lot(key), key).limit(limit)
+
 
 def save_model(spark: SparkSession, path: str, settings: dict, **arrays: np.ndarray) -> None:
     """Write to a folder that does not exist yet."""

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemesh.llm.batches import cut_at, map_texts, utf8_bytes
-from tunemesh.llm.models import load_model, save_model
+from tunemesh.llm.models import hashed_sample, load_model, save_model
 from tunemesh.llm.ngrams import hash_strings, ngram_counts, split_words
 from tunemesh.llm.ragged import Ragged
-from tunemesh.workspace import cached
+from tunemesh.workspace import cached, materialize_counted
 
 _IS_PUNCTUATION = np.array([byte < 0x80 and not chr(byte).isalnum() for byte in range(256)])
 # Stands for a token that repeats one of the two before it, so that what is learnt of stutter holds for unseen words.
@@ -113,8 +113,8 @@ class QualityModel:
             return pa.StructArray.from_arrays(columns, ["features", "values"])
 
         usable = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("label"))
-        present = usable.join(docs.select("doc_id").distinct(), "doc_id", "semi")
-        sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples)
+        present, size = materialize_counted(usable.join(docs.select("doc_id").distinct(), "doc_id", "semi"))
+        sample = hashed_sample(present, "doc_id", size, settings.max_examples)
         examples = (
             docs.select("doc_id", "text")
             .join(F.broadcast(sample), "doc_id")
