@@ -85,7 +85,7 @@ def _exports() -> list[tuple]:
     files = [
         (
             "raw_tracks.csv",
-            f'﻿{header}\r\n2,A,NA,"Say ""hi"",\r\ntwice",1:00,-5\r\n\r\n99, b ,,"back\\",,x\r\nx,,,,,\r\n3,short',
+            f'\ufeff{header}\r\n2,A,NA,"Say ""hi"",\r\ntwice",1:00,-5\r\n\r\n99, b ,,"back\\",,x\r\nx,,,,,\r\n3,short',
         ),
         (
             "raw_tracks.csv",

@@ -33,7 +33,8 @@ def plain_cells(rows: list[dict]) -> list[tuple]:
     """What loading any export should give, by the standard library."""
     columns = defaultdict(list)
     for row in rows:
-        *records, last = filter(None, csv.reader(io.StringIO(row["content"].lstrip("﻿") + "\nend", newline="")))
+        text = row["content"].lstrip("\ufeff") + "\nend"
+        *records, last = filter(None, csv.reader(io.StringIO(text, newline="")))
         header = []
         for place, name in enumerate(records[0] if records and last == ["end"] else []):
             name = name or f"Unnamed: {place}"
@@ -54,7 +55,7 @@ def plain_cells(rows: list[dict]) -> list[tuple]:
 @pytest.mark.parametrize(("piece_bytes", "header_end"), [(2, None), (9, None), (7, "a")])
 def test_pieces_of_any_size_give_the_records_of_the_whole_file(spark, tmp_path, monkeypatch, piece_bytes, header_end):
     draw = random.Random(piece_bytes)
-    texts = ["﻿" * (n % 3) + "".join(draw.choices('aaé,,""\n\n\r', k=draw.randrange(50))) for n in range(300)]
+    texts = ["\ufeff" * (n % 3) + "".join(draw.choices('aaé,,""\n\n\r', k=draw.randrange(50))) for n in range(300)]
     (root := tmp_path / "exports").mkdir()
     for number, text in enumerate(texts):
         (root / f"{number}.csv").write_bytes(text.encode())
@@ -98,7 +99,8 @@ def test_loaded_metadata_feeds_the_catalog_tag_artist_and_genre_jobs(spark, tmp_
     assert tuples(catalog.build_catalog(spark, output, audio_root=folder)["track_id", "track_title"]) == [(2, "Dawn")]
     assert {row[:3] for row in tuples(similarity.tag_similar_tracks(spark, output))} == {(2, 1, 3), (3, 1, 2)}
     listed = catalog.csv_to_catalog(spark, ".", csv_root=folder, audio_root=folder, output=output)
-    assert tuples(listed.drop("file_name")) == [("000002.mp3", 1, 2, "Dawn", None, None, 1, None, 7, "rock, pop", None, None)]
+    first_record = 1, 2, "Dawn", None, None, 1, None, 7, "rock, pop", None, None
+    assert tuples(listed) == [("000002.mp3", "000002.mp3", *first_record)]
     assert tuples(metadata.artist_summary(spark, output)) == [(1, "Ether", 2, 0, 0, 0)]
     assert tuples(genres.genre_tree(spark, output).select("genre_id", "status")) == [(7, "ok")]
 

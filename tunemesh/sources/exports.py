@@ -1,8 +1,8 @@
 """CSV metadata exports, from the `metadata_files` table or from a folder, as texts that can be parsed on their own.
 
 A file in a folder may be of any size, so it is read in pieces. A line break inside quotes does not end a record, and
-a piece cannot tell whether it starts inside quotes. Each piece is therefore surveyed under both assumptions, a window
-over the surveys settles which one holds (Ge et al., 2019), and the pieces are then read from one record start to the
+a piece cannot tell whether it starts inside quotes. Each piece is therefore scanned under both assumptions, a window
+over the scans settles which one holds (Ge et al., 2019), and the pieces are then read from one record start to the
 next, each with a copy of its file's header.
 """
 
@@ -41,7 +41,7 @@ def _line_start(file: pa.NativeFile, offset: int, limit: int) -> int:
     return limit
 
 
-def _survey(header_end: re.Pattern, file: pa.NativeFile, piece: dict) -> dict:
+def _scan(header_end: re.Pattern, file: pa.NativeFile, piece: dict) -> dict:
     """What the lines that begin in a piece hold if they start `outside` quotes, and if `inside`."""
     limit = min(piece["offset"] + PIECE_BYTES, piece["size_bytes"])
     start = _line_start(file, piece["offset"], limit)
@@ -62,14 +62,14 @@ def _survey(header_end: re.Pattern, file: pa.NativeFile, piece: dict) -> dict:
     return found
 
 
-def _settled(surveys: DataFrame) -> DataFrame:
+def _settled(scans: DataFrame) -> DataFrame:
     """The bytes from `start` to `stop` that hold whole records, and the header and data records before them."""
     in_order = Window.partitionBy("relative_path").orderBy("offset")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # A piece keeps the state that it starts in, flips it, or ends in one state whatever its start.
     flips = F.expr("int(outside.ends_quoted AND NOT inside.ends_quoted)")
-    flipped = surveys.withColumn("flips", F.coalesce(F.sum(flips).over(earlier), F.lit(0)))
+    flipped = scans.withColumn("flips", F.coalesce(F.sum(flips).over(earlier), F.lit(0)))
     fixed = F.expr("if(outside.ends_quoted = inside.ends_quoted, int(inside.ends_quoted) + flips, NULL)")
     starts_quoted = (F.coalesce(F.last(fixed, ignorenulls=True).over(earlier), F.lit(0)) + F.col("flips")) % 2 == 1
     chosen = flipped.withColumn("found", F.when(starts_quoted, F.col("inside")).otherwise(F.col("outside")))
@@ -136,10 +136,10 @@ def read_exports(
     files = files.where(F.lower("file_name").endswith(".csv") if file_names is None else wanted)
     pieces = files.selectExpr("*", f"explode(sequence(0L, size_bytes - 1, {PIECE_BYTES})) AS offset")
     tasks, root = task_count(spark, pieces.count(), PIECES_PER_TASK), qualified(spark, root)
-    survey = partial(_survey, re.compile(starting_with(header_end).encode() if header_end else b""))
+    scan = partial(_scan, re.compile(starting_with(header_end).encode() if header_end else b""))
     dealt = pieces.repartition(tasks, "relative_path", "offset")
-    surveys = _per_piece(dealt, root, survey, f"stop bigint, outside {_FINDINGS}, inside {_FINDINGS}")
-    settled = materialize(_settled(surveys)).repartition(tasks, "relative_path", "start")
+    scans = _per_piece(dealt, root, scan, f"stop bigint, outside {_FINDINGS}, inside {_FINDINGS}")
+    settled = materialize(_settled(scans)).repartition(tasks, "relative_path", "start")
     return _per_piece(settled, root, _read, "content string").select(
         F.shiftrightunsigned(F.xxhash64("relative_path"), 1).alias("export_id"),
         base_name("relative_path").alias("file_name"),
