@@ -16,8 +16,8 @@ TOKENIZERS = ("word_bpe_49k.json", "byte_bpe_50k.json")
 # Pieces that are hard on tokenizers: special strings, contractions, odd spaces, marks that compose, case that expands.
 FRAGMENTS = (
     *("a", "aa", "e", "th", "The", "1", "!", ",", ".", "'s", "'", "re", "<|endoftext|>", "<|startoftext|>", "<|"),
-    *(" ", "  ", "\n", "\r\n", "\t", "\xa0", " ", "　", "\x1c", "\x85", "\0"),
-    *("Σ", "İ", "ß", "é", "́", "̣", "中", "😀", "ᄀ", "ᅡ", "ᆨ"),
+    *(" ", "  ", "\n", "\r\n", "\t", "\xa0", "\u2003", "\u3000", "\x1c", "\x85", "\0"),
+    *("Σ", "İ", "ß", "é", "\u0301", "\u0323", "中", "😀", "ᄀ", "ᅡ", "ᆨ"),
 )
 ODD_TEXTS = (
     None,
@@ -26,7 +26,7 @@ ODD_TEXTS = (
     "one",
     "Two  WORDS",
     "12345 !!! ---",
-    "ÉTÉ été\xa0no break İstanbul ΟΔΟΣ",
+    "ÉTÉ été\xa0no\u2003break İstanbul ΟΔΟΣ",
     "end<|endoftext|>start <|ENDOFTEXT|>",
     "nul\0inside 😀 中文",
     "same same same same same",

@@ -1,4 +1,4 @@
-"""The stages of the corpus pipeline, each judged on its own input."""
+"""The stages of the corpus pipeline, each checked against its own input."""
 
 import hashlib
 from collections import Counter

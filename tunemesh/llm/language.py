@@ -227,7 +227,7 @@ class LanguageModel:
                 found.append((UNDETERMINED, 0.0, not len(rows)))
         return pa.array(found, pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()}))
 
-    def verdict(self, text: Column | str = "text") -> Column:
+    def decision(self, text: Column | str = "text") -> Column:
         """The columns of `identify` as one struct, for use in a filter."""
         return map_texts(self._identify, text, "lang_pred string, score double, rejected boolean")
 
@@ -239,8 +239,8 @@ class LanguageModel:
         that learnt no language calls every text `und` but rejects only those. Ties go to the first language by code
         point. All rows and other columns are kept.
         """
-        verdict = self.verdict()
-        return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score", "rejected")})
+        decision = self.decision()
+        return docs.withColumns({name: decision[name] for name in ("lang_pred", "score", "rejected")})
 
     def save(self, spark: SparkSession, path: str) -> None:
         names = "languages", "terms", "idf", "centroids", "typical"

@@ -97,8 +97,8 @@ def drop_near_duplicates(
     fingerprinted = materialize(docs.select(identity.alias("identity"), fingerprint))
     groups = group_fingerprints(fingerprinted, F.col("identity"), max_distance)
     firsts = groups.selectExpr("least AS identity", "true AS is_first").distinct()
-    judged = fingerprinted.groupBy("identity").count().join(firsts, "identity", "left")
-    surplus, found = materialize_measured(judged.where("is_first IS NULL OR count > 1"), repeated=F.count("is_first"))
+    marked = fingerprinted.groupBy("identity").count().join(firsts, "identity", "left")
+    surplus, found = materialize_measured(marked.where("is_first IS NULL OR count > 1"), repeated=F.count("is_first"))
 
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
     kept = rows.join(surplus, "identity", "anti")
