@@ -34,9 +34,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, null ones too, and those far from every language that `lang` names.
 
-    A document is judged by its text, so one with a null `lang` can stay; `lang` is left as it is.
+    Only the text decides, so a document with a null `lang` can stay; `lang` is left as it is.
     """
-    return spread(docs, "doc_id").where(~LanguageModel.fit(docs).verdict()["rejected"])
+    return spread(docs, "doc_id").where(~LanguageModel.fit(docs).decision()["rejected"])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
