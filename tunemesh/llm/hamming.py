@@ -103,9 +103,10 @@ def close_pairs(fingerprints: DataFrame, tables: Sequence[Table], radius: int, c
     index = reduce(DataFrame.unionByName, levels)
     differing = "(x.fingerprint ^ y.fingerprint)"
     agreeing = (f"WHEN {differing} & {_literal(table.mask)} = 0 THEN {root}" for root, table in enumerate(tables))
+    # Both sides use the same columns, so they are one shuffle that is read twice.
     condition = (
         f"x.table = y.table AND x.key = y.key AND x.fingerprint < y.fingerprint AND bit_count({differing}) <= {radius} "
-        f"AND x.root = CASE {' '.join(agreeing)} END"
+        f"AND least(x.root, y.root) = CASE {' '.join(agreeing)} END"
     )
     pairs = index.alias("x").join(index.alias("y").hint("merge"), F.expr(condition))
     ends = (f"{side}.{name} AS {end}_{name}" for name in carried for side, end in ("xa", "yb"))
