@@ -79,7 +79,8 @@ def _split_hot_buckets(entries: DataFrame, masks: list[int], radius: int) -> lis
     while True:
         sampled = entries.where(f"pmod(xxhash64(fingerprint), {SIZING_SAMPLE}) = 0").groupBy("table", "key").count()
         hot, found = materialize_counted(sampled.where(f"count > {BUCKET_ROWS // SIZING_SAMPLE}").drop("count"))
-        if not found:
+        # With no more free bits than the radius, a bucket is small and its members are all close.
+        if not found or BITS - max(map(int.bit_count, masks)) <= radius:
             return [*levels, entries]
         levels.append(entries.join(hot, ["table", "key"], "anti"))
         members = materialize(entries.join(hot, ["table", "key"], "semi"))
