@@ -65,7 +65,7 @@ def test_every_plain_letter_is_treated_as_in_the_library(named_vocabulary):
     name, vocabulary = named_vocabulary
     letters = re.findall(f"[{PLAIN_LETTERS}]", "".join(map(chr, range(0xD800))))
     partners = random.Random(0).sample(letters, len(letters))
-    texts = [f"{letter} a{letter}{partner}{letter}" for letter, partner in zip(letters, partners, strict=True)]
+    texts = [f"{letter}, a{letter}{partner}{letter}?!" for letter, partner in zip(letters, partners, strict=True)]
     assert lists(vocabulary.encode(pa.array(texts))) == library_ids(name, texts)
 
 
@@ -79,7 +79,7 @@ def test_arbitrary_ids_decode_as_in_the_library(named_vocabulary):
 @pytest.mark.parametrize("leaf_chars", [1, 7, 150])
 def test_joined_halves_equal_the_whole(named_vocabulary, leaf_chars):
     name, vocabulary = named_vocabulary
-    far_reaching = ["a" * 1001, "ab" * 400 + "c", " " * 700 + "x" + "\n" * 333, "e" + "̖" * 600 + "́ end"]
+    far_reaching = ["a" * 1001, "ab" * 400 + "c", " " * 700 + "x" + "\n" * 333, "e" + "\u0316" * 600 + "\u0301 end"]
     texts = awkward_texts(200, 4 * leaf_chars + 40) + far_reaching + [prose(1, 300), prose(2, 300).replace(" ", "")]
     leaves = [halves(text, leaf_chars) for text in texts]
     encoded = iter(vocabulary.encode(pa.array([leaf for parts in leaves for leaf in parts])))
@@ -89,7 +89,7 @@ def test_joined_halves_equal_the_whole(named_vocabulary, leaf_chars):
 
 def test_halves_ignore_word_borders_but_not_combining_marks():
     assert halves("abcd efgh", 3) == ["ab", "cd", " e", "fgh"]
-    assert halves("aẹ́x", 4) == ["aẹ́", "x"]
+    assert halves("ae\u0301\u0323x", 4) == ["ae\u0301\u0323", "x"]
 
 
 def test_a_tokenizer_that_spans_words_is_refused(tmp_path):

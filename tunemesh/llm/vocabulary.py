@@ -3,6 +3,7 @@
 import json
 import os
 import re
+import string
 from itertools import chain
 from pathlib import Path
 
@@ -26,8 +27,8 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
     chr(256 + place): byte for place, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))
 }
-# The last two UTF-8 bytes of the white space beyond ASCII.
-_WIDE_SPACE_ENDS = [int.from_bytes(chr(point).encode()[-2:]) for point in range(0x80, 0x3001) if chr(point).isspace()]
+# Punctuation that ends the pre-token of the letters before it.
+MARKS = '!"#$%&)*,.:;?'
 _PROBE = "It's  a camelCase Test,\n\n of 12345 words  and\tspaces!\n\nÉté, Straße. Ĳssel ΟΔΟΣ Ёж 漢字かな 한글 .\r\n "
 
 
@@ -36,20 +37,28 @@ def tokenizer_file(name: str) -> Path:
     return Path(name) if os.path.dirname(name) else Path(os.environ.get("TOKENIZER_DIR", "."), name)
 
 
+def _endings(pattern: str, below: int) -> np.ndarray:
+    """By their last two UTF-8 bytes, the texts that end in a character of the pattern `below` a code point."""
+    table = np.zeros((256, 256), bool)
+    for character in re.findall(pattern, "".join(map(chr, range(below)))):
+        table[(..., *character.encode()[-2:])] = True
+    return table.ravel()
+
+
+_IS_SPACE, _IS_MARK = (np.isin(np.arange(256), list(members.encode())) for members in (string.whitespace, MARKS))
+_ENDS_IN_SPACE, _ENDS_IN_LETTER = _endings(r"\s", 0x3001), _endings(f"[{PLAIN_LETTERS}]", 0x800)
+
+
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct words of some texts, and each text as the numbers of its words.
 
-    Words end where no pre-token goes on: before a run of white space, and between a letter and a comma or full stop.
+    Words end where no pre-token goes on: before a run of white space, and between a letter and one of the MARKS.
     """
     data, offsets = utf8_bytes(texts)
-    is_start = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    is_start[1:] &= data[:-1] > 0x20
-    after_wide = np.flatnonzero(is_start[2:] & (data[1:-1] >= 0x80))
-    ends = data[after_wide].astype(np.int32) << 8 | data[after_wide + 1]
-    is_start[after_wide[np.isin(ends, _WIDE_SPACE_ENDS)] + 2] = False
-    marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
-    before = data[marks - 1] | 0x20
-    is_start[marks] = (before >= ord("a")) & (before <= ord("z"))
+    is_start = (_IS_SPACE | _IS_MARK)[data]
+    places = np.flatnonzero(is_start)
+    endings = data.take(places - 2, mode="wrap").astype(np.intp) << 8 | data[places - 1]
+    is_start[places] = np.where(_IS_SPACE[data[places]], ~_ENDS_IN_SPACE[endings], _ENDS_IN_LETTER[endings])
     words, offsets = cut_at(data, offsets, is_start)
     coded = words.dictionary_encode()
     return coded.dictionary, Ragged(coded.indices.to_numpy(), offsets)
@@ -64,7 +73,7 @@ def _is_supported(spec: dict) -> bool:
         and _BYTE_OF.keys() <= model["vocab"].keys()
         and (spec["decoder"] is None or spec["decoder"]["type"] == "ByteLevel")
         and not any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip", "normalized"))
-        and not any(re.search(r"[\s,.]", token["content"]) for token in added)
+        and not any(re.search(rf"[\s{MARKS}]", token["content"]) for token in added)
     )
 
 
@@ -122,10 +131,11 @@ class Vocabulary:
 
     def _word_ids(self, words: pa.Array) -> Ragged:
         """The ids of each word: all pre-tokens are laid out as one ragged array of bytes and merged together."""
-        is_plain = pc.match_substring_regex(words, f"^ ?[{PLAIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        space = f"[{string.whitespace}]*" if self._drops_space else " ?"
+        is_plain = pc.match_substring_regex(words, f"^{space}[{PLAIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
         plain = words.filter(is_plain)
         plain = pc.utf8_lower(plain) if self._lowers_case else plain
-        plain = pc.ascii_ltrim(plain, " ") if self._drops_space else plain
+        plain = pc.ascii_ltrim_whitespace(plain) if self._drops_space else plain
         others = [self._pre_tokens(word) for word in words.filter(~is_plain).to_pylist()]
         listed = Ragged.from_arrow(pa.array(chain.from_iterable(others), pa.list_(pa.int32())))
         pre_tokens = Ragged(*utf8_bytes(plain)).followed_by(listed)
