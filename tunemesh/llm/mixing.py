@@ -16,8 +16,9 @@ from tunemesh.workspace import materialize
 
 # Priorities are rounded to this many steps per doubling, which bounds a source's table of priorities.
 PRIORITY_STEPS = 64
-# Ranks are counted in this many bins per unit of their logarithm. Only one bin of a source is ever sorted.
+# Ranks are counted in this many bins per unit of their logarithm, and bins in bands.
 RANK_BINS = 1024
+BAND_BINS = 128
 _ROUNDING = 1e-9
 
 
@@ -92,29 +93,42 @@ def _ranked(rows: DataFrame, settings: MixSettings) -> DataFrame:
     inclusion = expected - certain
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "doc_id", "size"), 12) + 0.5) / 2.0**52
     rank = F.when(inclusion > _ROUNDING, (uniform / (1 - uniform)) / (inclusion / (1 - inclusion)))
-    return rows.withColumns({"expected": expected, "certain": certain, "rank": rank})
+    return (
+        rows.withColumns({"expected": expected, "certain": certain, "rank": rank})
+        .withColumn("bin", F.floor(F.log("rank") * RANK_BINS))
+        .withColumn("band", F.floor(F.col("bin") / BAND_BINS))
+    )
+
+
+def _overflowing(rows: DataFrame, part: str) -> DataFrame:
+    """Per source, the first `part` whose `size` is more than is still `missing`, and what is missing before it."""
+    earlier = F.sum("size").over(Window.partitionBy("source").orderBy(part)) - F.col("size")
+    return (
+        rows.withColumn("missing", F.col("missing") - earlier)
+        .where(f"{part} IS NOT NULL AND size > missing")
+        .groupBy("source")
+        .agg(F.min(part).alias(f"last_{part}"), F.max("missing").alias("missing"))
+    )
+
+
+def _within(ranked: DataFrame, ends: DataFrame, part: str, finer: str) -> DataFrame:
+    """The `size` of each `finer` division of the part in which a source's sample ends."""
+    contenders = _with_source(ranked, materialize(ends)).where(f"{part} = last_{part}")
+    return contenders.groupBy(*ends.columns, finer).agg(F.sum("size").alias("size"))
 
 
 def _cutoffs(ranked: DataFrame) -> DataFrame:
     """Per source, the first rank that is left out: the sample ends where it is nearest to its fixed size.
 
-    Sizes are summed per bin of ranks to find the bin in which the sample ends, so no task sees a whole source.
+    Sizes are summed per band of ranks, and then per bin of the band in which the sample ends. Only the last bin is
+    sorted, so no task sees a whole source.
     """
-    binned = ranked.withColumn("bin", F.floor(F.log("rank") * RANK_BINS))
-    bins = binned.groupBy("source", "target", "bin").agg(
-        F.sum(F.col("size") * F.col("certain")).alias("sure"),
-        F.sum(F.when(F.col("rank").isNotNull(), F.col("size")).otherwise(0)).alias("size"),
-    )
-    by_bin = Window.partitionBy("source").orderBy("bin")
-    missing = F.col("target") - F.sum("sure").over(_whole(by_bin)) - (F.sum("size").over(by_bin) - F.col("size"))
-    last_bins = (
-        bins.withColumn("missing", missing)
-        .where("bin IS NOT NULL AND size > missing")
-        .groupBy("source")
-        .agg(F.min("bin").alias("last_bin"), F.max("missing").alias("missing"))
+    bands = ranked.groupBy("source", "target", "band").agg(
+        F.expr("sum(size * certain) AS sure"), F.expr("sum(if(rank IS NULL, 0, size)) AS size")
     )
-    contenders = _with_source(binned, materialize(last_bins)).where("bin = last_bin")
-    ranks = contenders.groupBy("source", "last_bin", "missing", "rank").agg(F.sum("size").alias("size"))
+    bands = bands.withColumn("missing", F.col("target") - F.sum("sure").over(Window.partitionBy("source")))
+    bins = _within(ranked, _overflowing(bands, "band"), "band", "bin")
+    ranks = _within(ranked, _overflowing(bins, "bin"), "bin", "rank")
     midpoint = F.sum("size").over(Window.partitionBy("source").orderBy("rank")) - F.col("size") / 2
     left_out = ranks.withColumn("left_out", F.when(midpoint > F.col("missing"), F.col("rank")))
     return left_out.groupBy("source", "last_bin").agg(F.min("left_out").alias("cutoff"))
@@ -155,9 +169,7 @@ def mix_sources(
     cutoffs = _cutoffs(_ranked(_with_source(sized, allocation), settings))
     plan = materialize(_with_source(allocation, cutoffs, "left"))
 
-    place, last = F.floor(F.log("rank") * RANK_BINS), F.col("last_bin")
-    left_out = F.col("rank").isNull() | (place > last) | (F.col("rank") >= F.col("cutoff"))
-    copies = (F.col("certain") + F.when(left_out, 0).otherwise(1)).cast("int")
+    copies = F.expr("int(certain) + if(rank IS NULL OR bin > last_bin OR rank >= cutoff, 0, 1)")
     added = "size", "source_size", "target", "expected", "copies"
     kept = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)
     return _ranked(_with_source(rows, plan), settings).withColumn("copies", copies).select(*kept, *added)
