@@ -117,17 +117,17 @@ class StoredTable:
         if number >= expected:
             self.folder.adopt(staged.path, f"batch={number}")
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, batch_id: int | None = None, **writer_options) -> DataFrame:
         """Make `rows` the whole table, as of `batch_id` if given, and return them as stored."""
         name = f"snapshot={self.next_batch() if batch_id is None else batch_id}"
         if not self.folder.has(name):
-            self._commit(rows, name)
+            self._commit(rows, name, **writer_options)
         self.schema = self.schema or rows.schema
         return self.read([name])
 
-    def _commit(self, rows: DataFrame, name: str) -> None:
+    def _commit(self, rows: DataFrame, name: str, **writer_options) -> None:
         staging = staging_folder(self.folder).path
-        rows.write.save(staging, self.file_format)
+        rows.write.save(staging, self.file_format, **writer_options)
         self.folder.adopt(staging, name)
 
 
