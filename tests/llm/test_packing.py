@@ -86,11 +86,10 @@ def test_matrices_do_not_depend_on_partitioning(spark):
     assert_same_rows(*(pack_documents(docs.repartition(tasks), settings=SMALL) for tasks in (1, 7)))
 
 
-def test_no_documents_give_no_matrices_and_nothing_is_overwritten(spark, tmp_path):
-    matrices = pack_documents(documents(spark, []))
-    assert unpack_segments(write_matrices(matrices, str(tmp_path / "m"))).collect() == []
-    with pytest.raises(Exception, match="already exists"):
-        write_matrices(matrices, str(tmp_path / "m"))
+def test_a_rerun_replaces_the_matrices_and_no_documents_give_none(spark, tmp_path):
+    for texts in (["one"], []):
+        stored = write_matrices(pack_documents(documents(spark, texts)), str(tmp_path))
+        assert unpack_segments(stored).count() == len(texts)
 
 
 def test_the_sample_is_packed_whole_and_tightly(spark, sample, tmp_path):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunemesh.llm.batches import map_texts, portions
-from tunemesh.llm.models import OVERDRAW, load_model, lot, save_model
+from tunemesh.llm.models import OVERDRAW, load_arrays, lot, save_arrays
 from tunemesh.llm.ngrams import ngram_counts
 from tunemesh.llm.ragged import Ragged, offsets_of
 from tunemesh.workspace import cached, literal_table
@@ -244,11 +244,11 @@ class LanguageModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         names = "languages", "terms", "idf", "centroids", "typical"
-        save_model(spark, path, asdict(self.settings), **{name: getattr(self, name) for name in names})
+        save_arrays(spark, path, asdict(self.settings), **{name: getattr(self, name) for name in names})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        settings, arrays = load_model(spark, path)
+        settings, arrays = load_arrays(spark, path)
         return cls(LanguageSettings(**settings), **arrays)
 
 

@@ -1,13 +1,12 @@
 """What fitted models share: drawing their bounded samples, and storing their settings and a few arrays."""
 
 import io
-import json
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemesh.sources.filesystem import escape_glob
+from tunemesh.sources.stored import load_model, save_model
 from tunemesh.workspace import literal_table
 
 # Rows are thinned to this many times a sample before they are sorted, so that not every task sends a sample's worth.
@@ -24,14 +23,13 @@ def hashed_sample(rows: DataFrame, key: str, size: int, limit: int) -> DataFrame
     return rows.where(lot(key) * size <= OVERDRAW * limit).orderBy(lot(key), key).limit(limit)
 
 
-def save_model(spark: SparkSession, path: str, settings: dict, **arrays: np.ndarray) -> None:
-    """Write to a folder that does not exist yet."""
+def save_arrays(spark: SparkSession, path: str, settings: dict, **arrays: np.ndarray) -> None:
+    """Save a model as the newest version at `path`."""
     packed = io.BytesIO()
     np.savez_compressed(packed, **arrays)
-    row = json.dumps(settings), packed.getvalue()
-    literal_table(spark, [row], "settings string, arrays binary").write.parquet(path)
+    save_model(spark, path, settings, arrays=literal_table(spark, [(packed.getvalue(),)], "npz binary"))
 
 
-def load_model(spark: SparkSession, path: str) -> tuple[dict, dict[str, np.ndarray]]:
-    stored = spark.read.parquet(escape_glob(path)).first()
-    return json.loads(stored.settings), dict(np.load(io.BytesIO(stored.arrays)))
+def load_arrays(spark: SparkSession, path: str) -> tuple[dict, dict[str, np.ndarray]]:
+    saved = load_model(spark, path)
+    return saved.settings, dict(np.load(io.BytesIO(saved.table("arrays").first().npz)))

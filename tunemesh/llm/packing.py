@@ -24,14 +24,14 @@ from pyspark.sql.types import StructType
 from tunemesh.llm.batches import runs, text_portions, whole_text
 from tunemesh.llm.ragged import Ragged, offsets_of, ranges
 from tunemesh.llm.vocabulary import DEFAULT_TOKENIZER, ENCODING_PORTION, Vocabulary
-from tunemesh.sources.filesystem import escape_glob
+from tunemesh.sources.stored import StoredTable
 
 MATRICES = (
     "shard bigint, matrix bigint, n_rows int, n_columns int, dtype string, input_ids binary, position_ids binary, "
     "cu_seqlens array<int>, doc_ids array<bigint>, pieces array<int>"
 )
-# A reader holds a whole row group of these wide rows at once.
-ROW_GROUP_BYTES = 16 << 20
+# Row groups are small because a reader holds a whole group of these wide rows at once.
+PARQUET_OPTIONS = {"parquet.block.size": 16 << 20, "compression": "zstd"}
 
 
 @dataclass(frozen=True)
@@ -172,9 +172,8 @@ def pack_documents(
 
 
 def write_matrices(matrices: DataFrame, path: str) -> DataFrame:
-    """Write matrices as Parquet to a folder that does not exist yet, and return them as they are stored."""
-    matrices.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, compression="zstd")
-    return matrices.sparkSession.read.schema(MATRICES).parquet(escape_glob(path))
+    """Replace the Parquet table at `path` with the matrices, all at once, and return them as they are stored."""
+    return StoredTable(matrices.sparkSession, path, MATRICES).replace(matrices, **PARQUET_OPTIONS)
 
 
 def unpack_segments(matrices: DataFrame) -> DataFrame:

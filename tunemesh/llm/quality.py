@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemesh.llm.batches import cut_at, map_texts, utf8_bytes
-from tunemesh.llm.models import hashed_sample, load_model, save_model
+from tunemesh.llm.models import hashed_sample, load_arrays, save_arrays
 from tunemesh.llm.ngrams import hash_strings, ngram_counts, split_words
 from tunemesh.llm.ragged import Ragged
 from tunemesh.workspace import cached, materialize_counted
@@ -153,9 +153,9 @@ class QualityModel:
         return map_texts(self._scores, text, "double")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        save_model(spark, path, asdict(self.settings), weights=self.weights)
+        save_arrays(spark, path, asdict(self.settings), weights=self.weights)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        settings, arrays = load_model(spark, path)
+        settings, arrays = load_arrays(spark, path)
         return cls(settings=QualitySettings(**settings), **arrays)
