@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.corpus import sample_rows, smallest_reachable, with_clashes
+from tests.llm.corpus import sample_rows, with_clashes
 from tests.support import assert_same_rows
 from tunemesh.llm import embedding_dedup, jobs
 from tunemesh.llm.embedding_dedup import IndexSettings, near_duplicate_vectors
@@ -29,7 +30,10 @@ def table_of(spark, rows, element: str = "float"):
 def all_pairs(vectors: np.ndarray, ids: list[int] | None = None) -> list[tuple]:
     ids, units = ids or list(range(len(vectors))), unit(vectors.astype(np.float32).astype(np.float64))
     linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
-    found = zip(ids, linked.sum(axis=1).tolist(), smallest_reachable(ids, np.argwhere(linked).tolist()), strict=True)
+    components = np.array(ids)
+    while ((reached := np.where(linked, components, components[:, None]).min(axis=1)) < components).any():
+        components = reached
+    found = zip(ids, linked.sum(axis=1).tolist(), components.tolist(), strict=True)
     return [(vec_id, links, component, vec_id == component) for vec_id, links, component in found]
 
 
@@ -79,6 +83,21 @@ def test_a_hot_cloud_is_cut_into_tiles_and_every_link_counts_once(spark, monkeyp
     assert_same_rows(found, all_pairs(vectors))
 
 
+def test_links_inside_a_tight_cloud_are_counted_without_comparing_its_members(spark, monkeypatch):
+    tiled, tables = embedding_dedup._tiled, []
+    monkeypatch.setattr(embedding_dedup, "_tiled", lambda placed: tables.append(tiled(placed)) or tables[0])
+    random = np.random.default_rng(4)
+    others = unit(random.standard_normal((100, 32)))
+    centre, beside = others[:1], turned(others[:1], 0.92, random)
+    clouds = [(centre, 3000, 0.996), (centre, 50, 0.96), (beside, 600, 0.99)]
+    vectors = np.vstack([others, *(turned(at[[0] * size], cosine, random) for at, size, cosine in clouds)])
+    vectors = np.vstack([vectors, vectors[::9]])
+    found = near_duplicate_vectors(table_of(spark, vectors), IndexSettings(target_recall=1))
+    assert_same_rows(found, all_pairs(vectors))
+    sizes = tables[0].groupBy("cell", "host", "tile").agg(F.count_if("visits") * F.count_if("resides"))
+    assert sum(row[-1] for row in sizes.collect()) < 0.6 * 3000**2
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 0.0]), (21, [1e300, 1e299]), (22, [1e-320, -0.0]), (23, [-1.0, 0.0])]

@@ -2,7 +2,10 @@
 
 Every distinct vector lives in one cell of the grid and visits its nearest cells, as many as the target recall needs.
 Visitors and residents of a cell are compared exactly. Pairs never leave a task: it reports only how many links each
-vector gained and which vectors they connect, so a cloud of near copies costs arithmetic but no rows.
+vector gained and which vectors they connect.
+
+A large cloud of near copies gets a *core*: the vectors within half the threshold's angle of its centre. By the triangle
+inequality these all link with each other, so those links are counted and not compared.
 """
 
 import logging
@@ -28,6 +31,8 @@ log = logging.getLogger(__name__)
 # A crowded cell is cut into tiles of about this many residents and visitors, each a group of its own.
 TILE_RESIDENTS = 2048
 TILE_VISITORS = 8192
+# A cloud gets a core if the sample holds so many of its vectors, and suggests that there are so many in all.
+CORE_SAMPLED, CORE_VECTORS = 8, 512
 BLOCK_COSINES = 1 << 21
 FINDINGS = "node string, gained bigint, joins string"
 
@@ -95,16 +100,37 @@ def _visits_at_threshold(index: MultiIndex, queries: np.ndarray, settings: Index
     return math.ceil(np.quantile(needed, settings.target_recall))
 
 
-def _fit(vectors: DataFrame, size: int, settings: IndexSettings) -> tuple[MultiIndex, int]:
-    """The index, and the number of cells that each vector visits."""
+def _cloud_centres(sample: np.ndarray, size: int, settings: IndexSettings) -> np.ndarray:
+    """The mean direction of each large cloud that one of the first sampled vectors lies in."""
+    seeds, least = sample[: settings.recall_queries], max(CORE_SAMPLED, CORE_VECTORS * len(sample) / size)
+    is_free, centres = np.ones(len(sample), bool), [sample[:0]]
+    for block in _row_blocks(len(seeds), len(sample)):
+        for near in seeds[block] @ sample.T >= settings.threshold:
+            if np.count_nonzero(near & is_free) >= least:
+                centres.append(_unit(sample[near & is_free].sum(axis=0, keepdims=True)))
+                is_free &= ~near
+    return np.vstack(centres)
+
+
+def _placed(vectors: DataFrame, size: int, settings: IndexSettings) -> DataFrame:
+    """Fit the index, and add the `cells` that each vector visits, its own first, and its `core`, or -1."""
     sample = hashed_sample(vectors.select("node", "embedding"), "node", size, settings.sample_vectors).toArrow()
     units, random = _unit(_matrix(sample["embedding"])), np.random.default_rng(settings.seed)
     codewords = min(math.ceil(math.sqrt(size / settings.cell_vectors)), math.ceil(len(units) / 4))
-    index = MultiIndex.fit(units, codewords, random)
+    index, centres = MultiIndex.fit(units, codewords, random), _cloud_centres(units, size, settings)
     real = _visits_for_real_links(vectors, index, sample[: settings.recall_queries], settings)
     visits = max(real, _visits_at_threshold(index, units[: settings.recall_queries], settings, random))
     log.info("each of %d vectors visits %d of %d cells", size, visits, index.cell_count)
-    return index, visits
+    half_angle_cosine = math.sqrt((1 + settings.threshold) / 2) + 1e-9
+
+    @F.arrow_udf("cells array<int>, core int")
+    def located(embeddings: pa.Array) -> pa.Array:
+        own = _unit(_matrix(embeddings))
+        cells = Ragged(index.nearest_cells(own, visits).ravel(), np.arange(len(own) + 1) * visits)
+        cores = np.where(own @ centres.T >= half_angle_cosine, np.arange(len(centres), dtype=np.int32), -1)
+        return pa.StructArray.from_arrays([cells.to_arrow(), cores.max(axis=1, initial=-1)], ["cells", "core"])
+
+    return vectors.withColumn("place", located("embedding")).select("node", "copies", "embedding", "place.*")
 
 
 def _merge_labels(labels: np.ndarray, visitors: np.ndarray, residents: np.ndarray, linked: np.ndarray) -> None:
@@ -145,31 +171,48 @@ def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
     return pa.table({"node": nodes.take(found), "gained": gained[found], "joins": nodes.take(labels[found])})
 
 
-def _search(vectors: DataFrame, size: int, settings: IndexSettings) -> DataFrame:
-    """The findings of all tiles, for distinct vectors of one length."""
-    index, visits = _fit(vectors, size, settings)
-
-    @F.arrow_udf("array<int>")
-    def nearest_cells(embeddings: pa.Array) -> pa.Array:
-        cells = index.nearest_cells(_unit(_matrix(embeddings)), visits)
-        return Ragged(cells.ravel(), np.arange(len(cells) + 1) * visits).to_arrow()
+def _tiled(placed: DataFrame) -> DataFrame:
+    """Each vector once per tile that it `visits` or `resides` in.
 
-    placed = materialize(vectors.withColumn("cells", nearest_cells("embedding")))
+    A cell's residents are grouped by their core, the `host`, and no vector visits its own core. A group's residents are
+    dealt into blocks and its visitors into lanes; most cells are one group of one tile.
+    """
     stops = placed.select("*", F.posexplode("cells").alias("stop", "cell"))
-    grids = stops.groupBy("cell").agg(
-        F.ceil(F.count_if(F.col("stop") == 0) / TILE_RESIDENTS).alias("blocks"),
-        F.ceil(F.count("*") / TILE_VISITORS).alias("lanes"),
+    counts = stops.groupBy("cell", "core").agg(F.expr("count_if(stop = 0) residents"), F.expr("count(*) visitors"))
+    grids = counts.selectExpr(
+        "cell",
+        "core AS host",
+        f"ceil(residents / {TILE_RESIDENTS}) AS blocks",
+        f"ceil((sum(visitors) OVER (PARTITION BY cell) - if(core < 0, 0, visitors)) / {TILE_VISITORS}) AS lanes",
+        "max(core) OVER (PARTITION BY cell) >= 0 AS has_cores",
+    )
+    unusual = materialize(grids.where("has_cores OR blocks != 1 OR lanes != 1"))
+    roles = {
+        "own_block": "pmod(xxhash64(node, 0), blocks)",
+        "own_lane": "pmod(xxhash64(node, 1), lanes)",
+        "visited": "if(core < 0 OR core != host, sequence(own_lane, blocks * lanes - 1, lanes), array())",
+        "inhabited": "if(stop = 0 AND core = host, sequence(own_block * lanes, (own_block + 1) * lanes - 1), array())",
+    }
+    dealt = stops.join(unusual, "cell", "left").fillna({"host": -1, "blocks": 1, "lanes": 1})
+    return (
+        dealt.where("blocks > 0 AND lanes > 0")
+        .selectExpr("*", *(f"{value} AS {name}" for name, value in roles.items()))
+        .withColumn("tile", F.explode(F.array_union("visited", "inhabited")))
+        .withColumn("visits", F.expr("size(visited) > 0 AND tile % lanes = own_lane"))
+        .withColumn("resides", F.expr("size(inhabited) > 0 AND tile DIV lanes = own_block"))
+        .select("cell", "host", "tile", "node", "copies", "embedding", "cells", "visits", "resides")
     )
-    crowded = materialize(grids.where("blocks != 1 OR lanes != 1"))
-    own = {"own_block": F.expr("pmod(xxhash64(node, 0), blocks)"), "own_lane": F.expr("pmod(xxhash64(node, 1), lanes)")}
-    dealt = stops.join(crowded, "cell", "left").fillna(1, ["blocks", "lanes"]).where("blocks > 0").withColumns(own)
-    # A visitor goes to every block in its lane, and a resident to every lane of its block.
-    as_visitor = "sequence(own_lane, blocks * lanes - 1, lanes)"
-    as_resident = "sequence(own_block * lanes, (own_block + 1) * lanes - 1)"
-    tiles = F.expr(f"explode(if(stop = 0, array_union({as_visitor}, {as_resident}), {as_visitor}))")
-    roles = "tile % lanes = own_lane AS visits", "stop = 0 AND tile DIV lanes = own_block AS resides"
-    tiled = dealt.withColumn("tile", tiles).selectExpr("cell", "tile", "node", "copies", "embedding", "cells", *roles)
-    return tiled.groupBy("cell", "tile").applyInArrow(lambda tile: _compare_tile(settings.threshold, tile), FINDINGS)
+
+
+def _search(vectors: DataFrame, size: int, settings: IndexSettings) -> DataFrame:
+    """The findings of all tiles and cores, for distinct vectors of one length."""
+    placed = materialize(_placed(vectors, size, settings))
+    tiles = _tiled(placed).groupBy("cell", "host", "tile")
+    compared = tiles.applyInArrow(lambda tile: _compare_tile(settings.threshold, tile), FINDINGS)
+    members = placed.where("core >= 0")
+    # There are no more cores than `recall_queries`.
+    cores = F.broadcast(members.groupBy("core").agg(F.sum("copies").alias("total"), F.min("node").alias("joins")))
+    return compared.union(members.join(cores, "core").selectExpr("node", "total - copies", "joins"))
 
 
 def near_duplicate_vectors(embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> DataFrame:
