@@ -14,7 +14,7 @@ from tunemesh.sources.filesystem import escape_glob
 from tunemesh.sources.stored import StoredTable
 from tunemesh.sources.tables import read_table, stream_table
 from tunemesh.sources.tree import list_tree, with_content
-from tunemesh.workspace import ROW_GROUP_BYTES, materialize_measured, spread
+from tunemesh.workspace import ROW_GROUP_BYTES, input_sizes, materialize_measured, spread
 
 ARRIVALS_PER_FILE = 10_000
 # Shuffling audio costs far more than broadcasting its keys, so the usual threshold is too low for them.
@@ -26,8 +26,8 @@ def key_filter(keys: DataFrame, how: str) -> Callable[[DataFrame], DataFrame]:
     """A `semi` or `anti` join of rows that hold audio with one column of keys, broadcast if its bytes allow."""
     (key,) = keys.columns
     row_bytes = F.coalesce(F.octet_length(F.col(key).cast("string")), F.lit(0)) + ROW_OVERHEAD_BYTES
-    keys, found = materialize_measured(keys, size=F.sum(row_bytes))
-    if not found["size"]:
+    keys, found = materialize_measured(keys, size=F.sum(row_bytes)) if any(input_sizes(keys)) else (keys, {})
+    if not found.get("size"):
         return lambda rows: rows.where(F.lit(how == "anti"))
     sent = F.broadcast(keys) if found["size"] <= BROADCAST_KEY_BYTES else keys
     return lambda rows: rows.join(sent, key, how)
