@@ -3,11 +3,11 @@
 import math
 import zlib
 from collections import Counter
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, sample_rows, with_clashes
 from tests.support import assert_same_rows
@@ -87,8 +87,13 @@ def test_training_does_not_depend_on_partitioning_or_unusable_labels(spark, rate
     noisy = known.union(known).union(labels(spark, [(1, None), (2, 7), (None, 0), (5000, 0)]))
     again = QualityModel.fit(with_clashes(docs.union(docs).repartition(5)), noisy)
     assert np.array_equal(again.weights, quality_model.weights)
-    fewer = QualityModel.fit(docs, known, replace(quality_model.settings, max_examples=10, epochs=1))
-    assert np.count_nonzero(fewer.weights) < np.count_nonzero(again.weights) / 10
+
+
+def test_only_the_bounded_sample_is_learnt_from(rated):
+    docs, known = rated
+    bounded = QualityModel.fit(docs, known, QualitySettings(max_examples=10, epochs=1))
+    chosen = QualityModel.fit(docs, known.orderBy(F.xxhash64("doc_id")).limit(10), QualitySettings(epochs=1))
+    assert bounded.weights.any() and np.array_equal(bounded.weights, chosen.weights)
 
 
 def test_odd_rows_get_a_quality_score(spark, quality_model, tmp_path, capsys):
