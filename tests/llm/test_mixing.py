@@ -70,6 +70,24 @@ def test_excess_is_reshared_and_a_null_source_comes_last(spark):
     assert_same_rows(totals, [("B", 20.0, 20), ("a", 20.0, 20), ("é", 40.0, 40), (None, 70.0, 70)])
 
 
+def test_a_source_without_weight_leaves_the_whole_mix_to_the_others(spark):
+    docs = documents(spark, [(number, "word", None, "abc"[number % 3]) for number in range(120)])
+    totals = mix_sources(docs, {"a": 3, "c": 1}, MixSettings(0.5)).groupBy("source", "target").sum("copies")
+    assert_same_rows(totals, [("a", 45.0, 45), ("b", 0.0, 0), ("c", 15.0, 15)])
+
+
+def test_thousands_of_sources_beside_a_hot_one_get_their_targets(spark, no_broadcasts):
+    source = "if(id % 3 = 0, 'hot', string(id % 4001)) AS source"
+    docs = spark.range(18_000).selectExpr("id AS doc_id", source, "1 + id % 4001 % 23 AS words")
+    mixed = mix_sources(docs, [3, 1, 0, 2], MixSettings(1.2), size=F.col("words"))
+    found = sorted(mixed.groupBy("source", "target").agg(F.sum("words"), F.expr("sum(words * copies)")).collect())
+    sizes = {source: size for source, _, size, _ in found}
+    weights = {source: (3, 1, 0, 2)[place % 4] for place, source in enumerate(sizes)}
+    targets = reshared_targets(sizes, weights, 1.2 * sum(sizes.values()), 2)
+    assert {source: target for source, target, *_ in found} == pytest.approx(targets)
+    assert all(abs(taken - target) <= 23 / 2 for _, target, _, taken in found)
+
+
 def test_a_fixed_number_is_drawn_with_unequal_probabilities(spark, no_broadcasts):
     docs = spark.range(12_000).selectExpr("id AS doc_id", "'hot' AS source", "array(1, 2, 8, 64)[int(id % 4)] AS worth")
     mixed = mix_sources(docs, {"hot": 1}, MixSettings(scale=0.9125), size=F.lit(1), priority=F.col("worth"))

@@ -70,7 +70,7 @@ def _allocate(sized: DataFrame, weights, settings: MixSettings) -> DataFrame:
     budget = settings.scale * F.sum("source_size").over(everything)
     weighted = sources.withColumns({"weight": _weight(weights, everything), "budget": budget})
     room, weight = settings.max_copies * F.col("source_size"), F.col("weight")
-    by_fullness = everything.orderBy(F.try_divide(room, weight), "source")
+    by_fullness = everything.orderBy(F.try_divide(room, weight).asc_nulls_last(), "source")
     levelled = _with_level(weighted, by_fullness, F.col("budget"), room, weight)
     targets = levelled.select("source", "source_size", F.least(room, F.col("level") * weight).alias("target"))
 
