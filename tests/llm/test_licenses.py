@@ -54,6 +54,17 @@ CASES = [
     ("It is licensed under a Creative Commons Attribution-ShareAlike 4.0 License.", ["CC-BY-SA-4.0"], "copyleft"),
     ("See https://creativecommons.org/licenses/by-nc-nd/3.0/ for terms.", ["CC-BY-NC-ND-3.0"], "non_commercial"),
     ("Released under the MIT License. Photos: licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0", "MIT"], "non_commercial"),
+    ("// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;", ["Apache-2.0", "MIT"], "permissive"),
+    ("# SPDX-License-Identifier: Apache-2.0 AND GPL-3.0-only", ["Apache-2.0", "GPL-3.0-only"], "copyleft"),
+    ("SPDX-License-Identifier: (GPL-2.0-or-later OR ISC) AND MIT", ["GPL-2.0-or-later", "ISC", "MIT"], "copyleft"),
+    ("Dual licensed under the MIT and GPL licenses.", ["GPL", "MIT"], "copyleft"),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license.", ["Apache-2.0", "MIT"], "permissive"),
+    ("Released under GPLv3\nArt is licensed under CC BY-NC 4.0", ["CC-BY-NC-4.0", "GPL-3.0-only"], "non_commercial"),
+    ("Released under the MIT License, which differs from BSD and GPL.", ["MIT"], "permissive"),
+    ("Released under the MIT License and GPL-compatible.", ["MIT"], "permissive"),
+    ("Released under the MIT License and not licensed under the GPL.", ["MIT"], "permissive"),
+    ("This text is not licensed under the MIT License or the GPL.", [], "unknown"),
+    ("released under the mit license " * 3000 + "1 " * 100_000, ["MIT"], "permissive"),
     ("This work is dedicated to the public domain.", ["Public-Domain"], "public_domain"),
     ("© 2020 Example Press. ALL RIGHTS\nRESERVED", ["All-Rights-Reserved"], "reserved"),
     ("This text is not licensed under the MIT License.", [], "unknown"),

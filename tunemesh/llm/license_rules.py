@@ -58,7 +58,16 @@ SPELLINGS = {
 _UNDER = (
     r"(?:(?<!not |never |no longer )(?:licensed|released|distributed|available|published|provided|shared|offered)"
     r"(?: to you)? under|licenses this file to you under|(?:subject to|governed by|covered by)"
-    r"|^spdx license identifier|^license)(?: the terms(?: and conditions)? of)?(?: the| an?)?"
+    r"|^spdx license identifier|^license)(?: the terms(?: and conditions)? of)?(?: either(?: of)?| both)?(?: the| an?)?"
+)
+# The first word of a licence's name, and the words that can follow it within the name.
+_NAME = r"(?:[al]?gpl|gfdl|cc by|cc0|apache|mit|expat|bsd|[23] clause|isc|zlib|bsl|boost|mpl|epl|unlicense)\b"
+_REST_OF_NAME = r"(?: (?:[0-9.+]++|license|software|style|bsd|clause|only|or later|nc|sa|nd|international)){0,8}"
+_CONJUNCTION = "(?:and or|and|or)(?: at your option)?(?: under)?(?: the terms of)?(?: the| an?)?"
+# Within one sentence: a granted licence (group 1), then the words that lead on to a further one.
+FURTHER_GRANT = (
+    rf"((?:\b{_UNDER} |\G(?!^)){_NAME}(?:{_REST_OF_NAME}(?= {_CONJUNCTION} )|.*?(?= {_UNDER} )))"
+    rf" (?:{_CONJUNCTION}|{_UNDER}) (?={_NAME}(?!{_REST_OF_NAME} compatible))"
 )
 _GNU_VERSIONS = {"AGPL": ("3.0",), "LGPL": ("3.0", "2.1", "2.0"), "GPL": ("3.0", "2.0", "1.0"), "GFDL": ("1.3", "1.2")}
 _CC_TERMS = {

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemesh.llm.license_rules import CATEGORIES, KEYWORDS, RULES, SENTENCES, SPELLINGS, Rule
+from tunemesh.llm.license_rules import CATEGORIES, FURTHER_GRANT, KEYWORDS, RULES, SENTENCES, SPELLINGS, Rule
 
 UNKNOWN = "UNKNOWN"
 # Comment markers and list bullets at the start of a line.
@@ -34,6 +34,11 @@ def _normalised(sentence: Column) -> Column:
     return F.trim(reduce(lambda text, change: F.regexp_replace(text, *change), SPELLINGS.items(), words))
 
 
+def _single_grants(sentence: Column) -> Column:
+    """A sentence, normalised, as one sentence for each licence that it grants, so that none hides behind another."""
+    return F.split(F.regexp_replace(_normalised(sentence), FURTHER_GRANT, "$1\nlicensed under "), "\n")
+
+
 def _identifier(normalised: Column, sentences: Mapping[str, str]) -> Column:
     known = (F.when(normalised.rlike(rf"(?:^| )(?:{pattern})(?: |$)"), name) for name, pattern in sentences.items())
     return F.coalesce(*known, F.lit(UNKNOWN))
@@ -43,7 +48,7 @@ def sentence_identifiers(text: Column | str = "text", sentences: Mapping[str, st
     """The identifiers of a whole text's legal sentences, in order. The first pattern that a sentence holds names it."""
     lowered = F.lower(text)
     lines = F.regexp_replace(F.regexp_replace(lowered, _MARGIN, ""), _OWN_LINE, "\n\n$1\n\n")
-    legal = F.transform(F.filter(F.split(lines, _SENTENCE_END), _has_keyword), _normalised)
+    legal = F.flatten(F.transform(F.filter(F.split(lines, _SENTENCE_END), _has_keyword), _single_grants))
     named = F.transform(legal, lambda sentence: _identifier(sentence, sentences))
     return F.when(_has_keyword(lowered), named).otherwise(F.array().cast("array<string>"))
 
@@ -67,6 +72,7 @@ def scan_licenses(
 ) -> DataFrame:
     """Add `sentence_ids`, the `licenses` that they amount to, and the `category` of the most restrictive one.
 
+    A sentence that grants several licences, together or as a choice, reports them all.
     The category is `unknown` if a text has legal sentences that no rule matches, and `none` if it has no such
     sentence, as a null or empty text. The scan is one projection over the whole `text`: nothing is shuffled, and every
     row, repeated or not, is scanned on its own. Other columns are kept; columns of the three names are replaced.
