@@ -1,5 +1,6 @@
 """Counting, encoding and decoding against the tokenizers library."""
 
+import base64
 import hashlib
 import json
 import random
@@ -8,6 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -61,6 +63,21 @@ def test_awkward_texts_encode_and_decode_as_in_the_library(named_vocabulary):
     assert vocabulary.decode(ids).to_pylist() == library_texts(name, expected)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_rank_files_encode_as_in_their_library_and_decode_to_the_very_text(name):
+    lines = map(bytes.split, tokenizer_file(name).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    special = {"<|endoftext|>": len(ranks)}
+    library = tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+    tokens, draw = list(ranks), random.Random(2)
+    texts = awkward_texts(1500, 80) + [b"".join(draw.sample(tokens, 9)).decode(errors="ignore") for _ in range(5000)]
+    vocabulary = Vocabulary(name)
+    ids = vocabulary.encode(pa.array(texts))
+    assert lists(ids) == [library.encode(text, allowed_special="all") for text in texts]
+    assert vocabulary.decode(ids).to_pylist() == texts
+
+
 def test_every_plain_letter_is_treated_as_in_the_library(named_vocabulary):
     name, vocabulary = named_vocabulary
     letters = re.findall(f"[{PLAIN_LETTERS}]", "".join(map(chr, range(0xD800))))

@@ -1,4 +1,4 @@
-"""Byte-level BPE vocabularies in the JSON format of the `tokenizers` library, and array encoding with them."""
+"""Byte-level BPE vocabularies in the file formats of `tokenizers` and `tiktoken`, and array encoding with them."""
 
 import json
 import os
@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from tunemesh.llm.batches import cut_at, utf8_bytes
 from tunemesh.llm.merging import MergeTable
 from tunemesh.llm.ragged import Ragged, offsets_of
+from tunemesh.llm.rank_files import read_ranks
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Texts are encoded in larger portions than usual, since each distinct word of a portion is merged once.
@@ -87,9 +88,9 @@ class Vocabulary:
 
     def __init__(self, tokenizer: str = DEFAULT_TOKENIZER):
         path = tokenizer_file(tokenizer)
-        if path.suffix != ".json":
-            raise ValueError(f"{path} is not a JSON file of the tokenizers library")
-        library = Tokenizer.from_file(str(path))
+        if path.suffix not in (".json", ".tiktoken"):
+            raise ValueError(f"{path} is not a JSON file of the tokenizers library, nor a rank file of tiktoken")
+        library = Tokenizer.from_file(str(path)) if path.suffix == ".json" else read_ranks(path, _BYTE_OF)
         library.no_truncation()
         library.no_padding()
         spec = json.loads(library.to_str())
