@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from tunemesh.jobs import JOBS
 from tunemesh.session import build_session
 from tunemesh.sources.stored import publish_table
+from tunemesh.workspace import temporary_tables
 
 COMMON_OPTIONS = {
     "output": "the folder for the job's tables, models and checkpoints; use it again to resume",
@@ -81,8 +82,9 @@ def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) ->
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tunemesh").setLevel(logging.INFO)
     spark = build_session(f"tunemesh {arguments.job.__name__}")
-    result = arguments.job(spark, arguments.data, **job_settings(arguments))
-    if arguments.result:
-        publish_table(result, arguments.result)
-    else:
-        result.show(arguments.show, truncate=80)
+    with temporary_tables(spark):
+        result = arguments.job(spark, arguments.data, **job_settings(arguments))
+        if arguments.result:
+            publish_table(result, arguments.result)
+        else:
+            result.show(arguments.show, truncate=80)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from tunemesh.operators.line_search import FAR, NumberLine, line_neighbors
 from tunemesh.operators.ranking import top_k
 from tunemesh.operators.vector_search import VectorIndex
 from tunemesh.sources.stored import load_model, save_model
-from tunemesh.workspace import materialize_measured
+from tunemesh.workspace import lasting_cache, materialize_measured
 
 # Seen from this far or further, all scaled means are equally distant.
 ALL_TIE = 1e20
@@ -67,7 +67,7 @@ class MeanIndex:
     @cached_property
     def line(self) -> Callable[[int], NumberLine]:
         """The scaled means laid out for up to so many neighbours. Each layout is made once."""
-        return cache(lambda k: NumberLine.of(self.vectors(), "file", "scaled", k, self.size))
+        return lasting_cache(lambda k: NumberLine.of(self.vectors(), "file", "scaled", k, self.size))
 
     def nearest(self, queries: DataFrame, value: str, k: int) -> DataFrame:
         """Each query row once per neighbour of its scaled `value`, however far out: rank, file and distance."""

@@ -15,7 +15,7 @@ from tunemesh.sources.audio import AudioFolder, AudioTable
 from tunemesh.sources.filesystem import Folder
 from tunemesh.sources.tables import stream_table
 from tunemesh.sources.topics import AUDIO_TOPIC, FEATURE_TOPIC, KafkaTopic, open_topic
-from tunemesh.workspace import is_local
+from tunemesh.workspace import is_local, temporary_tables
 
 DEFAULT_TOPICS = {"feature_messages": FEATURE_TOPIC, "audio_messages": AUDIO_TOPIC}
 # Used where the session does not say otherwise. The keys of seen messages outgrow the heap, so they live on disk.
@@ -137,10 +137,16 @@ def run_stream(
     """Pass each batch and its number to `handle`, resuming from `checkpoint`.
 
     After a failure the same batch comes again under the same number, which the stored tables recognise.
+    The scratch tables of a batch go when it ends, so a stream can run for good.
     """
     spark = stream.sparkSession
+
+    def run_batch(rows: DataFrame, batch_id: int) -> None:
+        with temporary_tables(spark):
+            handle(rows, batch_id)
+
     trigger = {"processingTime": f"{batching.interval} seconds"} if batching.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint).trigger(**trigger)
     wanted = _stream_settings(spark, checkpoint)
     # A query copies the session's settings when it starts, so they are changed only for that moment.
     with _starting:
@@ -171,5 +177,6 @@ def run_on_new_files(
         return
     # A folder tree shows its new files only when it is listed again.
     while True:
-        run_on_new_files(replace(corpus), suffixes, handle, checkpoint, replace(batching, interval=None))
+        with temporary_tables(corpus.spark):
+            run_on_new_files(replace(corpus), suffixes, handle, checkpoint, replace(batching, interval=None))
         time.sleep(batching.interval)

@@ -6,6 +6,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,6 +19,8 @@ from pyspark.sql.types import StructType
 # A Parquet file is read in row groups, usually of this size, however small the scan's splits are.
 ROW_GROUP_BYTES = 128 << 20
 CONCURRENT_ACTIONS = 16
+# The folder of the innermost `temporary_tables` block, if any.
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -43,17 +47,52 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tunemesh/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _tables_in(folder: str | None) -> Iterator[None]:
+    token = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Keep what `materialize` writes inside the block in a new folder, and remove that folder when the block ends."""
+    folder = scratch_folder(spark, "temporary")
+    try:
+        with _tables_in(folder):
+            yield
+    finally:
+        own = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
+def lasting_cache(function: Callable) -> Callable:
+    """`functools.cache` for results that read scratch tables, which must outlive the block that first asks for them."""
+    return cache(_tables_in(None)(function))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table.
 
     The result survives lost executors, has no lineage, and tells the optimizer its real size.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
+    spark, folder = rows.sparkSession, _temporary_folder.get()
+    path = f"{folder}/stage-{uuid.uuid4().hex}" if folder else scratch_folder(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the rows that `step` returns, and remove the scratch tables that it wrote on the way."""
+    outer = _temporary_folder.get()
+    with temporary_tables(spark):
+        rows = step()
+        with _tables_in(outer):
+            return materialize(rows)
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """`materialize`, also returning the named aggregates of the rows from the same pass."""
     observed, observation = measured(rows, **measures)
@@ -112,7 +151,7 @@ def task_count(spark: SparkSession, work: float, per_task: range) -> int:
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 
