@@ -7,6 +7,7 @@ documents. All but the last return the columns that they were given, extra ones
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tunemesh.llm.quality import QualityModel
 from tunemesh.llm.simhash_dedup import drop_near_duplicates
 from tunemesh.llm.tables import read_table
 from tunemesh.session import build_session
-from tunemesh.workspace import materialize, spread
+from tunemesh.workspace import materialize_step, spread, temporary_tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_step(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -83,4 +84,6 @@ if __name__ == "__main__":
     parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the token ids")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)
+    session = build_session("corpus pipeline")
+    with temporary_tables(session):
+        run(session, arguments.data).write.parquet(arguments.output)
