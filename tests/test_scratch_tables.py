@@ -37,7 +37,7 @@ def test_a_step_leaves_only_its_result(spark, new_tables):
 
 
 def test_a_cached_table_outlives_the_block_that_made_it(spark, new_tables):
-    numbers = lasting_cache(lambda size: materialize(spark.range(size)))
+    numbers = lasting_cache(spark, lambda size: materialize(spark.range(size)))
     for _ in range(2):
         with temporary_tables(spark):
             assert numbers(4).count() == 4

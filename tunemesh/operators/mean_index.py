@@ -67,7 +67,8 @@ class MeanIndex:
     @cached_property
     def line(self) -> Callable[[int], NumberLine]:
         """The scaled means laid out for up to so many neighbours. Each layout is made once."""
-        return lasting_cache(lambda k: NumberLine.of(self.vectors(), "file", "scaled", k, self.size))
+        spark = self.means.sparkSession
+        return lasting_cache(spark, lambda k: NumberLine.of(self.vectors(), "file", "scaled", k, self.size))
 
     def nearest(self, queries: DataFrame, value: str, k: int) -> DataFrame:
         """Each query row once per neighbour of its scaled `value`, however far out: rank, file and distance."""

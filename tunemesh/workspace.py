@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
 from functools import cache
 
 import pyarrow as pa
@@ -19,8 +18,8 @@ from pyspark.sql.types import StructType
 # A Parquet file is read in row groups, usually of this size, however small the scan's splits are.
 ROW_GROUP_BYTES = 128 << 20
 CONCURRENT_ACTIONS = 16
-# The folder of the innermost `temporary_tables` block, if any.
-_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+# The Spark thread property that names the folder of the innermost `temporary_tables` block, if any.
+TEMPORARY_FOLDER = "tunemesh.temporaryFolder"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -48,12 +47,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def _tables_in(folder: str | None) -> Iterator[None]:
-    token = _temporary_folder.set(folder)
+def _tables_in(spark: SparkSession, folder: str | None) -> Iterator[None]:
+    outer = spark.sparkContext.getLocalProperty(TEMPORARY_FOLDER)
+    spark.sparkContext.setLocalProperty(TEMPORARY_FOLDER, folder)
     try:
         yield
     finally:
-        _temporary_folder.reset(token)
+        spark.sparkContext.setLocalProperty(TEMPORARY_FOLDER, outer)
 
 
 @contextmanager
@@ -61,16 +61,16 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Keep what `materialize` writes inside the block in a new folder, and remove that folder when the block ends."""
     folder = scratch_folder(spark, "temporary")
     try:
-        with _tables_in(folder):
+        with _tables_in(spark, folder):
             yield
     finally:
         own = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
         own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
 
 
-def lasting_cache(function: Callable) -> Callable:
+def lasting_cache(spark: SparkSession, function: Callable) -> Callable:
     """`functools.cache` for results that read scratch tables, which must outlive the block that first asks for them."""
-    return cache(_tables_in(None)(function))
+    return cache(_tables_in(spark, None)(function))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -78,7 +78,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result survives lost executors, has no lineage, and tells the optimizer its real size.
     """
-    spark, folder = rows.sparkSession, _temporary_folder.get()
+    spark = rows.sparkSession
+    folder = spark.sparkContext.getLocalProperty(TEMPORARY_FOLDER)
     path = f"{folder}/stage-{uuid.uuid4().hex}" if folder else scratch_folder(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -86,10 +87,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
     """`materialize` the rows that `step` returns, and remove the scratch tables that it wrote on the way."""
-    outer = _temporary_folder.get()
+    outer = spark.sparkContext.getLocalProperty(TEMPORARY_FOLDER)
     with temporary_tables(spark):
         rows = step()
-        with _tables_in(outer):
+        with _tables_in(spark, outer):
             return materialize(rows)
 
 
@@ -151,7 +152,7 @@ def task_count(spark: SparkSession, work: float, per_task: range) -> int:
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 
