@@ -76,6 +76,12 @@ def test_a_source_without_weight_leaves_the_whole_mix_to_the_others(spark):
     assert_same_rows(totals, [("a", 45.0, 45), ("b", 0.0, 0), ("c", 15.0, 15)])
 
 
+def test_what_a_source_may_not_give_is_reshared(spark):
+    docs = documents(spark, [(number, "word", None, "ab"[number // 50]) for number in range(100)])
+    mixed = mix_sources(docs, {"a": 1, "b": 1}, priority=F.when(F.col("doc_id") >= 40, 1))
+    assert_same_rows(mixed.groupBy("source", "target").sum("copies"), [("a", 20.0, 20), ("b", 80.0, 80)])
+
+
 def test_thousands_of_sources_beside_a_hot_one_get_their_targets(spark, no_broadcasts):
     source = "if(id % 3 = 0, 'hot', string(id % 4001)) AS source"
     docs = spark.range(18_000).selectExpr("id AS doc_id", source, "1 + id % 4001 % 23 AS words")

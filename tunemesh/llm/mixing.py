@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tunemesh.operators.ordering import with_row_numbers
 from tunemesh.workspace import materialize
 
 # Priorities are rounded to this many steps per doubling, which bounds a source's table of priorities.
@@ -53,26 +54,36 @@ def _with_level(rows: DataFrame, window: WindowSpec, total: Column, room: Column
     return proposed.withColumn("level", F.coalesce(F.max("level").over(_whole(window)), F.lit(0.0)))
 
 
-def _weight(weights: Mapping[str | None, float] | Sequence[float], everything: WindowSpec) -> Column:
+def _with_weight(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items())
-        return F.coalesce(*named, F.lit(0.0))
-    place = F.row_number().over(everything.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit([float(weight) for weight in weights])[place % len(weights)]
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    in_turn = F.lit([float(weight) for weight in weights])[((F.col("place") - 1) % len(weights)).cast("int")]
+    return with_row_numbers(sources, [F.asc_nulls_last("source")], "place").withColumn("weight", in_turn)
+
+
+def _targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
+    """The `target` of each source from its `weight` and its `supply`, the part of `source_size` that can be taken.
+
+    Sources of one weight and supply fill up together, and only those groups are ordered in one task. However many
+    sources hold n words, they have at most about sqrt(2n) different supplies.
+    """
+    everything = Window.partitionBy(F.lit(0))
+    room, weight, members = settings.max_copies * F.col("supply"), F.col("weight"), F.col("members")
+    alike = sources.groupBy("weight", "supply").agg(F.count("*").alias("members"), F.sum("source_size").alias("size"))
+    budgeted = alike.withColumn("budget", settings.scale * F.sum("size").over(everything))
+    by_fullness = everything.orderBy(F.try_divide(room, weight).asc_nulls_last(), "weight", "supply")
+    levelled = _with_level(budgeted, by_fullness, F.col("budget"), members * room, members * weight)
+    target = F.least(room, levelled.agg(F.max("level")).scalar() * weight)
+    return sources.select("source", "source_size", target.alias("target"))
 
 
 def _allocate(sized: DataFrame, weights, settings: MixSettings) -> DataFrame:
     """Per source: its size, its target, and the `level` that turns its priorities into expected copies."""
     classes = materialize(sized.groupBy("source", "priority").agg(F.sum("size").alias("size")))
-    # One row per source: the only window that is not split by source.
-    everything = Window.partitionBy(F.lit(0))
-    sources = classes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    budget = settings.scale * F.sum("source_size").over(everything)
-    weighted = sources.withColumns({"weight": _weight(weights, everything), "budget": budget})
-    room, weight = settings.max_copies * F.col("source_size"), F.col("weight")
-    by_fullness = everything.orderBy(F.try_divide(room, weight).asc_nulls_last(), "source")
-    levelled = _with_level(weighted, by_fullness, F.col("budget"), room, weight)
-    targets = levelled.select("source", "source_size", F.least(room, F.col("level") * weight).alias("target"))
+    supply = F.expr("sum(if(priority > 0, size, 0)) AS supply")
+    sources = classes.groupBy("source").agg(F.sum("size").alias("source_size"), supply)
+    targets = _targets(_with_weight(sources, weights), settings)
 
     by_priority = Window.partitionBy("source").orderBy(F.desc("priority"))
     room, weight = settings.max_copies * F.col("size"), F.col("size") * F.col("priority")
