@@ -3,7 +3,8 @@
 import importlib
 import importlib.util
 import math
-from collections.abc import Callable
+import tracemalloc
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -67,6 +68,18 @@ def assert_same_rows(actual, expected, tolerance: float = 1.5e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
+def peak_megabytes(results: Iterable) -> float:
+    """The most memory that NumPy, Python and Arrow hold while the results are produced and thrown away."""
+    arrow = before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for _ in results:
+            arrow = max(arrow, pa.total_allocated_bytes())
+        return (tracemalloc.get_traced_memory()[1] + arrow - before) / 1e6
+    finally:
+        tracemalloc.stop()
+
+
 def sql_of(job: Callable) -> str | None:
     """The statement of a job's result in the `_sql` module beside it, if there is one."""
     module = f"{job.__module__}_sql"
