@@ -35,6 +35,6 @@ def test_a_block_holds_one_copy_of_its_vectors_and_few_of_its_ratings():
                 name: lists_of(values) for name, values in lists.items()
             })
 
-    results = factors._solve_block(batches(), known, settings)
+    results = factors._solve_block(batches(), known, False, settings)
     peak = peak_megabytes(solved.append(len(batch["vector"].drop_null())) for batch in results)
     assert sum(solved) == 20_000 and peak < 2 * 300_000 * 32 * 8 / 1e6
