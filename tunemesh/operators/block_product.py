@@ -1,16 +1,18 @@
 """The work of one overlap task: a sparse product of one block of items with the baskets of their features.
 
 Each input row pairs, for one feature, the block's own items (`source_*`) with a basket of partners (`basket_*`).
+The task keeps each distinct item once, and four bytes for each entry of a list.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tunemesh.functions.numbers import DECIMALS
+from tunemesh.operators.task_input import Numbers
 from tunemesh.operators.tile_search import TIE_SLACK, places_in_runs
 
 SLICE_PRODUCTS = 250_000
@@ -27,14 +29,51 @@ class _Side(NamedTuple):
     lengths: np.ndarray
 
 
-def _read_side(rows: pa.Table, side: str) -> _Side:
-    items = pc.list_flatten(rows[f"{side}_item"]).combine_chunks().dictionary_encode()
-    codes = items.indices.to_numpy().astype(np.int64)
-    sizes, bits = np.empty((2, len(items.dictionary)), np.int64)
-    sizes[codes] = pc.list_flatten(rows[f"{side}_size"]).to_numpy()
-    bits[codes] = pc.list_flatten(rows[f"{side}_bits"]).to_numpy()
-    lengths = pc.list_value_length(rows[f"{side}_item"]).to_numpy().astype(np.int64)
-    return _Side(items.dictionary.to_numpy(), sizes, bits, codes, lengths)
+class _SideReader:
+    """Builds a `_Side` from a few rows at a time. Items get their codes as they first appear."""
+
+    def __init__(self, side: str):
+        self.side = side
+        self.columns = _Side(*map(Numbers, (np.int64, np.int64, np.int64, np.int32, np.int64)))
+        self.seen, self.seen_codes = np.empty(0, np.int64), np.empty(0, np.int32)
+
+    def add(self, rows: pa.RecordBatch) -> None:
+        items, places = np.unique(_values(rows, self.side, "item"), return_inverse=True)
+        at = np.searchsorted(self.seen, items)
+        is_new = at == np.searchsorted(self.seen, items, side="right")
+        codes = len(self.seen) + np.cumsum(is_new) - 1
+        codes[~is_new] = self.seen_codes[at[~is_new]]
+        self.seen = np.insert(self.seen, at[is_new], items[is_new])
+        self.seen_codes = np.insert(self.seen_codes, at[is_new], codes[is_new])
+        entry_of = np.empty(len(items), np.int64)
+        entry_of[places] = np.arange(len(places))
+        sizes, bits = (_values(rows, self.side, field)[entry_of[is_new]] for field in ("size", "bits"))
+        added = items[is_new], sizes, bits, codes[places], _lengths(rows, self.side)
+        for column, values in zip(self.columns, added, strict=True):
+            column.extend(values)
+
+    def result(self) -> _Side:
+        return _Side(*(column.array() for column in self.columns))
+
+
+def _lengths(rows: pa.RecordBatch, side: str) -> np.ndarray:
+    return rows[f"{side}_item"].value_lengths().to_numpy()
+
+
+def _values(rows: pa.RecordBatch, side: str, field: str) -> np.ndarray:
+    return rows[f"{side}_{field}"].flatten().to_numpy()
+
+
+def _read(batches: Iterable[pa.RecordBatch]) -> tuple[_Side, _Side, np.ndarray]:
+    """The sources, the baskets, and whether each row's feature is broad."""
+    sources, baskets, is_broad = _SideReader("source"), _SideReader("basket"), Numbers(np.bool_)
+    for batch in batches:
+        starts = _run_starts(_offsets(_lengths(batch, "source") + _lengths(batch, "basket")) // SLICE_PRODUCTS)
+        for start, end in pairwise([*starts, batch.num_rows]):
+            sources.add(batch[start:end])
+            baskets.add(batch[start:end])
+        is_broad.extend(batch["is_broad"].to_numpy(zero_copy_only=False))
+    return sources.result(), baskets.result(), is_broad.array()
 
 
 def _run_starts(keys: np.ndarray) -> np.ndarray:
@@ -66,16 +105,16 @@ def _leaders(groups: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) ->
     return kept[places_in_runs(groups[kept]) < k]
 
 
-def count_shared(rows: pa.Table, keep: int | None, measure: Callable) -> Iterator[pa.RecordBatch]:
+def count_shared(batches: Iterable[pa.RecordBatch], keep: int | None, measure: Callable) -> Iterator[pa.RecordBatch]:
     """The `narrow` and `broad` features that each source shares with its best `keep` partners, or with all."""
-    sources, baskets = _read_side(rows, "source"), _read_side(rows, "basket")
-    # The lowest bit tells whether an entry counts; broad features are counted from the items' bits instead.
-    entries = baskets.codes * 2 + np.repeat(~rows["is_broad"].to_numpy(), baskets.lengths)
+    sources, baskets, is_broad = _read(batches)
     basket_starts = _offsets(baskets.lengths)
     for codes, basket_rows in _slices(sources, baskets):
         lengths = baskets.lengths[basket_rows]
         places = np.repeat(basket_starts[basket_rows] - _offsets(lengths), lengths) + np.arange(lengths.sum())
-        products = np.sort(np.repeat(codes << 32, lengths) | entries[places])
+        # The lowest bit tells whether a product counts; broad features are counted from the items' bits instead.
+        marked = codes.astype(np.int64) << 32 | ~is_broad[basket_rows]
+        products = np.sort(np.repeat(marked, lengths) | baskets.codes[places] << 1)
         pairs = _run_starts(products >> 1)
         own, other = products[pairs] >> 32, (products[pairs] & 0xFFFFFFFF) >> 1
         narrow = np.add.reduceat(products & 1, pairs)

@@ -160,7 +160,7 @@ def _product_matches(pairs: DataFrame, k: int, measure: Measure, is_source: Colu
 
     def multiply(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = k + 1 if key[0].as_py() < blocks else None
-        yield from count_shared(pa.Table.from_batches(list(batches)), keep, measure)
+        yield from count_shared(batches, keep, measure)
 
     counts = (
         sources.withColumn("chunk", F.expr("explode(sequence(0, chunks - 1))"))
