@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 
 from tunemesh.functions.numbers import DECIMALS
 
@@ -13,7 +12,9 @@ TIE_SLACK = 2 * 10.0**-DECIMALS
 ROUGH_ERROR = 1e-13
 # Each query visits its most promising leaves first; its radius shrinks after each of these many.
 LEAVES_PER_PASS = (1, 6)
-PENDING_HITS = 500_000
+PENDING_HITS = 100_000
+# Exact costs are worked out for about this many numbers at a time.
+COST_VALUES = 1 << 16
 
 
 def places_in_runs(keys: np.ndarray) -> np.ndarray:
@@ -23,12 +24,10 @@ def places_in_runs(keys: np.ndarray) -> np.ndarray:
 
 def _copy_numbers(points: np.ndarray) -> np.ndarray:
     """For each point, how many earlier points equal it."""
-    whole_rows = pa.binary(points.shape[1] * points.itemsize)
-    rows = pa.Array.from_buffers(whole_rows, len(points), [None, pa.py_buffer(points)])
-    codes = rows.dictionary_encode().indices.to_numpy()
-    order = np.argsort(codes, kind="stable")
+    rows = points.view(f"V{points.shape[1] * points.itemsize}").ravel()
+    order = np.argsort(rows, kind="stable")
     numbers = np.empty(len(points), np.int64)
-    numbers[order] = places_in_runs(codes[order])
+    numbers[order] = places_in_runs(rows[order])
     return numbers
 
 
@@ -47,7 +46,11 @@ class Tile:
             self.leaf_of[members], self.slot_of[members] = leaf, np.arange(len(members))
 
     def _costs(self, queries: np.ndarray, rows: np.ndarray, found: np.ndarray) -> np.ndarray:
-        return np.round(self.leaves.cost(queries[rows], self.points[found]), DECIMALS)
+        costs, step = np.empty(len(rows)), COST_VALUES // self.points.shape[1] + 1
+        for start in range(0, len(rows), step):
+            pairs = slice(start, start + step)
+            costs[pairs] = self.leaves.cost(queries[rows[pairs]], self.points[found[pairs]])
+        return np.round(costs, DECIMALS)
 
     def within(self, queries: np.ndarray, radius: np.ndarray) -> Iterator[tuple]:
         """(query rows, point rows, costs) of all points within each query's radius, a leaf at a time."""

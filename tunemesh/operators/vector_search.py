@@ -3,7 +3,8 @@
 Points are partitioned into *cells*, regions of space fitted on a sample. A query first meets its own cell, which
 gives it a radius, and is then sent only to the other cells that reach into that radius (Lu et al., 2012).
 A crowded cell is split into *shards* and a busy one is copied into *lanes*, so each task gets one *tile* of bounded
-size however the points and queries are spread. Neither side is broadcast or collected.
+size however the points and queries are spread. It keeps the tile's points and answers the queries as they arrive.
+Neither side is broadcast or collected.
 """
 
 import math
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tunemesh.operators.joins import lookup
 from tunemesh.operators.ranking import top_k
 from tunemesh.operators.regions import METRICS, Boxes, NormBands
+from tunemesh.operators.task_input import Numbers, sections
 from tunemesh.operators.tile_search import TIE_SLACK, Tile, places_in_runs
 from tunemesh.sources.stored import load_model, save_model
 from tunemesh.workspace import materialize, materialize_counted, task_count
@@ -34,11 +36,12 @@ CELL_LIMIT = 8_192
 ROUTING_BLOCK = 512
 QUERY_BLOCK = 4_096
 POINT, QUERY, EXCLUSION = range(3)
+UNEQUAL_LENGTHS = "all vectors must have the same length"
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if pc.count_distinct(pc.list_value_length(vectors), mode="all").as_py() != 1:
-        raise ValueError("all vectors must have the same length")
+        raise ValueError(UNEQUAL_LENGTHS)
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
@@ -69,21 +72,50 @@ def _cell_sizes(rows: DataFrame, cells: int, weight: str = "1") -> list[int]:
     return [counts.get(cell, 0) for cell in range(cells)]
 
 
+def _read_points(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray] | None:
+    """The ids and vectors of a tile's points, if it has any."""
+    ids, values, lengths = [], Numbers(np.float64), set()
+    for batch in batches:
+        # A column shares its memory with the whole batch, which a copy lets go.
+        ids.append(pa.concat_arrays([batch["id"]]))
+        values.extend(vectors := _matrix(batch["vector"]))
+        lengths.add(vectors.shape[1])
+    if len(lengths) > 1:
+        raise ValueError(UNEQUAL_LENGTHS)
+    return (pa.concat_arrays(ids), values.array().reshape(-1, *lengths)) if ids else None
+
+
+def _whole_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows in order of query_id, regrouped into small tables that never part a query from its exclusions."""
+    held, load = [], 0
+    for batch in batches:
+        queries = pc.equal(batch["role"], QUERY).true_count
+        held.append(batch)
+        load += queries + EXCLUSION_WEIGHT * (batch.num_rows - queries)
+        if load >= 2 * QUERY_BLOCK:
+            rows = pa.Table.from_batches(held)
+            end = pc.index(rows["query_id"], rows["query_id"][-1]).as_py()
+            held, load = rows[end:].to_batches(), 0
+            yield rows[:end]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _tile_searcher(metric: type, k: int | None, exclude_self: bool = False, ascending: bool = False) -> Callable:
-    """The task that searches one tile for each query's best `k` points or, without a `k`, all within its radius."""
+    """The task that searches one tile for each query's best `k` points or, without a `k`, all within its radius.
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(list(batches))
-        points, queries, excluded = (rows.filter(pc.equal(rows["role"], role)) for role in (POINT, QUERY, EXCLUSION))
-        if not points.num_rows or not queries.num_rows:
+    It reads the points in order of id, and then the queries and exclusions in order of query_id.
+    """
+
+    def answer(tile: Tile, ids: pa.Array, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        queries, excluded = (rows.filter(pc.equal(rows["role"], role)) for role in (QUERY, EXCLUSION))
+        if not queries.num_rows:
             return
-        points = points.sort_by("id")
-        ids, query_ids = points["id"].combine_chunks(), queries["query_id"].combine_chunks()
+        query_ids = queries["query_id"].combine_chunks()
         banned = np.column_stack([_places(excluded["query_id"], query_ids), _places(excluded["id"], ids)])
         if exclude_self:
             banned = np.vstack([banned, np.column_stack([np.arange(len(query_ids)), _places(query_ids, ids)])])
         banned = banned[(banned >= 0).all(axis=1)]
-        tile = Tile(metric, _matrix(points["vector"]))
         vectors, radius = _matrix(queries["vector"]), queries["radius"].to_numpy()
         for start in range(0, len(vectors), QUERY_BLOCK):
             block = slice(start, start + QUERY_BLOCK)
@@ -97,6 +129,14 @@ def _tile_searcher(metric: type, k: int | None, exclude_self: bool = False, asce
                 hits = pa.record_batch(columns, ["query_id", "rank", "id", "cost"])
                 yield hits.filter(pc.less(hits["query_id"], hits["id"])) if ascending else hits
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        points, visits = sections(batches, "is_point")
+        ids, vectors = _read_points(points) or (None, None)
+        tile = None if ids is None else Tile(metric, vectors)
+        for rows in _whole_queries(visits):
+            if tile is not None:
+                yield from answer(tile, ids, rows)
+
     return search
 
 
@@ -232,7 +272,9 @@ class VectorIndex:
         )
         types = dict(tiled.dtypes)
         result = f"query_id {types['query_id']}, rank bigint, id {types['id']}, cost double"
-        return tiled.repartitionById(max(starts[-1], 1), "tile").groupBy("tile").applyInArrow(searcher, result)
+        # Each task gets one tile. Points have no query_id, so they come first.
+        ordered = tiled.repartitionById(max(starts[-1], 1), "tile").sortWithinPartitions("query_id", "role", "id")
+        return ordered.drop("tile").withColumn("is_point", F.col("role") == POINT).mapInArrow(searcher, result)
 
 
 def nearest_others(points: DataFrame, k: int, size: int | None = None) -> DataFrame:
