@@ -10,7 +10,8 @@ from tunemesh.operators import block_product, overlap
 def side_columns(side: str, items: np.ndarray) -> dict:
     """One list for each row of items, which all have 40 features and no broad one."""
     fields = {"item": items, "size": np.full_like(items, 40), "bits": np.zeros_like(items)}
-    return {f"{side}_{name}": list(values) for name, values in fields.items()}
+    columns = {f"{side}_{name}": [row.tobytes() for row in values.astype(">i4")] for name, values in fields.items()}
+    return columns | {f"{side}_length": [items.shape[1]] * len(items)}
 
 
 def test_a_block_holds_a_few_bytes_for_each_entry_of_its_baskets():

@@ -57,11 +57,16 @@ class _SideReader:
 
 
 def _lengths(rows: pa.RecordBatch, side: str) -> np.ndarray:
-    return rows[f"{side}_item"].value_lengths().to_numpy()
+    return rows[f"{side}_length"].to_numpy()
 
 
 def _values(rows: pa.RecordBatch, side: str, field: str) -> np.ndarray:
-    return rows[f"{side}_{field}"].flatten().to_numpy()
+    """One field of all the lists, which hold big-endian integers of one width, from 0 to 8 bytes."""
+    count, lists = _lengths(rows, side).sum(), rows[f"{side}_{field}"].to_numpy(zero_copy_only=False)
+    digits = np.frombuffer(b"".join(lists), np.uint8).reshape(count, -1)
+    widened = np.zeros((count, 8), np.uint8)
+    widened[:, 8 - digits.shape[1] :] = digits
+    return widened.view(">i8").ravel().astype(np.int64)
 
 
 def _read(batches: Iterable[pa.RecordBatch]) -> tuple[_Side, _Side, np.ndarray]:

@@ -25,12 +25,15 @@ from tunemesh.operators.joins import lookup
 from tunemesh.operators.ranking import top_k
 from tunemesh.workspace import materialize_measured, spread, task_count
 
-BLOCK_PRODUCTS = range(500_000, 16_000_000)
+# The fewer the blocks, the fewer copies of each basket are shuffled. These two bound the memory of a block's task.
+BLOCK_PRODUCTS = range(500_000, 64_000_000)
+BLOCK_SOURCES = 2_000_000
 BASKET_ITEMS = 4_096
 BROAD_ITEMS = 1_000
 BROAD_FEATURES = 63
 # A set of this many features has 255 subsets; longer sets are matched by the sparse product instead.
 SUBSET_FEATURES = 8
+ITEM_FIELDS = ("item", "size", "bits")
 
 # A similarity from the numbers of shared, own and other features, given as columns or as arrays.
 # It must rise with the first and fall with the last.
@@ -124,11 +127,19 @@ def _described_features(pairs: DataFrame, k: int) -> tuple[DataFrame, bool]:
     return described.selectExpr("*", f"ceil(basket / {BASKET_ITEMS}) AS chunks"), bool(broad)
 
 
-def _packed(entries: DataFrame, side: str, *keys: str) -> DataFrame:
-    """The items of each group as parallel arrays, which shuffle far more compactly than rows."""
-    fields = ("item", "size", "bits")
-    grouped = entries.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias("packed"))
-    return grouped.selectExpr(*keys, *(f"packed.{field} AS {side}_{field}" for field in fields))
+def _width(field: str) -> Column:
+    """Aggregate: the bytes that the widest value of an integer column needs. A negative one needs all eight."""
+    return F.expr(f"nvl(max(ceil(length(hex(nullif({field}, 0))) / 2)), 0)")
+
+
+def _packed(entries: DataFrame, side: str, widths: dict[str, int], *keys: str) -> DataFrame:
+    """The items of each group as parallel byte strings, which shuffle far more compactly than rows or arrays."""
+    grouped = entries.groupBy(*keys).agg(F.collect_list(F.struct(*widths)).alias("packed"))
+    strings = (
+        f"unhex(array_join(transform(packed.{field}, n -> lpad(hex(n), {2 * width}, '0')), '')) AS {side}_{field}"
+        for field, width in widths.items()
+    )
+    return grouped.selectExpr(*keys, f"size(packed) AS {side}_length", *strings)
 
 
 def _product_matches(pairs: DataFrame, k: int, measure: Measure, is_source: Column, is_partner: Column) -> DataFrame:
@@ -137,11 +148,19 @@ def _product_matches(pairs: DataFrame, k: int, measure: Measure, is_source: Colu
     entries = lookup(pairs, features, ["feature"])
     per_item = entries.groupBy("item").agg(
         F.count("*").cast("int").alias("size"),
-        F.bit_or("bit").cast("bigint" if has_broad else "tinyint").alias("bits"),
+        F.bit_or("bit").alias("bits"),
         F.sum("basket").alias("work"),
     )
-    items, found = materialize_measured(per_item, work=F.sum(F.when(is_source, F.col("work"))), most=F.max("work"))
+    items, found = materialize_measured(
+        per_item,
+        work=F.sum(F.when(is_source, F.col("work"))),
+        sources=F.sum(F.when(is_source, F.col("size"))),
+        most=F.max("work"),
+        **{f"{field}_width": _width(field) for field in ITEM_FIELDS},
+    )
+    widths = {field: found[f"{field}_width"] for field in ITEM_FIELDS}
     blocks = task_count(pairs.sparkSession, found["work"] or 0, BLOCK_PRODUCTS)
+    blocks = max(blocks, math.ceil((found["sources"] or 0) / BLOCK_SOURCES))
     budget = max(math.ceil((found["work"] or 0) / blocks), BLOCK_PRODUCTS.start)
     has_busy = (found["most"] or 0) > budget
     entries = lookup(entries, items, ["item"])
@@ -151,12 +170,13 @@ def _product_matches(pairs: DataFrame, k: int, measure: Measure, is_source: Colu
         smallest = top_k(items.where(is_partner & (F.col("bits") != 0)), ["bits"], ["size", "item"], k + 1)
         partners = partners.unionByName(entries.where("is_broad").join(smallest, "item", "semi"))
     chunked = partners.withColumn("chunk", F.expr("pmod(xxhash64(item), chunks)"))
-    baskets = _packed(chunked, "basket", "feature", "chunk", "is_broad")
+    baskets = _packed(chunked, "basket", widths, "feature", "chunk", "is_broad")
 
     # Whole items fill the first `blocks` blocks, and the pieces of busy items as many again.
     piece = f"pmod(xxhash64(feature), ceil(work / {budget}))"
     block = F.expr(f"int(pmod(xxhash64(item) % {blocks} + {piece}, {blocks}) + if(work > {budget}, {blocks}, 0))")
-    sources = _packed(entries.where(is_source).withColumn("block", block), "source", "feature", "chunks", "block")
+    placed = entries.where(is_source).withColumn("block", block)
+    sources = _packed(placed, "source", widths, "feature", "chunks", "block")
 
     def multiply(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = k + 1 if key[0].as_py() < blocks else None
