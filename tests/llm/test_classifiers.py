@@ -175,3 +175,20 @@ def test_held_out_languages_of_the_sample(spark, sample):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.97
     assert np.mean([row.rejected for row in rows if row.doc_id in clean]) < 0.01
+
+
+def test_more_tasks_do_not_multiply_the_partial_sums_of_language_centroids(spark, written, monkeypatch):
+    map_in_arrow, sums, models = type(written).mapInArrow, [], []
+
+    def counting(rows, function, schema):
+        mapped = map_in_arrow(rows, function, schema)
+        if "cell" in mapped.columns:
+            sums.append(mapped.count())
+        return mapped
+
+    monkeypatch.setattr(type(written), "mapInArrow", counting)
+    for tasks in (2, 31):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", tasks)
+        models.append(LanguageModel.fit(written, LanguageSettings(iterations=0)))
+    assert sums[0] == sums[1]
+    np.testing.assert_array_equal(models[0].centroids, models[1].centroids)

@@ -24,6 +24,9 @@ MAX_LANGUAGES = 500
 # Texts whose n-gram counts have the same number of binary digits form one length class.
 LENGTH_CLASSES = 40
 MIN_CLASS_EXAMPLES = 5
+# A task reports sums for each language that it holds. Examples are dealt in bundles of one language, so the number of
+# sums is bounded by the bundles, however many tasks there are.
+BUNDLE_EXAMPLES = 125
 _SPACE = ord(" ")
 _LETTER, _MARK = regex.compile(r"\p{L}"), regex.compile(r"\p{M}")
 
@@ -113,9 +116,10 @@ class LanguageModel:
             columns = features.to_arrow(), features.with_values(counts.astype(np.int32)).to_arrow()
             return pa.StructArray.from_arrays(columns, ["features", "counts"])
 
+        bundle = F.ceil(F.col("draw") / BUNDLE_EXAMPLES)
         examples = (
             _sample(docs, settings.max_examples)
-            .repartition(docs.sparkSession.sparkContext.defaultParallelism, "draw")
+            .repartition(docs.sparkSession.sparkContext.defaultParallelism, "lang", bundle)
             .select("lang", "draw", map_texts(counted, "text", "features array<int>, counts array<int>").alias("terms"))
             .select("lang", "draw", "terms.*")
         )
