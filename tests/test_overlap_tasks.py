@@ -26,3 +26,17 @@ def test_a_block_holds_a_few_bytes_for_each_entry_of_its_baskets():
     counts = block_product.count_shared(batches(), 6, overlap.cosine)
     assert peak_megabytes(found.append(batch.num_rows) for batch in counts) < 12 * 30_000 * 200 / 1e6
     assert sum(found) == 6 * 750
+
+
+def test_a_hit_is_multiplied_out_a_slice_at_a_time():
+    found = []
+
+    def batches():
+        for listeners in np.arange(30_000).reshape(30, -1, 1):
+            baskets = 1 + (listeners + np.arange(200)) % 1_000
+            columns = side_columns("source", np.zeros_like(listeners)) | side_columns("basket", baskets)
+            yield pa.record_batch(columns | {"is_broad": [False] * len(listeners)})
+
+    counts = block_product.count_shared(batches(), 6, overlap.cosine)
+    assert peak_megabytes(found.extend(batch.to_pylist()) for batch in counts) < 12 * 30_000 * 200 / 1e6
+    assert [(row["other"], row["narrow"]) for row in found] == [(other, 6_000) for other in range(1, 7)]

@@ -1,7 +1,8 @@
 """The work of one overlap task: a sparse product of one block of items with the baskets of their features.
 
 Each input row pairs, for one feature, the block's own items (`source_*`) with a basket of partners (`basket_*`).
-The task keeps each distinct item once, and four bytes for each entry of a list.
+The task keeps each distinct item once, and four bytes for each entry of a list. It multiplies them out a slice at a
+time, however many products a single item has.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -90,14 +91,43 @@ def _offsets(lengths: np.ndarray) -> np.ndarray:
 
 
 def _slices(sources: _Side, baskets: _Side) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(source codes, basket rows) in slices that fit the processor's cache and never split a source."""
+    """(source codes, basket rows) in slices that fit the processor's cache, or that hold a single larger source."""
     order = np.argsort(sources.codes)
     codes, rows = sources.codes[order], np.repeat(np.arange(len(sources.lengths)), sources.lengths)[order]
     firsts = _run_starts(codes)
-    cuts = firsts[_run_starts(_offsets(baskets.lengths[rows])[firsts] // SLICE_PRODUCTS)[1:]]
+    work = np.add.reduceat(baskets.lengths[rows], firsts)
+    cuts = firsts[np.union1d(_run_starts(_offsets(work) // SLICE_PRODUCTS), np.flatnonzero(work > SLICE_PRODUCTS))[1:]]
     return zip(np.split(codes, cuts), np.split(rows, cuts), strict=True)
 
 
+def _pair_counts(sources: _Side, baskets: _Side, is_broad: np.ndarray) -> Iterator[tuple]:
+    """(source codes, partner codes, narrow features shared) of all pairs that meet, a bounded number at a time."""
+    basket_starts = _offsets(baskets.lengths)
+
+    def multiplied(codes: np.ndarray, basket_rows: np.ndarray) -> tuple:
+        lengths = baskets.lengths[basket_rows]
+        places = np.repeat(basket_starts[basket_rows] - _offsets(lengths), lengths) + np.arange(lengths.sum())
+        # The lowest bit tells whether a product counts; broad features are counted from the items' bits instead.
+        marked = codes.astype(np.int64) << 32 | ~is_broad[basket_rows]
+        products = np.sort(np.repeat(marked, lengths) | baskets.codes[places] << 1)
+        pairs = _run_starts(products >> 1)
+        return products[pairs] >> 32, (products[pairs] & 0xFFFFFFFF) >> 1, np.add.reduceat(products & 1, pairs)
+
+    for codes, basket_rows in _slices(sources, baskets):
+        cuts = _run_starts(_offsets(baskets.lengths[basket_rows]) // SLICE_PRODUCTS)[1:]
+        if codes[0] != codes[-1] or not len(cuts):
+            yield multiplied(codes, basket_rows)
+            continue
+        # A source that overfills a slice, such as a hit, adds up its pieces in one counter per partner.
+        totals, is_met = np.zeros(len(baskets.items), np.int64), np.zeros(len(baskets.items), np.bool_)
+        for _, other, narrow in map(multiplied, np.split(codes, cuts), np.split(basket_rows, cuts)):
+            totals[other] += narrow
+            is_met[other] = True
+        met = np.flatnonzero(is_met)
+        for other in np.split(met, range(SLICE_PRODUCTS, len(met), SLICE_PRODUCTS)):
+            yield np.full_like(other, codes[0]), other, totals[other]
+
+
 def _leaders(groups: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """The positions of the `k` best scores in each run of equal `groups`; ties go to lower ids."""
     starts = _run_starts(groups)
@@ -111,18 +141,9 @@ def _leaders(groups: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) ->
 
 
 def count_shared(batches: Iterable[pa.RecordBatch], keep: int | None, measure: Callable) -> Iterator[pa.RecordBatch]:
-    """The `narrow` and `broad` features that each source shares with its best `keep` partners, or with all."""
+    """The `narrow` and `broad` features that each source shares with its best `keep` partners at least, or all."""
     sources, baskets, is_broad = _read(batches)
-    basket_starts = _offsets(baskets.lengths)
-    for codes, basket_rows in _slices(sources, baskets):
-        lengths = baskets.lengths[basket_rows]
-        places = np.repeat(basket_starts[basket_rows] - _offsets(lengths), lengths) + np.arange(lengths.sum())
-        # The lowest bit tells whether a product counts; broad features are counted from the items' bits instead.
-        marked = codes.astype(np.int64) << 32 | ~is_broad[basket_rows]
-        products = np.sort(np.repeat(marked, lengths) | baskets.codes[places] << 1)
-        pairs = _run_starts(products >> 1)
-        own, other = products[pairs] >> 32, (products[pairs] & 0xFFFFFFFF) >> 1
-        narrow = np.add.reduceat(products & 1, pairs)
+    for own, other, narrow in _pair_counts(sources, baskets, is_broad):
         broad = np.bitwise_count(sources.bits[own] & baskets.bits[other]).astype(np.int64)
         if keep is not None:
             scores = measure(narrow + broad, sources.sizes[own], baskets.sizes[other])
