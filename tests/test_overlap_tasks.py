@@ -40,3 +40,13 @@ def test_a_hit_is_multiplied_out_a_slice_at_a_time():
     counts = block_product.count_shared(batches(), 6, overlap.cosine)
     assert peak_megabytes(found.extend(batch.to_pylist()) for batch in counts) < 12 * 30_000 * 200 / 1e6
     assert [(row["other"], row["narrow"]) for row in found] == [(other, 6_000) for other in range(1, 7)]
+
+
+def test_a_hit_reports_all_its_partners_in_small_batches(monkeypatch):
+    monkeypatch.setattr(block_product, "SLICE_PRODUCTS", 40)
+    baskets, is_broad = 1 + 5 * np.arange(100)[:, None] + np.arange(10), np.arange(100) >= 90
+    columns = side_columns("source", np.zeros((100, 1), int)) | side_columns("basket", baskets)
+    counts = list(block_product.count_shared([pa.record_batch(columns | {"is_broad": is_broad})], None, overlap.cosine))
+    found = sorted((row["other"], row["narrow"]) for batch in counts for row in batch.to_pylist())
+    assert found == [(other, (baskets[~is_broad] == other).sum()) for other in np.unique(baskets)]
+    assert max(batch.num_rows for batch in counts) <= 40
