@@ -80,6 +80,19 @@ def peak_megabytes(results: Iterable) -> float:
         tracemalloc.stop()
 
 
+def shuffled(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """Compute the rows, and add up a metric of all the shuffles that this writes."""
+
+    def total(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own, children = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0, node.children()
+        return own + sum(total(children.apply(number)) for number in range(children.size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def sql_of(job: Callable) -> str | None:
     """The statement of a job's result in the `_sql` module beside it, if there is one."""
     module = f"{job.__module__}_sql"
