@@ -1,10 +1,14 @@
 """What the task of an overlap search receives and holds in memory."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from tests.support import peak_megabytes
+from tests.support import assert_same_rows, peak_megabytes, shuffled
 from tunemesh.operators import block_product, overlap
+from tunemesh.workspace import literal_table
 
 
 def side_columns(side: str, items: np.ndarray) -> dict:
@@ -50,3 +54,41 @@ def test_a_hit_reports_all_its_partners_in_small_batches(monkeypatch):
     found = sorted((row["other"], row["narrow"]) for batch in counts for row in batch.to_pylist())
     assert found == [(other, (baskets[~is_broad] == other).sum()) for other in np.unique(baskets)]
     assert max(batch.num_rows for batch in counts) <= 40
+
+
+@pytest.mark.parametrize("listeners_per_source", [40, 10**6], ids=["many_sources", "one_hit"])
+def test_a_task_needs_no_more_memory_for_more_baskets_and_partners(listeners_per_source):
+    def batches(count: int):
+        for listeners in np.arange(1_000 * count).reshape(count, -1, 1):
+            sources, baskets = listeners // listeners_per_source, 200 * listeners + np.arange(200)
+            columns = side_columns("source", sources) | side_columns("basket", baskets)
+            yield pa.record_batch(columns | {"is_broad": [False] * len(listeners)})
+
+    few, many = (peak_megabytes(block_product.count_shared(batches(count), 6, overlap.cosine)) for count in (8, 24))
+    assert many < 1.2 * few
+
+
+@pytest.mark.parametrize("id_step", [1, -1, 2**55])
+@pytest.mark.parametrize("held_partners", [10, 1_000])
+def test_counts_stay_exact_across_slices_and_the_tasks_of_a_block(spark, monkeypatch, held_partners, id_step):
+    monkeypatch.setattr(block_product, "SLICE_PRODUCTS", 40)
+    monkeypatch.setattr(block_product, "HELD_PARTNERS", held_partners)
+    monkeypatch.setattr(overlap, "TASK_PRODUCTS", 1_000)
+    monkeypatch.setattr(overlap, "BROAD_ITEMS", 30)
+    draw = random.Random(3)
+    sets = {item * id_step: {100 + item % 2, *draw.sample(range(60), draw.randrange(9))} for item in range(80)}
+    sets[id_step] |= set(range(60))
+    expected = []
+    for item, own in sets.items():
+        shared = {other: len(own & theirs) for other, theirs in sets.items() if other != item and own & theirs}
+        ranked = sorted((-round(n / (len(own) * len(sets[other])) ** 0.5, 9), other) for other, n in shared.items())
+        expected += [(item, other, shared[other], -score, rank) for rank, (score, other) in enumerate(ranked[:3], 1)]
+    pairs = literal_table(spark, [(item, n) for item, own in sets.items() for n in own], "item bigint, feature int")
+    assert_same_rows(overlap.best_overlaps(pairs, 3, overlap.cosine), expected)
+
+
+def test_the_tasks_of_a_block_share_one_shuffled_copy_of_its_baskets(spark, monkeypatch):
+    pairs = spark.range(600).selectExpr("id % 100 AS item", "id div 10 AS feature")
+    in_one_task = shuffled(overlap.best_overlaps(pairs, 3, overlap.cosine))
+    monkeypatch.setattr(overlap, "TASK_PRODUCTS", 1_500)
+    assert shuffled(overlap.best_overlaps(pairs, 3, overlap.cosine)) == in_one_task

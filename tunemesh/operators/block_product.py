@@ -1,8 +1,8 @@
-"""The work of one overlap task: a sparse product of one block of items with the baskets of their features.
+"""The work of one overlap task: a sparse product of its items with the baskets of their features.
 
-Each input row pairs, for one feature, the block's own items (`source_*`) with a basket of partners (`basket_*`).
-The task keeps each distinct item once, and four bytes for each entry of a list. It multiplies them out a slice at a
-time, however many products a single item has.
+Each input row pairs, for one feature, one of the task's own items (`source_*`) with a basket of partners (`basket_*`).
+The rows of a source are consecutive, so they are multiplied out as they arrive. The task holds one slice of products
+and a bounded number of counts of one unfinished source, however many rows, items and partners there are.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -13,48 +13,30 @@ import numpy as np
 import pyarrow as pa
 
 from tunemesh.functions.numbers import DECIMALS
-from tunemesh.operators.task_input import Numbers
 from tunemesh.operators.tile_search import TIE_SLACK, places_in_runs
 
 SLICE_PRODUCTS = 250_000
-COUNT_COLUMNS = ("item", "other", "size", "other_size", "narrow", "broad")
+# A source with more partners may report a pair several times, with partial counts that the caller adds up.
+HELD_PARTNERS = 500_000
+ITEM_FIELDS = ("item", "size", "bits")
 
 
-class _Side(NamedTuple):
-    """One side's distinct items; `codes` points into them from each list entry, and `lengths` are the lists'."""
+class _Pairs(NamedTuple):
+    """Distinct pairs and the features that they share, in one run per source `item`, by ascending `other`."""
 
-    items: np.ndarray
-    sizes: np.ndarray
-    bits: np.ndarray
-    codes: np.ndarray
-    lengths: np.ndarray
+    item: np.ndarray
+    other: np.ndarray
+    size: np.ndarray
+    other_size: np.ndarray
+    narrow: np.ndarray
+    broad: np.ndarray
 
 
-class _SideReader:
-    """Builds a `_Side` from a few rows at a time. Items get their codes as they first appear."""
+COUNT_COLUMNS = _Pairs._fields
 
-    def __init__(self, side: str):
-        self.side = side
-        self.columns = _Side(*map(Numbers, (np.int64, np.int64, np.int64, np.int32, np.int64)))
-        self.seen, self.seen_codes = np.empty(0, np.int64), np.empty(0, np.int32)
 
-    def add(self, rows: pa.RecordBatch) -> None:
-        items, places = np.unique(_values(rows, self.side, "item"), return_inverse=True)
-        at = np.searchsorted(self.seen, items)
-        is_new = at == np.searchsorted(self.seen, items, side="right")
-        codes = len(self.seen) + np.cumsum(is_new) - 1
-        codes[~is_new] = self.seen_codes[at[~is_new]]
-        self.seen = np.insert(self.seen, at[is_new], items[is_new])
-        self.seen_codes = np.insert(self.seen_codes, at[is_new], codes[is_new])
-        entry_of = np.empty(len(items), np.int64)
-        entry_of[places] = np.arange(len(places))
-        sizes, bits = (_values(rows, self.side, field)[entry_of[is_new]] for field in ("size", "bits"))
-        added = items[is_new], sizes, bits, codes[places], _lengths(rows, self.side)
-        for column, values in zip(self.columns, added, strict=True):
-            column.extend(values)
-
-    def result(self) -> _Side:
-        return _Side(*(column.array() for column in self.columns))
+def _take(pairs: _Pairs, places: np.ndarray | slice) -> _Pairs:
+    return _Pairs(*(column[places] for column in pairs))
 
 
 def _lengths(rows: pa.RecordBatch, side: str) -> np.ndarray:
@@ -63,69 +45,76 @@ def _lengths(rows: pa.RecordBatch, side: str) -> np.ndarray:
 
 def _values(rows: pa.RecordBatch, side: str, field: str) -> np.ndarray:
     """One field of all the lists, which hold big-endian integers of one width, from 0 to 8 bytes."""
-    count, lists = _lengths(rows, side).sum(), rows[f"{side}_{field}"].to_numpy(zero_copy_only=False)
-    digits = np.frombuffer(b"".join(lists), np.uint8).reshape(count, -1)
-    widened = np.zeros((count, 8), np.uint8)
-    widened[:, 8 - digits.shape[1] :] = digits
-    return widened.view(">i8").ravel().astype(np.int64)
-
-
-def _read(batches: Iterable[pa.RecordBatch]) -> tuple[_Side, _Side, np.ndarray]:
-    """The sources, the baskets, and whether each row's feature is broad."""
-    sources, baskets, is_broad = _SideReader("source"), _SideReader("basket"), Numbers(np.bool_)
-    for batch in batches:
-        starts = _run_starts(_offsets(_lengths(batch, "source") + _lengths(batch, "basket")) // SLICE_PRODUCTS)
-        for start, end in pairwise([*starts, batch.num_rows]):
-            sources.add(batch[start:end])
-            baskets.add(batch[start:end])
-        is_broad.extend(batch["is_broad"].to_numpy(zero_copy_only=False))
-    return sources.result(), baskets.result(), is_broad.array()
+    count, digits = int(_lengths(rows, side).sum()), b"".join(rows[f"{side}_{field}"].to_numpy(zero_copy_only=False))
+    width = len(digits) // count
+    # Each value is the end of an eight-byte word that overlaps the values before it.
+    words = np.ndarray(count, ">u8", bytes(8 - width) + digits, strides=(width,))
+    return (words & np.uint64(256**width - 1)).view(np.int64)
 
 
 def _run_starts(keys: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(keys, prepend=-1))
-
-
-def _offsets(lengths: np.ndarray) -> np.ndarray:
-    return np.cumsum(lengths) - lengths
-
-
-def _slices(sources: _Side, baskets: _Side) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(source codes, basket rows) in slices that fit the processor's cache, or that hold a single larger source."""
-    order = np.argsort(sources.codes)
-    codes, rows = sources.codes[order], np.repeat(np.arange(len(sources.lengths)), sources.lengths)[order]
-    firsts = _run_starts(codes)
-    work = np.add.reduceat(baskets.lengths[rows], firsts)
-    cuts = firsts[np.union1d(_run_starts(_offsets(work) // SLICE_PRODUCTS), np.flatnonzero(work > SLICE_PRODUCTS))[1:]]
-    return zip(np.split(codes, cuts), np.split(rows, cuts), strict=True)
-
-
-def _pair_counts(sources: _Side, baskets: _Side, is_broad: np.ndarray) -> Iterator[tuple]:
-    """(source codes, partner codes, narrow features shared) of all pairs that meet, a bounded number at a time."""
-    basket_starts = _offsets(baskets.lengths)
-
-    def multiplied(codes: np.ndarray, basket_rows: np.ndarray) -> tuple:
-        lengths = baskets.lengths[basket_rows]
-        places = np.repeat(basket_starts[basket_rows] - _offsets(lengths), lengths) + np.arange(lengths.sum())
-        # The lowest bit tells whether a product counts; broad features are counted from the items' bits instead.
-        marked = codes.astype(np.int64) << 32 | ~is_broad[basket_rows]
-        products = np.sort(np.repeat(marked, lengths) | baskets.codes[places] << 1)
-        pairs = _run_starts(products >> 1)
-        return products[pairs] >> 32, (products[pairs] & 0xFFFFFFFF) >> 1, np.add.reduceat(products & 1, pairs)
-
-    for codes, basket_rows in _slices(sources, baskets):
-        cuts = _run_starts(_offsets(baskets.lengths[basket_rows]) // SLICE_PRODUCTS)[1:]
-        if codes[0] != codes[-1] or not len(cuts):
-            yield multiplied(codes, basket_rows)
-            continue
-        # A source that overfills a slice, such as a hit, adds up its pieces in one counter per partner.
-        totals, is_met = np.zeros(len(baskets.items), np.int64), np.zeros(len(baskets.items), np.bool_)
-        for _, other, narrow in map(multiplied, np.split(codes, cuts), np.split(basket_rows, cuts)):
-            totals[other] += narrow
-            is_met[other] = True
-        met = np.flatnonzero(is_met)
-        for other in np.split(met, range(SLICE_PRODUCTS, len(met), SLICE_PRODUCTS)):
-            yield np.full_like(other, codes[0]), other, totals[other]
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in slices whose products fit the processor's cache."""
+    for batch in filter(len, batches):
+        lengths = _lengths(batch, "basket")
+        starts = _run_starts((np.cumsum(lengths) - lengths) // SLICE_PRODUCTS)
+        yield from (batch[start:end] for start, end in pairwise([*starts, batch.num_rows]))
+
+
+def _pair_order(sources: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of a slice's products by source number, then by partner, and where each pair starts in that order."""
+    # A product is packed into one integer, which sorts fastest. Ids that do not fit are replaced by their ranks.
+    place_bits = len(others).bit_length()
+    id_bits = 63 - place_bits - int(sources[-1]).bit_length()
+    if (others >> id_bits).any():
+        others = np.unique(others, return_inverse=True)[1]
+    products = np.sort((sources << id_bits | others) << place_bits | np.arange(len(others)))
+    return products & (2**place_bits - 1), _run_starts(products >> place_bits)
+
+
+def _multiplied(rows: pa.RecordBatch) -> _Pairs:
+    """The pairs that meet in one slice."""
+    items, sizes, bits = (_values(rows, "source", field) for field in ITEM_FIELDS)
+    others, other_sizes, other_bits = (_values(rows, "basket", field) for field in ITEM_FIELDS)
+    row_of = np.repeat(np.arange(len(items)), _lengths(rows, "basket"))
+    sources = np.cumsum(np.append(False, items[1:] != items[:-1]))
+    order, starts = _pair_order(sources[row_of], others)
+    # Broad features are counted from the items' bits instead of their products.
+    is_narrow = ~rows["is_broad"].to_numpy(zero_copy_only=False)
+    narrow = np.add.reduceat(is_narrow[row_of][order], starts, dtype=np.int64)
+    own, other = row_of[starts], order[starts]
+    broad = np.bitwise_count(bits[own] & other_bits[other]).astype(np.int64)
+    return _Pairs(items[own], others[other], sizes[own], other_sizes[other], narrow, broad)
+
+
+def _added(held: _Pairs, more: _Pairs) -> _Pairs:
+    """The sum of two sets of counts of one source. It uses up `held`."""
+    at = np.searchsorted(held.other, more.other)
+    is_new = held.other.take(at, mode="clip") != more.other
+    held.narrow[at[~is_new]] += more.narrow[~is_new]
+    return _Pairs(*(np.insert(old, at[is_new], new[is_new]) for old, new in zip(held, more, strict=True)))
+
+
+def _pair_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Pairs, bool]]:
+    """All pairs that meet, a bounded number at a time, and whether they are the complete counts of their sources."""
+    held, is_complete = _Pairs(*np.empty((len(COUNT_COLUMNS), 0), np.int64)), True
+    for pairs in map(_multiplied, _slices(batches)):
+        continued = np.count_nonzero(pairs.item == held.item[0]) if len(held.item) else 0
+        if continued and len(held.item) > HELD_PARTNERS:
+            yield held, False
+            held, is_complete = _take(pairs, slice(continued)), False
+        elif continued:
+            held = _added(held, _take(pairs, slice(continued)))
+        if continued < len(pairs.item):
+            # The last source may go on in the next slice.
+            last = _run_starts(pairs.item)[-1]
+            yield held, is_complete
+            held, is_complete = _take(pairs, np.arange(last, len(pairs.item))), True
+            yield _take(pairs, slice(continued, last)), True
+    yield held, is_complete
 
 
 def _leaders(groups: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
@@ -141,13 +130,13 @@ def _leaders(groups: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) ->
 
 
 def count_shared(batches: Iterable[pa.RecordBatch], keep: int | None, measure: Callable) -> Iterator[pa.RecordBatch]:
-    """The `narrow` and `broad` features that each source shares with its best `keep` partners at least, or all."""
-    sources, baskets, is_broad = _read(batches)
-    for own, other, narrow in _pair_counts(sources, baskets, is_broad):
-        broad = np.bitwise_count(sources.bits[own] & baskets.bits[other]).astype(np.int64)
-        if keep is not None:
-            scores = measure(narrow + broad, sources.sizes[own], baskets.sizes[other])
-            kept = _leaders(own, scores, baskets.items[other], keep)
-            own, other, narrow, broad = own[kept], other[kept], narrow[kept], broad[kept]
-        columns = [sources.items[own], baskets.items[other], sources.sizes[own], baskets.sizes[other], narrow, broad]
-        yield pa.record_batch(columns, list(COUNT_COLUMNS))
+    """The `narrow` and `broad` features that each source shares with its best `keep` partners at least, or all.
+
+    For a source with more than `HELD_PARTNERS` partners, a pair's `narrow` may be spread over several rows.
+    """
+    for pairs, is_complete in _pair_counts(batches):
+        if keep is not None and is_complete and len(pairs.item):
+            scores = measure(pairs.narrow + pairs.broad, pairs.size, pairs.other_size)
+            pairs = _take(pairs, _leaders(pairs.item, scores, pairs.other, keep))
+        for start in range(0, len(pairs.item), SLICE_PRODUCTS):
+            yield pa.record_batch(_take(pairs, slice(start, start + SLICE_PRODUCTS))._asdict())

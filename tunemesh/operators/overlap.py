@@ -1,18 +1,20 @@
 """Each item's exact best matches by shared features: tracks by their listeners, or by their tags.
 
 Joining the (item, feature) table to itself would shuffle every pair within every feature. Instead, items are dealt
-into *blocks* of bounded work, each feature's items travel to a block once as a packed *basket*, and the block's task
-multiplies the sparse matrices row by row (Gustavson, 1978) and keeps only `k` matches per item. Two kinds of skew
-get their own treatment, and both stay exact:
+into *blocks* of bounded work, and each feature's items travel to a block once as a packed *basket*. The block's tasks
+sort the baskets by item, multiply the sparse matrices row by row (Gustavson, 1978) and keep only `k` matches per item.
+Two kinds of skew get their own treatment, and both stay exact:
 
 - A *broad* feature, such as an account that has played a large part of the catalog, is not multiplied out. Items
   carry a bit per broad feature, and among items with equal bits only the `k + 1` smallest can be the best match of an
   item that shares nothing else with them. Only those go into a broad feature's basket.
 - A *busy* item, such as a track that everyone plays, is split over several blocks, whose counts are then added.
+  So are the partial counts of an item with more partners than a task holds at once.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +22,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemesh.functions.numbers import DECIMALS
-from tunemesh.operators.block_product import COUNT_COLUMNS, count_shared
+from tunemesh.operators import block_product
+from tunemesh.operators.block_product import COUNT_COLUMNS, ITEM_FIELDS, count_shared
 from tunemesh.operators.joins import lookup
 from tunemesh.operators.ranking import top_k
+from tunemesh.operators.task_input import sections
 from tunemesh.workspace import materialize_measured, spread, task_count
 
-# The fewer the blocks, the fewer copies of each basket are shuffled. These two bound the memory of a block's task.
+# The fewer the blocks, the fewer copies of each basket are shuffled. These two bound what a block's task reads.
 BLOCK_PRODUCTS = range(500_000, 64_000_000)
 BLOCK_SOURCES = 2_000_000
+# The products that one task sorts. The tasks of a larger block share its shuffled copy of the baskets.
+TASK_PRODUCTS = 16_000_000
 BASKET_ITEMS = 4_096
 BROAD_ITEMS = 1_000
 BROAD_FEATURES = 63
 # A set of this many features has 255 subsets; longer sets are matched by the sparse product instead.
 SUBSET_FEATURES = 8
-ITEM_FIELDS = ("item", "size", "bits")
 
 # A similarity from the numbers of shared, own and other features, given as columns or as arrays.
 # It must rise with the first and fall with the last.
@@ -142,6 +147,18 @@ def _packed(entries: DataFrame, side: str, widths: dict[str, int], *keys: str) -
     return grouped.selectExpr(*keys, f"size(packed) AS {side}_length", *strings)
 
 
+def _by_source(dealt: DataFrame, widths: dict[str, int], lanes: int) -> DataFrame:
+    """A row per source and basket, in `lanes` partitions per block, with the rows of each source next to each other."""
+    one_source = {
+        f"source_{field}": F.expr(f"substring(source_{field}, place * {width} + 1, {width})")
+        for field, width in widths.items()
+    }
+    numbered = dealt.withColumn("place", F.expr("explode(sequence(0, source_length - 1))"))
+    rows = numbered.withColumns(one_source | {"source_length": F.lit(1)}).drop("place")
+    shares = (rows.where(f"pmod(hash(source_item), {lanes}) = {lane}") for lane in range(lanes))
+    return reduce(lambda first, second: first.union(second), shares).sortWithinPartitions("source_item")
+
+
 def _product_matches(pairs: DataFrame, k: int, measure: Measure, is_source: Column, is_partner: Column) -> DataFrame:
     """Matches that include each source's best `k` partners. The two conditions choose sides by an item's `size`."""
     features, has_broad = _described_features(pairs, k)
@@ -156,13 +173,16 @@ def _product_matches(pairs: DataFrame, k: int, measure: Measure, is_source: Colu
         work=F.sum(F.when(is_source, F.col("work"))),
         sources=F.sum(F.when(is_source, F.col("size"))),
         most=F.max("work"),
+        partners=F.count_if(is_partner),
         **{f"{field}_width": _width(field) for field in ITEM_FIELDS},
     )
     widths = {field: found[f"{field}_width"] for field in ITEM_FIELDS}
     blocks = task_count(pairs.sparkSession, found["work"] or 0, BLOCK_PRODUCTS)
     blocks = max(blocks, math.ceil((found["sources"] or 0) / BLOCK_SOURCES))
-    budget = max(math.ceil((found["work"] or 0) / blocks), BLOCK_PRODUCTS.start)
+    block_work = math.ceil((found["work"] or 1) / blocks)
+    budget = max(block_work, BLOCK_PRODUCTS.start)
     has_busy = (found["most"] or 0) > budget
+    has_partial = has_busy or min(found["most"] or 0, found["partners"] or 0) > block_product.HELD_PARTNERS
     entries = lookup(entries, items, ["item"])
 
     partners = entries.where(is_partner & ~F.col("is_broad"))
@@ -178,20 +198,25 @@ def _product_matches(pairs: DataFrame, k: int, measure: Measure, is_source: Colu
     placed = entries.where(is_source).withColumn("block", block)
     sources = _packed(placed, "source", widths, "feature", "chunks", "block")
 
-    def multiply(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keep = k + 1 if key[0].as_py() < blocks else None
-        yield from count_shared(batches, keep, measure)
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole, pieces = sections(batches, "is_whole")
+        yield from count_shared(whole, k + 1, measure)
+        yield from count_shared(pieces, None, measure)
 
-    counts = (
+    dealt = (
         sources.withColumn("chunk", F.expr("explode(sequence(0, chunks - 1))"))
         .repartition(blocks, "feature", "chunk")
         .join(baskets.hint("merge"), ["feature", "chunk"])
         .drop("feature", "chunk", "chunks")
         .repartitionById(2 * blocks if has_busy else blocks, "block")
-        .groupBy("block")
-        .applyInArrow(multiply, ", ".join(f"{name} bigint" for name in COUNT_COLUMNS))
+        .withColumn("is_whole", F.col("block") < blocks)
+        .drop("block")
+    )
+    counts = (
+        _by_source(dealt, widths, math.ceil(block_work / TASK_PRODUCTS))
+        .mapInArrow(multiply, ", ".join(f"{name} bigint" for name in COUNT_COLUMNS))
         .where("item != other")
     )
-    if has_busy:
+    if has_partial:
         counts = counts.groupBy("item", "other", "size", "other_size", "broad").agg(F.sum("narrow").alias("narrow"))
     return counts.selectExpr("item", "other", "size", "other_size", "narrow + broad AS shared")
